@@ -1,0 +1,131 @@
+"""Parquet tables that take repeated, interruptible updates.
+
+An update writes only its own rows, to a new folder, and then creates an empty marker file. Readers
+follow the markers, so they never see half an update, and an update whose id already has a marker is
+not applied again. Every so often the updates are folded into a new base. Nothing is ever rewritten
+or deleted, and a table has one writer at a time.
+"""
+
+import uuid
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from taxonrisk.domain import InputError
+from taxonrisk.runtime import Location
+
+UPDATES_PER_BASE = 16
+
+
+class _Part(NamedTuple):
+    """A committed folder of rows. A base has no ``update_id`` and replaces all earlier parts."""
+
+    name: str
+    update_id: str
+
+
+class UpdatableTable(ABC):
+    """The parts of one table; subclasses say how they add up to its rows."""
+
+    def __init__(self, spark: SparkSession, folder: str, updates_per_base: int = UPDATES_PER_BASE):
+        self._spark = spark
+        self._folder = folder
+        self._updates_per_base = updates_per_base
+        self._schema: StructType | None = None
+        markers = sorted(Location(spark, f"{folder}/commits").children())
+        self._parts = [_Part(*map(unquote, marker.split("+"))) for marker in markers]
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table's rows as of the last update that this object has seen."""
+
+    def exists(self) -> bool:
+        return bool(self._parts)
+
+    def has_update(self, update_id: str) -> bool:
+        return any(part.update_id == update_id for part in self._parts)
+
+    def update(self, rows: DataFrame, update_id: str) -> None:
+        """Apply ``rows``, unless an update with this id has been applied before."""
+        if not update_id:
+            raise ValueError("an update needs an id")
+        if self.has_update(update_id):
+            return
+        self._commit(rows, update_id)
+        if len(self._live_parts()) > self._updates_per_base:
+            self._commit(self.read(), "")
+
+    def rows_of(self, update_id: str) -> DataFrame:
+        """The rows that an applied update brought."""
+        return self._scan([part for part in self._parts if part.update_id == update_id])
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that a later base covers; housekeeping may remove them between runs."""
+        return [self._path(part) for part in self._parts[: -len(self._live_parts())]]
+
+    def _path(self, part: _Part) -> str:
+        return f"{self._folder}/parts/{part.name}"
+
+    def _commit(self, rows: DataFrame, update_id: str) -> None:
+        part = _Part(f"{len(self._parts):010d}-{uuid.uuid4().hex}", update_id)
+        rows.write.parquet(self._path(part))
+        marker = f"{part.name}+{quote(update_id, safe='')}"
+        Location(self._spark, f"{self._folder}/commits/{marker}").create_empty_file()
+        self._parts.append(part)
+        self._schema = rows.schema
+
+    def _live_parts(self) -> list[_Part]:
+        if not self._parts:
+            raise InputError(f"{self._folder} holds no table yet")
+        bases = [i for i, part in enumerate(self._parts) if not part.update_id]
+        return self._parts[max(bases, default=0) :]
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        return reader.parquet(*map(self._path, parts))
+
+
+class KeyedTable(UpdatableTable):
+    """A table whose updates are upserts: each row replaces the one with the same ``key``."""
+
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], **options: int):
+        super().__init__(spark, folder, **options)
+        self._key = list(key)
+
+    def read(self) -> DataFrame:
+        first, *later = self._live_parts()
+        base = self._scan([first])
+        if not later:
+            return base
+        changes = self._scan(later)
+        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_part"))
+        newest = (
+            changes.withColumn("_part", F.col("_metadata.file_path"))
+            .withColumn("_age", F.row_number().over(newest_first))
+            .where(F.col("_age") == 1)
+            .drop("_part", "_age")
+        )
+        return newest.unionByName(base.join(changes, self._key, "left_anti"))
+
+
+class TallyTable(UpdatableTable):
+    """A table whose updates are partial aggregates, which ``merge`` combines."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        merge: Callable[[DataFrame], DataFrame],
+        **options: int,
+    ):
+        super().__init__(spark, folder, **options)
+        self._merge = merge
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The merged tallies. ``narrow`` can drop unwanted groups before they are merged."""
+        return self._merge(narrow(self._scan(self._live_parts())))
