@@ -22,6 +22,7 @@ MISSING_MARKERS = (
 
 # The spellings of a habitat flag that mean yes.
 TRUE_WORDS = ("true", "1", "yes", "y")
+_USUAL_FALSE_WORDS = ("false", "0", "no", "n")
 
 _NUMBER = r"\A *+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|inf) *+\z"
 
@@ -31,9 +32,16 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def folded(text: Column) -> Column:
+    """``text`` stripped and lowercased."""
+    return F.lower(strip(text))
+
+
 def name_key(name: Column) -> Column:
     """The key on which all sources meet: the name stripped and lowercased. Null stays null."""
-    return F.lower(strip(name))
+    # Spelled out, a null check on the key reduces to one on the name, which reaches the scan.
+    # Otherwise every join and grouping would compute the key once more just to check it.
+    return F.when(name.isNotNull(), F.coalesce(folded(name), F.lit("")))
 
 
 def is_number(text: Column) -> Column:
@@ -51,7 +59,13 @@ def parse_number(text: Column) -> Column:
 
 def parse_flag(text: Column) -> Column:
     """1 if ``text`` is one of :data:`TRUE_WORDS` in any case or padding, else 0."""
-    return F.when(name_key(text.cast("string")).isin(*TRUE_WORDS), 1).otherwise(0)
+    word = F.lower(text.cast("string"))
+    # Stripping costs several times as much as comparing, and nearly all flags are tidy.
+    return (
+        F.when(word.isin(*_USUAL_FALSE_WORDS), 0)
+        .when(word.isin(*TRUE_WORDS) | strip(word).isin(*TRUE_WORDS), 1)
+        .otherwise(0)
+    )
 
 
 def null_if_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
@@ -61,7 +75,7 @@ def null_if_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> C
 
 def header_key(header: Column) -> Column:
     """A header read from a file, stripped and lowercased, with spaces as underscores."""
-    return F.translate(name_key(header), " ", "_")
+    return F.translate(folded(header), " ", "_")
 
 
 def normalize_header(header: str) -> str:

@@ -71,7 +71,8 @@ class TaxonEncoder:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "TaxonEncoder":
-        if sum(rows.agg(*map(F.approx_count_distinct, TAXON_INPUTS)).first()) > MAX_TAXA:
+        n_taxa = sum(rows.agg(*map(F.approx_count_distinct, TAXON_INPUTS)).first())
+        if n_taxa > MAX_TAXA:
             raise InputError(f"cannot one-hot encode more than {MAX_TAXA:,} taxa")
         codes, indices, blocks = (
             [f"{name}_{step}" for name in TAXON_INPUTS] for step in ("code", "index", "hot")
@@ -82,8 +83,8 @@ class TaxonEncoder:
         indexer = StringIndexer(
             inputCols=codes, outputCols=indices, handleInvalid="keep", stringOrderType="alphabetAsc"
         )
-        # The indexer gives unseen taxa the last index, which is the one that is dropped here.
-        one_hot = OneHotEncoder(inputCols=indices, outputCols=blocks, dropLast=True)
+        # The indexer gives unseen taxa the last index, which is dropped unless it is the only one.
+        one_hot = OneHotEncoder(inputCols=indices, outputCols=blocks, dropLast=n_taxa > 0)
         return cls(Pipeline(stages=[coder, indexer, one_hot]).fit(rows).stages)
 
     @cached_property

@@ -1,6 +1,8 @@
 """The feature table: every assessed catalogue row with its label, range and sighting features."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,9 @@ from taxonrisk.domain import (
 from taxonrisk.functions.categories import is_modelled, threat_label
 from taxonrisk.functions.numeric import log_size, zero_if_missing
 from taxonrisk.functions.text import name_key
-from taxonrisk.operators.joins import lookup
-from taxonrisk.operators.ranges import HABITATS, VOTED_ATTRIBUTES
-from taxonrisk.operators.schema import column, normalize_columns, require_columns
+from taxonrisk.operators.joins import lookup, probably_in
+from taxonrisk.operators.ranges import HABITATS, VOTED_ATTRIBUTES, commonest_values
+from taxonrisk.operators.schema import normalize_columns, require_columns, select_columns, stack
 
 # Catalogue columns whose gaps are filled from range records, and their names once filled.
 FILLED_COLUMNS = {"category": "category_final"} | {
@@ -35,67 +37,112 @@ def species_facts(range_features: DataFrame, sighting_features: DataFrame | None
     """Both rollups side by side, one row per name that either knows.
 
     They are unique and already partitioned by name, so this join moves nothing, and the wide,
-    possibly skewed catalogue then needs one join instead of two.
+    possibly skewed catalogue then needs one join instead of two. That join is hinted to merge:
+    both its sides grow with the data, and Spark would judge them by their compressed size.
     """
-    if sighting_features is None:
-        return range_features
-    return range_features.join(sighting_features, KEY, "full")
+    if sighting_features is not None:
+        range_features = range_features.join(sighting_features, KEY, "full")
+    return range_features.hint("merge")
 
 
-def match_catalogue(catalogue: DataFrame, facts: DataFrame) -> DataFrame:
-    """Every catalogue row with its join key, the ``facts`` on its name and its ``*_final`` columns.
-
-    A final column is the catalogue's value or, only where that is null, the commonest range value.
-    There is one for each attribute that ``facts`` was rolled up with. An extra catalogue column
-    that shares its name with a fact is kept as ``catalogue_<name>``.
-    """
+def _keyed(catalogue: DataFrame) -> DataFrame:
     catalogue = normalize_columns(catalogue)
     require_columns(catalogue, REQUIRED_CATALOGUE_COLUMNS, "the catalogue")
-    clashes = set(catalogue.columns) & set(facts.columns) - {KEY}
-    keyed = catalogue.withColumnsRenamed({c: f"catalogue_{c}" for c in clashes}).withColumn(
-        KEY, name_key(F.col("scientific_name"))
+    return catalogue.withColumn(KEY, name_key(F.col("scientific_name")))
+
+
+def _with_facts(keyed: DataFrame, facts: DataFrame) -> DataFrame:
+    """An extra catalogue column that shares its name with a fact is kept as ``catalogue_<name>``."""
+    for clash in set(keyed.columns) & set(facts.columns) - {KEY}:
+        keyed = keyed.withColumnRenamed(clash, f"catalogue_{clash}")
+    return lookup(keyed, facts, KEY)
+
+
+def _with_gaps_filled(matched: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    return matched.withColumns(
+        {FILLED_COLUMNS[own]: F.coalesce(own, VOTED_ATTRIBUTES[own]) for own in attributes}
     )
-    finals = {
-        final: F.coalesce(own, VOTED_ATTRIBUTES[own])
-        for own, final in FILLED_COLUMNS.items()
-        if VOTED_ATTRIBUTES[own] in facts.columns
-    }
-    return lookup(keyed, facts, KEY).withColumns(finals)
 
 
-def with_sizes(rows: DataFrame, sizes: Sequence[str], others: Sequence[str] = ()) -> DataFrame:
-    """Fill missing ``sizes`` and ``others`` with 0, and add the log of each size."""
+def _labelled(filled: DataFrame, categories: Sequence[str]) -> DataFrame:
+    category = F.col("category_final")
+    return filled.where(category.isin(*categories)).withColumn(LABEL, threat_label(category))
+
+
+def _with_sizes(rows: DataFrame, sizes: Sequence[str], others: Sequence[str] = ()) -> DataFrame:
     filled = {name: zero_if_missing(F.col(name)) for name in (*sizes, *others)}
     return rows.withColumns(filled | {f"log_{name}": log_size(F.col(name)) for name in sizes})
 
 
+def _with_range_sizes(rows: DataFrame) -> DataFrame:
+    return _with_sizes(rows, RANGE_SIZES, [*HABITATS.values(), "yrcompiled"])
+
+
+def with_sighting_sizes(rows: DataFrame) -> DataFrame:
+    """Fill missing sighting counts and spreads with 0, and add the log of each."""
+    return _with_sizes(rows, SIGHTING_SIZES)
+
+
+def match_catalogue(catalogue: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every catalogue row with its join key, the ``facts`` on its name and its ``*_final`` columns.
+
+    A final column is the catalogue's value or, only where that is null, the commonest range value.
+    There is one for each attribute of which ``facts`` holds the commonest value.
+    """
+    attributes = [own for own in FILLED_COLUMNS if VOTED_ATTRIBUTES[own] in facts.columns]
+    return _with_gaps_filled(_with_facts(_keyed(catalogue), facts), attributes)
+
+
 def feature_table(
-    catalogue: DataFrame,
-    range_features: DataFrame,
-    sighting_features: DataFrame | None = None,
-    categories: Sequence[str] = MODELLED_CATEGORIES,
+    catalogue: DataFrame, range_features: DataFrame, sighting_features: DataFrame | None = None
 ) -> DataFrame:
-    """The catalogue rows whose filled category is in ``categories``, labelled and with features.
+    """The catalogue rows of a modelled category, once filled, with their label and all features.
 
     Repeated and null names stay. A species without range records or sightings has zeros. Without
     ``sighting_features`` the sighting columns are absent, so models do not train on false zeros.
     """
-    labelled = (
-        match_catalogue(catalogue, species_facts(range_features, sighting_features))
-        .where(F.col("category_final").isin(*categories))
-        .withColumn(LABEL, threat_label(F.col("category_final")))
-    )
-    features = with_sizes(labelled, RANGE_SIZES, [*HABITATS.values(), "yrcompiled"])
+    matched = match_catalogue(catalogue, species_facts(range_features, sighting_features))
+    features = _with_range_sizes(_labelled(matched, MODELLED_CATEGORIES))
     if sighting_features is None:
         return features
     last = set(sighting_features.columns) - {KEY}
     ordered = sorted(features.columns, key=lambda name: name in last)
-    return with_sizes(features.select(*map(column, ordered)), SIGHTING_SIZES)
+    return with_sighting_sizes(select_columns(features, ordered))
+
+
+def labelled_species(
+    catalogue: DataFrame,
+    range_records: DataFrame,
+    levels: Sequence[str] = TAXON_LEVELS,
+    categories: Sequence[str] = MODELLED_CATEGORIES,
+) -> DataFrame:
+    """The rows of :func:`feature_table` with only the label, category and taxonomy ``levels`` added.
+
+    That is all that many reports read, and it is far cheaper than the whole table: few catalogue
+    rows have a gap, so only those are joined, and only the records of their names are counted.
+    """
+    attributes = ["category", *(f"{level}_name" for level in levels)]
+    keyed = _keyed(catalogue)
+    has_gap = reduce(or_, [F.col(name).isNull() for name in attributes])
+    gaps = keyed.where(has_gap)
+    fillers = commonest_values(probably_in(range_records, gaps, KEY), attributes)
+    matched = stack([keyed.where(~has_gap), _with_facts(gaps, fillers)])
+    filled = _with_gaps_filled(matched, attributes).drop(*map(VOTED_ATTRIBUTES.get, attributes))
+    return _labelled(filled, categories)
+
+
+def with_measures(
+    species: DataFrame, totals: DataFrame, sighting_features: DataFrame | None = None
+) -> DataFrame:
+    """Add the numeric columns of :func:`feature_table` to :func:`labelled_species`."""
+    measured = _with_range_sizes(_with_facts(species, species_facts(totals, sighting_features)))
+    return measured if sighting_features is None else with_sighting_sizes(measured)
 
 
-def backfill_report(catalogue: DataFrame, range_features: DataFrame) -> DataFrame:
+def backfill_report(catalogue: DataFrame, range_records: DataFrame) -> DataFrame:
     """For every catalogue row: what range records filled in, and whether the analysis keeps it."""
-    matched = match_catalogue(catalogue, range_features)
+    commonest = commonest_values(range_records, list(FILLED_COLUMNS))
+    matched = match_catalogue(catalogue, commonest.withColumn("has_range", F.lit(True)))
     n_filled = sum(
         (F.col(own).isNull() & F.col(final).isNotNull()).cast("int")
         for own, final in FILLED_COLUMNS.items()
@@ -108,7 +155,7 @@ def backfill_report(catalogue: DataFrame, range_features: DataFrame) -> DataFram
     )
     return matched.select(
         *row_identity(matched),
-        F.col("num_spatial_records").isNotNull().alias("has_range"),
+        F.col("has_range").isNotNull().alias("has_range"),
         *FILLED_COLUMNS.values(),
         n_filled.alias("n_filled"),
         conflict.alias("category_conflict"),

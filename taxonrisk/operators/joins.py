@@ -3,15 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The bitmap of :func:`probably_in` has at most this many 64-bit words, whatever it is built from.
+_BITMAP_WORDS = 1 << 20
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` on the text column ``key`` to a ``table`` that has few rows per key.
+    """Join ``rows`` on ``key`` to a ``table`` that has few rows per key.
 
     Nothing is broadcast unless Spark finds the table small. Otherwise adaptive execution splits
     the partition of a hot or null key over many tasks, but it only does so when both sides come
     straight from a shuffle, and a table just aggregated by ``key`` would be joined in place.
-    Comparing the keys as bytes gives the same matches and gives the table a shuffle of its own.
+    Comparing the keys' hashes as well gives the table a shuffle of its own, and makes sorts cheap.
     """
     table = table.withColumnRenamed(key, "_table_key")
-    same_key = F.col(key).cast("binary") == F.col("_table_key").cast("binary")
-    return rows.join(table, same_key, how).drop("_table_key")
+    same_hash = F.xxhash64(key) == F.xxhash64("_table_key")
+    return rows.join(table, same_hash & (F.col(key) == F.col("_table_key")), how).drop("_table_key")
+
+
+def probably_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` occurs in ``wanted``, and some others, without shuffling ``rows``.
+
+    The wanted keys are hashed into a bitmap of fixed size, which is broadcast. The fuller it gets,
+    the more unwanted rows pass, so this only thins out the input of an exact join.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -7,7 +7,6 @@ empty denominator is 0.
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from taxonrisk.functions.categories import is_modelled, or_unknown, threat_label
 from taxonrisk.functions.numeric import ratio_or_zero
 from taxonrisk.functions.text import name_key
 from taxonrisk.operators.joins import lookup
-from taxonrisk.operators.ordering import SLICE, fit_slicer
+from taxonrisk.operators.ordering import SLICE, Slicer, fit_slicer
 from taxonrisk.operators.overview import counts_by_category, one_row_per_category
 
 PER_MODEL = ("model",)
@@ -128,7 +127,7 @@ def _pairs() -> Column:
 
 
 def evaluate(
-    scores: DataFrame, by: Sequence[str] = PER_MODEL, slicer: Bucketizer | None = None
+    scores: DataFrame, by: Sequence[str] = PER_MODEL, slicer: Slicer | None = None
 ) -> DataFrame:
     """Per group: label totals, outcome counts and all :data:`METRICS`, with the exact ROC area.
 
@@ -140,7 +139,7 @@ def evaluate(
     slicer = slicer or fit_slicer(scores, "probability")
     flagged = evaluated_class(F.col("probability")) == 1
     ties = (
-        slicer.transform(scores)
+        scores.transform(slicer)
         .groupBy(*by, SLICE, "probability")
         .agg(*_label_totals(), *_outcome_counts(flagged, F.col(LABEL), 1 - F.col(LABEL)))
         .withColumn("wins", _pairs() / 2)

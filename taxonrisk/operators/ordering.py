@@ -15,17 +15,26 @@ from taxonrisk.runtime import materialize, parallelism
 SLICE = "_slice"
 _SLICES_PER_TASK = 8
 
+Slicer = Callable[[DataFrame], DataFrame]
 
-def fit_slicer(rows: DataFrame, value: str) -> Bucketizer:
-    """A transformer that adds :data:`SLICE`, a number that never falls as ``value`` rises.
+
+def slice_count(rows: DataFrame) -> int:
+    """Enough slices that none is more than a small part of what one task has to handle anyway."""
+    return _SLICES_PER_TASK * parallelism(rows.sparkSession)
+
+
+def fit_slicer(rows: DataFrame, value: str) -> Slicer:
+    """A function that adds :data:`SLICE`, a number that never falls as ``value`` rises.
 
     The cuts are estimated quantiles, so slices are even however the values cluster. They only
     divide the work and have no effect on any result.
     """
-    count = _SLICES_PER_TASK * parallelism(rows.sparkSession)
+    count = slice_count(rows)
     cuts = rows.approxQuantile(value, [i / count for i in range(1, count)], 0.5 / count)
     splits = sorted({float("-inf"), 0.0, float("inf"), *cuts})
-    return Bucketizer(splits=splits, inputCol=value, outputCol=SLICE)
+    cutter = Bucketizer(splits=splits, inputCol="_value", outputCol=SLICE)
+    # Adding 0 turns -0.0, which the bucketizer would put below 0.0, into 0.0.
+    return lambda table: cutter.transform(table.withColumn("_value", table[value] + 0)).drop("_value")
 
 
 def order_statistics(
@@ -98,7 +107,7 @@ def quantile_edges(rows: DataFrame, value: str, bins: int, by: Sequence[str] = (
         between = low + (high - low) * (remainder / bins)
         return F.when((remainder == 0) | (low == high), low).otherwise(between)
 
-    sliced = fit_slicer(rows, value).transform(rows)
+    sliced = rows.transform(fit_slicer(rows, value))
     return (
         order_statistics(sliced, value, neighbours, by)
         .groupBy(*by, "n")

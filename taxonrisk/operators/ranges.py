@@ -8,7 +8,7 @@ merge later deliveries in.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from taxonrisk.domain import KEY
@@ -35,7 +35,8 @@ RANGE_SYNONYMS = {
     "range_length": ("range_length", "shape_leng", "shape_length"),
     "yrcompiled": ("yrcompiled",),
 }
-RANGE_NUMBERS = ("range_area", "range_length", "yrcompiled")
+_SUMMED = ("range_area", "range_length")
+RANGE_NUMBERS = (*_SUMMED, "yrcompiled")
 
 # Habitat flags of a record, and their names once rolled up.
 HABITATS = {"marine": "has_marine", "terrestria": "has_terrestrial", "freshwater": "has_freshwater"}
@@ -91,36 +92,49 @@ def no_range_records(spark: SparkSession) -> DataFrame:
     return union_range_sources({"none": spark.range(0)})
 
 
-def tally_ranges(records: DataFrame, attributes: Sequence[str] = ALL_ATTRIBUTES) -> DataFrame:
+def _measures(counted: Column) -> list[Column]:
+    """Sizes, habitats and year over the records for which ``counted`` holds."""
+
+    def of(name: str) -> Column:
+        return F.when(counted, F.col(name))
+
+    return [
+        *[F.coalesce(F.sum(of(name)), F.lit(0.0)).alias(name) for name in _SUMMED],
+        F.count_if(counted).alias("num_spatial_records"),
+        *[F.max(of(flag)).alias(name) for flag, name in HABITATS.items()],
+        F.max(of("yrcompiled")).alias("yrcompiled"),
+    ]
+
+
+def range_totals(records: DataFrame) -> DataFrame:
+    """The numeric columns of :func:`range_rollup` alone, which take a single shuffle."""
+    return records.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*_measures(F.lit(True)))
+
+
+def tally_ranges(records: DataFrame) -> DataFrame:
     """Count the named records per species, attribute and value.
 
-    ``attribute`` is a position in ``attributes``. Sizes, habitats and year ride along on the rows
-    of the first attribute only, so that every record adds to them once.
+    ``attribute`` is a position in :data:`ALL_ATTRIBUTES`. Sizes, habitats and year ride along on
+    the rows of the first attribute only, so that every record adds to them once.
     """
-    votes = records.where(F.col("scientific_name").isNotNull()).select(
-        KEY,
-        *RANGE_NUMBERS,
-        *HABITATS,
-        F.posexplode(F.array(*attributes)).alias("attribute", "value"),
-    )
-    first = F.col("attribute") == 0
-
-    def once(name: str) -> Column:
-        return F.when(first, F.col(name))
-
-    return votes.groupBy(KEY, "attribute", "value").agg(
-        F.count("*").alias("votes"),
-        F.sum(once("range_area")).alias("range_area"),
-        F.sum(once("range_length")).alias("range_length"),
-        F.count_if(first).alias("num_spatial_records"),
-        *[F.max(once(flag)).alias(name) for flag, name in HABITATS.items()],
-        F.max(once("yrcompiled")).alias("yrcompiled"),
+    return _ballots(records, ALL_ATTRIBUTES).agg(
+        F.count("*").alias("votes"), *_measures(F.col("attribute") == 0)
     )
 
 
+def _ballots(records: DataFrame, attributes: Sequence[str]) -> GroupedData:
+    ballot = F.posexplode(F.array(*attributes)).alias("attribute", "value")
+    named = records.where(F.col(KEY).isNotNull())
+    return named.select("*", ballot).groupBy(KEY, "attribute", "value")
+
+
+def _votes(records: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    return _ballots(records, attributes).agg(F.count("*").alias("votes"))
+
+
 def _combined_measures() -> list[Column]:
     return [
-        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("range_area", "range_length")],
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in _SUMMED],
         F.sum("num_spatial_records").alias("num_spatial_records"),
         *[F.max(c).alias(c) for c in (*HABITATS.values(), "yrcompiled")],
     ]
@@ -138,24 +152,27 @@ def _standing() -> Column:
     return F.struct((-F.col("votes")).alias("lead"), "value")
 
 
-def rollup_range_tallies(
-    tallies: DataFrame, attributes: Sequence[str] = ALL_ATTRIBUTES
-) -> DataFrame:
-    """One row per species from the tallies that :func:`tally_ranges` made of ``attributes``."""
+def _winners(attributes: Sequence[str]) -> list[Column]:
     candidate = F.when(F.col("value").isNotNull(), _standing())
-    winners = [
+    return [
         F.min(F.when(F.col("attribute") == i, candidate))["value"].alias(VOTED_ATTRIBUTES[name])
         for i, name in enumerate(attributes)
     ]
-    return tallies.groupBy(KEY).agg(*winners, *_combined_measures())
 
 
-def range_rollup(records: DataFrame, attributes: Sequence[str] = ALL_ATTRIBUTES) -> DataFrame:
-    """Per species: commonest attributes, total size, record count, habitats and latest year.
+def rollup_range_tallies(tallies: DataFrame) -> DataFrame:
+    """One row per species from tallies that hold each species, attribute and value once."""
+    return tallies.groupBy(KEY).agg(*_winners(ALL_ATTRIBUTES), *_combined_measures())
 
-    Each attribute adds a row per species to the shuffle, so reports name only those they read.
-    """
-    return rollup_range_tallies(tally_ranges(records, attributes), attributes)
+
+def range_rollup(records: DataFrame) -> DataFrame:
+    """Per species: commonest attributes, total size, record count, habitats and latest year."""
+    return rollup_range_tallies(tally_ranges(records))
+
+
+def commonest_values(records: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """The columns of :func:`range_rollup` for the named ``attributes`` alone."""
+    return _votes(records, attributes).groupBy(KEY).agg(*_winners(attributes))
 
 
 def range_attribute_conflicts(
@@ -165,7 +182,7 @@ def range_attribute_conflicts(
     smallest_winner = F.min(_standing())["value"]
     largest_winner = F.max(F.struct("votes", "value"))["value"]
     return (
-        tally_ranges(records, attributes)
+        _votes(records, attributes)
         .where(F.col("value").isNotNull())
         .groupBy(KEY, "attribute")
         .agg(

@@ -14,10 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonrisk.domain import LABEL, SEED, InputError, row_identity
-from taxonrisk.operators.ordering import SLICE, order_statistics
-
-# The leading bits of a draw that name its slice. Draws are uniform, so slices are even.
-_SLICE_BITS = 12
+from taxonrisk.operators.ordering import SLICE, order_statistics, slice_count
 
 
 def _among_lowest_draws(
@@ -27,11 +24,9 @@ def _among_lowest_draws(
     identity = row_identity(rows)
     hashed = F.xxhash64(F.lit(seed), *identity)
     draw = F.struct(hashed.alias("hash"), *identity)
-    draws = rows.select(
-        stratum.alias("stratum"),
-        draw.alias("draw"),
-        F.shiftright(hashed, 64 - _SLICE_BITS).alias(SLICE),
-    )
+    # Draws are uniform, so their leading bits make even slices.
+    leading_bits = F.shiftright(hashed, 64 - slice_count(rows).bit_length())
+    draws = rows.select(stratum.alias("stratum"), draw.alias("draw"), leading_bits.alias(SLICE))
     quota = F.map_from_arrays(F.lit(list(quotas)), F.lit(list(quotas.values())))[F.col("stratum")]
     last_taken = order_statistics(
         draws, "draw", lambda n: F.array(F.least(quota, n) - 1), ["stratum"], few_groups=True

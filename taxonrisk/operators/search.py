@@ -4,20 +4,26 @@ Matching is literal and ignores case; accents and inner spaces count, and a matc
 names.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxonrisk.domain import row_identity
 from taxonrisk.functions.display import display_name
-from taxonrisk.functions.text import name_key
+from taxonrisk.functions.text import folded
 from taxonrisk.operators.joins import lookup
-from taxonrisk.runtime import parallelism
+
+try:
+    import ahocorasick
+except ImportError:
+    ahocorasick = None
 
 HITS_PER_SEARCH = 30
 
-# The most that the distinct search texts may weigh to be sent to every executor.
-BROADCAST_BYTES = 64 << 20
-_BYTES_PER_BROADCAST_ROW = 64
+# The most search text that is sent to every task, whose automaton is some 40 times as large.
+BROADCAST_BYTES = 8 << 20
 
 _NAMES = ("scientific_name", "main_common_name")
 
@@ -31,22 +37,48 @@ def with_display_name(features: DataFrame) -> DataFrame:
 
 def search_names(features: DataFrame, query: str) -> DataFrame:
     """Every row with a name that contains ``query``. A blank query matches nothing."""
-    text = name_key(F.lit(query))
+    text = folded(F.lit(query))
     in_scientific, in_common = (F.lower(name).contains(text) for name in _NAMES)
     return with_display_name(features).where((text != "") & (in_scientific | in_common))
 
 
-def _substrings(species: DataFrame, lengths: Column) -> DataFrame:
+def _hits_by_substring(species: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """Each row once for every ``text`` of one of ``lengths`` that occurs in one of its names."""
+    fitting = F.filter(F.lit(list(lengths)).cast("array<int>"), lambda n: n <= F.length("name"))
     last_start = F.length("name") - F.col("length") + 1
     return (
-        species.withColumn("name", F.explode(F.array(*map(F.lower, _NAMES))))
-        .withColumn("length", F.explode(F.filter(lengths, lambda n: n <= F.length("name"))))
+        species.withColumn("name", F.explode("names"))
+        .withColumn("length", F.explode(fitting))
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select(*species.columns, F.substring("name", "start", "length").alias("text"))
+        .withColumn("text", F.substring("name", "start", "length"))
     )
 
 
+def _hits_by_automaton(species: DataFrame, texts: DataFrame, hits: int) -> DataFrame:
+    """For each of the distinct ``texts``, the first ``hits`` rows of every task that contain it."""
+    sought = species.sparkSession.sparkContext.broadcast(texts.toArrow()["text"].to_pylist())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = ahocorasick.Automaton()
+        for text in sought.value:
+            automaton.add_word(text, text)
+        automaton.make_automaton()
+        wanted = dict.fromkeys(sought.value, hits)
+        for batch in batches:
+            rows, found = [], []
+            for row, names in enumerate(batch["names"].to_pylist()):
+                for text in {text for name in names for _, text in automaton.iter(name)}:
+                    if wanted[text]:
+                        wanted[text] -= 1
+                        rows.append(row)
+                        found.append(text)
+            matching = batch.take(pa.array(rows, pa.int32()))
+            yield matching.append_column("text", pa.array(found, batch["display_name"].type))
+
+    in_order = species.sortWithinPartitions(*row_identity(species))
+    return in_order.mapInArrow(scan, species.withColumn("text", F.lit("")).schema)
+
+
 def first_matches(
     features: DataFrame,
     requests: DataFrame,
@@ -55,25 +87,24 @@ def first_matches(
 ) -> DataFrame:
     """Each request with the first ``hits`` rows, in catalogue order, that its ``query_text`` finds.
 
-    Requests are never compared with species pair by pair. Every name is cut into its substrings of
-    the lengths that were asked for, which makes containment an equality join whose cost is the sum
-    of the two sizes. Each task keeps only its first hits per text before the shuffle, so a text
-    that matches nearly everything costs no more than any other. If the distinct texts weigh at
-    most ``broadcast_bytes``, unwanted substrings are dropped on the spot; otherwise in the join.
+    Requests are never compared with species pair by pair. If the distinct search texts weigh at
+    most ``broadcast_bytes``, every task finds all of them in one pass with an Aho-Corasick
+    automaton. Otherwise each name is cut into its substrings of the lengths that were asked for,
+    which makes containment an equality join. Either way a task keeps only its first hits per text
+    before the shuffle, so a text that matches nearly everything costs no more than any other.
     """
     identity = row_identity(features)
-    asked = requests.withColumn("text", name_key(F.col("query_text"))).where(F.col("text") != "")
+    asked = requests.withColumn("text", folded(F.col("query_text"))).where(F.col("text") != "")
     texts = asked.select("text").distinct()
-    weight = F.sum(F.octet_length("text") + _BYTES_PER_BROADCAST_ROW)
-    weight_by_length = dict(texts.groupBy(F.length("text")).agg(weight).collect())
-
-    species = with_display_name(features).select(*identity, *_NAMES, "display_name")
-    found = _substrings(
-        species.repartition(parallelism(features.sparkSession), *identity),
-        F.lit(sorted(weight_by_length)).cast("array<int>"),
-    )
-    if sum(weight_by_length.values()) <= broadcast_bytes:
-        found = found.join(F.broadcast(texts), "text", "left_semi")
+    bytes_by_length = texts.groupBy(F.length("text")).agg(F.sum(F.octet_length("text")))
+    weights = dict(bytes_by_length.collect())
+
+    names = F.array(*[F.lower(F.coalesce(name, F.lit(""))) for name in _NAMES]).alias("names")
+    species = with_display_name(features).select(*identity, "display_name", names)
+    if ahocorasick and 0 < sum(weights.values()) <= broadcast_bytes:
+        found = _hits_by_automaton(species, texts, hits)
+    else:
+        found = _hits_by_substring(species, sorted(weights))
 
     # A text can occur twice in one row; both occurrences get one rank and then collapse.
     hit_no = F.dense_rank().over(Window.partitionBy("text").orderBy(*identity))

@@ -1,18 +1,19 @@
 """Building, storing and publishing the feature table."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxonrisk.domain import MODELLED_CATEGORIES
-from taxonrisk.operators.features import feature_table
+from taxonrisk.operators.features import feature_table, labelled_species, with_measures
 from taxonrisk.operators.ranges import (
-    ALL_ATTRIBUTES,
     no_range_records,
     range_rollup,
+    range_totals,
     union_range_sources,
 )
 from taxonrisk.operators.schema import stack
@@ -20,7 +21,7 @@ from taxonrisk.operators.sightings import sighting_roles, sighting_rollup, usabl
 from taxonrisk.runtime import run_concurrently, small_table
 from taxonrisk.sources import deliveries
 from taxonrisk.sources.files import FileSet
-from taxonrisk.sources.tables import read_optional_table, read_table, table_path, write_table
+from taxonrisk.sources.tables import read_tables, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -31,15 +32,16 @@ FEATURE_TABLE = "feature_table"
 SKIPPED_FILES = "skipped_files"
 
 
-def read_range_tables(
-    spark: SparkSession, folder: str, names: Sequence[str] = RANGE_TABLES
-) -> DataFrame:
-    """The parsed records of those of the named range tables that exist."""
-    tables = {name: read_optional_table(spark, folder, name) for name in names}
+def _range_records(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> DataFrame:
     found = {name: table for name, table in tables.items() if table is not None}
     return union_range_sources(found) if found else _without_ranges(spark)
 
 
+def read_range_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The parsed records of those range tables that exist."""
+    return _range_records(spark, read_tables(spark, folder, optional=RANGE_TABLES))
+
+
 def _without_ranges(spark: SparkSession) -> DataFrame:
     log.warning("no range source was found; all range features will be 0")
     return no_range_records(spark)
@@ -62,13 +64,15 @@ class Sources:
         sighting_table: str | None = SIGHTING_TABLE,
     ) -> "Sources":
         """Read Parquet tables. Range and sighting tables that do not exist are reported."""
-        occurrences = read_optional_table(spark, folder, sighting_table) if sighting_table else None
+        optional = [*range_tables, sighting_table] if sighting_table else range_tables
+        tables = read_tables(spark, folder, [CATALOGUE_TABLE], optional)
+        occurrences = tables.get(sighting_table)
         if occurrences is not None and "species" not in sighting_roles(occurrences):
             log.warning("%s has no species column; going on without it", sighting_table)
             occurrences = None
         return cls(
-            read_table(spark, folder, CATALOGUE_TABLE),
-            read_range_tables(spark, folder, range_tables),
+            tables[CATALOGUE_TABLE],
+            _range_records(spark, {name: tables[name] for name in range_tables}),
             None if occurrences is None else usable_sightings(occurrences),
         )
 
@@ -83,57 +87,68 @@ class Sources:
             deliveries.read_sighting_files(sightings) if sightings else None,
         )
 
-    def features(
-        self,
-        attributes: Sequence[str] = ALL_ATTRIBUTES,
-        categories: Sequence[str] = MODELLED_CATEGORIES,
+    def _sighting_features(self) -> DataFrame | None:
+        return None if self.sightings is None else sighting_rollup(self.sightings)
+
+    def features(self) -> DataFrame:
+        """The whole feature table, from one pass over each source."""
+        rollup = range_rollup(self.range_records)
+        return feature_table(self.catalogue, rollup, self._sighting_features())
+
+    def labelled(
+        self, levels: Sequence[str] = (), categories: Sequence[str] = MODELLED_CATEGORIES
     ) -> DataFrame:
-        """The feature table as a plan, taking only ``attributes`` from the range records."""
-        return feature_table(
-            self.catalogue,
-            range_rollup(self.range_records, attributes),
-            None if self.sightings is None else sighting_rollup(self.sightings),
-            categories,
-        )
+        """The catalogue rows of ``categories`` with their label and the taxonomy ``levels``."""
+        return labelled_species(self.catalogue, self.range_records, levels, categories)
+
+    def measured(
+        self, levels: Sequence[str] = (), categories: Sequence[str] = MODELLED_CATEGORIES
+    ) -> DataFrame:
+        """:meth:`labelled` with all numeric features."""
+        totals = range_totals(self.range_records)
+        return with_measures(self.labelled(levels, categories), totals, self._sighting_features())
 
 
 def build_feature_table(sources: Sources, output_folder: str) -> DataFrame:
     """Store the feature table in ``output_folder`` and log how many rows were read and kept."""
-    read, kept = Observation(), Observation()
-    catalogue = sources.catalogue.observe(read, F.count("*").alias("rows"))
+    features = sources.features()
+    stored, read = run_concurrently(
+        features.sparkSession,
+        {
+            "write": partial(write_table, features, output_folder, FEATURE_TABLE),
+            "count": sources.catalogue.count,
+        },
+    ).values()
     sighted = F.lit(False) if sources.sightings is None else F.col("gbif_occurrence_count") > 0
-    features = replace(sources, catalogue=catalogue).features()
-    features = features.observe(kept, F.count("*").alias("rows"), F.count_if(sighted).alias("sighted"))
-    stored = write_table(features, output_folder, FEATURE_TABLE)
-    log.info(
-        "read %d catalogue rows and kept %d, %d of them with sightings",
-        read.get.get("rows", 0),
-        kept.get.get("rows", 0),
-        kept.get.get("sighted", 0),
-    )
+    kept = stored.agg(F.count("*"), F.count_if(sighted)).first()
+    log.info("read %d catalogue rows and kept %d, %d of them with sightings", read, *kept)
     return stored
 
 
-def report_skipped_files(skipped: DataFrame, output_folder: str) -> DataFrame:
+def report_skipped_files(skipped: DataFrame, output_folder: str) -> None:
     """Store the ``path`` and ``reason`` of skipped files, and warn if there are any."""
-    seen = Observation()
-    counted = skipped.observe(seen, F.count("*").alias("files"))
-    stored = write_table(counted, output_folder, SKIPPED_FILES)
-    if files := seen.get.get("files"):
+    if files := write_table(skipped, output_folder, SKIPPED_FILES).count():
         log.warning("skipped %d files; see %s", files, table_path(output_folder, SKIPPED_FILES))
-    return stored
+
+
+def _ingest(records: DataFrame, skipped: DataFrame, output_folder: str, name: str) -> DataFrame:
+    actions = {
+        "write": partial(write_table, records, output_folder, name),
+        "report": partial(report_skipped_files, skipped, output_folder),
+    }
+    return run_concurrently(records.sparkSession, actions)["write"]
 
 
 def ingest_range_files(files: FileSet, output_folder: str) -> DataFrame:
     """Store the records of all loadable range files, and the list of those that were skipped."""
-    report_skipped_files(deliveries.skipped_range_files(files), output_folder)
-    return write_table(deliveries.read_range_files(files), output_folder, "range_records")
+    records, skipped = deliveries.read_range_files(files), deliveries.skipped_range_files(files)
+    return _ingest(records, skipped, output_folder, "conformed_ranges")
 
 
 def ingest_sighting_files(files: FileSet, output_folder: str) -> DataFrame:
     """Store the usable sightings of all exports, and the list of those that were skipped."""
-    report_skipped_files(deliveries.skipped_sighting_files(files), output_folder)
-    return write_table(deliveries.read_sighting_files(files), output_folder, "sightings")
+    records = deliveries.read_sighting_files(files)
+    return _ingest(records, deliveries.skipped_sighting_files(files), output_folder, "sightings")
 
 
 def build_from_files(spark: SparkSession, data_folder: str, output_folder: str) -> DataFrame:

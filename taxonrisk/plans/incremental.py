@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxonrisk.domain import KEY, InputError, row_identity
 from taxonrisk.operators import ranges, sightings
-from taxonrisk.operators.features import SIGHTING_SIZES, feature_table, with_sizes
+from taxonrisk.operators.features import feature_table, with_sighting_sizes
 from taxonrisk.operators.joins import lookup
+from taxonrisk.operators.schema import select_columns
 from taxonrisk.plans.feature_build import Sources
 from taxonrisk.sources.updatable import KeyedTable, TallyTable
 
@@ -22,7 +23,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Rollup:
-    """An aggregation by the text column ``key``, in steps: ``finish(merge(tally(rows)))``."""
+    """An aggregation by ``key``, in steps: ``finish(merge(tally(rows)))``."""
 
     key: str
     tally: Step
@@ -98,12 +99,13 @@ class RefreshableFeatures:
         update_id = f"delivery {delivery_id}"
         if self._features.has_update(update_id):
             return
-        stored = self.read()
+        # Deliveries add no rows and change only sighting columns, so the base has all the rest.
+        stored = self._features.base()
         self._tallies.update(SIGHTING_ROLLUP.tally(usable), update_id)
         changed = _changed_groups(SIGHTING_ROLLUP, self._tallies, update_id)
         stale = [name for name in changed.columns if name != KEY]
-        rewritten = with_sizes(lookup(stored.drop(*stale), changed, KEY, "inner"), SIGHTING_SIZES)
-        self._features.update(rewritten, update_id)
+        rewritten = with_sighting_sizes(lookup(stored.drop(*stale), changed, KEY, "inner"))
+        self._features.update(select_columns(rewritten, stored.columns), update_id)
 
     def read(self) -> DataFrame:
         return self._features.read()

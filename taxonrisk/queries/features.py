@@ -7,7 +7,6 @@ from taxonrisk.domain import KEY, LABEL
 from taxonrisk.operators import features, ranges, sightings
 from taxonrisk.plans.dashboard import read_published_features
 from taxonrisk.plans.feature_build import (
-    CATALOGUE_TABLE,
     FEATURE_TABLE,
     SIGHTING_TABLE,
     Sources,
@@ -31,14 +30,19 @@ SIGHTING_FEATURES = (
 )
 
 
-def species(spark: SparkSession, folder: str, *levels: str, sighted: bool = False) -> DataFrame:
-    """The feature rows with no more than a query reads.
+def labelled(spark: SparkSession, folder: str, *levels: str) -> DataFrame:
+    """The feature rows with their category, label and the taxonomy ``levels``."""
+    return Sources.from_tables(spark, folder, sighting_table=None).labelled(levels)
 
-    Only the category and the taxonomy ``levels`` are filled from range records, and sightings are
-    read only if ``sighted``.
-    """
-    sources = Sources.from_tables(spark, folder, sighting_table=SIGHTING_TABLE if sighted else None)
-    return sources.features(["category", *(f"{level}_name" for level in levels)])
+
+def with_ranges(spark: SparkSession, folder: str, *levels: str) -> DataFrame:
+    """:func:`labelled` with the numeric range features."""
+    return Sources.from_tables(spark, folder, sighting_table=None).measured(levels)
+
+
+def with_sightings(spark: SparkSession, folder: str, *levels: str) -> DataFrame:
+    """:func:`with_ranges` with the sighting features."""
+    return Sources.from_tables(spark, folder).measured(levels)
 
 
 def stored_feature_table(spark: SparkSession, folder: str) -> str:
@@ -80,8 +84,8 @@ def approx_country_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """What range records fill in for each catalogue row, and whether the analysis keeps the row."""
-    rollup = ranges.range_rollup(read_range_tables(spark, folder), ranges.CLASSIFYING_ATTRIBUTES)
-    return features.backfill_report(read_table(spark, folder, CATALOGUE_TABLE), rollup)
+    sources = Sources.from_tables(spark, folder, sighting_table=None)
+    return features.backfill_report(sources.catalogue, sources.range_records)
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:

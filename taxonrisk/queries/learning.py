@@ -17,7 +17,7 @@ from taxonrisk.operators import metrics, sampling
 from taxonrisk.operators.schema import select_columns
 from taxonrisk.plans import serving, training
 from taxonrisk.plans.feature_build import Sources
-from taxonrisk.queries.features import species, stored_feature_table
+from taxonrisk.queries.features import labelled, stored_feature_table, with_sightings
 from taxonrisk.runtime import materialize, scratch_folder, small_table
 from taxonrisk.sources.tables import read_table
 
@@ -28,8 +28,7 @@ def modelling_features(
     spark: SparkSession, folder: str, categories: Sequence[str] = MODELLED_CATEGORIES
 ) -> DataFrame:
     """The feature columns that training and serving read, stored for their many passes."""
-    attributes = ["category", *(f"{level}_name" for level in _INPUT_LEVELS)]
-    features = Sources.from_tables(spark, folder).features(attributes, categories)
+    features = Sources.from_tables(spark, folder).measured(_INPUT_LEVELS, categories)
     names = ["row_id", "scientific_name", "main_common_name", "category_final"]
     return materialize(select_columns(features, [*names, *inputs.ALL_INPUTS, LABEL], strict=False))
 
@@ -47,19 +46,19 @@ def _served_forest(features: DataFrame) -> ThreatModel:
 
 def model_input(spark: SparkSession, folder: str) -> DataFrame:
     """The three taxonomy inputs, ten numeric inputs and the label, without nulls."""
-    return inputs.model_input(species(spark, folder, *_INPUT_LEVELS, sighted=True))
+    return inputs.model_input(with_sightings(spark, folder, *_INPUT_LEVELS))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each species' side of the 80/20 split, and the number of test rows with its label."""
-    split = sampling.stratified_split(materialize(species(spark, folder).select("row_id", LABEL)))
+    split = sampling.stratified_split(materialize(labelled(spark, folder).select("row_id", LABEL)))
     quota = F.get(F.lit([split.sizes.test[0], split.sizes.test[1]]), LABEL).cast("long")
     return split.rows.select("row_id", LABEL, quota.alias("label_test_rows"), "split")
 
 
 def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Where each scenario's taxa lie in the vocabulary of all known species; null if unseen."""
-    known = species(spark, folder, *_INPUT_LEVELS).select(*inputs.TAXON_INPUTS)
+    known = labelled(spark, folder, *_INPUT_LEVELS).select(*inputs.TAXON_INPUTS)
     encoder = TaxonEncoder.fit(materialize(inputs.impute_inputs(known, inputs.TAXON_INPUTS)))
     scenarios = inputs.impute_inputs(read_table(spark, folder, "scenarios"), inputs.TAXON_INPUTS)
     positions = [at.alias(f"{level}_position") for level, at in zip(_INPUT_LEVELS, encoder.positions())]
@@ -70,7 +69,7 @@ def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
 def standardize_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """The ten numeric inputs, centred and scaled over all species."""
     numeric = inputs.RANGE_INPUTS + inputs.SIGHTING_INPUTS
-    rows = materialize(species(spark, folder, sighted=True).select("row_id", *numeric))
+    rows = materialize(with_sightings(spark, folder).select("row_id", *numeric))
     return fit_scaler(rows, numeric).transform(rows).select("row_id", *map(scaled_name, numeric))
 
 
@@ -83,7 +82,7 @@ def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def balanced_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The row weights that let threatened and other species count equally in training."""
-    counts = sampling.split_sizes(species(spark, folder)).train
+    counts = sampling.split_sizes(labelled(spark, folder)).train
     weights = classifiers.balanced_weights(counts)
     rows = [(label, counts[label], weight) for label, weight in weights.items()]
     return small_table(spark, rows, f"{LABEL} int, n_train long, weight double")
@@ -91,7 +90,7 @@ def balanced_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def majority_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """The test metrics of always predicting the commonest training label."""
-    return evaluation.majority_baseline(spark, sampling.split_sizes(species(spark, folder)))
+    return evaluation.majority_baseline(spark, sampling.split_sizes(labelled(spark, folder)))
 
 
 def logistic_regression(spark: SparkSession, folder: str) -> DataFrame:

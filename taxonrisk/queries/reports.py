@@ -6,73 +6,73 @@ from taxonrisk.domain import TAXON_LEVELS, THREATENED_STATUS
 from taxonrisk.operators import overview, range_size, taxonomy
 from taxonrisk.operators.taxonomy import RANKED_LEVELS
 from taxonrisk.plans.dashboard import refresh_dashboard
-from taxonrisk.queries.features import species, stored_feature_table
+from taxonrisk.queries.features import labelled, stored_feature_table, with_ranges, with_sightings
 from taxonrisk.runtime import scratch_folder
 
 
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures, as numbers and as display text."""
-    return overview.overview_kpis(species(spark, folder, "class"))
+    return overview.overview_kpis(with_ranges(spark, folder, "class"))
 
 
 def category_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """The number of species in each conservation category."""
-    return overview.category_distribution(species(spark, folder))
+    return overview.category_distribution(labelled(spark, folder))
 
 
 def value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Categories and labels ranked by frequency, to check the balance before training."""
-    return overview.value_counts(species(spark, folder))
+    return overview.value_counts(labelled(spark, folder))
 
 
 def status_by_top_class(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of categories in each of the ten largest classes."""
-    return taxonomy.status_by_top_class(species(spark, folder, "class"))
+    return taxonomy.status_by_top_class(labelled(spark, folder, "class"))
 
 
 def group_threat_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Size and threatened share of every class, order, family and genus."""
-    return taxonomy.group_threat_rates(species(spark, folder, *TAXON_LEVELS))
+    return taxonomy.group_threat_rates(labelled(spark, folder, *TAXON_LEVELS))
 
 
 def top_threatened_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 orders with the highest threatened share, among those with 50 species or more."""
-    return taxonomy.top_threatened_orders(species(spark, folder, "order"))
+    return taxonomy.top_threatened_orders(labelled(spark, folder, "order"))
 
 
 def top_threatened_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most threatened classes and orders, among those with 50 species or more."""
-    return taxonomy.top_threatened_groups(species(spark, folder, *RANKED_LEVELS))
+    return taxonomy.top_threatened_groups(labelled(spark, folder, *RANKED_LEVELS))
 
 
 def most_threatened_group(spark: SparkSession, folder: str) -> DataFrame:
     """The most threatened class and order at each minimum group size from 10 to 500."""
-    return taxonomy.most_threatened_group(species(spark, folder, *RANKED_LEVELS))
+    return taxonomy.most_threatened_group(labelled(spark, folder, *RANKED_LEVELS))
 
 
 def group_composition(spark: SparkSession, folder: str) -> DataFrame:
     """Each of the most threatened classes and orders, broken down by category."""
-    return taxonomy.group_composition(species(spark, folder, *RANKED_LEVELS))
+    return taxonomy.group_composition(labelled(spark, folder, *RANKED_LEVELS))
 
 
 def taxonomy_domains(spark: SparkSession, folder: str) -> DataFrame:
     """The class, order and family choices for drill-downs and scenarios."""
-    return taxonomy.taxonomy_domains(species(spark, folder, "class", "order", "family"))
+    return taxonomy.taxonomy_domains(labelled(spark, folder, "class", "order", "family"))
 
 
 def range_quantile_bins(spark: SparkSession, folder: str) -> DataFrame:
     """Every mapped species with the fifth of range sizes that it falls in."""
-    return range_size.range_quantile_bins(species(spark, folder))
+    return range_size.range_quantile_bins(with_ranges(spark, folder))
 
 
 def range_bucket_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The threatened percentage from the smallest to the largest fifth of ranges."""
-    return range_size.range_bucket_profile(species(spark, folder))
+    return range_size.range_bucket_profile(with_ranges(spark, folder))
 
 
 def approx_range_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """The threatened percentage by estimated fifths of range size, in fewer passes."""
-    return range_size.approx_range_buckets(species(spark, folder))
+    return range_size.approx_range_buckets(with_ranges(spark, folder))
 
 
 def range_extremes(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,28 +82,28 @@ def range_extremes(spark: SparkSession, folder: str) -> DataFrame:
 
 def range_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The distribution of log range size for threatened and other species."""
-    return range_size.range_histogram(species(spark, folder))
+    return range_size.range_histogram(with_ranges(spark, folder))
 
 
 def mapped_species_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """The threatened species that have a mapped range."""
-    mapped = range_size.mapped_species_by_status(species(spark, folder), [THREATENED_STATUS])
+    mapped = range_size.mapped_species_by_status(with_ranges(spark, folder), [THREATENED_STATUS])
     return mapped.select("row_id", "scientific_name", "category_final", "status", "log_range_area")
 
 
 def range_display_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable sample of 12,000 mapped species for plotting."""
-    return range_size.range_display_sample(species(spark, folder))
+    return range_size.range_display_sample(with_ranges(spark, folder))
 
 
 def range_buckets_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """The threatened percentage by each class's own fifths of range size."""
-    return range_size.range_buckets_by_class(species(spark, folder, "class"))
+    return range_size.range_buckets_by_class(with_ranges(spark, folder, "class"))
 
 
 def sighting_spread_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The threatened percentage by fifths of the spread of sightings."""
-    return range_size.sighting_spread_profile(species(spark, folder, sighted=True))
+    return range_size.sighting_spread_profile(with_sightings(spark, folder))
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:

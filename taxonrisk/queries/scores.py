@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taxonrisk.operators import metrics
-from taxonrisk.queries.features import species
+from taxonrisk.queries.features import labelled
 from taxonrisk.sources.tables import read_table
 
 
@@ -49,4 +49,4 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """The taxonomic classes in which each model misses threatened species or ranks them badly."""
-    return metrics.metrics_by_class(_scores(spark, folder), species(spark, folder, "class"))
+    return metrics.metrics_by_class(_scores(spark, folder), labelled(spark, folder, "class"))

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxonrisk.operators import search
 from taxonrisk.plans.serving import species_profiles
-from taxonrisk.queries.features import species
+from taxonrisk.queries.features import labelled, with_sightings
 from taxonrisk.sources.tables import read_table
 
 
 def search_names(spark: SparkSession, folder: str, query: str = " Turtle ") -> DataFrame:
     """Every species whose scientific or common name contains ``query``."""
-    return search.search_names(species(spark, folder), query).select(
+    return search.search_names(labelled(spark, folder), query).select(
         "row_id", "scientific_name", "main_common_name", "display_name", "category_final"
     )
 
@@ -18,11 +18,11 @@ def search_names(spark: SparkSession, folder: str, query: str = " Turtle ") -> D
 def search_first_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The first 30 hits of every search request, in catalogue order."""
     requests = read_table(spark, folder, "search_requests")
-    matches = search.first_matches(species(spark, folder), requests)
+    matches = search.first_matches(labelled(spark, folder), requests)
     return matches.select("request_id", "hit_no", "row_id", "display_name")
 
 
 def species_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Profile and model inputs of every species that a request chose by its display name."""
-    features = species(spark, folder, "class", "order", "family", sighted=True)
+    features = with_sightings(spark, folder, "class", "order", "family")
     return species_profiles(features, read_table(spark, folder, "search_requests"))

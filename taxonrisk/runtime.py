@@ -1,4 +1,4 @@
-"""What jobs need from the cluster: shared storage, scratch space and concurrent actions."""
+"""What jobs need from the cluster: a session, shared scratch space and concurrent actions."""
 
 import tempfile
 import uuid
@@ -14,6 +14,19 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 
+def session_builder() -> SparkSession.Builder:
+    """A builder with the settings that suit these jobs. They also run on any other session."""
+    return (
+        SparkSession.builder.appName("taxonrisk")
+        .config("spark.ui.enabled", False)
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.adaptive.enabled", True)
+        .config("spark.sql.adaptive.skewJoin.enabled", True)
+        .config("spark.sql.codegen.cache.maxEntries", 2000)
+        .config("spark.python.sql.dataFrameDebugging.enabled", False)
+    )
+
+
 class Location:
     """A path on any file system that the session can reach (local, HDFS or an object store)."""
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from taxonrisk.functions.text import header_key
 from taxonrisk.operators.schema import Synonyms
-from taxonrisk.sources.delimited import header_position
 from taxonrisk.sources.files import FileSet, cut_into_spans, read_spans
+from taxonrisk.sources.headers import fills, header_positions
 
 SUFFIX = ".dbf"
 
@@ -129,8 +129,21 @@ def _pieces(files: FileSet) -> DataFrame:
     return pieces.union(_large_pieces(large, files.span_bytes).select(columns))
 
 
+def _value(record: Column, field: Column) -> Column:
+    """A field of ``record`` as text. Only character fields can be empty; other blanks are null."""
+    raw = F.substring(record, field["start"], field["width"])
+    bare = F.trim(raw)
+    logical = F.when(bare.isin(*_TRUE_LETTERS), "true").when(bare.isin(*_FALSE_LETTERS), "false")
+    not_overflowed = F.btrim(bare, F.lit("*")) != ""
+    return (
+        F.when(field["type"] == "C", F.rtrim(raw))
+        .when(field["type"] == "L", logical)
+        .when(not_overflowed, bare)
+    )
+
+
 def _live_records(files: FileSet, pieces: DataFrame, wanted: Column) -> DataFrame:
-    """``path``, ``fields``, ``record_no`` and ``record`` from the sound pieces that are ``wanted``."""
+    """``path``, ``record_no``, ``fields`` and their ``values``, from sound, ``wanted`` pieces."""
     length = F.col("record_length")
     in_blocks = _in_runs(F.col("body"), length * _RECORDS_PER_BLOCK)
     blocks = pieces.select(
@@ -138,27 +151,19 @@ def _live_records(files: FileSet, pieces: DataFrame, wanted: Column) -> DataFram
         "fields",
         "record_length",
         "records_before",
-        F.posexplode(F.when(F.col("problem").isNull() & wanted, in_blocks)),
-    )
-    record_no = F.col("records_before") + F.col("pos") * _RECORDS_PER_BLOCK + F.col("index") + 1
-    return (
-        files.balance(blocks)
-        .select("*", F.posexplode(_in_runs(F.col("col"), length)).alias("index", "record"))
-        .where(F.col("record").startswith(" "))
-        .select("path", "fields", record_no.alias("record_no"), "record")
+        F.posexplode(F.when(F.col("problem").isNull() & wanted, in_blocks)).alias("nth", "block"),
     )
 
+    def decoded(record: Column) -> Column:
+        return F.when(record.startswith(" "), F.transform("fields", lambda f: _value(record, f)))
 
-def _value(field: Column) -> Column:
-    """A field of ``record`` as text. Only character fields can be empty; other blanks are null."""
-    raw = F.substring("record", field["start"], field["width"])
-    bare = F.trim(raw)
-    logical = F.when(bare.isin(*_TRUE_LETTERS), "true").when(bare.isin(*_FALSE_LETTERS), "false")
-    not_overflowed = F.btrim(bare, F.lit("*")) != ""
+    records = F.transform(_in_runs(F.col("block"), length), decoded)
+    record_no = F.col("records_before") + F.col("nth") * _RECORDS_PER_BLOCK + F.col("index") + 1
     return (
-        F.when(field["type"] == "C", F.rtrim(raw))
-        .when(field["type"] == "L", logical)
-        .when(not_overflowed, bare)
+        files.balance(blocks)
+        .select("*", F.posexplode(records).alias("index", "values"))
+        .where(F.col("values").isNotNull())
+        .select("path", record_no.alias("record_no"), "fields", "values")
     )
 
 
@@ -184,14 +189,15 @@ def scan_dbf(files: FileSet) -> DataFrame:
     field = F.col("field")
     return (
         _live_records(files, _pieces(files), F.lit(True))
-        .select("path", "record_no", "record", F.posexplode("fields").alias("index", "field"))
+        # For a plain explode Spark would parse each header again to check that it has fields.
+        .select("*", F.posexplode_outer("fields").alias("index", "field"))
         .select(
             "path",
             "record_no",
             (F.col("index") + 1).alias("field_no"),
             field["name"].alias("field"),
             field["type"].alias("field_type"),
-            _value(field).alias("field_value"),
+            F.get("values", "index").alias("field_value"),
         )
     )
 
@@ -202,14 +208,8 @@ def read_dbf(files: FileSet, columns: Synonyms, required: Sequence[str] = ()) ->
     Each file fills a column from the first synonym among its fields, else with null. Files that
     lack a ``required`` column are passed over.
     """
-    names = list(columns)
-    chosen = [
-        F.try_element_at("fields", header_position(F.col("fields.name"), columns[name]))
-        for name in names
-    ]
-    usable = F.lit(True)
-    for name in required:
-        usable &= F.col("fields")[names.index(name)].isNotNull()
-    records = _live_records(files, _pieces(files).withColumn("fields", F.array(*chosen)), usable)
-    values = [_value(F.col("fields")[i]).alias(name) for i, name in enumerate(names)]
-    return records.select("path", "record_no", *values)
+    pieces = _pieces(files).withColumn("positions", header_positions(F.col("fields.name"), columns))
+    chosen = F.transform("positions", lambda position: F.try_element_at("fields", position))
+    records = _live_records(files, pieces.withColumn("fields", chosen), fills(columns, required))
+    values = F.col("values")
+    return records.select("path", "record_no", *[values[i].alias(n) for i, n in enumerate(columns)])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from taxonrisk.functions.text import MISSING_MARKERS, header_key, null_if_missing
 from taxonrisk.operators.schema import Synonyms
 from taxonrisk.sources.files import FileSet, cut_into_spans, read_spans
+from taxonrisk.sources.headers import fills, header_positions
 
 _RECORDS_PER_BLOCK = 1024
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
@@ -39,10 +40,10 @@ def _fields(record: Column, separator: str) -> Column:
     """The unquoted fields of a record. Most records hold no quote and are simply split."""
 
     def unquoted(field: Column) -> Column:
-        inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
-            field
-        )
+        parts = rf'(?s)"({_QUOTED_TEXT})"?(.*)'
+        inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+        after = F.regexp_extract(field, parts, 2)
+        return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
     each_field = f"{re.escape(separator)}({_field_pattern(separator)})"
     quoted = F.transform(_matches(F.concat(F.lit(separator), record), each_field, 1), unquoted)
@@ -142,12 +143,6 @@ def _pieces(files: FileSet, separator: str, suffix: str) -> DataFrame:
     )
 
 
-def header_position(header: Column, synonyms: Sequence[str]) -> Column:
-    """Where, from 1, ``header`` has the first of ``synonyms`` that it has at all; else null."""
-    positions = F.array(*[F.array_position(header, name) for name in synonyms])
-    return F.get(F.array_remove(positions, 0), 0).cast("int")
-
-
 def read_headers(files: FileSet, separator: str, suffix: str = "") -> DataFrame:
     """Each file's ``path`` and normalised ``header``, which is null if the file has no line."""
     heads, large = files.whole(suffix), files.large(suffix)
@@ -178,38 +173,31 @@ def read_delimited(
     required: Sequence[str] = (),
     missing: Sequence[str] = MISSING_MARKERS,
 ) -> DataFrame:
-    """Every record as ``path``, ``row_no`` (from 1 in its file), ``columns`` and ``file_has``.
+    """Every record as ``path``, ``row_no`` (from 1 in its file), ``columns`` and ``positions``.
 
-    Each file fills a column from the first synonym in its header, and ``file_has`` lists the
-    columns that it fills. Files that lack a ``required`` one are passed over. A value is null if it
-    is one of the ``missing`` markers, or if the record or the file has no such field.
+    Each file fills a column from the first synonym in its header, and ``positions`` tells where it
+    found them. Files that lack a ``required`` column are passed over. A value is null if it is one
+    of the ``missing`` markers, or if the record or the file has no such field.
     """
-    names = list(columns)
-    positions = F.array(*[header_position(F.col("header"), columns[name]) for name in names])
-    usable = F.lit(True)
-    for name in required:
-        usable &= F.col("positions")[names.index(name)].isNotNull()
-
     record = _record_pattern(separator)
     in_blocks = _matches(F.col("text"), rf"(?:{record}[\r\n]*+){{1,{_RECORDS_PER_BLOCK}}}+")
+    block = F.posexplode(F.when(fills(columns, required), in_blocks)).alias("nth", "block")
     blocks = (
         _pieces(files, separator, suffix)
-        .withColumn("positions", positions)
-        .select("path", "positions", "records_before", F.posexplode(F.when(usable, in_blocks)))
+        .withColumn("positions", header_positions(F.col("header"), columns))
+        .select("path", "positions", "records_before", block)
     )
-    in_fields = F.transform(_matches(F.col("col"), record), lambda text: _fields(text, separator))
-    records = files.balance(blocks).select(
-        "path",
-        "positions",
-        (F.col("records_before") + F.col("pos") * _RECORDS_PER_BLOCK).alias("first_row_no"),
-        F.posexplode(in_fields).alias("index", "fields"),
-    )
-    values = [
-        null_if_missing(F.try_element_at("fields", F.col("positions")[i]), missing).alias(name)
-        for i, name in enumerate(names)
-    ]
-    file_has = F.struct(*[F.col("positions")[i].isNotNull().alias(n) for i, n in enumerate(names)])
-    row_no = F.col("first_row_no") + F.col("index")
-    return records.where(row_no > 0).select(
-        "path", row_no.alias("row_no"), *values, file_has.alias("file_has")
+
+    def wanted(fields: Column) -> Column:
+        chosen = F.transform("positions", lambda position: F.try_element_at(fields, position))
+        return F.transform(chosen, lambda text: null_if_missing(text, missing))
+
+    split = F.transform(_matches(F.col("block"), record), lambda text: _fields(text, separator))
+    row_no = F.col("records_before") + F.col("nth") * _RECORDS_PER_BLOCK + F.col("index")
+    values = [F.col("values")[i].alias(name) for i, name in enumerate(columns)]
+    return (
+        files.balance(blocks)
+        .select("*", F.posexplode(F.transform(split, wanted)).alias("index", "values"))
+        .where(row_no > 0)
+        .select("path", row_no.alias("row_no"), *values, "positions")
     )

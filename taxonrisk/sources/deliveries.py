@@ -9,16 +9,13 @@ from taxonrisk.domain import KEY, InputError
 from taxonrisk.functions.text import name_key
 from taxonrisk.operators.features import REQUIRED_CATALOGUE_COLUMNS
 from taxonrisk.operators.ranges import RANGE_SYNONYMS, parse_range_records
+from taxonrisk.operators.schema import column
 from taxonrisk.operators.sightings import SIGHTING_ROLES, is_located
 from taxonrisk.runtime import Location
 from taxonrisk.sources import dbf
-from taxonrisk.sources.delimited import (
-    describe_delimited,
-    header_position,
-    read_delimited,
-    read_headers,
-)
+from taxonrisk.sources.delimited import describe_delimited, read_delimited, read_headers
 from taxonrisk.sources.files import FileFolder, FileSet, FileTable
+from taxonrisk.sources.headers import fills, header_positions
 from taxonrisk.sources.tables import is_present, read_table, table_path
 
 # The usual catalogue columns. They are always returned, as null if no file has them.
@@ -58,7 +55,7 @@ def open_delivery(spark: SparkSession, data_folder: str) -> Delivery:
         if Location(spark, table_path(data_folder, table)).exists():
             return FileTable(read_table(spark, data_folder, table))
         folder = f"{data_folder}/{subfolder}"
-        return FileFolder(spark, folder) if is_present(spark, folder) else None
+        return FileFolder(spark, folder, data_folder) if is_present(spark, folder) else None
 
     catalogue = find("catalogue", "catalogue_files")
     if catalogue is None:
@@ -95,13 +92,13 @@ def read_catalogue_files(files: FileSet) -> DataFrame:
     Columns beyond the usual ones pass through, in alphabetical order. One that is nameless or
     named like a column made here gets the prefix ``catalogue_``.
     """
-    reserved = ("", "path", "row_no", "file_has", KEY)
+    reserved = ("", "path", "row_no", "positions", KEY)
     columns = {
         f"catalogue_{header}" if header in reserved else header: [header]
         for header in (*CATALOGUE_COLUMNS, *_catalogue_headers(files))
     }
-    records = read_delimited(files, ",", columns).drop("file_has")
-    fields = [records[i] for i in range(len(records.columns))]
+    records = read_delimited(files, ",", columns).drop("positions")
+    fields = [column(name) for name in records.columns]
     return records.select(*fields[:3], name_key(F.col("scientific_name")).alias(KEY), *fields[3:])
 
 
@@ -149,10 +146,10 @@ def skipped_range_files(files: FileSet) -> DataFrame:
 
 def sighting_file_roles(files: FileSet) -> DataFrame:
     """The header that fills each role in each export, and the ``handling`` that follows from it."""
-    header = F.col("header")
+    positions = header_positions(F.col("header"), SIGHTING_ROLES)
     roles = [
-        F.try_element_at(header, header_position(header, synonyms)).alias(f"{role}_column")
-        for role, synonyms in SIGHTING_ROLES.items()
+        F.try_element_at("header", positions[i]).alias(f"{role}_column")
+        for i, role in enumerate(SIGHTING_ROLES)
     ]
     unlocated = F.col("latitude_column").isNull() | F.col("longitude_column").isNull()
     handling = (
@@ -176,7 +173,7 @@ def read_sighting_files(files: FileSet) -> DataFrame:
     all its records, without position or country.
     """
     records = read_delimited(files, "\t", SIGHTING_ROLES, required=["species"])
-    located_file = F.col("file_has.latitude") & F.col("file_has.longitude")
+    located_file = fills(SIGHTING_ROLES, ["latitude", "longitude"])
     usable = ~located_file | is_located(F.col("latitude"), F.col("longitude"))
     return records.where(F.col("species").isNotNull() & usable).select(
         "path",

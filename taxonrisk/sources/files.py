@@ -61,19 +61,22 @@ class FileTable(FileSet):
 
 
 class FileFolder(FileSet):
-    """All files below a folder, or a single file; paths are given relative to the folder.
+    """All files below a folder, or a single file. Paths are given relative to ``root``, which
+    is by default that folder.
 
     Spark packs files of up to ``span_bytes`` into even tasks, and larger ones are read in spans of
     that size by many tasks, so no file content is ever shuffled. Like all of Spark's readers, this
     one passes over names that start with a dot or an underscore.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, span_bytes: int = SPAN_BYTES):
+    def __init__(
+        self, spark: SparkSession, folder: str, root: str = "", span_bytes: int = SPAN_BYTES
+    ):
         location = Location(spark, folder)
         self._spark = spark
         self._folder = location.qualified()
-        root = self._folder if location.is_folder() else self._folder.rpartition("/")[0]
-        self._prefix = root.rstrip("/") + "/"
+        root = root or (folder if location.is_folder() else f"{folder}/..")
+        self._prefix = Location(spark, root).qualified().rstrip("/") + "/"
         self.span_bytes = span_bytes
 
     def _scan(self, suffix: str) -> DataFrame:

@@ -4,12 +4,14 @@ Writers replace their own named table and leave the rest of the folder alone.
 """
 
 import logging
+from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from taxonrisk.functions.text import null_if_missing
 from taxonrisk.operators.schema import column
-from taxonrisk.runtime import Location
+from taxonrisk.runtime import Location, run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -18,6 +20,7 @@ log = logging.getLogger(__name__)
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -52,6 +55,16 @@ def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFram
     return read_table(spark, folder, name) if is_present(spark, table_path(folder, name)) else None
 
 
+def read_tables(
+    spark: SparkSession, folder: str, required: Iterable[str] = (), optional: Iterable[str] = ()
+) -> dict[str, DataFrame | None]:
+    """Several tables by name. Listing their files and finding their schemas overlap."""
+    readers = dict.fromkeys(required, read_table) | dict.fromkeys(optional, read_optional_table)
+    return run_concurrently(
+        spark, {name: partial(read, spark, folder, name) for name, read in readers.items()}
+    )
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Store ``rows`` in place of an earlier table of that name, and return a scan of the result."""
     path = table_path(folder, name)

@@ -97,9 +97,12 @@ class KeyedTable(UpdatableTable):
         super().__init__(spark, folder, **options)
         self._key = list(key)
 
+    def base(self) -> DataFrame:
+        """The rows as first written or last folded. Unlike :meth:`read`, this is a plain scan."""
+        return self._scan(self._live_parts()[:1])
+
     def read(self) -> DataFrame:
-        first, *later = self._live_parts()
-        base = self._scan([first])
+        base, later = self.base(), self._live_parts()[1:]
         if not later:
             return base
         changes = self._scan(later)
