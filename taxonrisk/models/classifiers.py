@@ -21,6 +21,7 @@ from taxonrisk.models.encoding import VECTOR, Encoder
 from taxonrisk.models.inputs import impute_inputs, numeric_inputs
 from taxonrisk.operators.metrics import served_class
 from taxonrisk.operators.schema import column
+from taxonrisk.runtime import checkpoint
 
 LOGISTIC = "Logistic Regression"
 FOREST = "Random Forest"
@@ -34,6 +35,10 @@ _LOGISTIC_ROWS_PER_TASK = 250_000
 _FOREST_ROWS_PER_TASK = 100_000
 _MIN_FOREST_TASKS = 8
 
+# Thresholds tried per term. MLlib finds them in a sample of as many rows as this number squared,
+# so it also sets how rare a taxon may be and still be split on.
+_SPLIT_CANDIDATES = 256
+
 
 def balanced_weights(counts: Mapping[int, int]) -> dict[int, float]:
     """The row weight of each label present that gives all labels the same total weight."""
@@ -53,10 +58,8 @@ class ThreatModel:
         """``rows``, with their inputs imputed, and the chance of being threatened as ``output``."""
         vectors = self.encoder.transform(impute_inputs(rows, self.encoder.inputs))
         chances = vector_to_array(F.col(self.classifier.getProbabilityCol()))
-        # A model that met no threatened species has no second class.
-        threatened = F.coalesce(F.get(chances, 1), F.lit(0.0))
         return self.classifier.transform(vectors).select(
-            *map(column, rows.columns), threatened.alias(output)
+            *map(column, rows.columns), chances[1].alias(output)
         )
 
     def serve(self, rows: DataFrame) -> DataFrame:
@@ -100,16 +103,27 @@ class Trainer:
         self._weights = balanced_weights(counts)
         self.encoder = Encoder.fit(rows, numeric or numeric_inputs(rows))
 
+    def _examples(self, rows: DataFrame) -> DataFrame:
+        # Declared as plain numbers, indicators split just as categories would, but MLlib no longer
+        # attaches a map of all of them to the statistics of every tree node.
+        vector = {"ml_attr": {"num_attrs": self.encoder.width}}
+        label = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+        weights = F.lit([self._weights.get(value, 0.0) for value in (0, 1)])
+        return self.encoder.transform(rows).select(
+            F.col(VECTOR).alias(VECTOR, metadata=vector),
+            F.col(LABEL).alias(LABEL, metadata=label),
+            F.get(weights, LABEL).alias("weight"),
+        )
+
     def _fit(self, estimator: ProbabilisticClassifier, tasks: int) -> ThreatModel:
-        # In a fixed order, a task that is retried draws the same bootstrap samples again.
+        # The checkpoint spares every iteration the encoding and its long lineage. It also fixes
+        # the row order, so a task that is retried draws the same bootstrap samples again.
         identity = row_identity(self._rows)
         ordered = self._rows.repartition(tasks, *identity).sortWithinPartitions(*identity)
-        weight = F.get(F.lit([self._weights.get(label, 0.0) for label in (0, 1)]), LABEL)
-        examples = self.encoder.transform(ordered).select(VECTOR, LABEL, weight.alias("weight"))
-        fitted = estimator.fit(examples)
+        fitted = estimator.fit(checkpoint(self._examples(ordered)))
         # The training summary holds the session and would travel with the model into every task,
-        # which fails once the session has used an Observation.
-        fitted._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+        # which fails if the session has ever used an Observation.
+        fitted._java_obj.setSummary(ordered.sparkSession._jvm.scala.Option.empty())
         return ThreatModel(self.encoder, fitted)
 
     def logistic(self, max_iterations: int = 1000) -> ThreatModel:
@@ -134,6 +148,7 @@ class Trainer:
             minInstancesPerNode=min_leaf_rows,
             featureSubsetStrategy="sqrt",
             impurity="gini",
+            maxBins=_SPLIT_CANDIDATES,
             seed=seed,
             **self._COLUMNS,
         )

@@ -138,6 +138,10 @@ class Encoder:
     def inputs(self) -> tuple[str, ...]:
         return TAXON_INPUTS + self.numeric_inputs
 
+    @property
+    def width(self) -> int:
+        return self.taxa.width + len(self.numeric_inputs)
+
     @property
     def terms(self) -> list[tuple[str, str]]:
         """Input and taxon behind each position of the vector; a number's taxon is empty text."""
@@ -151,7 +155,7 @@ class Encoder:
         """Add each row's vector in plain columns: ``width``, ``hot_positions`` and ``scaled``."""
         return self.transform(rows).select(
             *rows.columns,
-            F.lit(len(self.terms)).alias("width"),
+            F.lit(self.width).alias("width"),
             F.array_compact(F.array(*self.taxa.positions())).alias("hot_positions"),
             F.array(*map(scaled_name, self.numeric_inputs)).alias("scaled"),
         )
