@@ -14,15 +14,16 @@ from taxonrisk.operators.overview import overview_kpis
 from taxonrisk.operators.search import HITS_PER_SEARCH, search_names
 from taxonrisk.operators.taxonomy import MIN_GROUP_SIZE
 from taxonrisk.plans import batch_analysis, dashboard, feature_build, serving, training
+from taxonrisk.plans.feature_export import load_features, publish_features
 from taxonrisk.runtime import session_builder
-from taxonrisk.sources.tables import write_csv, write_table
+from taxonrisk.sources.tables import write_table
 
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 _ARGUMENTS = {
     "data": "folder with catalogue/, ranges/ and sightings/, or with those files packed in tables",
     "tables": "folder with species_catalogue.parquet and any range and occurrence tables",
-    "features": "path of a stored feature table",
+    "features": "path of a stored feature table, as Parquet or published CSV",
     "scenarios": "path of a Parquet table of hypothetical species",
     "model": "folder of the served model",
     "output": "folder for the results; earlier results of the same job are replaced",
@@ -48,8 +49,8 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish a feature table as CSV."""
-    path = write_csv(spark.read.parquet(args.features), args.output, batch_analysis.FINAL_DATASET)
-    return overview_kpis(dashboard.read_published_features(spark, path))
+    published = publish_features(load_features(spark, args.features), args.output)
+    return overview_kpis(load_features(spark, published))
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -61,7 +62,7 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare the baseline, the logistic model and the forest."""
-    return training.compare_models(spark.read.parquet(args.features), args.output)
+    return training.compare_models(load_features(spark, args.features), args.output)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -72,7 +73,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the risk score of every species."""
-    features, model = spark.read.parquet(args.features), ThreatModel.load(args.model)
+    features, model = load_features(spark, args.features), ThreatModel.load(args.model)
     return prediction_agreement(serving.score_species(features, model, args.output))
 
 
@@ -85,12 +86,13 @@ def _what_if(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the first species that match a text, with their risk if a model is given."""
-    features = spark.read.parquet(args.features)
+    features = load_features(spark, args.features)
     hits = search_names(features, args.text).orderBy(row_identity(features)).limit(HITS_PER_SEARCH)
     shown = ["display_name", "category_final", "class_final"]
-    if not args.model:
-        return hits.select(shown)
-    return ThreatModel.load(args.model).serve(hits).select(*shown, "probability", "predicted_status")
+    if args.model:
+        hits = ThreatModel.load(args.model).serve(hits)
+        shown += ["probability", "predicted_status"]
+    return hits.select(shown)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -58,8 +58,10 @@ class ThreatModel:
         """``rows``, with their inputs imputed, and the chance of being threatened as ``output``."""
         vectors = self.encoder.transform(impute_inputs(rows, self.encoder.inputs))
         chances = vector_to_array(F.col(self.classifier.getProbabilityCol()))
+        # A model that met no threatened species has no second class.
+        threatened = F.coalesce(F.get(chances, 1), F.lit(0.0))
         return self.classifier.transform(vectors).select(
-            *map(column, rows.columns), chances[1].alias(output)
+            *map(column, rows.columns), threatened.alias(output)
         )
 
     def serve(self, rows: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ class ThreatModel:
         )
 
     def save(self, folder: str) -> None:
-        """Store inputs, encoding, scaling and classifier as one pipeline, replacing an earlier one."""
+        """Store inputs, encoding, scaling and classifier as one artifact, replacing the last."""
         pipeline = PipelineModel([*self.encoder.stages, self.classifier])
         pipeline.write().overwrite().save(f"{folder}/{ARTIFACT}")
 
@@ -107,11 +109,10 @@ class Trainer:
         # Declared as plain numbers, indicators split just as categories would, but MLlib no longer
         # attaches a map of all of them to the statistics of every tree node.
         vector = {"ml_attr": {"num_attrs": self.encoder.width}}
-        label = {"ml_attr": {"type": "nominal", "num_vals": 2}}
         weights = F.lit([self._weights.get(value, 0.0) for value in (0, 1)])
         return self.encoder.transform(rows).select(
             F.col(VECTOR).alias(VECTOR, metadata=vector),
-            F.col(LABEL).alias(LABEL, metadata=label),
+            LABEL,
             F.get(weights, LABEL).alias("weight"),
         )
 

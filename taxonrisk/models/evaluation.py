@@ -55,25 +55,26 @@ def occurrence_feature_gain(split: Split) -> DataFrame:
         split.rows.sparkSession,
         {full: lambda: fit(RANGE_INPUTS + SIGHTING_INPUTS), reduced: lambda: fit(RANGE_INPUTS)},
     )
-    found = {row.model: row for row in holdout_metrics(models, split.test).collect()}
-    rows = [
-        (name, len(model.encoder.inputs), split.sizes.n_train, split.sizes.n_test)
-        + (found[name].roc_auc, found[name].recall)
-        for name, model in models.items()
-    ]
-    return small_table(
-        split.rows.sparkSession,
-        rows,
-        "feature_set string, n_inputs int, n_train long, n_test long, roc_auc double, recall double",
-    ).withColumn("auc_gain", F.col("roc_auc") - F.lit(found[reduced].roc_auc))
+    is_full = F.col("model") == full
+    n_inputs = {name: len(model.encoder.inputs) for name, model in models.items()}
+    tested = materialize(holdout_metrics(models, split.test))
+    return tested.select(
+        F.col("model").alias("feature_set"),
+        F.when(is_full, n_inputs[full]).otherwise(n_inputs[reduced]).alias("n_inputs"),
+        F.lit(split.sizes.n_train).cast("long").alias("n_train"),
+        F.lit(split.sizes.n_test).cast("long").alias("n_test"),
+        "roc_auc",
+        "recall",
+        (F.col("roc_auc") - F.lit(tested.where(~is_full).first().roc_auc)).alias("auc_gain"),
+    )
 
 
 def logistic_coefficients(model: ThreatModel, rows: DataFrame) -> DataFrame:
-    """The intercept and every term's coefficient, with how many of the fitted ``rows`` it bears on."""
-    fitted = model.classifier
+    """The intercept and every term's coefficient, with the number of ``rows`` that it bears on."""
+    fitted, spark = model.classifier, rows.sparkSession
     values = [("intercept", "", fitted.intercept)]
     values += [(*term, c) for term, c in zip(model.encoder.terms, fitted.coefficients.toArray())]
-    terms = small_table(rows.sparkSession, values, "feature string, taxon string, coefficient double")
+    terms = small_table(spark, values, "feature string, taxon string, coefficient double")
     on_every_row = ["intercept", *model.encoder.numeric_inputs]
     support = (
         rows.select(*TAXON_INPUTS, *[F.lit("").alias(name) for name in on_every_row])

@@ -46,7 +46,8 @@ def impute_inputs(rows: DataFrame, inputs: Sequence[str] = ALL_INPUTS) -> DataFr
 def model_input(features: DataFrame) -> DataFrame:
     """Row identity, the imputed inputs and the label. A missing input column is an error."""
     inputs = (*TAXON_INPUTS, *numeric_inputs(features))
-    return impute_inputs(select_columns(features, [*row_identity(features), *inputs, LABEL]), inputs)
+    selected = select_columns(features, [*row_identity(features), *inputs, LABEL])
+    return impute_inputs(selected, inputs)
 
 
 def scenario_inputs(scenarios: DataFrame) -> DataFrame:

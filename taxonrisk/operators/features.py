@@ -38,7 +38,7 @@ def species_facts(range_features: DataFrame, sighting_features: DataFrame | None
 
     They are unique and already partitioned by name, so this join moves nothing, and the wide,
     possibly skewed catalogue then needs one join instead of two. That join is hinted to merge:
-    both its sides grow with the data, and Spark would judge them by their compressed size.
+    both its sides grow with the data, and Spark would go by their compressed size.
     """
     if sighting_features is not None:
         range_features = range_features.join(sighting_features, KEY, "full")
@@ -52,7 +52,7 @@ def _keyed(catalogue: DataFrame) -> DataFrame:
 
 
 def _with_facts(keyed: DataFrame, facts: DataFrame) -> DataFrame:
-    """An extra catalogue column that shares its name with a fact is kept as ``catalogue_<name>``."""
+    """An extra catalogue column that is named like a fact is kept as ``catalogue_<name>``."""
     for clash in set(keyed.columns) & set(facts.columns) - {KEY}:
         keyed = keyed.withColumnRenamed(clash, f"catalogue_{clash}")
     return lookup(keyed, facts, KEY)
@@ -116,7 +116,7 @@ def labelled_species(
     levels: Sequence[str] = TAXON_LEVELS,
     categories: Sequence[str] = MODELLED_CATEGORIES,
 ) -> DataFrame:
-    """The rows of :func:`feature_table` with only the label, category and taxonomy ``levels`` added.
+    """The rows of :func:`feature_table` with only label, category and taxonomy ``levels`` added.
 
     That is all that many reports read, and it is far cheaper than the whole table: few catalogue
     rows have a gap, so only those are joined, and only the records of their names are counted.

@@ -33,8 +33,12 @@ def fit_slicer(rows: DataFrame, value: str) -> Slicer:
     cuts = rows.approxQuantile(value, [i / count for i in range(1, count)], 0.5 / count)
     splits = sorted({float("-inf"), 0.0, float("inf"), *cuts})
     cutter = Bucketizer(splits=splits, inputCol="_value", outputCol=SLICE)
-    # Adding 0 turns -0.0, which the bucketizer would put below 0.0, into 0.0.
-    return lambda table: cutter.transform(table.withColumn("_value", table[value] + 0)).drop("_value")
+
+    def sliced(table: DataFrame) -> DataFrame:
+        # Adding 0 turns -0.0, which the bucketizer would put below 0.0, into 0.0.
+        return cutter.transform(table.withColumn("_value", F.col(value) + 0)).drop("_value")
+
+    return sliced
 
 
 def order_statistics(

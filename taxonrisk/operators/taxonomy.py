@@ -155,4 +155,5 @@ def taxonomy_domains(features: DataFrame) -> DataFrame:
     classes = choices.where((F.col("order_no") == 1) & (F.col("family_no") == 1)).select(
         "class_final", F.row_number().over(Window.orderBy("class_final")).alias("class_no")
     )
-    return lookup(choices, classes, "class_final").select(*path, "class_no", "order_no", "family_no")
+    numbered = lookup(choices, classes, "class_final")
+    return numbered.select(*path, "class_no", "order_no", "family_no")

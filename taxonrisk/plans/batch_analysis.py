@@ -9,11 +9,10 @@ from taxonrisk.domain import LABEL, THREATENED_CATEGORIES
 from taxonrisk.operators import range_size, taxonomy
 from taxonrisk.operators.schema import stack
 from taxonrisk.plans.feature_build import build_from_files
+from taxonrisk.plans.feature_export import publish_features
 from taxonrisk.plans.training import compare_models
 from taxonrisk.runtime import run_concurrently
-from taxonrisk.sources.tables import write_csv, write_table
-
-FINAL_DATASET = "final_dataset"
+from taxonrisk.sources.tables import write_table
 
 _REPORTS = {
     "status_by_top_class": taxonomy.status_by_top_class,
@@ -36,7 +35,7 @@ def run_batch_analysis(spark: SparkSession, data_folder: str, output_folder: str
         spark,
         {
             "models": partial(compare_models, features, output_folder),
-            "dataset": partial(write_csv, features, output_folder, FINAL_DATASET),
+            "dataset": partial(publish_features, features, output_folder),
             **{name: partial(store, name) for name in _REPORTS},
         },
     )

@@ -1,65 +1,17 @@
-"""The tables behind the dashboard, and the slice of a published feature table that it loads."""
+"""The tables behind a dashboard of the feature table and the model comparison."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxonrisk.domain import TAXON_LEVELS, UNKNOWN
 from taxonrisk.operators import overview, range_size, taxonomy
 from taxonrisk.operators.metrics import METRICS, unpivot_metrics
-from taxonrisk.operators.schema import select_columns, stack
+from taxonrisk.operators.schema import stack
+from taxonrisk.plans.feature_export import load_features
 from taxonrisk.runtime import run_concurrently, small_table
 from taxonrisk.sources.tables import is_present, read_csv, write_table
 
-# The feature columns that the dashboard reads, with their types.
-DASHBOARD_COLUMNS = {
-    "row_id": "long",
-    "path": "string",
-    "row_no": "long",
-    "scientific_name": "string",
-    "main_common_name": "string",
-    "category_final": "string",
-    "class_final": "string",
-    "order_final": "string",
-    "family_final": "string",
-    "genus_final": "string",
-    "threatened": "int",
-    "range_area": "double",
-    "range_length": "double",
-    "num_spatial_records": "long",
-    "has_marine": "int",
-    "has_terrestrial": "int",
-    "has_freshwater": "int",
-    "yrcompiled": "double",
-    "log_range_area": "double",
-    "log_range_length": "double",
-    "log_num_spatial_records": "double",
-    "gbif_occurrence_count": "long",
-    "gbif_country_count": "long",
-    "gbif_geo_spread": "double",
-    "log_gbif_occurrence_count": "double",
-    "log_gbif_country_count": "double",
-    "log_gbif_geo_spread": "double",
-}
-
-
-def read_published_features(
-    spark: SparkSession,
-    path: str,
-    columns: Mapping[str, str] = DASHBOARD_COLUMNS,
-    strict: bool = False,
-) -> DataFrame:
-    """The typed ``columns`` of a feature table published as CSV, with missing taxa as Unknown.
-
-    A column that the CSV lacks is an error if ``strict``, and is otherwise left out.
-    """
-    text = select_columns(read_csv(spark, path), list(columns), strict)
-    typed = text.select(*[F.col(name).cast(columns[name]) for name in text.columns])
-    taxa = [f"{level}_final" for level in TAXON_LEVELS]
-    return typed.fillna(UNKNOWN, [name for name in taxa if name in typed.columns])
-
 
 def read_model_results(spark: SparkSession, path: str | None) -> DataFrame:
     """The published model comparison; an empty table if there is none."""
@@ -79,14 +31,15 @@ def refresh_dashboard(
 
     Returns each ``panel`` as written: its ``n_rows`` and, if it counts species, their total.
     """
-    features = spark.read.parquet(feature_table)
+    features = load_features(spark, feature_table)
+    sized = {"min_species": min_group_size}
     panels = {
         "range_bucket_profile": range_size.range_bucket_profile,
         "range_histogram": range_size.range_histogram,
         "overview_kpis": overview.overview_kpis,
         "category_distribution": overview.category_distribution,
-        "top_threatened_groups": partial(taxonomy.top_threatened_groups, min_species=min_group_size),
-        "group_composition": partial(taxonomy.group_composition, min_species=min_group_size),
+        "top_threatened_groups": partial(taxonomy.top_threatened_groups, **sized),
+        "group_composition": partial(taxonomy.group_composition, **sized),
         "taxonomy_domains": taxonomy.taxonomy_domains,
         "model_metrics": lambda _: unpivot_metrics(read_model_results(spark, model_results)),
     }

@@ -16,9 +16,8 @@ from taxonrisk.operators.ranges import (
     range_totals,
     union_range_sources,
 )
-from taxonrisk.operators.schema import stack
 from taxonrisk.operators.sightings import sighting_roles, sighting_rollup, usable_sightings
-from taxonrisk.runtime import run_concurrently, small_table
+from taxonrisk.runtime import run_concurrently
 from taxonrisk.sources import deliveries
 from taxonrisk.sources.files import FileSet
 from taxonrisk.sources.tables import read_tables, table_path, write_table
@@ -80,10 +79,10 @@ class Sources:
     def from_delivery(cls, delivery: deliveries.Delivery) -> "Sources":
         """Read raw files."""
         catalogue = deliveries.read_catalogue_files(delivery.catalogue)
-        ranges, sightings = delivery.ranges, delivery.sightings
+        spark, ranges, sightings = catalogue.sparkSession, delivery.ranges, delivery.sightings
         return cls(
             catalogue,
-            deliveries.read_range_files(ranges) if ranges else _without_ranges(catalogue.sparkSession),
+            deliveries.read_range_files(ranges) if ranges else _without_ranges(spark),
             deliveries.read_sighting_files(sightings) if sightings else None,
         )
 
@@ -156,12 +155,7 @@ def build_from_files(spark: SparkSession, data_folder: str, output_folder: str)
     delivery = deliveries.open_delivery(spark, data_folder)
 
     def report() -> None:
-        skipped = [small_table(spark, [], "path string, reason string")]
-        if delivery.ranges:
-            skipped.append(deliveries.skipped_range_files(delivery.ranges))
-        if delivery.sightings:
-            skipped.append(deliveries.skipped_sighting_files(delivery.sightings))
-        report_skipped_files(stack(skipped), output_folder)
+        report_skipped_files(deliveries.skipped_files(spark, delivery), output_folder)
 
     def build() -> DataFrame:
         return build_feature_table(Sources.from_delivery(delivery), output_folder)

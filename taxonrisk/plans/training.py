@@ -12,6 +12,7 @@ from taxonrisk.models.inputs import ALL_INPUTS, model_input
 from taxonrisk.operators import metrics
 from taxonrisk.operators.sampling import Split, stratified_split
 from taxonrisk.operators.schema import select_columns, stack
+from taxonrisk.plans.feature_export import load_features
 from taxonrisk.runtime import materialize, run_concurrently, small_table
 from taxonrisk.sources.tables import write_csv, write_table
 
@@ -88,7 +89,7 @@ def train_serving_model(
 
     The feature table at ``feature_table`` must have the label and all ``inputs``.
     """
-    features = spark.read.parquet(feature_table)
+    features = load_features(spark, feature_table)
     split = split_model_input(select_columns(features, [*row_identity(features), *inputs, LABEL]))
     fitted = publish_forest(split, model_folder)
     loaded = ThreatModel.load(model_folder)

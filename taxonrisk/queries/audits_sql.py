@@ -102,3 +102,34 @@ SELECT coalesce(class_final, 'Unknown') AS class_final, count(*) AS n_rows,
 FROM features
 GROUP BY 1
 """
+
+SIGHTING_POSITION_AUDIT = f"""
+WITH checked AS (
+    SELECT *, NOT (latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180) AS outside,
+           latitude = 0 AND longitude = 0 AS origin
+    FROM ({VALID_OCCURRENCES})
+),
+faults AS (
+    SELECT scientific_name_clean, count(*) FILTER (outside) AS n_out_of_bounds,
+           count(*) FILTER (origin) AS n_at_origin
+    FROM checked GROUP BY 1
+),
+boxes AS (
+    SELECT scientific_name_clean, max(latitude) - min(latitude) AS height,
+           max(longitude) - min(longitude) AS width, max(east) - min(east) AS width_across
+    FROM (SELECT *, longitude + 360 * (longitude < 0)::INT AS east FROM checked)
+    WHERE NOT outside AND NOT origin GROUP BY 1
+)
+SELECT scientific_name_clean, gbif_occurrence_count AS n_sightings, n_out_of_bounds, n_at_origin,
+       coalesce(width_across <= width - 1, false) AS straddles_antimeridian, gbif_geo_spread,
+       coalesce(height * if(straddles_antimeridian, width_across, width), 0) AS plausible_spread
+FROM ({OCCURRENCE_ROLLUP}) JOIN faults USING (scientific_name_clean)
+LEFT JOIN boxes USING (scientific_name_clean)
+WHERE n_out_of_bounds > 0 OR n_at_origin > 0 OR straddles_antimeridian
+"""
+
+RESENT_SIGHTINGS = f"""
+SELECT scientific_name_clean, count(*) AS n_sightings, count(DISTINCT occurrence_id) AS n_distinct
+FROM ({VALID_OCCURRENCES}) WHERE scientific_name_clean IS NOT NULL
+GROUP BY 1 HAVING n_sightings > n_distinct
+"""

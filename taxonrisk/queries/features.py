@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxonrisk.domain import KEY, LABEL
 from taxonrisk.operators import features, ranges, sightings
-from taxonrisk.plans.dashboard import read_published_features
 from taxonrisk.plans.feature_build import (
     FEATURE_TABLE,
     SIGHTING_TABLE,
@@ -13,8 +12,9 @@ from taxonrisk.plans.feature_build import (
     build_feature_table,
     read_range_tables,
 )
+from taxonrisk.plans.feature_export import publish_features, read_published_features
 from taxonrisk.runtime import scratch_folder
-from taxonrisk.sources.tables import read_table, table_path, write_csv
+from taxonrisk.sources.tables import read_table, table_path
 
 RANGE_FEATURES = (
     *features.FILLED_COLUMNS.values(),
@@ -64,7 +64,8 @@ def range_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def valid_occurrences(spark: SparkSession, folder: str) -> DataFrame:
     """The sightings whose two coordinates are numbers, typed and keyed."""
-    usable = sightings.usable_sightings(read_table(spark, folder, SIGHTING_TABLE), ["occurrence_id"])
+    occurrences = read_table(spark, folder, SIGHTING_TABLE)
+    usable = sightings.usable_sightings(occurrences, keep=["occurrence_id"])
     return usable.withColumnRenamed("country", "countrycode")
 
 
@@ -110,4 +111,4 @@ def feature_table_without_ranges(spark: SparkSession, folder: str) -> DataFrame:
 def feature_table_export(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's columns, read back from the feature table published as CSV."""
     table = Sources.from_tables(spark, folder).features()
-    return read_published_features(spark, write_csv(table, scratch_folder(spark), FEATURE_TABLE))
+    return read_published_features(spark, publish_features(table, scratch_folder(spark)))

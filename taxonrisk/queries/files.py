@@ -53,7 +53,13 @@ def occurrence_files_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def occurrence_files_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Sighting features per species, straight from the exports."""
-    return sighting_rollup(deliveries.read_sighting_files(_files(spark, folder, "occurrence_files")))
+    files = _files(spark, folder, "occurrence_files")
+    return sighting_rollup(deliveries.read_sighting_files(files))
+
+
+def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The range and sighting files that a build would skip, each with the reason."""
+    return deliveries.skipped_files(spark, deliveries.open_delivery(spark, folder))
 
 
 def feature_table_from_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,9 +61,9 @@ def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
     known = labelled(spark, folder, *_INPUT_LEVELS).select(*inputs.TAXON_INPUTS)
     encoder = TaxonEncoder.fit(materialize(inputs.impute_inputs(known, inputs.TAXON_INPUTS)))
     scenarios = inputs.impute_inputs(read_table(spark, folder, "scenarios"), inputs.TAXON_INPUTS)
-    positions = [at.alias(f"{level}_position") for level, at in zip(_INPUT_LEVELS, encoder.positions())]
-    width = F.lit(encoder.width).alias("width")
-    return encoder.transform(scenarios).select("scenario_id", width, *positions)
+    names = [f"{level}_position" for level in _INPUT_LEVELS]
+    added = {"width": F.lit(encoder.width)} | dict(zip(names, encoder.positions()))
+    return encoder.transform(scenarios).withColumns(added).select("scenario_id", *added)
 
 
 def standardize_numeric(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,6 +152,13 @@ def score_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     return serving.score_scenarios(read_table(spark, folder, "scenarios"), model)
 
 
+def range_size_response(spark: SparkSession, folder: str) -> DataFrame:
+    """How the served risk of all species would move if their log range area ran from 0 to 12."""
+    features = modelling_features(spark, folder)
+    sizes = [0.0, 1.0, 2.0, 4.0, 8.0, 12.0]
+    return serving.what_if_response(features, _served_forest(features), "log_range_area", sizes)
+
+
 def score_data_deficient(spark: SparkSession, folder: str) -> DataFrame:
     """The served risk score of the data-deficient species, to decide which to assess first."""
     assessed = modelling_features(spark, folder, (*MODELLED_CATEGORIES, DATA_DEFICIENT))

@@ -55,6 +55,16 @@ def group_composition(spark: SparkSession, folder: str) -> DataFrame:
     return taxonomy.group_composition(labelled(spark, folder, *RANKED_LEVELS))
 
 
+def most_threatened_order_species(spark: SparkSession, folder: str) -> DataFrame:
+    """The species of the order that tops :func:`top_threatened_groups`, to drill into it."""
+    species = labelled(spark, folder, "order", "family")
+    leader = taxonomy.top_threatened_groups(species, ["order"], top=1).first()
+    members = taxonomy.filter_group(species, {"order": leader.taxon if leader else None})
+    return members.select(
+        "row_id", "scientific_name", "order_final", "family_final", "category_final"
+    )
+
+
 def taxonomy_domains(spark: SparkSession, folder: str) -> DataFrame:
     """The class, order and family choices for drill-downs and scenarios."""
     return taxonomy.taxonomy_domains(labelled(spark, folder, "class", "order", "family"))

@@ -104,6 +104,13 @@ FROM {_MEMBERSHIPS} AS members SEMI JOIN ({TOP_THREATENED_GROUPS}) USING (taxon_
 GROUP BY 1, 2, 3, 4, 5
 """
 
+MOST_THREATENED_ORDER_SPECIES = f"""
+{WITH_FEATURES}
+SELECT row_id, scientific_name, order_final, family_final, category_final
+FROM features JOIN ({TOP_THREATENED_GROUPS}) ON order_final = taxon
+WHERE taxon_level = 'order' AND rank = 1
+"""
+
 TAXONOMY_DOMAINS = f"""
 {WITH_FEATURES},
 paths AS (

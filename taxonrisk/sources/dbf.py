@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from taxonrisk.functions.text import header_key
 from taxonrisk.operators.schema import Synonyms
-from taxonrisk.sources.files import FileSet, cut_into_spans, read_spans
+from taxonrisk.sources.files import (
+    RECORDS_PER_BLOCK,
+    FileSet,
+    cut_into_spans,
+    in_blocks,
+    read_spans,
+)
 from taxonrisk.sources.headers import fills, header_positions
 
 SUFFIX = ".dbf"
@@ -23,17 +29,19 @@ _FIELD_TYPES = ("C", "N", "F", "L", "D")
 _TRUE_LETTERS = ("T", "t", "Y", "y")
 _FALSE_LETTERS = ("F", "f", "N", "n")
 
-_RECORDS_PER_BLOCK = 1024
-
 
 def _little_endian(text: Column, offset: int, size: int) -> Column:
     digits = [F.ascii(F.substring(text, offset + i + 1, 1)).cast("long") for i in range(size)]
     return sum((digit * 256**i for i, digit in enumerate(digits[1:], 1)), digits[0])
 
 
+def _run_pattern(length: Column) -> Column:
+    """Matches the next ``length`` characters, or as many as are left."""
+    return F.format_string("(?s).{1,%d}+", length)
+
+
 def _in_runs(text: Column, length: Column) -> Column:
-    """``text`` cut into runs of ``length`` characters; the last may be shorter."""
-    return F.regexp_extract_all(text, F.format_string("(?s).{1,%d}+", length), 0)
+    return F.regexp_extract_all(text, _run_pattern(length), 0)
 
 
 def _latin1(content: str) -> Column:
@@ -41,7 +49,7 @@ def _latin1(content: str) -> Column:
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
-    """Add ``fields``, ``record_length``, the bounds of the records, and the header's ``problem``."""
+    """Add ``fields``, ``record_length``, the bounds of the body and the header's ``problem``."""
     text, widths = F.col("text"), F.col("widths")
     body_start, record_length = F.col("body_start"), F.col("record_length")
 
@@ -92,7 +100,7 @@ def _record_problem(marks: Column) -> Column:
 
 
 def _large_pieces(large: DataFrame, span_bytes: int) -> DataFrame:
-    """:func:`_pieces` of large files, which are read twice: to vet all records, then to keep them."""
+    """:func:`_pieces` of large files, read twice: to vet all records, then to keep them."""
     length = F.col("record_length")
     step = F.greatest(F.floor(span_bytes / length), F.lit(1)) * length
 
@@ -113,7 +121,7 @@ def _large_pieces(large: DataFrame, span_bytes: int) -> DataFrame:
 
 
 def _pieces(files: FileSet) -> DataFrame:
-    """At least one row per file, with its layout and ``problem`` and a ``body`` of whole records."""
+    """One or more rows per file: its layout, its ``problem`` and a ``body`` of whole records."""
     columns = ["path", "fields", "record_length", "problem", "records_before", "body"]
     body = F.substring("text", F.col("body_start") + 1, F.col("body_end") - F.col("body_start"))
     problem = F.coalesce("problem", _record_problem(_record_marks(F.col("body"))))
@@ -145,20 +153,20 @@ def _value(record: Column, field: Column) -> Column:
 def _live_records(files: FileSet, pieces: DataFrame, wanted: Column) -> DataFrame:
     """``path``, ``record_no``, ``fields`` and their ``values``, from sound, ``wanted`` pieces."""
     length = F.col("record_length")
-    in_blocks = _in_runs(F.col("body"), length * _RECORDS_PER_BLOCK)
+    cut = in_blocks(F.col("body"), _run_pattern(length * RECORDS_PER_BLOCK))
     blocks = pieces.select(
         "path",
         "fields",
         "record_length",
         "records_before",
-        F.posexplode(F.when(F.col("problem").isNull() & wanted, in_blocks)).alias("nth", "block"),
+        F.posexplode(F.when(F.col("problem").isNull() & wanted, cut)).alias("nth", "block"),
     )
 
     def decoded(record: Column) -> Column:
         return F.when(record.startswith(" "), F.transform("fields", lambda f: _value(record, f)))
 
     records = F.transform(_in_runs(F.col("block"), length), decoded)
-    record_no = F.col("records_before") + F.col("nth") * _RECORDS_PER_BLOCK + F.col("index") + 1
+    record_no = F.col("records_before") + F.col("nth") * RECORDS_PER_BLOCK + F.col("index") + 1
     return (
         files.balance(blocks)
         .select("*", F.posexplode(records).alias("index", "values"))

@@ -15,21 +15,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxonrisk.functions.text import MISSING_MARKERS, header_key, null_if_missing
-from taxonrisk.operators.schema import Synonyms
-from taxonrisk.sources.files import FileSet, cut_into_spans, read_spans
+from taxonrisk.operators.schema import Synonyms, stack
+from taxonrisk.sources.files import (
+    RECORDS_PER_BLOCK,
+    FileSet,
+    cut_into_spans,
+    in_blocks,
+    read_spans,
+)
 from taxonrisk.sources.headers import fills, header_positions
 
-_RECORDS_PER_BLOCK = 1024
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 
-def _field_pattern(separator: str) -> str:
-    return rf'(?:"{_QUOTED_TEXT}"?+)?+[^{re.escape(separator)}\r\n]*+'
-
-
 def _record_pattern(separator: str) -> str:
-    field = _field_pattern(separator)
-    return rf"(?=[^\r\n]){field}(?:{re.escape(separator)}{field})*+"
+    """A non-empty line, which runs on through line breaks wherever a quote opens a field."""
+    plain = r'[^"\r\n]*+'
+    quoted = rf'(?<![^{re.escape(separator)}\r\n])"{_QUOTED_TEXT}"?+'
+    return rf'(?=[^\r\n]){plain}(?:(?:{quoted}|"){plain})*+'
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -45,9 +48,11 @@ def _fields(record: Column, separator: str) -> Column:
         after = F.regexp_extract(field, parts, 2)
         return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
-    each_field = f"{re.escape(separator)}({_field_pattern(separator)})"
+    # Left unescaped, a tab takes Java's fast path for splitting on one character.
+    between = re.escape(separator) if separator.isprintable() else separator
+    each_field = f'{between}((?:"{_QUOTED_TEXT}"?+)?+[^{between}]*+)'
     quoted = F.transform(_matches(F.concat(F.lit(separator), record), each_field, 1), unquoted)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, re.escape(separator)))
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, between))
 
 
 def _without_mark(content: Column) -> Column:
@@ -75,7 +80,7 @@ def _record_aligned_spans(large: DataFrame, separator: str, span_bytes: int) ->
     """Cut large files into spans of whole records, each knowing how many records lie before it.
 
     A task that starts at some line of a file cannot know whether it is inside a quoted field, so
-    it surveys its span both ways. Windows over these small surveys then settle which way holds.
+    it summarises its span both ways. Windows over these small summaries settle which way holds.
     """
     spans = cut_into_spans(large, F.lit(0), F.col("size"), F.lit(span_bytes))
 
@@ -84,25 +89,26 @@ def _record_aligned_spans(large: DataFrame, separator: str, span_bytes: int) ->
         text = F.concat(F.lit(opening), F.decode(_span_content(), "ISO-8859-1"), F.lit("\nend"))
         return _matches(text, _record_pattern(separator))
 
-    def survey(found: Column) -> Column:
+    def summary(found: Column) -> Column:
         ends_quoted = (F.element_at(found, -1) != "end").cast("int")
         count = F.size(found) - 1 + ends_quoted
         first_length = F.length(found[0]).alias("first_length")
         return F.struct(ends_quoted.alias("ends_quoted"), count.alias("records"), first_length)
 
-    surveys = read_spans(spans, whole_lines=True).select(
+    summaries = read_spans(spans, whole_lines=True).select(
         *large.columns,
         "start",
         "end",
-        F.transform(F.array(records(""), records('"')), survey).alias("survey"),
+        F.transform(F.array(records(""), records('"')), summary).alias("summary"),
     )
-    plain, quoted = F.col("survey")[0], F.col("survey")[1]
+    plain, quoted = F.col("summary")[0], F.col("summary")[1]
 
     # A span that ends alike both ways settles the state. Each later one keeps it or flips it.
     in_file = Window.partitionBy("path").orderBy("end")
     in_run = Window.partitionBy("path", "run").orderBy("end")
+    settles = plain.ends_quoted == quoted.ends_quoted
     settled = (
-        surveys.withColumn("run", F.count_if(plain.ends_quoted == quoted.ends_quoted).over(in_file))
+        summaries.withColumn("run", F.count_if(settles).over(in_file))
         .withColumn("ends_quoted", F.sum(plain.ends_quoted).over(in_run) % 2 == 1)
         .withColumn("starts_quoted", F.lag("ends_quoted", 1, False).over(in_file))
     )
@@ -136,11 +142,9 @@ def _pieces(files: FileSet, separator: str, suffix: str) -> DataFrame:
     headers = _with_header(large, separator).select("path", "header")
     located = large.select("path", "location", "size")
     spans = _record_aligned_spans(located, separator, files.span_bytes).join(headers, "path")
-    text = _span_content().cast("string")
-    blank = headers.where(F.col("header").isNull()).select("*", F.lit(0), F.lit(""))
-    return pieces.union(read_spans(spans).select("path", "header", "records_before", text)).union(
-        blank
-    )
+    parts = read_spans(spans).withColumn("text", _span_content().cast("string"))
+    without_lines = headers.where(F.col("header").isNull())
+    return stack([pieces, parts.select(pieces.columns), without_lines])
 
 
 def read_headers(files: FileSet, separator: str, suffix: str = "") -> DataFrame:
@@ -180,8 +184,8 @@ def read_delimited(
     of the ``missing`` markers, or if the record or the file has no such field.
     """
     record = _record_pattern(separator)
-    in_blocks = _matches(F.col("text"), rf"(?:{record}[\r\n]*+){{1,{_RECORDS_PER_BLOCK}}}+")
-    block = F.posexplode(F.when(fills(columns, required), in_blocks)).alias("nth", "block")
+    cut = in_blocks(F.col("text"), F.lit(rf"(?:{record}[\r\n]*+){{1,{RECORDS_PER_BLOCK}}}+"))
+    block = F.posexplode(F.when(fills(columns, required), cut)).alias("nth", "block")
     blocks = (
         _pieces(files, separator, suffix)
         .withColumn("positions", header_positions(F.col("header"), columns))
@@ -193,7 +197,7 @@ def read_delimited(
         return F.transform(chosen, lambda text: null_if_missing(text, missing))
 
     split = F.transform(_matches(F.col("block"), record), lambda text: _fields(text, separator))
-    row_no = F.col("records_before") + F.col("nth") * _RECORDS_PER_BLOCK + F.col("index")
+    row_no = F.col("records_before") + F.col("nth") * RECORDS_PER_BLOCK + F.col("index")
     values = [F.col("values")[i].alias(name) for i, name in enumerate(columns)]
     return (
         files.balance(blocks)

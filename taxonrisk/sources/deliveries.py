@@ -9,9 +9,9 @@ from taxonrisk.domain import KEY, InputError
 from taxonrisk.functions.text import name_key
 from taxonrisk.operators.features import REQUIRED_CATALOGUE_COLUMNS
 from taxonrisk.operators.ranges import RANGE_SYNONYMS, parse_range_records
-from taxonrisk.operators.schema import column
+from taxonrisk.operators.schema import column, stack
 from taxonrisk.operators.sightings import SIGHTING_ROLES, is_located
-from taxonrisk.runtime import Location
+from taxonrisk.runtime import Location, small_table
 from taxonrisk.sources import dbf
 from taxonrisk.sources.delimited import describe_delimited, read_delimited, read_headers
 from taxonrisk.sources.files import FileFolder, FileSet, FileTable
@@ -182,3 +182,13 @@ def read_sighting_files(files: FileSet) -> DataFrame:
         F.when(located_file, F.col("longitude").try_cast("double")).alias("longitude"),
         F.when(located_file, F.col("country")).alias("country"),
     )
+
+
+def skipped_files(spark: SparkSession, delivery: Delivery) -> DataFrame:
+    """``path`` and ``reason`` of every range and sighting file that adds nothing to a build."""
+    skipped = [small_table(spark, [], "path string, reason string")]
+    if delivery.ranges:
+        skipped.append(skipped_range_files(delivery.ranges))
+    if delivery.sightings:
+        skipped.append(skipped_sighting_files(delivery.sightings))
+    return stack(skipped)

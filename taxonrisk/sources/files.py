@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from taxonrisk.runtime import Location, parallelism, small_table
 
 SPAN_BYTES = 16 << 20
+RECORDS_PER_BLOCK = 1024
+
+# Text up to this size is a block as it is.
+_SMALL_TEXT_BYTES = 1 << 18
 
 # How much of a large file is read to learn its columns.
 _HEAD_BYTES = 1 << 20
@@ -60,61 +64,77 @@ class FileTable(FileSet):
         return blocks.hint("rebalance")
 
 
-class FileFolder(FileSet):
-    """All files below a folder, or a single file. Paths are given relative to ``root``, which
-    is by default that folder.
+class FileList(FileSet):
+    """Files on shared storage, from a table of their ``path``, ``size`` and full ``location``.
 
-    Spark packs files of up to ``span_bytes`` into even tasks, and larger ones are read in spans of
-    that size by many tasks, so no file content is ever shuffled. Like all of Spark's readers, this
-    one passes over names that start with a dot or an underscore.
+    Files larger than ``span_bytes`` are read in spans of that size by many tasks, so no file
+    content is ever shuffled.
+    """
+
+    def __init__(self, listing: DataFrame, span_bytes: int = SPAN_BYTES):
+        self._listing = listing
+        self.span_bytes = span_bytes
+
+    def _chosen(self, suffix: str, large: bool) -> DataFrame:
+        is_large = F.col("size") > self.span_bytes
+        return self._listing.where(F.col("path").endswith(suffix) & (is_large == large))
+
+    @staticmethod
+    def _first_bytes(files: DataFrame, count: Column) -> DataFrame:
+        spans = files.withColumns({"start": F.lit(0).cast("long"), "end": count})
+        return read_spans(spans).drop("start", "end")
+
+    def paths(self) -> DataFrame:
+        return self._listing.select("path")
+
+    def whole(self, suffix: str) -> DataFrame:
+        return self._first_bytes(self._chosen(suffix, large=False), F.col("size")).drop("location")
+
+    def large(self, suffix: str) -> DataFrame | None:
+        large = self._chosen(suffix, large=True)
+        return None if large.isEmpty() else self._first_bytes(large, F.lit(_HEAD_BYTES))
+
+
+class FileFolder(FileList):
+    """All files below a folder, or a single file, with paths relative to it or to ``root``.
+
+    Spark's own reader lists the files and packs the small ones into even tasks. As everywhere in
+    Spark, names that start with a dot or an underscore are passed over.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, root: str = "", span_bytes: int = SPAN_BYTES
     ):
-        location = Location(spark, folder)
+        root = root or (folder if Location(spark, folder).is_folder() else f"{folder}/..")
+        prefix = Location(spark, root).qualified().rstrip("/") + "/"
+        self._relative_path = F.substr("path", F.lit(len(prefix) + 1)).alias("path")
         self._spark = spark
-        self._folder = location.qualified()
-        root = root or (folder if location.is_folder() else f"{folder}/..")
-        self._prefix = Location(spark, root).qualified().rstrip("/") + "/"
-        self.span_bytes = span_bytes
+        self._folder = folder
+
+        # The scan gives no row for an empty file, which must still be reported.
+        scan = self._scan("")
+        everything = [(unquote(uri).replace(":///", ":/"), 0) for uri in scan.inputFiles()]
+        listed = small_table(spark, everything, "path string, length long")
+        self._empty = listed.join(scan, "path", "left_anti")
+        listing = scan.select("path", "length").union(self._empty)
+        columns = [F.col("length").alias("size"), F.col("path").alias("location")]
+        super().__init__(listing.select(self._relative_path, *columns), span_bytes)
 
     def _scan(self, suffix: str) -> DataFrame:
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return reader.option("pathGlobFilter", f"*{suffix}").load(self._folder)
 
-    def _listing(self, scan: DataFrame) -> DataFrame:
-        """The files behind ``scan``, including the empty ones, for which it gives no row."""
-        paths = [(unquote(uri).replace(":///", ":/"),) for uri in scan.inputFiles()]
-        return small_table(self._spark, paths, "path string")
-
-    def _relative_path(self) -> Column:
-        return F.substr("path", F.lit(len(self._prefix) + 1)).alias("path")
-
-    def paths(self) -> DataFrame:
-        return self._listing(self._scan("")).select(self._relative_path())
-
     def whole(self, suffix: str) -> DataFrame:
-        scan = self._scan(suffix)
-        empty = self._listing(scan).join(scan, "path", "left_anti")
-        return (
-            scan.where(F.col("length") <= self.span_bytes)
-            .select(self._relative_path(), F.col("length").alias("size"), "content")
-            .union(empty.select(self._relative_path(), F.lit(0), F.lit(b"")))
-        )
+        small = self._scan(suffix).where(F.col("length") <= self.span_bytes)
+        empty = self._empty.where(F.col("path").endswith(suffix)).withColumn("content", F.lit(b""))
+        files = small.select(empty.columns).union(empty)
+        return files.select(self._relative_path, F.col("length").alias("size"), "content")
 
-    def large(self, suffix: str) -> DataFrame | None:
-        large = self._scan(suffix).where(F.col("length") > self.span_bytes)
-        if large.isEmpty():
-            return None
-        heads = large.select(
-            self._relative_path(),
-            F.col("length").alias("size"),
-            F.col("path").alias("location"),
-            F.lit(0).cast("long").alias("start"),
-            F.lit(_HEAD_BYTES).alias("end"),
-        )
-        return read_spans(heads).drop("start", "end")
+
+def in_blocks(text: Column, block_pattern: Column) -> Column:
+    """``text`` as an array of blocks of whole records, each small enough to decode in one go."""
+    blocks = F.regexp_extract_all(text, block_pattern, 0)
+    return F.when(F.octet_length(text) <= _SMALL_TEXT_BYTES, F.array(text)).otherwise(blocks)
 
 
 def cut_into_spans(files: DataFrame, start: Column, end: Column, step: Column) -> DataFrame:
@@ -152,5 +172,5 @@ def read_spans(spans: DataFrame, whole_lines: bool = False) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([span], batch.schema)
 
     unread = spans.withColumn("content", F.lit(None).cast("binary"))
-    spread = unread.repartition(parallelism(spans.sparkSession), "location", "start")
+    spread = unread.repartition(parallelism(spans.sparkSession))
     return spread.mapInArrow(read, unread.schema)

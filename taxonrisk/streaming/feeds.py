@@ -40,9 +40,10 @@ def parquet_feed(
 def range_file_feed(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """``path`` and ``content`` of the DBF and CSV files that land below ``folder``."""
+    """``path``, ``size`` and ``location`` of the DBF and CSV files that land below ``folder``."""
     reader = _reader(spark, _RAW_FILES, files_per_batch).option("pathGlobFilter", "*.{dbf,csv}")
-    return reader.format("binaryFile").load(folder).select("path", "content")
+    landed = reader.format("binaryFile").load(folder)
+    return landed.selectExpr("path", "length AS size", "path AS location")
 
 
 def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:

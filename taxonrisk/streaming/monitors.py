@@ -88,4 +88,12 @@ def start_prediction_agreement(
 ) -> StreamingQuery:
     """Upsert the changed rows of :func:`agreement_by_day`. State is one row per model and day."""
     table = prediction_agreement(score_log.sparkSession, folder)
-    return start_updating(agreement_by_day(score_log), table.update, folder, interval)
+
+    def update(changed: DataFrame, batch_id: str) -> None:
+        if table.has_update(batch_id):
+            # A replayed batch is stored already, but it must run for Spark to save its state.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.update(changed, batch_id)
+
+    return start_updating(agreement_by_day(score_log), update, folder, interval)

@@ -19,5 +19,5 @@ def start_scenario_scoring(
     The saved model is loaded once, so a run scores all its batches alike.
     """
     scores = score_scenarios(scenarios, ThreatModel.load(model_folder))
-    writer = scores.writeStream.format("parquet").option("path", table_path(folder, SCENARIO_SCORES))
-    return start(writer, folder, interval)
+    table = table_path(folder, SCENARIO_SCORES)
+    return start(scores.writeStream.format("parquet").option("path", table), folder, interval)

@@ -17,7 +17,7 @@ TAXA = ["A", "A", "A", "A", "B", "B", "a", "", "Unknown", "NA", None, None, "Ａ
 NUMBERS = ["1", "1", " 2.5 ", "+4", "1.25E+02", ".5", "8.", "0", "-0", "-3", "1234.5"]
 NOT_NUMBERS = ["", "nan", "1d", "0x10", "3,75", "1 2", "\t1", None]
 FLAGS = ["true", " Y ", "1", "yes", "t", "1.0", "no", "", None]
-COMMON_NAMES = ["Mock TURTLE", "turtle, \"red\"", "aus a", " ", "\xa0", "", "None", None, "a\r\nb\\"]
+COMMON_NAMES = ["Mock TURTLE", 'turtle, "red"', "aus a", " ", "\xa0", "", "None", None, "a\r\nb\\"]
 QUERIES = ["a", " A ", "aus", "СОВА", "_%", "%", ".*", "s a", "ë", "e", "aa", "", " ", None, "zz"]
 
 
@@ -33,7 +33,7 @@ def _rows(rng: random.Random) -> dict[str, list[dict]]:
         return {column: rng.choice(values) for column in columns}
 
     def moment() -> datetime:
-        return datetime(2024, 1, 1) + timedelta(days=rng.choice([0, 182]), seconds=rng.randint(-1, 1))
+        return datetime(2024, rng.choice([1, 7]), 1) + timedelta(seconds=rng.randint(-1, 1))
 
     catalogue = [
         {"row_id": 1000 - 3 * i, "scientific_name": name()}

@@ -46,7 +46,7 @@ def _close(left, right) -> bool:
 
 
 def assert_same_rows(actual, expected) -> None:
-    actual, expected = sorted(tuples(actual), key=_sort_key), sorted(tuples(expected), key=_sort_key)
+    actual, expected = (sorted(tuples(rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
@@ -67,7 +67,7 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
 
 
 def pairwise_auc(scores) -> float | None:
-    """The ROC area of (label, probability) rows, by comparing every positive with every negative."""
+    """The ROC area of (label, probability) rows, comparing every positive with every negative."""
     positives = [p for label, p in scores if label == 1]
     negatives = [p for label, p in scores if label == 0]
     if not positives or not negatives:

@@ -54,10 +54,12 @@ def test_the_dashboard_takes_model_results_and_a_group_size(spark, analysed, tmp
 
 
 def test_training_scoring_and_searching(spark, sample_folder, analysed, tmp_path, capsys):
-    features, model, output = f"{analysed}/feature_table.parquet", f"{tmp_path}/model", str(tmp_path)
-    main(["train", features, model, "--without-sightings"])
+    features = f"{analysed}/feature_table.parquet"
+    model, output = f"{tmp_path}/model", str(tmp_path)
+    main(["train", f"{analysed}/final_dataset.csv", model, "--without-sightings"])
     main(["score", features, model, output])
-    assert read_table(spark, output, "species_scores").count() == spark.read.parquet(features).count()
+    scores = read_table(spark, output, "species_scores")
+    assert scores.count() == spark.read.parquet(features).count()
     main(["what-if", f"{sample_folder}/scenarios.parquet", model, output])
     assert not read_table(spark, output, "scenario_scores").isEmpty()
     main(["search", features, "TURTLE", "--model", model])

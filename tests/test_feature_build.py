@@ -9,8 +9,8 @@ import pytest
 from taxonrisk.domain import InputError
 from taxonrisk.operators.ranges import union_range_sources
 from taxonrisk.operators.taxonomy import filter_group, group_threat_rates
-from taxonrisk.plans.dashboard import read_published_features
 from taxonrisk.plans.feature_build import Sources, build_feature_table, build_from_files
+from taxonrisk.plans.feature_export import read_published_features
 from taxonrisk.sources.tables import read_table, write_csv
 from tests import plain_readers as plain
 from tests.support import arrow_table, assert_same_rows, frame

@@ -70,7 +70,7 @@ def test_each_delimited_file_is_read_by_its_own_header(file_set):
 @pytest.mark.parametrize("separator", [",", "\t"])
 def test_random_text_is_read_as_the_standard_library_reads_it(file_set, separator):
     rng = random.Random(3)
-    alphabet = ['"', '"', '""', separator, separator, "\n", "\n", "\r\n", "x", "é", "end", " ", "\\"]
+    alphabet = ['"', separator, "\n"] * 2 + ['""', "\r\n", "x", "é", "end", " ", "\\"]
     header = separator.join("abc") + "\n"
     files = {
         f"{i}.txt": (header + "".join(rng.choices(alphabet, k=rng.randrange(300)))).encode()
@@ -88,7 +88,8 @@ def test_long_files_and_long_fields_keep_their_numbering(file_set):
     note = 'a ""long"" note\n' * 20_000
     lines = [f'{i},"{note if i == 1500 else i}"' for i in range(1, 3001)]
     files = file_set({"long.csv": "\n".join(["a,b", *lines]).encode()}, span_bytes=20_000)
-    expected = [(i, str(i), note.replace('""', '"') if i == 1500 else str(i)) for i in range(1, 3001)]
+    unquoted = note.replace('""', '"')
+    expected = [(i, str(i), unquoted if i == 1500 else str(i)) for i in range(1, 3001)]
     assert_same_rows(read_delimited(files, ",", ABC).select("row_no", "a", "b"), expected)
 
 
@@ -127,7 +128,7 @@ def test_dbf_values_by_field_type(file_set):
 
 def test_dbf_record_numbers_run_across_blocks(file_set):
     records = [("*" if i % 7 == 0 else " ", str(i)) for i in range(1, 3001)]
-    files = file_set({"long.dbf": plain.dbf_bytes([("A", "N", 6)], records)}, span_bytes=9000)
+    files = file_set({"long.dbf": plain.dbf_bytes([("A", "N", 99)], records)}, span_bytes=90_000)
     expected = [("long.dbf", i, str(i), None, None) for i in range(1, 3001) if i % 7]
     assert_same_rows(read_dbf(files, ABC), expected)
 
@@ -140,7 +141,7 @@ def test_a_damaged_dbf_file_gives_a_reason_and_no_records(file_set):
         "no_bytes.dbf": (b"", "shorter than a dBase header"),
         "cut.dbf": (sound[:-3], "cut short"),
         "boastful.dbf": (sound[:4] + b"\xff" * 4 + sound[8:], "cut short"),
-        "prose.dbf": (b"This is not a table at all, but a note to the reader.", "no dBase field list"),
+        "prose.dbf": (b"This is no table, but a note to the reader.", "no dBase field list"),
         "zeros.dbf": (bytes(200), "no dBase field list"),
         "memo.dbf": (plain.dbf_bytes([("a", "M", 9)], records), "a field is of unknown type"),
         "no_length.dbf": (

@@ -82,4 +82,5 @@ def test_a_folder_tree_gives_what_the_packed_files_give(spark, sample_folder, tm
     assert_same_rows(
         build_from_files(spark, tree, loose), build_from_files(spark, sample_folder, packed)
     )
-    assert_same_rows(*(read_table(spark, folder, "skipped_files") for folder in (loose, packed)))
+    skipped = read_table(spark, loose, "skipped_files")
+    assert_same_rows(skipped, files.skipped_files(spark, sample_folder))

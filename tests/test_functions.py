@@ -10,6 +10,7 @@ from taxonrisk.functions import categories, display, numeric, text
 from tests.support import frame
 
 NAN, INF = float("nan"), float("inf")
+NOT_NUMBERS = ["", "nan", "1d", "0x1p3", "3,75", "1\n", "٣"]
 
 
 def apply(function, kind: str, values: list) -> list:
@@ -23,7 +24,7 @@ def apply(function, kind: str, values: list) -> list:
         (text.name_key, "string", {"\tA  b\xa0": "a  b", "СОВА Ö": "сова ö", " ": "", None: None}),
         (text.header_key, "string", {" Main  Common Name\t": "main__common_name"}),
         (text.parse_number, "string", {" 1.5 ": 1.5, "+4": 4, "1.2E+03": 1200, "-inf": -INF}),
-        (text.parse_number, "string", dict.fromkeys(["", "nan", "1d", "0x1p3", "3,75", "1\n", "٣"])),
+        (text.parse_number, "string", dict.fromkeys(NOT_NUMBERS)),
         (text.parse_number, "double", {1e-9: 1e-9, -2.5: -2.5, NAN: None}),
         (text.parse_flag, "string", {" Y\xa0": 1, "TRUE": 1, "1": 1, "t": 0, "1.0": 0, None: 0}),
         (text.parse_flag, "boolean", {True: 1, False: 0}),

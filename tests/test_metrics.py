@@ -103,6 +103,7 @@ def test_source_cardinalities_count_the_empty_key_but_not_null(spark, awkward_fo
     names = spark.read.parquet(f"{awkward_folder}/occurrences.parquet").toPandas().species
     keys = names.str.strip().str.lower()
     assert "" in set(keys)
-    found = {row[0]: row[1:] for row in audits.approx_source_cardinalities(spark, awkward_folder).collect()}
+    rows = audits.approx_source_cardinalities(spark, awkward_folder).collect()
+    found = {row.source_table: row[1:] for row in rows}
     assert found["occurrences"] == (len(keys), keys.count(), keys.nunique())
-    assert found.pop("all")[0] == sum(rows for rows, _, _ in found.values())
+    assert found.pop("all")[0] == sum(n_rows for n_rows, _, _ in found.values())

@@ -1,4 +1,4 @@
-"""Encoding and classifiers, against NumPy versions, held-out accuracy and a save-load round trip."""
+"""Encoding and classifiers, against NumPy versions, held-out accuracy and their saved copies."""
 
 import numpy as np
 import pandas as pd

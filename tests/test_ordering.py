@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from taxonrisk.domain import InputError
 from taxonrisk.operators import range_size, sampling
 from taxonrisk.operators.ordering import quantile_edges
-from tests.support import assert_same_rows, frame, tuples
+from taxonrisk.queries import audits, features_sql, learning, learning_sql, reports
+from tests.support import assert_same_rows, frame, run_sql, tuples
 
 INF = float("inf")
 
@@ -88,7 +89,9 @@ def test_the_histogram_keeps_infinite_areas():
     assert [row.n_species for row in histogram] == [1, 1, 1]
 
 
-@pytest.mark.parametrize(("statuses", "count"), [([], 0), (["Threatened"], 2), ({"Not threatened"}, 4)])
+@pytest.mark.parametrize(
+    ("statuses", "count"), [([], 0), (["Threatened"], 2), ({"Not threatened"}, 4)]
+)
 def test_choosing_statuses(statuses, count):
     assert range_size.mapped_species_by_status(species([1] * 6), statuses).count() == count
 
@@ -131,3 +134,26 @@ def test_the_split_is_exact_and_independent_of_row_order(identity):
 def test_a_label_other_than_0_or_1_is_refused():
     with pytest.raises(InputError, match="must be 0 or 1"):
         sampling.stratified_split(frame("row_id long, threatened int", [(1, 0), (2, None)]))
+
+
+@pytest.mark.parametrize("tables", ["sample_folder", "awkward_folder"])
+def test_the_split_of_the_feature_table_and_the_names_it_shares(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    split = learning.stratified_split(spark, folder)
+    sizes = split.groupBy("threatened", "label_test_rows").pivot("split", ["test", "train"]).count()
+    assert_same_rows(sizes.drop("label_test_rows"), run_sql(learning_sql.SPLIT_SIZES, folder))
+    assert sizes.where("label_test_rows <> test").isEmpty()
+
+    rows = split.toPandas().merge(run_sql(features_sql.FEATURE_TABLE, folder).to_pandas())
+    train, test = (rows.scientific_name_clean[rows.split == side] for side in ("train", "test"))
+    seen = test.isin(train.dropna())
+    expected = [(len(seen), seen.sum(), seen.mean())]
+    assert_same_rows(audits.split_name_overlap(spark, folder), expected)
+
+
+def test_sample_and_estimated_buckets_cover_all_mapped_species(spark, awkward_folder):
+    sql = f"SELECT row_id, log_range_area FROM ({features_sql.FEATURE_TABLE}) WHERE range_area > 0"
+    mapped = run_sql(sql, awkward_folder)
+    assert_same_rows(reports.range_display_sample(spark, awkward_folder).drop("status"), mapped)
+    buckets = reports.approx_range_buckets(spark, awkward_folder).collect()
+    assert sum(bucket.n_species for bucket in buckets) == len(mapped)

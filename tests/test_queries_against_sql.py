@@ -34,6 +34,8 @@ STATED_QUERIES = [
     (audits.range_attribute_conflicts, audits_sql.RANGE_ATTRIBUTE_CONFLICTS),
     (audits.numeric_text_audit, audits_sql.NUMERIC_TEXT_AUDIT),
     (audits.coverage_by_class, audits_sql.COVERAGE_BY_CLASS),
+    (audits.sighting_position_audit, audits_sql.SIGHTING_POSITION_AUDIT),
+    (audits.resent_sightings, audits_sql.RESENT_SIGHTINGS),
     (reports.overview_kpis, reports_sql.OVERVIEW_KPIS),
     (reports.category_distribution, reports_sql.CATEGORY_DISTRIBUTION),
     (reports.value_counts, reports_sql.VALUE_COUNTS),
@@ -43,6 +45,7 @@ STATED_QUERIES = [
     (reports.top_threatened_groups, reports_sql.TOP_THREATENED_GROUPS),
     (reports.most_threatened_group, reports_sql.MOST_THREATENED_GROUP),
     (reports.group_composition, reports_sql.GROUP_COMPOSITION),
+    (reports.most_threatened_order_species, reports_sql.MOST_THREATENED_ORDER_SPECIES),
     (reports.taxonomy_domains, reports_sql.TAXONOMY_DOMAINS),
     (reports.range_quantile_bins, reports_sql.RANGE_QUANTILE_BINS),
     (reports.range_bucket_profile, reports_sql.RANGE_BUCKET_PROFILE),

@@ -24,9 +24,9 @@ def test_first_matches_equal_a_plain_loop(broadcast_bytes):
     requests = [(i, word(7), None) for i in range(400)] + [(400, " bNEEDLE\xa0", None)]
     expected = []
     for request_id, query, _ in requests:
-        text = (query or "").strip().lower()
-        hits = [i for i, *names in species if text and any(text in (n or "").lower() for n in names)]
-        expected += [(request_id, hit_no, i) for hit_no, i in enumerate(sorted(hits)[:30], 1)]
+        if text := (query or "").strip().lower():
+            hits = [i for i, *names in species if any(text in (n or "").lower() for n in names)]
+            expected += [(request_id, hit_no, i) for hit_no, i in enumerate(sorted(hits)[:30], 1)]
     found = search.first_matches(
         frame(SPECIES, species), frame(REQUESTS, requests), broadcast_bytes=broadcast_bytes
     )

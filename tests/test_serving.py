@@ -27,8 +27,9 @@ def test_score_species(spark, sample_folder, scored):
 
 
 def test_prediction_agreement(spark, sample_folder, scored):
-    agrees = (scored.predicted == scored.threatened).groupby([scored.category_final, scored.threatened])
-    expected = agrees.agg(["size", "sum", lambda rows: (~rows).sum(), "mean"]).reset_index()
+    agrees = scored.predicted == scored.threatened
+    by_category = agrees.groupby([scored.category_final, scored.threatened])
+    expected = by_category.agg(["size", "sum", lambda rows: (~rows).sum(), "mean"]).reset_index()
     found = learning.prediction_agreement(spark, sample_folder)
     assert_same_rows(found, expected.itertuples(index=False))
 
@@ -64,6 +65,15 @@ def test_scenarios_with_gaps_and_unseen_taxa_are_all_scored(spark, awkward_folde
     assert found.probability.between(0, 1).all()
 
 
+def test_range_size_response(spark, sample_folder, model_folder):
+    found = learning.range_size_response(spark, sample_folder).orderBy("log_range_area").collect()
+    shrunk = features.feature_table(spark, sample_folder).drop("log_range_area")
+    expected = ThreatModel.load(model_folder).serve(shrunk).toPandas()
+    means = (expected.probability.mean(), expected.predicted.mean())
+    assert tuple(found[0]) == pytest.approx((0, len(expected), *means))
+    assert found[0].mean_probability > found[-1].mean_probability
+
+
 def test_score_data_deficient(spark, sample_folder):
     found = learning.score_data_deficient(spark, sample_folder).toPandas()
     filled = features.backfill_attributes(spark, sample_folder).toPandas()

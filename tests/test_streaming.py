@@ -1,6 +1,8 @@
 """Every stream, stopped in the middle of a batch and resumed, ends where the batch job ends."""
 
 import os
+from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -30,27 +32,37 @@ class Landing:
         pq.write_table(self._table.slice((2 - part) * size, size), self._folder / f"{part}.parquet")
 
 
-def run_with_a_stop(deliver, start) -> None:
+def forget_batch(output: Path, batch: int) -> None:
+    """Make the next run replay a batch, as if the stream had stopped just after storing it."""
+    for name in (f"{batch}", f".{batch}.crc"):
+        (output / "checkpoint/commits" / name).unlink()
+
+
+def run_with_stops(deliver, start, tmp_path: Path) -> str:
+    """Stop once after a batch was stored and once before, and return the output folder."""
+    output = tmp_path / "out"
     deliver(0)
-    start().awaitTermination()
+    start(str(output)).awaitTermination()
+    forget_batch(output, 0)
     deliver(1)
-    with stop_before_commit("results"), pytest.raises(StreamingQueryException):
-        start().awaitTermination()
+    with stop_before_commit("results"), pytest.raises(StreamingQueryException, match="made up"):
+        start(str(output)).awaitTermination()
     deliver(2)
-    start().awaitTermination()
+    start(str(output)).awaitTermination()
+    return str(output)
 
 
 def test_sighting_rollup(spark, awkward_folder, tmp_path):
     landing = Landing(spark, tmp_path, awkward_folder, "occurrences", feeds.SIGHTINGS)
-    output = str(tmp_path / "out")
-    run_with_a_stop(landing.deliver, lambda: rollups.start_sighting_rollup(landing.stream, output))
+    start = partial(rollups.start_sighting_rollup, landing.stream)
+    output = run_with_stops(landing.deliver, start, tmp_path)
     stored = rollups.sighting_features(spark, output).read()
     assert_same_rows(stored, features.occurrence_rollup(spark, awkward_folder))
 
 
 def test_range_rollup_takes_up_raw_files_however_old(spark, sample_folder, tmp_path):
     files = plain.packed_files(sample_folder, "range_files")
-    raw, output = tmp_path / "raw", str(tmp_path / "out")
+    raw = tmp_path / "raw"
 
     def deliver(part: int) -> None:
         arriving = dict(list(files.items())[part::3])
@@ -58,10 +70,10 @@ def test_range_rollup_takes_up_raw_files_however_old(spark, sample_folder, tmp_p
         for path in arriving:
             os.utime(raw / path, (0, (3 - part) * 400_000_000))
 
-    def start():
+    def start(output: str):
         return rollups.start_range_rollup(feeds.range_file_feed(spark, str(raw)), output)
 
-    run_with_a_stop(deliver, start)
+    output = run_with_stops(deliver, start, tmp_path)
     expected = [(name, *values) for name, values in plain.range_rollup(files).items()]
     assert_same_rows(rollups.range_features(spark, output).read(), expected)
     reasons = {row.reason for row in rollups.skipped_files(spark, output).read().collect()}
@@ -70,10 +82,9 @@ def test_range_rollup_takes_up_raw_files_however_old(spark, sample_folder, tmp_p
 
 def test_sighting_coverage(spark, awkward_folder, tmp_path):
     landing = Landing(spark, tmp_path, awkward_folder, "occurrences", feeds.SIGHTINGS)
-    catalogue, output = read_table(spark, awkward_folder, "species_catalogue"), str(tmp_path / "out")
-    run_with_a_stop(
-        landing.deliver, lambda: monitors.start_sighting_coverage(landing.stream, catalogue, output)
-    )
+    catalogue = read_table(spark, awkward_folder, "species_catalogue")
+    start = partial(monitors.start_sighting_coverage, landing.stream, catalogue)
+    output = run_with_stops(landing.deliver, start, tmp_path)
     keys = name_keys(catalogue, "scientific_name").distinct()
     expected = monitors.coverage_by_month(read_table(spark, awkward_folder, "occurrences"), keys)
     assert_same_rows(monitors.sighting_coverage(spark, output).read(), expected)
@@ -90,10 +101,8 @@ def test_prediction_agreement_ignores_the_time_zone(spark, awkward_folder, tmp_p
     expected = monitors.agreement_by_day(read_table(spark, awkward_folder, "score_log")).collect()
     configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
     landing = Landing(spark, tmp_path, awkward_folder, "score_log", feeds.SCORES)
-    output = str(tmp_path / "out")
-    run_with_a_stop(
-        landing.deliver, lambda: monitors.start_prediction_agreement(landing.stream, output)
-    )
+    start = partial(monitors.start_prediction_agreement, landing.stream)
+    output = run_with_stops(landing.deliver, start, tmp_path)
     assert_same_rows(monitors.prediction_agreement(spark, output).read(), expected)
 
 
@@ -103,9 +112,7 @@ def test_scenario_scoring(spark, awkward_folder, model_folder, tmp_path):
     for part in range(3):
         landing.deliver(part)
         scoring.start_scenario_scoring(landing.stream, model_folder, str(output)).awaitTermination()
-        # Forgetting that the batch was finished makes the next run replay it, as after a stop.
-        for name in (f"{part}", f".{part}.crc"):
-            (output / "checkpoint/commits" / name).unlink()
+        forget_batch(output, part)
     scenarios = read_table(spark, awkward_folder, "scenarios")
     expected = score_scenarios(scenarios, ThreatModel.load(model_folder))
     assert_same_rows(read_table(spark, str(output), scoring.SCENARIO_SCORES), expected)
