@@ -21,7 +21,7 @@ from taxonrisk.models.encoding import VECTOR, Encoder
 from taxonrisk.models.inputs import impute_inputs, numeric_inputs
 from taxonrisk.operators.metrics import served_class
 from taxonrisk.operators.schema import column
-from taxonrisk.runtime import checkpoint
+from taxonrisk.runtime import checkpoint, parallelism
 
 LOGISTIC = "Logistic Regression"
 FOREST = "Random Forest"
@@ -29,8 +29,8 @@ FOREST = "Random Forest"
 # The saved pipeline's name within a model folder.
 ARTIFACT = "threat_model"
 
-# Rows per training task. A tree level costs far more per row than a gradient does. Task counts
-# follow from the data alone, so the same rows give the same model on any cluster.
+# Rows per training task. A tree level costs far more per row than a gradient does. The forest's
+# task count follows from the data alone, so the same rows give the same trees on any cluster.
 _LOGISTIC_ROWS_PER_TASK = 250_000
 _FOREST_ROWS_PER_TASK = 100_000
 _MIN_FOREST_TASKS = 8
@@ -137,7 +137,8 @@ class Trainer:
             family="binomial",
             **self._COLUMNS,
         )
-        return self._fit(estimator, math.ceil(self._size / _LOGISTIC_ROWS_PER_TASK))
+        tasks = math.ceil(self._size / _LOGISTIC_ROWS_PER_TASK)
+        return self._fit(estimator, min(tasks, parallelism(self._rows.sparkSession)))
 
     def forest(
         self, trees: int = 100, max_depth: int = 10, min_leaf_rows: int = 3, seed: int = SEED

@@ -159,7 +159,8 @@ def approx_roc_auc(
     scores cluster, and the area moves by no more than the two labels' shifts together.
     """
     points = round(2 / error)
-    midpoints = F.array(*[F.lit((i + 0.5) / points) for i in range(points)])
+    shares = ", ".join(f"{(i + 0.5) / points}D" for i in range(points))
+    midpoints = F.expr(f"array({shares})")
     sketches = scores.groupBy(*by, LABEL).agg(
         F.count("*").alias("n"),
         F.percentile_approx("probability", midpoints, 2 * points).alias("quantiles"),

@@ -42,20 +42,17 @@ def fit_slicer(rows: DataFrame, value: str) -> Slicer:
 
 
 def order_statistics(
-    rows: DataFrame,
-    value: str,
-    positions: Callable[[Column], Column],
-    by: Sequence[str] = (),
-    few_groups: bool = False,
+    rows: DataFrame, value: str, positions: Callable[[Column], Column], by: Sequence[str] = ()
 ) -> DataFrame:
     """The values at chosen positions of each group's ascending order.
 
-    ``rows`` must carry :data:`SLICE`. ``positions`` maps a group's row count to a short array of
-    positions from 0. The result has ``by``, ``n`` (that count), ``position`` and ``value``.
+    ``positions`` maps a group's row count to a short array of positions from 0. The result has
+    ``by``, ``n`` (that count), ``position`` and ``value``.
 
-    The list of slices to open has at most one row per group and position. It is broadcast if the
-    caller knows that there are ``few_groups``; otherwise it is stored and Spark goes by its size.
+    The list of slices to open has at most one row per group and position. Without groups it is
+    therefore broadcast; with groups it is stored, and Spark goes by its true size.
     """
+    rows = rows.transform(fit_slicer(rows, value))
     in_slice = [*by, SLICE]
     group = Window.partitionBy(*by).orderBy(SLICE)
     sizes = (
@@ -75,7 +72,7 @@ def order_statistics(
     wanted = between(F.array_distinct(positions(F.col("n"))), F.col("start"), F.col("end"))
     opened = sizes.select(*in_slice, "n", "start", wanted.alias("wanted"))
     opened = opened.where(F.size("wanted") > 0)
-    opened = F.broadcast(opened) if few_groups or not by else materialize(opened)
+    opened = materialize(opened) if by else F.broadcast(opened)
 
     reached = F.col("start") + F.sum("count").over(Window.partitionBy(*in_slice).orderBy(value))
     covered = between(F.col("wanted"), F.col("end") - F.col("count"), F.col("end"))
@@ -111,9 +108,8 @@ def quantile_edges(rows: DataFrame, value: str, bins: int, by: Sequence[str] = (
         between = low + (high - low) * (remainder / bins)
         return F.when((remainder == 0) | (low == high), low).otherwise(between)
 
-    sliced = rows.transform(fit_slicer(rows, value))
     return (
-        order_statistics(sliced, value, neighbours, by)
+        order_statistics(rows, value, neighbours, by)
         .groupBy(*by, "n")
         .agg(F.map_from_entries(F.collect_list(F.struct("position", "value"))).alias("found"))
         .select(*by, "n", F.array_distinct(each_edge(F.col("n"), interpolate)).alias("edges"))

@@ -1,55 +1,74 @@
 """Random samples and splits of exact size that do not depend on row order or partitioning.
 
-Each row draws a seeded hash of its identity, and the rows with the lowest draws are taken. Finding
-the last draw to take shuffles only a sliver of the rows; applying it is a plain comparison, so a
-retried task chooses the same rows again.
+Each row draws a seeded hash of its identity, and the rows with the lowest draws are taken. Draws
+are uniform, so their leading bits cut the rows into even slices. The slices' row counts tell in
+which one the last draw to take lies, and only that slice is sorted. Taking the rows is then a plain
+comparison that needs no shuffle, and a retried task chooses the same rows again.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxonrisk.domain import LABEL, SEED, InputError, row_identity
-from taxonrisk.operators.ordering import SLICE, order_statistics, slice_count
-
-
-def _among_lowest_draws(
-    rows: DataFrame, stratum: Column, quotas: Mapping[int, int], seed: int
-) -> Column:
-    """A condition that exactly ``quotas[s]`` rows of stratum ``s`` meet, or all if it has fewer."""
-    identity = row_identity(rows)
-    hashed = F.xxhash64(F.lit(seed), *identity)
-    draw = F.struct(hashed.alias("hash"), *identity)
-    # Draws are uniform, so their leading bits make even slices.
-    leading_bits = F.shiftright(hashed, 64 - slice_count(rows).bit_length())
-    draws = rows.select(stratum.alias("stratum"), draw.alias("draw"), leading_bits.alias(SLICE))
-    quota = F.map_from_arrays(F.lit(list(quotas)), F.lit(list(quotas.values())))[F.col("stratum")]
-    last_taken = order_statistics(
-        draws, "draw", lambda n: F.array(F.least(quota, n) - 1), ["stratum"], few_groups=True
-    )
-    taken = F.lit(False)
-    for last in last_taken.collect():
-        limit = F.struct(*map(F.lit, last.value)).cast(draws.schema["draw"].dataType)
-        taken |= (stratum == last.stratum) & (draw <= limit)
-    return taken
+from taxonrisk.operators.ordering import slice_count
+
+TEST_SHARE = 0.2
+
+
+class _Draws:
+    """The draws of ``rows`` within each of a few strata."""
+
+    def __init__(self, rows: DataFrame, stratum: Column, seed: int):
+        identity = row_identity(rows)
+        hashed = F.xxhash64(F.lit(seed), *identity)
+        self._rows = rows
+        self._stratum = stratum
+        self._draw = F.struct(hashed.alias("hash"), *identity)
+        self._slice = F.shiftright(hashed, 64 - slice_count(rows).bit_length())
+        self._slice_sizes = defaultdict(dict)
+        for name, number, size in rows.groupBy(stratum, self._slice).count().collect():
+            self._slice_sizes[name][number] = size
+
+    def counts(self) -> dict[int | None, int]:
+        return {name: sum(sizes.values()) for name, sizes in self._slice_sizes.items()}
+
+    def among_lowest(self, quotas: Mapping[int, int]) -> Column:
+        """A condition that exactly ``quotas[s]`` rows of stratum ``s`` meet, if it has as many."""
+        # For each stratum, the place of its last draw to take within the slice that holds it.
+        last_place = F.lit(None)
+        for name, wanted in quotas.items():
+            for number, size in sorted(self._slice_sizes[name].items()):
+                if 0 < wanted <= size:
+                    in_slice = (self._stratum == name) & (self._slice == number)
+                    last_place = F.when(in_slice, wanted).otherwise(last_place)
+                wanted -= size
+
+        place = F.row_number().over(Window.partitionBy("stratum").orderBy("draw"))
+        columns = {"stratum": self._stratum, "draw": self._draw, "last_place": last_place}
+        last_draws = (
+            self._rows.select(*[value.alias(name) for name, value in columns.items()])
+            .dropna(subset="last_place")
+            .withColumn("place", place)
+            .where(F.col("place") == F.col("last_place"))
+        )
+        taken = F.lit(False)
+        for last in last_draws.collect():
+            limit = F.struct(*map(F.lit, last.draw)).cast(last_draws.schema["draw"].dataType)
+            taken |= (self._stratum == last.stratum) & (self._draw <= limit)
+        return taken
 
 
 def uniform_sample(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     """Exactly ``size`` rows drawn without replacement, or all rows if there are no more."""
-    return rows.where(_among_lowest_draws(rows, F.lit(0), {0: size}, seed))
-
-
-def label_counts(rows: DataFrame) -> dict[int, int]:
-    """How many rows have label 0 and label 1."""
-    counts = [F.count_if(F.col(LABEL) == label) for label in (0, 1)]
-    total, *by_label = rows.agg(F.count("*"), *counts).first()
-    if sum(by_label) != total:
-        raise InputError(f"{LABEL} must be 0 or 1 in every row")
-    return dict(enumerate(by_label))
+    draws = _Draws(rows, F.lit(True), seed)
+    fits = sum(draws.counts().values()) <= size
+    return rows if fits else rows.where(draws.among_lowest({True: size}))
 
 
 def holdout_quotas(counts: Mapping[int, int], test_share: float) -> dict[int, int]:
@@ -71,6 +90,11 @@ class SplitSizes:
     train: dict[int, int]
     test: dict[int, int]
 
+    @classmethod
+    def of(cls, counts: Mapping[int, int], test_share: float = TEST_SHARE) -> "SplitSizes":
+        test = holdout_quotas(counts, test_share)
+        return cls({label: counts[label] - test[label] for label in counts}, test)
+
     @property
     def n_train(self) -> int:
         return sum(self.train.values())
@@ -96,18 +120,28 @@ class Split:
         return self.rows.where(F.col("split") == "test")
 
 
-def split_sizes(rows: DataFrame, test_share: float = 0.2) -> SplitSizes:
-    """The sizes that :func:`stratified_split` gives, from one pass and without drawing."""
-    counts = label_counts(rows)
-    test = holdout_quotas(counts, test_share)
-    return SplitSizes({label: counts[label] - test[label] for label in counts}, test)
+def _binary_label() -> Column:
+    """The label, or null if it is anything but 0 or 1, which leaves at most three groups."""
+    return F.when(F.col(LABEL).isin(0, 1), F.col(LABEL))
+
+
+def _both_labels(counts: Mapping[int | None, int]) -> dict[int, int]:
+    if None in counts:
+        raise InputError(f"{LABEL} must be 0 or 1 in every row")
+    return {label: counts.get(label, 0) for label in (0, 1)}
+
+
+def label_counts(rows: DataFrame) -> dict[int, int]:
+    """How many rows have label 0 and label 1."""
+    return _both_labels(dict(rows.groupBy(_binary_label()).count().collect()))
 
 
-def stratified_split(rows: DataFrame, test_share: float = 0.2, seed: int = SEED) -> Split:
+def stratified_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> Split:
     """Hold out ``test_share`` of the rows, with the same threatened share on both sides.
 
     ``rows`` is read several times, so it should be a stored table.
     """
-    sizes = split_sizes(rows, test_share)
-    held_out = _among_lowest_draws(rows, F.col(LABEL), sizes.test, seed)
-    return Split(rows.withColumn("split", F.when(held_out, "test").otherwise("train")), sizes)
+    draws = _Draws(rows, _binary_label(), seed)
+    sizes = SplitSizes.of(_both_labels(draws.counts()), test_share)
+    side = F.when(draws.among_lowest(sizes.test), "test").otherwise("train")
+    return Split(rows.withColumn("split", side), sizes)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from taxonrisk.domain import KEY, InputError, row_identity
 from taxonrisk.operators import ranges, sightings
 from taxonrisk.operators.features import feature_table, with_sighting_sizes
-from taxonrisk.operators.joins import lookup
+from taxonrisk.operators.joins import lookup, probably_in
 from taxonrisk.operators.schema import select_columns
 from taxonrisk.plans.feature_build import Sources
 from taxonrisk.sources.updatable import KeyedTable, TallyTable
@@ -100,12 +100,13 @@ class RefreshableFeatures:
         if self._features.has_update(update_id):
             return
         # Deliveries add no rows and change only sighting columns, so the base has all the rest.
-        stored = self._features.base()
+        base = self._features.base()
         self._tallies.update(SIGHTING_ROLLUP.tally(usable), update_id)
         changed = _changed_groups(SIGHTING_ROLLUP, self._tallies, update_id)
         stale = [name for name in changed.columns if name != KEY]
-        rewritten = with_sighting_sizes(lookup(stored.drop(*stale), changed, KEY, "inner"))
-        self._features.update(select_columns(rewritten, stored.columns), update_id)
+        candidates = probably_in(base.drop(*stale), self._tallies.rows_of(update_id), KEY)
+        rewritten = with_sighting_sizes(lookup(candidates, changed, KEY, "inner"))
+        self._features.update(select_columns(rewritten, base.columns), update_id)
 
     def read(self) -> DataFrame:
         return self._features.read()

@@ -4,6 +4,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taxonrisk.domain import KEY
+from taxonrisk.operators.schema import select_columns
 from taxonrisk.operators.sightings import sighting_rollup
 from taxonrisk.plans import feature_build
 from taxonrisk.plans.batch_analysis import run_batch_analysis
@@ -66,7 +67,7 @@ def feature_table_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table of a raw delivery."""
     stored = feature_build.build_from_files(spark, folder, scratch_folder(spark))
     names = ["path", "row_no", "scientific_name", KEY, "main_common_name"]
-    return stored.select(*names, *RANGE_FEATURES, *SIGHTING_FEATURES)
+    return select_columns(stored, [*names, *RANGE_FEATURES, *SIGHTING_FEATURES], strict=False)
 
 
 def batch_analysis_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,6 +44,10 @@ def _served_forest(features: DataFrame) -> ThreatModel:
     return ThreatModel.load(saved_forest(features))
 
 
+def _split_sizes(spark: SparkSession, folder: str) -> sampling.SplitSizes:
+    return sampling.SplitSizes.of(sampling.label_counts(labelled(spark, folder)))
+
+
 def model_input(spark: SparkSession, folder: str) -> DataFrame:
     """The three taxonomy inputs, ten numeric inputs and the label, without nulls."""
     return inputs.model_input(with_sightings(spark, folder, *_INPUT_LEVELS))
@@ -82,7 +86,7 @@ def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def balanced_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The row weights that let threatened and other species count equally in training."""
-    counts = sampling.split_sizes(labelled(spark, folder)).train
+    counts = _split_sizes(spark, folder).train
     weights = classifiers.balanced_weights(counts)
     rows = [(label, counts[label], weight) for label, weight in weights.items()]
     return small_table(spark, rows, f"{LABEL} int, n_train long, weight double")
@@ -90,7 +94,7 @@ def balanced_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def majority_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """The test metrics of always predicting the commonest training label."""
-    return evaluation.majority_baseline(spark, sampling.split_sizes(labelled(spark, folder)))
+    return evaluation.majority_baseline(spark, _split_sizes(spark, folder))
 
 
 def logistic_regression(spark: SparkSession, folder: str) -> DataFrame:

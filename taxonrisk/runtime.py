@@ -42,6 +42,9 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._path).isDirectory()
 
+    def is_empty(self) -> bool:
+        return not self._fs.listStatusIterator(self._path).hasNext()
+
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark's file readers spell it."""
         return self._fs.makeQualified(self._path).toString()

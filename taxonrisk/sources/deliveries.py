@@ -55,7 +55,9 @@ def open_delivery(spark: SparkSession, data_folder: str) -> Delivery:
         if Location(spark, table_path(data_folder, table)).exists():
             return FileTable(read_table(spark, data_folder, table))
         folder = f"{data_folder}/{subfolder}"
-        return FileFolder(spark, folder, data_folder) if is_present(spark, folder) else None
+        if is_present(spark, folder) and not Location(spark, folder).is_empty():
+            return FileFolder(spark, folder, data_folder)
+        return None
 
     catalogue = find("catalogue", "catalogue_files")
     if catalogue is None:

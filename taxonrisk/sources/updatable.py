@@ -56,9 +56,10 @@ class UpdatableTable(ABC):
             raise ValueError("an update needs an id")
         if self.has_update(update_id):
             return
-        self._commit(rows, update_id)
-        if len(self._live_parts()) > self._updates_per_base:
+        # Folding comes first, so that the newest update always stays readable on its own.
+        if self.exists() and len(self._live_parts()) > self._updates_per_base:
             self._commit(self.read(), "")
+        self._commit(rows, update_id)
 
     def rows_of(self, update_id: str) -> DataFrame:
         """The rows that an applied update brought."""

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from taxonrisk.domain import KEY, LABEL
 from taxonrisk.functions.text import name_key
-from taxonrisk.operators.joins import lookup
+from taxonrisk.operators.joins import lookup, probably_in
 from taxonrisk.operators.metrics import labelled_scores, served_class
 from taxonrisk.operators.quality import name_keys
 from taxonrisk.operators.sightings import is_located
@@ -26,7 +26,7 @@ def coverage_by_month(occurrences: DataFrame, catalogue_keys: DataFrame) -> Data
     """Sightings per month of observation, by what the feature build would make of them.
 
     They are counted per species first, so the join with the distinct ``catalogue_keys`` sees a
-    much-sighted species once a month.
+    much-sighted species once a month. A small batch does not shuffle the whole catalogue either.
     """
     month = F.coalesce(F.date_format("eventdate", "yyyy-MM"), F.lit("unknown"))
     located = is_located(F.col("decimallatitude"), F.col("decimallongitude")).eqNullSafe(True)
@@ -41,7 +41,8 @@ def coverage_by_month(occurrences: DataFrame, catalogue_keys: DataFrame) -> Data
         .otherwise(matched)
     )
     by_fate = {name: F.when(fate == name, F.col("n_rows")).otherwise(0) for name in _FATES}
-    known = catalogue_keys.withColumn("known", F.lit(True))
+    sighted = probably_in(catalogue_keys, name_keys(occurrences, "species"), KEY)
+    known = sighted.withColumn("known", F.lit(True))
     return _total_by_month(lookup(counts, known, KEY).withColumns(by_fate))
 
 

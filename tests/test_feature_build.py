@@ -88,6 +88,7 @@ def test_a_rebuild_from_the_catalogue_alone_replaces_only_its_own_tables(spark,
     output = plain.unpack({"notes.txt": b"keep me"}, tmp_path / "out")
     build_from_files(spark, plain.unpack(DELIVERY, tmp_path / "full"), output)
     bare = plain.unpack({"catalogue/list.csv": CATALOGUE}, tmp_path / "bare")
+    (tmp_path / "bare/ranges").mkdir()
     features = build_from_files(spark, bare, output)
     assert_same_rows(features.select("row_no", "log_range_area"), [(n, 0.0) for n in (1, 4, 6, 7)])
     assert not [name for name in features.columns if "gbif" in name or name.startswith("lat_")]
