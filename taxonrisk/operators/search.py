@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from taxonrisk.domain import row_identity
 from taxonrisk.functions.display import display_name
 from taxonrisk.functions.text import folded
-from taxonrisk.operators.joins import lookup
+from taxonrisk.operators.joins import lookup, probably_in
 
 try:
     import ahocorasick
@@ -104,7 +104,7 @@ def first_matches(
     if ahocorasick and 0 < sum(weights.values()) <= broadcast_bytes:
         found = _hits_by_automaton(species, texts, hits)
     else:
-        found = _hits_by_substring(species, sorted(weights))
+        found = probably_in(_hits_by_substring(species, sorted(weights)), texts, "text")
 
     # A text can occur twice in one row; both occurrences get one rank and then collapse.
     hit_no = F.dense_rank().over(Window.partitionBy("text").orderBy(*identity))
