@@ -33,7 +33,8 @@ _ARGUMENTS = {
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the whole analysis: dataset, reports and model comparison."""
-    return batch_analysis.run_batch_analysis(spark, args.data, args.output)
+    summary = batch_analysis.run_batch_analysis(spark, args.data, args.output)
+    return summary.orderBy("report", "item")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

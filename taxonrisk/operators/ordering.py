@@ -5,12 +5,13 @@ slice holds a wanted position, and only that slice is then put in order.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxonrisk.runtime import materialize, parallelism
+from taxonrisk.runtime import materialize, parallelism, small_table
 
 SLICE = "_slice"
 _SLICES_PER_TASK = 8
@@ -41,6 +42,30 @@ def fit_slicer(rows: DataFrame, value: str) -> Slicer:
     return sliced
 
 
+def _slice_bounds(sliced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and slice: the positions from ``start`` up to ``end`` that it holds, of ``n``."""
+    sizes = sliced.groupBy(*by, SLICE).count()
+    if by:
+        group = Window.partitionBy(*by)
+        end, n = F.sum("count").over(group.orderBy(SLICE)), F.sum("count").over(group)
+        bounds = sizes.withColumns({"end": end, "n": n})
+    else:
+        found = sorted(sizes.collect())
+        ends = list(accumulate(size for _, size in found))
+        rows = [(float(number), size, end, ends[-1]) for (number, size), end in zip(found, ends)]
+        schema = f"{SLICE} double, count long, end long, n long"
+        bounds = small_table(sliced.sparkSession, rows, schema)
+    return bounds.withColumn("start", F.col("end") - F.col("count")).drop("count")
+
+
+def numbered_in_order(rows: DataFrame, value: str, number: str) -> DataFrame:
+    """Add the column ``number``: each row's place, from 1, in ascending order of ``value``."""
+    sliced = materialize(rows.repartitionByRange(value).withColumn(SLICE, F.spark_partition_id()))
+    place = F.col("start") + F.row_number().over(Window.partitionBy(SLICE).orderBy(value))
+    with_starts = sliced.join(F.broadcast(_slice_bounds(sliced)), SLICE)
+    return with_starts.select(*rows.columns, place.alias(number))
+
+
 def order_statistics(
     rows: DataFrame, value: str, positions: Callable[[Column], Column], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -54,23 +79,12 @@ def order_statistics(
     """
     rows = rows.transform(fit_slicer(rows, value))
     in_slice = [*by, SLICE]
-    group = Window.partitionBy(*by).orderBy(SLICE)
-    sizes = (
-        rows.groupBy(*in_slice)
-        .count()
-        .select(
-            *in_slice,
-            (F.sum("count").over(group) - F.col("count")).alias("start"),
-            F.sum("count").over(group).alias("end"),
-            F.sum("count").over(Window.partitionBy(*by)).alias("n"),
-        )
-    )
 
     def between(wanted: Column, start: Column, end: Column) -> Column:
         return F.filter(wanted, lambda position: (position >= start) & (position < end))
 
     wanted = between(F.array_distinct(positions(F.col("n"))), F.col("start"), F.col("end"))
-    opened = sizes.select(*in_slice, "n", "start", wanted.alias("wanted"))
+    opened = _slice_bounds(rows, by).select(*in_slice, "n", "start", wanted.alias("wanted"))
     opened = opened.where(F.size("wanted") > 0)
     opened = materialize(opened) if by else F.broadcast(opened)
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from taxonrisk.domain import LABEL, MODELLED_CATEGORIES, TAXON_LEVELS, UNKNOWN
 from taxonrisk.functions.categories import or_unknown
 from taxonrisk.operators.joins import lookup
+from taxonrisk.operators.ordering import numbered_in_order
 from taxonrisk.operators.overview import counts_by_category, one_row_per_category
+from taxonrisk.runtime import materialize
 
 RANKED_LEVELS = ("class", "order")
 MIN_GROUP_SIZE = 50
@@ -138,13 +140,13 @@ def taxonomy_domains(features: DataFrame) -> DataFrame:
     """The sorted, numbered class, order and family choices for drill-downs.
 
     Unknown is never offered as a class, and as an order or family only where nothing else is.
+    The numbering runs over distinct combinations of taxa, never over species.
     """
     path = ["class_final", "order_final", "family_final"]
-    choices = (
-        features.select(*[or_unknown(F.col(name)).alias(name) for name in path])
-        .where(F.col("class_final") != UNKNOWN)
-        .distinct()
-    )
+    paths = features.select(*[or_unknown(F.col(name)).alias(name) for name in path])
+    paths = materialize(paths.where(F.col("class_final") != UNKNOWN).distinct())
+    classes = numbered_in_order(paths.select("class_final").distinct(), "class_final", "class_no")
+    choices = lookup(paths, classes, "class_final")
     for depth, number in ((1, "order_no"), (2, "family_no")):
         siblings, known = Window.partitionBy(*path[:depth]), F.col(path[depth]) != UNKNOWN
         choices = (
@@ -152,8 +154,4 @@ def taxonomy_domains(features: DataFrame) -> DataFrame:
             .where("offered")
             .withColumn(number, F.dense_rank().over(siblings.orderBy(path[depth])))
         )
-    classes = choices.where((F.col("order_no") == 1) & (F.col("family_no") == 1)).select(
-        "class_final", F.row_number().over(Window.orderBy("class_final")).alias("class_no")
-    )
-    numbered = lookup(choices, classes, "class_final")
-    return numbered.select(*path, "class_no", "order_no", "family_no")
+    return choices.select(*path, F.col("class_no").cast("int"), "order_no", "family_no")

@@ -1,4 +1,4 @@
-"""Building, storing and publishing the feature table."""
+"""Building and storing the feature table, from Parquet tables or from raw files."""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -124,40 +124,35 @@ def build_feature_table(sources: Sources, output_folder: str) -> DataFrame:
     return stored
 
 
-def report_skipped_files(skipped: DataFrame, output_folder: str) -> None:
-    """Store the ``path`` and ``reason`` of skipped files, and warn if there are any."""
-    if files := write_table(skipped, output_folder, SKIPPED_FILES).count():
-        log.warning("skipped %d files; see %s", files, table_path(output_folder, SKIPPED_FILES))
+def _reporting_skipped(
+    store: Callable[[], DataFrame], skipped: DataFrame, output_folder: str
+) -> DataFrame:
+    """Run ``store``; meanwhile store the list of ``skipped`` files and warn if there are any."""
 
+    def report() -> None:
+        if files := write_table(skipped, output_folder, SKIPPED_FILES).count():
+            log.warning("skipped %d files; see %s", files, table_path(output_folder, SKIPPED_FILES))
 
-def _ingest(records: DataFrame, skipped: DataFrame, output_folder: str, name: str) -> DataFrame:
-    actions = {
-        "write": partial(write_table, records, output_folder, name),
-        "report": partial(report_skipped_files, skipped, output_folder),
-    }
-    return run_concurrently(records.sparkSession, actions)["write"]
+    return run_concurrently(skipped.sparkSession, {"store": store, "report": report})["store"]
 
 
 def ingest_range_files(files: FileSet, output_folder: str) -> DataFrame:
     """Store the records of all loadable range files, and the list of those that were skipped."""
-    records, skipped = deliveries.read_range_files(files), deliveries.skipped_range_files(files)
-    return _ingest(records, skipped, output_folder, "conformed_ranges")
+    store = partial(write_table, deliveries.read_range_files(files), output_folder, "ranges")
+    return _reporting_skipped(store, deliveries.skipped_range_files(files), output_folder)
 
 
 def ingest_sighting_files(files: FileSet, output_folder: str) -> DataFrame:
     """Store the usable sightings of all exports, and the list of those that were skipped."""
-    records = deliveries.read_sighting_files(files)
-    return _ingest(records, deliveries.skipped_sighting_files(files), output_folder, "sightings")
+    store = partial(write_table, deliveries.read_sighting_files(files), output_folder, "sightings")
+    return _reporting_skipped(store, deliveries.skipped_sighting_files(files), output_folder)
 
 
 def build_from_files(spark: SparkSession, data_folder: str, output_folder: str) -> DataFrame:
-    """Store the feature table of a raw data folder, and the list of files that were skipped."""
-    delivery = deliveries.open_delivery(spark, data_folder)
-
-    def report() -> None:
-        report_skipped_files(deliveries.skipped_files(spark, delivery), output_folder)
-
-    def build() -> DataFrame:
-        return build_feature_table(Sources.from_delivery(delivery), output_folder)
+    """Store the feature table of a raw data folder, and the list of files that were skipped.
 
-    return run_concurrently(spark, {"build": build, "report": report})["build"]
+    The catalogue's headers are checked before anything is written.
+    """
+    delivery = deliveries.open_delivery(spark, data_folder)
+    store = partial(build_feature_table, Sources.from_delivery(delivery), output_folder)
+    return _reporting_skipped(store, deliveries.skipped_files(spark, delivery), output_folder)

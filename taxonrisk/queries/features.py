@@ -1,5 +1,7 @@
-"""The feature build over ``species_catalogue``, ``range_records``, ``basin_ranges`` and
-``occurrences``, step by step and as a whole."""
+"""The feature build, step by step and as a whole.
+
+It reads ``species_catalogue``, ``range_records``, ``basin_ranges`` and ``occurrences``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,5 +1,4 @@
-"""Queries over raw files, packed in the tables ``catalogue_files``, ``range_files`` and
-``occurrence_files``."""
+"""Queries over the raw files in ``catalogue_files``, ``range_files`` and ``occurrence_files``."""
 
 from pyspark.sql import DataFrame, SparkSession
 

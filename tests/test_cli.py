@@ -74,7 +74,10 @@ def test_building_from_tables_and_exporting(spark, awkward_folder, tmp_path):
     assert (published.columns, published.count()) == (stored.columns, stored.count())
 
 
-def test_bad_input_ends_with_a_message(tmp_path, capsys):
+@pytest.mark.parametrize(
+    ("job", "message"), [("ingest", "holds no catalogue"), ("compare", "no feature table")]
+)
+def test_a_missing_input_ends_with_a_message(tmp_path, capsys, job, message):
     with pytest.raises(SystemExit) as stop:
-        main(["ingest", str(tmp_path), str(tmp_path / "out")])
-    assert stop.value.code == 1 and "holds no catalogue" in capsys.readouterr().err
+        main([job, str(tmp_path / "nothing"), str(tmp_path / "out")])
+    assert stop.value.code == 1 and message in capsys.readouterr().err

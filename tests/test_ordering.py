@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from taxonrisk.domain import InputError
 from taxonrisk.operators import range_size, sampling
-from taxonrisk.operators.ordering import quantile_edges
+from taxonrisk.operators.ordering import numbered_in_order, quantile_edges
 from taxonrisk.queries import audits, features_sql, learning, learning_sql, reports
 from tests.support import assert_same_rows, frame, run_sql, tuples
 
@@ -38,6 +38,13 @@ def test_edges_equal_numpy_quantiles_in_every_group():
         assert found[name].edges == pytest.approx(expected, rel=1e-12)
 
 
+def test_numbering_runs_on_across_partitions(configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    words = [str(i) for i in range(3000)]
+    numbered = numbered_in_order(frame("word string", zip(words)), "word", "place")
+    assert_same_rows(numbered.select("place", "word"), enumerate(sorted(words), 1))
+
+
 def test_bins_equal_pandas_qcut():
     sizes = np.random.default_rng(2).exponential(size=2003).round(1)
     expected = pd.qcut(sizes, 5, labels=False, duplicates="drop").tolist()
