@@ -30,7 +30,7 @@ class InputError(ValueError):
     """An input is absent, or unfit for the job that was asked to read it."""
 
 
-def row_identity(rows: DataFrame) -> list[str]:
+def row_identity(rows: DataFrame, required: bool = True) -> list[str]:
     """The columns that identify a catalogue row and sort in catalogue order.
 
     A catalogue table brings its own ``row_id``; one read from files has ``path`` and ``row_no``.
@@ -38,4 +38,6 @@ def row_identity(rows: DataFrame) -> list[str]:
     for columns in (["path", "row_no"], ["row_id"]):
         if set(columns) <= set(rows.columns):
             return columns
-    raise InputError("rows need either a row_id column or both path and row_no")
+    if required:
+        raise InputError("rows need either a row_id column or both path and row_no")
+    return []

@@ -29,9 +29,10 @@ FOREST = "Random Forest"
 # The saved pipeline's name within a model folder.
 ARTIFACT = "threat_model"
 
-# Rows per training task. A tree level costs far more per row than a gradient does. The forest's
-# task count follows from the data alone, so the same rows give the same trees on any cluster.
-_LOGISTIC_ROWS_PER_TASK = 250_000
+# A gradient over fewer rows than this costs less than starting a task for it.
+_LOGISTIC_ROWS_PER_TASK = 50_000
+
+# The forest's tasks follow from the data alone, so the same rows give the same trees anywhere.
 _FOREST_ROWS_PER_TASK = 100_000
 _MIN_FOREST_TASKS = 8
 
@@ -151,6 +152,8 @@ class Trainer:
             featureSubsetStrategy="sqrt",
             impurity="gini",
             maxBins=_SPLIT_CANDIDATES,
+            cacheNodeIds=True,
+            checkpointInterval=-1,
             seed=seed,
             **self._COLUMNS,
         )

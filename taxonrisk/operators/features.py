@@ -18,7 +18,7 @@ from taxonrisk.domain import (
 from taxonrisk.functions.categories import is_modelled, threat_label
 from taxonrisk.functions.numeric import log_size, zero_if_missing
 from taxonrisk.functions.text import name_key
-from taxonrisk.operators.joins import lookup, probably_in
+from taxonrisk.operators.joins import Salt, find_salt, lookup, probably_in
 from taxonrisk.operators.ranges import HABITATS, VOTED_ATTRIBUTES, commonest_values
 from taxonrisk.operators.schema import normalize_columns, require_columns, select_columns, stack
 
@@ -51,11 +51,16 @@ def _keyed(catalogue: DataFrame) -> DataFrame:
     return catalogue.withColumn(KEY, name_key(F.col("scientific_name")))
 
 
-def _with_facts(keyed: DataFrame, facts: DataFrame) -> DataFrame:
+def name_salt(keyed: DataFrame) -> Salt | None:
+    """The salt that spreads the catalogue rows of very common names in a join."""
+    return find_salt(keyed, KEY, row_identity(keyed, required=False))
+
+
+def _with_facts(keyed: DataFrame, facts: DataFrame, salt: Salt | None) -> DataFrame:
     """An extra catalogue column that is named like a fact is kept as ``catalogue_<name>``."""
     for clash in set(keyed.columns) & set(facts.columns) - {KEY}:
         keyed = keyed.withColumnRenamed(clash, f"catalogue_{clash}")
-    return lookup(keyed, facts, KEY)
+    return lookup(keyed, facts, KEY, salt=salt)
 
 
 def _with_gaps_filled(matched: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -90,7 +95,8 @@ def match_catalogue(catalogue: DataFrame, facts: DataFrame) -> DataFrame:
     There is one for each attribute of which ``facts`` holds the commonest value.
     """
     attributes = [own for own in FILLED_COLUMNS if VOTED_ATTRIBUTES[own] in facts.columns]
-    return _with_gaps_filled(_with_facts(_keyed(catalogue), facts), attributes)
+    keyed = _keyed(catalogue)
+    return _with_gaps_filled(_with_facts(keyed, facts, name_salt(keyed)), attributes)
 
 
 def feature_table(
@@ -115,28 +121,27 @@ def labelled_species(
     range_records: DataFrame,
     levels: Sequence[str] = TAXON_LEVELS,
     categories: Sequence[str] = MODELLED_CATEGORIES,
+    measures: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of :func:`feature_table` with only label, category and taxonomy ``levels`` added.
 
     That is all that many reports read, and it is far cheaper than the whole table: few catalogue
     rows have a gap, so only those are joined, and only the records of their names are counted.
+    ``measures``, the :func:`species_facts` of range totals, adds the numeric features as well.
     """
     attributes = ["category", *(f"{level}_name" for level in levels)]
     keyed = _keyed(catalogue)
+    salt = name_salt(keyed)
     has_gap = reduce(or_, [F.col(name).isNull() for name in attributes])
     gaps = keyed.where(has_gap)
     fillers = commonest_values(probably_in(range_records, gaps, KEY), attributes)
-    matched = stack([keyed.where(~has_gap), _with_facts(gaps, fillers)])
+    matched = stack([keyed.where(~has_gap), _with_facts(gaps, fillers, salt)])
     filled = _with_gaps_filled(matched, attributes).drop(*map(VOTED_ATTRIBUTES.get, attributes))
-    return _labelled(filled, categories)
-
-
-def with_measures(
-    species: DataFrame, totals: DataFrame, sighting_features: DataFrame | None = None
-) -> DataFrame:
-    """Add the numeric columns of :func:`feature_table` to :func:`labelled_species`."""
-    measured = _with_range_sizes(_with_facts(species, species_facts(totals, sighting_features)))
-    return measured if sighting_features is None else with_sighting_sizes(measured)
+    species = _labelled(filled, categories)
+    if measures is None:
+        return species
+    measured = _with_range_sizes(_with_facts(species, measures, salt))
+    return with_sighting_sizes(measured) if SIGHTING_SIZES[0] in measures.columns else measured
 
 
 def backfill_report(catalogue: DataFrame, range_records: DataFrame) -> DataFrame:

@@ -1,23 +1,70 @@
 """Joins that stay balanced when one name holds a large share of the rows."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxonrisk.runtime import estimated_bytes, parallelism
+
+# Rows that take less than this on storage are one task's work, so no key in them can be too hot.
+SALT_ABOVE_BYTES = 2 << 20
+
+BROADCAST_FILE_BYTES = 4 << 20
+
 # The bitmap of :func:`probably_in` has at most this many 64-bit words, whatever it is built from.
 _BITMAP_WORDS = 1 << 20
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+@dataclass(frozen=True)
+class Salt:
+    """Rows whose key has one of ``hot_hashes`` are dealt ``ways`` ways by the columns ``by``."""
+
+    hot_hashes: Sequence[int]
+    by: Sequence[str]
+    ways: int
+
+
+def find_salt(rows: DataFrame, key: str, by: Sequence[str]) -> Salt | None:
+    """A salt for every key, null included, that would fill over a quarter of an average task.
+
+    It takes one pass with a fixed number of counters. A few cold keys may be salted as well.
+    """
+    if not by or estimated_bytes(rows) <= SALT_ABOVE_BYTES:
+        return None
+    ways = 4 * parallelism(rows.sparkSession)
+    hashes = rows.select(F.xxhash64(key).alias("hash"))
+    hot = hashes.freqItems(["hash"], support=max(1 / ways, 1e-4)).first()[0]
+    return Salt(hot, by, ways) if hot else None
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", salt: Salt | None = None
+) -> DataFrame:
     """Join ``rows`` on ``key`` to a ``table`` that has few rows per key.
 
-    Nothing is broadcast unless Spark finds the table small. Otherwise adaptive execution splits
-    the partition of a hot or null key over many tasks, but it only does so when both sides come
-    straight from a shuffle, and a table just aggregated by ``key`` would be joined in place.
-    Comparing the keys' hashes as well gives the table a shuffle of its own, and makes sorts cheap.
+    With a ``salt``, the rows of each hot key go to many tasks and the table's rows for it to all
+    of those. Nothing is broadcast unless Spark finds the table small.
+
+    Joining on the key's hash as well makes sorts cheap, and gives a table just aggregated by
+    ``key`` a shuffle of its own. Only then can adaptive execution split what skew is left.
     """
     table = table.withColumnRenamed(key, "_table_key")
-    same_hash = F.xxhash64(key) == F.xxhash64("_table_key")
-    return rows.join(table, same_hash & (F.col(key) == F.col("_table_key")), how).drop("_table_key")
+    slot, table_slot = F.xxhash64(key), F.xxhash64("_table_key")
+    if salt:
+        share = F.pmod(F.xxhash64(*salt.by), F.lit(salt.ways))
+        slot = slot.bitwiseXOR(F.when(slot.isin(salt.hot_hashes), share).otherwise(0))
+        last_share = F.when(table_slot.isin(salt.hot_hashes), salt.ways - 1).otherwise(0)
+        table = table.withColumn("_share", F.explode(F.sequence(F.lit(0), last_share)))
+        table_slot = table_slot.bitwiseXOR(F.col("_share"))
+    matching = (slot == table_slot) & (F.col(key) == F.col("_table_key"))
+    return rows.join(table, matching, how).drop("_table_key", "_share")
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the files of a stored table are small enough to send its rows to every executor."""
+    return estimated_bytes(stored) <= BROADCAST_FILE_BYTES
 
 
 def probably_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -14,7 +14,7 @@ from taxonrisk.domain import KEY, LABEL, row_identity
 from taxonrisk.functions.categories import is_modelled, or_unknown, threat_label
 from taxonrisk.functions.numeric import ratio_or_zero
 from taxonrisk.functions.text import name_key
-from taxonrisk.operators.joins import lookup
+from taxonrisk.operators.joins import find_salt, lookup
 from taxonrisk.operators.ordering import SLICE, Slicer, fit_slicer
 from taxonrisk.operators.overview import counts_by_category, one_row_per_category
 
@@ -212,14 +212,14 @@ def unpivot_metrics(results: DataFrame) -> DataFrame:
 def metrics_by_class(scores: DataFrame, features: DataFrame) -> DataFrame:
     """Missed threatened species, recall and ROC area of each model within each taxonomic class.
 
-    A score takes the class of the first feature row with its ``scientific_name``, else Unknown.
+    Each ``score_id`` takes the class of the first feature row with its ``scientific_name``, or
+    else Unknown.
     """
     first = F.min(F.struct(*row_identity(features), "class_final"))
     classes = features.groupBy(KEY).agg(first["class_final"].alias("class_final"))
     keyed = scores.withColumn(KEY, name_key(F.col("scientific_name")))
-    classified = lookup(keyed, classes, KEY).withColumn(
-        "class_final", or_unknown(F.col("class_final"))
-    )
+    matched = lookup(keyed, classes, KEY, salt=find_salt(keyed, KEY, ["score_id"]))
+    classified = matched.withColumn("class_final", or_unknown(F.col("class_final")))
     return evaluate(classified, ["model", "class_final"], fit_slicer(scores, "probability")).select(
         "model",
         "class_final",

@@ -11,6 +11,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxonrisk.operators.joins import fits_broadcast
 from taxonrisk.runtime import materialize, parallelism, small_table
 
 SLICE = "_slice"
@@ -75,7 +76,7 @@ def order_statistics(
     ``by``, ``n`` (that count), ``position`` and ``value``.
 
     The list of slices to open has at most one row per group and position. Without groups it is
-    therefore broadcast; with groups it is stored, and Spark goes by its true size.
+    therefore broadcast; with groups it is stored, and broadcast only if it turns out small.
     """
     rows = rows.transform(fit_slicer(rows, value))
     in_slice = [*by, SLICE]
@@ -86,7 +87,10 @@ def order_statistics(
     wanted = between(F.array_distinct(positions(F.col("n"))), F.col("start"), F.col("end"))
     opened = _slice_bounds(rows, by).select(*in_slice, "n", "start", wanted.alias("wanted"))
     opened = opened.where(F.size("wanted") > 0)
-    opened = materialize(opened) if by else F.broadcast(opened)
+    if by:
+        opened = materialize(opened)
+    if not by or fits_broadcast(opened):
+        opened = F.broadcast(opened)
 
     reached = F.col("start") + F.sum("count").over(Window.partitionBy(*in_slice).orderBy(value))
     covered = between(F.col("wanted"), F.col("end") - F.col("count"), F.col("end"))

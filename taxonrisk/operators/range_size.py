@@ -15,7 +15,7 @@ from taxonrisk.domain import LABEL, SEED, STATUSES, row_identity
 from taxonrisk.functions.categories import threat_status
 from taxonrisk.functions.display import interval_text
 from taxonrisk.functions.numeric import is_finite
-from taxonrisk.operators.joins import lookup
+from taxonrisk.operators.joins import find_salt, fits_broadcast, lookup
 from taxonrisk.operators.ordering import approximate_edges, bin_number, exact_edges, quantile_edges
 from taxonrisk.operators.sampling import uniform_sample
 from taxonrisk.runtime import materialize
@@ -120,8 +120,13 @@ def range_buckets_by_class(features: DataFrame, bins: int = BINS) -> DataFrame:
     sizes = materialize(classified.select("class_final", SIZE, LABEL))
     edges = quantile_edges(sizes, SIZE, bins, ["class_final"])
     usable = materialize(edges.where((F.col("n") >= bins) & (F.size("edges") > 1)))
+    salt = None
+    if fits_broadcast(usable):
+        usable = F.broadcast(usable)
+    else:
+        salt = find_salt(sizes, "class_final", [SIZE])
     return (
-        lookup(sizes, usable, "class_final", "inner")
+        lookup(sizes, usable, "class_final", "inner", salt)
         .groupBy("class_final", bin_number(F.col(SIZE), F.col("edges")).alias("bin"))
         .agg(*_bin_measures(SIZE, "log_range"))
     )

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from taxonrisk.domain import row_identity
 from taxonrisk.functions.display import display_name
 from taxonrisk.functions.text import folded
-from taxonrisk.operators.joins import lookup, probably_in
+from taxonrisk.operators.joins import find_salt, lookup, probably_in
+from taxonrisk.runtime import materialize
 
 try:
     import ahocorasick
@@ -113,7 +114,8 @@ def first_matches(
         .where(F.col("hit_no") <= hits)
         .distinct()
     )
-    return lookup(asked, first, "text", "inner").drop("text")
+    salt = find_salt(asked, "text", ["request_id"])
+    return lookup(asked, first, "text", "inner", salt).drop("text")
 
 
 def chosen_species(features: DataFrame, requests: DataFrame) -> DataFrame:
@@ -123,14 +125,15 @@ def chosen_species(features: DataFrame, requests: DataFrame) -> DataFrame:
     """
     identity = row_identity(features)
     choosing = requests.where(F.col("chosen_label").isNotNull())
-    chosen = (
+    chosen = materialize(
         first_matches(features, choosing.select("request_id", "query_text", "chosen_label"))
         .where(F.col("chosen_label") == F.col("display_name"))
         .groupBy("request_id")
-        .agg(F.min(F.struct(*identity)).alias("first"))
-        .select("request_id", "first.*")
+        .agg(F.min(F.struct(*identity)).alias("_row"))
     )
-    return chosen.join(features, identity).select("request_id", *features.columns)
+    rows = features.withColumn("_row", F.struct(*identity))
+    salt = find_salt(chosen, "_row", ["request_id"])
+    return lookup(chosen, rows, "_row", "inner", salt).drop("_row")
 
 
 def species_by_label(features: DataFrame, requests: DataFrame) -> DataFrame:
@@ -138,9 +141,10 @@ def species_by_label(features: DataFrame, requests: DataFrame) -> DataFrame:
     labelled = with_display_name(features).withColumnRenamed("display_name", "chosen_label")
     labels = requests.select("chosen_label").distinct()
     namesakes = Window.partitionBy("chosen_label").orderBy(*row_identity(features))
-    return (
-        lookup(labelled, labels, "chosen_label", "left_semi")
+    first = (
+        probably_in(labelled, requests, "chosen_label")
         .withColumn("place", F.row_number().over(namesakes))
         .where(F.col("place") == 1)
         .drop("place")
     )
+    return first.join(labels, "chosen_label", "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxonrisk.domain import MODELLED_CATEGORIES
-from taxonrisk.operators.features import feature_table, labelled_species, with_measures
+from taxonrisk.operators.features import feature_table, labelled_species, species_facts
 from taxonrisk.operators.ranges import (
     no_range_records,
     range_rollup,
@@ -104,8 +104,8 @@ class Sources:
         self, levels: Sequence[str] = (), categories: Sequence[str] = MODELLED_CATEGORIES
     ) -> DataFrame:
         """:meth:`labelled` with all numeric features."""
-        totals = range_totals(self.range_records)
-        return with_measures(self.labelled(levels, categories), totals, self._sighting_features())
+        measures = species_facts(range_totals(self.range_records), self._sighting_features())
+        return labelled_species(self.catalogue, self.range_records, levels, categories, measures)
 
 
 def build_feature_table(sources: Sources, output_folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxonrisk.domain import KEY, InputError, row_identity
 from taxonrisk.operators import ranges, sightings
-from taxonrisk.operators.features import feature_table, with_sighting_sizes
+from taxonrisk.operators.features import feature_table, name_salt, with_sighting_sizes
 from taxonrisk.operators.joins import lookup, probably_in
 from taxonrisk.operators.schema import select_columns
 from taxonrisk.plans.feature_build import Sources
@@ -105,7 +105,7 @@ class RefreshableFeatures:
         changed = _changed_groups(SIGHTING_ROLLUP, self._tallies, update_id)
         stale = [name for name in changed.columns if name != KEY]
         candidates = probably_in(base.drop(*stale), self._tallies.rows_of(update_id), KEY)
-        rewritten = with_sighting_sizes(lookup(candidates, changed, KEY, "inner"))
+        rewritten = with_sighting_sizes(lookup(candidates, changed, KEY, "inner", name_salt(base)))
         self._features.update(select_columns(rewritten, base.columns), update_id)
 
     def read(self) -> DataFrame:

@@ -22,6 +22,7 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", True)
         .config("spark.sql.adaptive.skewJoin.enabled", True)
+        .config("spark.shuffle.accurateBlockSkewedFactor", 5)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
         .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
@@ -111,6 +112,12 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.table(columns), fields)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` is computed from, going by file sizes. It starts no job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a stage should have to keep this cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

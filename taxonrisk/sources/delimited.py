@@ -63,12 +63,16 @@ def _without_mark(content: Column) -> Column:
 
 def _with_header(files: DataFrame, separator: str) -> DataFrame:
     """Replace ``content`` by ``text`` and the normalised ``header``, null if there is no line."""
-    line = F.col("header_line")
+
+    def names(line: Column) -> Column:
+        return F.when(line != "", F.transform(_fields(line, separator), header_key))
+
+    # As the one element of an array, the line is found once however often Spark inlines it.
+    first_line = F.array(F.regexp_extract("text", _record_pattern(separator), 0))
     return (
         files.withColumn("text", _without_mark(F.col("content")).cast("string"))
-        .withColumn("header_line", F.regexp_extract("text", _record_pattern(separator), 0))
-        .withColumn("header", F.when(line != "", F.transform(_fields(line, separator), header_key)))
-        .drop("content", "header_line")
+        .withColumn("header", F.transform(first_line, names)[0])
+        .drop("content")
     )
 
 

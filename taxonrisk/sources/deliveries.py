@@ -164,7 +164,8 @@ def sighting_file_roles(files: FileSet) -> DataFrame:
 
 def skipped_sighting_files(files: FileSet) -> DataFrame:
     """``path`` and ``reason`` of the exports that name no species."""
-    skipped = sighting_file_roles(files).where(F.col("species_column").isNull())
+    named = F.arrays_overlap("header", F.lit(list(SIGHTING_ROLES["species"])))
+    skipped = read_headers(files, "\t").where(~named.eqNullSafe(True))
     return skipped.select("path", F.lit("no species name column").alias("reason"))
 
 

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from taxonrisk.operators import joins
 from taxonrisk.queries import learning
 from taxonrisk.runtime import session_builder
 from tests import awkward_tables
@@ -39,6 +40,13 @@ def configure(spark) -> Iterator:
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def always_salted(monkeypatch) -> None:
+    """Looks for hot keys even in tables that are too small to need it."""
+    monkeypatch.setattr(joins, "SALT_ABOVE_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_FILE_BYTES", 0)
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

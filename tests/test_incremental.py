@@ -49,6 +49,7 @@ def test_reading_a_table_that_was_never_written(spark, tmp_path):
         KeyedTable(spark, str(tmp_path), ["k"]).read()
 
 
+@pytest.mark.usefixtures("always_salted")
 @pytest.mark.parametrize("stopped_table", ["tallies", "features"])
 def test_deliveries_add_up_to_a_full_build(spark, awkward_folder, tmp_path, stopped_table):
     sources = Sources.from_tables(spark, awkward_folder)

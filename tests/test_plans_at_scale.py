@@ -6,12 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxonrisk import runtime
-from taxonrisk.operators.joins import probably_in
+from taxonrisk.operators import joins
 from taxonrisk.operators.ranges import union_range_sources
 from taxonrisk.operators.sightings import usable_sightings
 from taxonrisk.plans.feature_build import Sources
-from taxonrisk.queries import features, reports, scores, searches
-from tests.support import final_plan
+from taxonrisk.queries import (
+    features,
+    features_sql,
+    reports,
+    reports_sql,
+    scores,
+    scores_sql,
+    searches,
+    searches_sql,
+)
+from tests.support import assert_matches_sql, final_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 TINY_PARTITIONS = {
@@ -20,26 +29,56 @@ TINY_PARTITIONS = {
     "spark.sql.shuffle.partitions": 100,
 }
 
+hot_or_null = pytest.mark.parametrize("hot_name", ["Hotus hotus", None])
 
-@pytest.mark.parametrize("hot_name", ["Hotus hotus", None])
-@pytest.mark.parametrize("sighted", [False, True])
-def test_a_name_with_a_third_of_the_catalogue_is_split(spark, configure, hot_name, sighted):
-    configure(NO_BROADCASTS | TINY_PARTITIONS)
+
+def skewed_sources(spark, hot_name: str | None, sighted: bool = True) -> Sources:
     name = F.when(F.col("id") % 3 == 0, hot_name).otherwise(F.col("id").cast("string"))
     rows = spark.range(60_000, numPartitions=8)
     coded = ["category", "class_name", "order_name", "family_name", "genus_name"]
     catalogue = rows.select(F.col("id").alias("row_id"), name.alias("scientific_name"))
-    sources = Sources(
+    return Sources(
         catalogue.withColumns(dict.fromkeys(coded, F.lit("LC"))),
         union_range_sources({"ranges": rows.select(name.alias("sci_name"))}),
         usable_sightings(rows.select(name.alias("species"))) if sighted else None,
     )
-    assert "SortMergeJoin(skew=true)" in final_plan(sources.features())
+
+
+@hot_or_null
+def test_a_name_with_a_third_of_the_catalogue_is_salted(spark, configure, always_salted, hot_name):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
+    table = skewed_sources(spark, hot_name).features()
+    rows_per_task = [row[1] for row in table.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows_per_task) == 60_000
+    assert max(rows_per_task) < 2 * 60_000 / 32
+
+
+@hot_or_null
+@pytest.mark.parametrize("sighted", [False, True])
+def test_adaptive_execution_can_split_an_unsalted_name(spark, configure, hot_name, sighted):
+    configure(NO_BROADCASTS | TINY_PARTITIONS)
+    table = skewed_sources(spark, hot_name, sighted).features()
+    assert "SortMergeJoin(skew=true)" in final_plan(table)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (features.feature_table, features_sql.FEATURE_TABLE),
+        (reports.range_buckets_by_class, reports_sql.RANGE_BUCKETS_BY_CLASS),
+        (scores.metrics_by_class, scores_sql.METRICS_BY_CLASS),
+        (searches.search_first_matches, searches_sql.SEARCH_FIRST_MATCHES),
+        (searches.species_lookup, searches_sql.SPECIES_LOOKUP),
+    ],
+    ids=["features", "buckets", "scores", "searches", "lookups"],
+)
+def test_salting_changes_no_result(spark, awkward_folder, always_salted, query, sql):
+    assert_matches_sql(query(spark, awkward_folder), sql, awkward_folder)
 
 
 def test_the_bitmap_keeps_every_wanted_row_and_few_others(spark):
     rows = spark.range(200_000).select("id", F.col("id").cast("string").alias("name"))
-    kept = probably_in(rows, rows.where("id % 10 = 0"), "name")
+    kept = joins.probably_in(rows, rows.where("id % 10 = 0"), "name")
     assert kept.where("id % 10 = 0").count() == 20_000
     assert kept.count() < 20_200
 

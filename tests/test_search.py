@@ -44,7 +44,7 @@ def test_a_catalogue_without_common_names_can_be_searched():
     assert search.search_names(species, "us").first().display_name == "Aus"
 
 
-def test_a_choice_counts_only_among_the_hits_that_were_shown():
+def test_a_choice_counts_only_among_the_hits_that_were_shown(always_salted):
     species = frame(SPECIES, [(i, f"Aus {i // 2}", None) for i in range(40)])
     requests = [(1, "aus", "Aus 3"), (2, "aus", "Aus 19"), (3, "19", "Aus 19"), (4, "aus", "aus 3")]
     chosen = search.chosen_species(species, frame(REQUESTS, requests))
