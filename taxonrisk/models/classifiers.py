@@ -32,6 +32,9 @@ ARTIFACT = "threat_model"
 # A gradient over fewer rows than this costs less than starting a task for it.
 _LOGISTIC_ROWS_PER_TASK = 50_000
 
+# On average, probabilities then lie within 0.001 of those of the exact minimiser.
+_LOGISTIC_TOLERANCE = 1e-5
+
 # The forest's tasks follow from the data alone, so the same rows give the same trees anywhere.
 _FOREST_ROWS_PER_TASK = 100_000
 _MIN_FOREST_TASKS = 8
@@ -133,6 +136,7 @@ class Trainer:
         # MLlib averages the losses, so its penalty is divided by the total weight as well.
         estimator = LogisticRegression(
             maxIter=max_iterations,
+            tol=_LOGISTIC_TOLERANCE,
             regParam=1 / self._size,
             standardization=False,
             family="binomial",

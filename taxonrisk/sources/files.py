@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from taxonrisk.runtime import Location, parallelism, small_table
 
-SPAN_BYTES = 16 << 20
+# A file above this size is read in spans of a quarter of it, which decode faster than larger ones.
+LARGE_BYTES = 16 << 20
+
 RECORDS_PER_BLOCK = 1024
 
 # Text up to this size is a block as it is.
@@ -25,7 +27,11 @@ _HEAD_BYTES = 1 << 20
 class FileSet(ABC):
     """Files to be read by their own headers. A file is either read whole or in spans."""
 
-    span_bytes = SPAN_BYTES
+    large_bytes = LARGE_BYTES
+
+    @property
+    def span_bytes(self) -> int:
+        return self.large_bytes // 4
 
     @abstractmethod
     def paths(self) -> DataFrame:
@@ -67,16 +73,15 @@ class FileTable(FileSet):
 class FileList(FileSet):
     """Files on shared storage, from a table of their ``path``, ``size`` and full ``location``.
 
-    Files larger than ``span_bytes`` are read in spans of that size by many tasks, so no file
-    content is ever shuffled.
+    Files above ``large_bytes`` are read in spans by many tasks, so no content is ever shuffled.
     """
 
-    def __init__(self, listing: DataFrame, span_bytes: int = SPAN_BYTES):
+    def __init__(self, listing: DataFrame, large_bytes: int = LARGE_BYTES):
         self._listing = listing
-        self.span_bytes = span_bytes
+        self.large_bytes = large_bytes
 
     def _chosen(self, suffix: str, large: bool) -> DataFrame:
-        is_large = F.col("size") > self.span_bytes
+        is_large = F.col("size") > self.large_bytes
         return self._listing.where(F.col("path").endswith(suffix) & (is_large == large))
 
     @staticmethod
@@ -103,7 +108,7 @@ class FileFolder(FileList):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, root: str = "", span_bytes: int = SPAN_BYTES
+        self, spark: SparkSession, folder: str, root: str = "", large_bytes: int = LARGE_BYTES
     ):
         root = root or (folder if Location(spark, folder).is_folder() else f"{folder}/..")
         prefix = Location(spark, root).qualified().rstrip("/") + "/"
@@ -118,14 +123,14 @@ class FileFolder(FileList):
         self._empty = listed.join(scan, "path", "left_anti")
         listing = scan.select("path", "length").union(self._empty)
         columns = [F.col("length").alias("size"), F.col("path").alias("location")]
-        super().__init__(listing.select(self._relative_path, *columns), span_bytes)
+        super().__init__(listing.select(self._relative_path, *columns), large_bytes)
 
     def _scan(self, suffix: str) -> DataFrame:
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return reader.option("pathGlobFilter", f"*{suffix}").load(self._folder)
 
     def whole(self, suffix: str) -> DataFrame:
-        small = self._scan(suffix).where(F.col("length") <= self.span_bytes)
+        small = self._scan(suffix).where(F.col("length") <= self.large_bytes)
         empty = self._empty.where(F.col("path").endswith(suffix)).withColumn("content", F.lit(b""))
         files = small.select(empty.columns).union(empty)
         return files.select(self._relative_path, F.col("length").alias("size"), "content")

@@ -22,14 +22,14 @@ ABC = {name: [name] for name in "abc"}
 
 @pytest.fixture(params=["table", "folder", "spans"])
 def file_set(request, spark, tmp_path):
-    """Builds the same files as a table, as a folder, and as a folder read in 23-byte spans."""
+    """Builds the same files as a table, as a folder, and as a folder read in tiny spans."""
 
-    def build(files: dict[str, bytes], span_bytes: int = 23):
+    def build(files: dict[str, bytes], large_bytes: int = 23):
         if request.param == "table":
             return FileTable(frame("path string, content binary", files.items()))
         folder = plain.unpack(files, tmp_path / "raw 100%")
         if request.param == "spans":
-            return FileFolder(spark, folder, span_bytes=span_bytes)
+            return FileFolder(spark, folder, large_bytes=large_bytes)
         return FileFolder(spark, folder)
 
     return build
@@ -87,7 +87,7 @@ def test_random_text_is_read_as_the_standard_library_reads_it(file_set, separato
 def test_long_files_and_long_fields_keep_their_numbering(file_set):
     note = 'a ""long"" note\n' * 20_000
     lines = [f'{i},"{note if i == 1500 else i}"' for i in range(1, 3001)]
-    files = file_set({"long.csv": "\n".join(["a,b", *lines]).encode()}, span_bytes=20_000)
+    files = file_set({"long.csv": "\n".join(["a,b", *lines]).encode()}, large_bytes=20_000)
     unquoted = note.replace('""', '"')
     expected = [(i, str(i), unquoted if i == 1500 else str(i)) for i in range(1, 3001)]
     assert_same_rows(read_delimited(files, ",", ABC).select("row_no", "a", "b"), expected)
@@ -128,7 +128,7 @@ def test_dbf_values_by_field_type(file_set):
 
 def test_dbf_record_numbers_run_across_blocks(file_set):
     records = [("*" if i % 7 == 0 else " ", str(i)) for i in range(1, 3001)]
-    files = file_set({"long.dbf": plain.dbf_bytes([("A", "N", 99)], records)}, span_bytes=90_000)
+    files = file_set({"long.dbf": plain.dbf_bytes([("A", "N", 99)], records)}, large_bytes=90_000)
     expected = [("long.dbf", i, str(i), None, None) for i in range(1, 3001) if i % 7]
     assert_same_rows(read_dbf(files, ABC), expected)
 

@@ -16,6 +16,7 @@ from taxonrisk.queries import (
     searches,
     searches_sql,
 )
+from taxonrisk.runtime import run_concurrently
 from tests.support import assert_matches_sql
 
 STATED_QUERIES = [
@@ -72,21 +73,21 @@ STATED_QUERIES = [
     (learning.majority_baseline, learning_sql.MAJORITY_BASELINE),
 ]
 
-each_query = pytest.mark.parametrize(
+
+@pytest.mark.parametrize(
     ("query", "sql"), STATED_QUERIES, ids=[query.__name__ for query, _ in STATED_QUERIES]
 )
+def test_on_sample_awkward_and_empty_tables(
+    spark, sample_folder, awkward_folder, empty_folder, query, sql
+):
+    def check(folder: str) -> None:
+        assert_matches_sql(query(spark, folder), sql, folder)
 
-
-@each_query
-def test_on_sample_tables(spark, sample_folder, query, sql):
-    assert_matches_sql(query(spark, sample_folder), sql, sample_folder)
-
-
-@each_query
-def test_on_awkward_tables(spark, awkward_folder, query, sql):
-    assert_matches_sql(query(spark, awkward_folder), sql, awkward_folder)
-
-
-@each_query
-def test_on_empty_tables(spark, empty_folder, query, sql):
-    assert_matches_sql(query(spark, empty_folder), sql, empty_folder)
+    run_concurrently(
+        spark,
+        {
+            "sample": lambda: check(sample_folder),
+            "awkward": lambda: check(awkward_folder),
+            "empty": lambda: check(empty_folder),
+        },
+    )
