@@ -20,7 +20,6 @@ from taxonrisk.functions.categories import threat_status
 from taxonrisk.models.encoding import VECTOR, Encoder
 from taxonrisk.models.inputs import impute_inputs, numeric_inputs
 from taxonrisk.operators.metrics import served_class
-from taxonrisk.operators.schema import column
 from taxonrisk.runtime import checkpoint, parallelism
 
 LOGISTIC = "Logistic Regression"
@@ -60,13 +59,13 @@ class ThreatModel:
 
     def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
         """``rows``, with their inputs imputed, and the chance of being threatened as ``output``."""
-        vectors = self.encoder.transform(impute_inputs(rows, self.encoder.inputs))
+        # The rows travel as one struct, so none of their columns can clash with a stage's output.
+        imputed = impute_inputs(rows.drop(output), self.encoder.inputs)
+        packed = imputed.select(F.struct("*").alias("row"), *self.encoder.inputs)
+        scored = self.classifier.transform(self.encoder.transform(packed))
         chances = vector_to_array(F.col(self.classifier.getProbabilityCol()))
         # A model that met no threatened species has no second class.
-        threatened = F.coalesce(F.get(chances, 1), F.lit(0.0))
-        return self.classifier.transform(vectors).select(
-            *map(column, rows.columns), threatened.alias(output)
-        )
+        return scored.select("row.*", F.coalesce(F.get(chances, 1), F.lit(0.0)).alias(output))
 
     def serve(self, rows: DataFrame) -> DataFrame:
         """:meth:`score`, with the served verdict as ``predicted`` and ``predicted_status``."""

@@ -131,9 +131,9 @@ def labelled_species(
     """
     attributes = ["category", *(f"{level}_name" for level in levels)]
     keyed = _keyed(catalogue)
-    salt = name_salt(keyed)
     has_gap = reduce(or_, [F.col(name).isNull() for name in attributes])
     gaps = keyed.where(has_gap)
+    salt = name_salt(gaps if measures is None else keyed)
     fillers = commonest_values(probably_in(range_records, gaps, KEY), attributes)
     matched = stack([keyed.where(~has_gap), _with_facts(gaps, fillers, salt)])
     filled = _with_gaps_filled(matched, attributes).drop(*map(VOTED_ATTRIBUTES.get, attributes))

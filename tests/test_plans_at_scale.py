@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxonrisk import runtime
+from taxonrisk.models.classifiers import ThreatModel
+from taxonrisk.models.inputs import ALL_INPUTS
 from taxonrisk.operators import joins
 from taxonrisk.operators.ranges import union_range_sources
 from taxonrisk.operators.sightings import usable_sightings
@@ -91,6 +93,13 @@ def test_a_report_reads_only_the_columns_it_needs(spark, sample_folder, configur
     assert "occurrences" not in plan
 
 
+def test_scoring_reads_only_the_inputs(spark, awkward_folder, model_folder, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    scored = ThreatModel.load(model_folder).score(features.feature_table(spark, awkward_folder))
+    read = re.search(r"ReadSchema: (\S+)", final_plan(scored.select("probability")))[1]
+    assert set(re.findall(r"(\w+):", read)) == set(ALL_INPUTS)
+
+
 @pytest.mark.parametrize(
     ("query", "pushed"),
     [(features.occurrence_rollup, "IsNotNull(species)"), (scores.binary_metrics, "In(recorded_")],

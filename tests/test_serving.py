@@ -9,7 +9,7 @@ from taxonrisk.models.inputs import ALL_INPUTS, RANGE_INPUTS, SIGHTING_INPUTS, T
 from taxonrisk.plans import serving
 from taxonrisk.queries import features, learning, searches_sql
 from taxonrisk.sources.tables import read_table
-from tests.support import assert_same_rows, pairwise_auc, run_sql
+from tests.support import assert_same_rows, frame, pairwise_auc, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +26,13 @@ def test_score_species(spark, sample_folder, scored):
     assert scored.groupby(list(ALL_INPUTS)).probability.nunique().max() == 1
 
 
+def test_extra_columns_of_any_name_pass_through_scoring(model_folder):
+    schema = "features string, prediction string, `ref.no` int, probability string"
+    scored = ThreatModel.load(model_folder).score(frame(schema, [("spots", "none", 7, "stale")]))
+    assert scored.first()[:3] == ("spots", "none", 7)
+    assert 0 <= scored.first().probability <= 1
+
+
 def test_prediction_agreement(spark, sample_folder, scored):
     agrees = scored.predicted == scored.threatened
     by_category = agrees.groupby([scored.category_final, scored.threatened])
