@@ -13,6 +13,15 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# Intermediate tables are short-lived and may hold long texts: compact, and in small row groups.
+_SCRATCH_FORMAT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.block.size": 16 << 20,
+}
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. They also run on any other session."""
@@ -66,6 +75,11 @@ class Location:
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    def _remove_from_this_run(self) -> None:
+        """Remove a folder early, but only one that :meth:`_create_for_this_run` made."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -85,16 +99,43 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.options(**_SCRATCH_FORMAT).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and return a scan of the result.
 
     Jobs that make several passes use this instead of a cache. The copy survives lost executors,
     every pass sees the same floating-point sums, and the planner learns the table's true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+class Scratch:
+    """The intermediate tables of one ``with`` block, in a new folder that goes when it ends.
+
+    Within the block, each step also gives back its shuffle files as soon as it is done, so a job
+    of many steps needs the disk of its largest one. Use :func:`materialize` for what must last.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def __enter__(self) -> "Scratch":
+        self._folder = scratch_folder(self.spark)
+        self._cleanup_before = self.spark.conf.get(_SHUFFLE_CLEANUP)
+        self.spark.conf.set(_SHUFFLE_CLEANUP, True)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.spark.conf.set(_SHUFFLE_CLEANUP, self._cleanup_before)
+        Location(self.spark, self._folder)._remove_from_this_run()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for a table that is read only within the block."""
+        return _store(rows, f"{self._folder}/{uuid.uuid4().hex}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
