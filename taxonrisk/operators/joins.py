@@ -1,9 +1,10 @@
 """Joins that stay balanced when one name holds a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonrisk.runtime import estimated_bytes, parallelism
@@ -19,24 +20,31 @@ _BITMAP_WORDS = 1 << 20
 
 @dataclass(frozen=True)
 class Salt:
-    """Rows whose key has one of ``hot_hashes`` are dealt ``ways`` ways by the columns ``by``."""
+    """How many ``ways`` the rows of each hot key hash are dealt, going by the columns ``by``."""
 
-    hot_hashes: Sequence[int]
+    ways: Mapping[int, int]
     by: Sequence[str]
-    ways: int
+
+    def ways_of(self, key_hash: Column) -> Column:
+        hashes = [F.lit(value).cast("long") for value in self.ways]
+        ways = F.map_from_arrays(F.array(*hashes), F.lit(list(self.ways.values())))
+        return F.when(key_hash.isin(hashes), ways[key_hash]).otherwise(1)
 
 
 def find_salt(rows: DataFrame, key: str, by: Sequence[str]) -> Salt | None:
-    """A salt for every key, null included, that would fill over a quarter of an average task.
+    """A salt for every key, null included, that would fill over half an average task.
 
-    It takes one pass with a fixed number of counters. A few cold keys may be salted as well.
+    Keys are counted exactly and split in proportion to their rows, so the ways of all hot keys
+    together stay below four per task, and keys that are not hot cost nothing.
     """
     if not by or estimated_bytes(rows) <= SALT_ABOVE_BYTES:
         return None
-    ways = 4 * parallelism(rows.sparkSession)
-    hashes = rows.select(F.xxhash64(key).alias("hash"))
-    hot = hashes.freqItems(["hash"], support=max(1 / ways, 1e-4)).first()[0]
-    return Salt(hot, by, ways) if hot else None
+    shares = 2 * parallelism(rows.sparkSession)
+    counts = rows.select(F.xxhash64(key).alias("hash")).rollup("hash").count()
+    largest = dict(counts.orderBy(F.desc("count")).limit(shares + 1).collect())
+    share_rows = max(largest.pop(None, 0) / shares, 1)
+    ways = {hashed: math.ceil(n / share_rows) for hashed, n in largest.items() if n > share_rows}
+    return Salt(ways, by) if ways else None
 
 
 def lookup(
@@ -53,10 +61,9 @@ def lookup(
     table = table.withColumnRenamed(key, "_table_key")
     slot, table_slot = F.xxhash64(key), F.xxhash64("_table_key")
     if salt:
-        share = F.pmod(F.xxhash64(*salt.by), F.lit(salt.ways))
-        slot = slot.bitwiseXOR(F.when(slot.isin(salt.hot_hashes), share).otherwise(0))
-        last_share = F.when(table_slot.isin(salt.hot_hashes), salt.ways - 1).otherwise(0)
-        table = table.withColumn("_share", F.explode(F.sequence(F.lit(0), last_share)))
+        slot = slot.bitwiseXOR(F.pmod(F.xxhash64(*salt.by), salt.ways_of(slot)))
+        shares = F.sequence(F.lit(0), salt.ways_of(table_slot) - 1)
+        table = table.withColumn("_share", F.explode(shares))
         table_slot = table_slot.bitwiseXOR(F.col("_share"))
     matching = (slot == table_slot) & (F.col(key) == F.col("_table_key"))
     return rows.join(table, matching, how).drop("_table_key", "_share")
