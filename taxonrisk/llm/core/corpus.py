@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from taxonrisk.operators.joins import probably_in
 from taxonrisk.operators.schema import require_columns
-from taxonrisk.runtime import materialize
+from taxonrisk.runtime import estimated_bytes, materialize
 
 DOCUMENT = ("doc_id", "text")
 
+_TASK_BYTES = 8 << 20
+
 
 class Shielded:
     """A table whose columns, but for the ``used`` ones, are renamed out of an operator's way."""
@@ -61,3 +63,8 @@ def fetch(wanted: DataFrame, documents: DataFrame, on: Sequence[str] = ("row",))
 def reading_order(*within_row: str) -> Column:
     """A value that sorts by ``doc_id``, null last, then by input order, then by ``within_row``."""
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row", *within_row)
+
+
+def in_few_tasks(stored: DataFrame) -> DataFrame:
+    """A stored table in no more partitions than its size calls for, to be read many times over."""
+    return stored.coalesce(estimated_bytes(stored) // _TASK_BYTES + 1)

@@ -1,0 +1,22 @@
+"""Numbering the rows of a table in a given order, without gathering them in one task."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from taxonrisk.runtime import Scratch
+
+# ``monotonically_increasing_id`` counts within a partition in this many low bits.
+_COUNTER_BITS = 33
+
+
+def with_rank(rows: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:
+    """Add ``rank``, from 0 without gaps. Only the size of each sorted partition is collected."""
+    numbered = scratch.store(rows.orderBy(*order).withColumn("rank", F.monotonically_increasing_id()))
+    partition = F.shiftright("rank", _COUNTER_BITS).cast("int")
+    sizes = dict(numbered.groupBy(partition).count().collect())
+    before = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
+    starts = F.array(*(F.lit(start).cast("long") for start in before))
+    return numbered.withColumn("rank", starts[partition] + F.col("rank") % (1 << _COUNTER_BITS))

@@ -4,16 +4,30 @@ Where an operator returns whole texts, its query condenses them to counts and SH
 are small enough to keep and to compare between runs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxonrisk.llm.chat.template import ChatTemplate
+from taxonrisk.llm.chat.trees import as_reply_chains, format_reply_trees
 from taxonrisk.llm.core.expressions import single_spaced
+from taxonrisk.llm.decontamination import mark_contamination
 from taxonrisk.llm.dedup.byte_strings import remove_repeated_bytes
 from taxonrisk.llm.dedup.documents import mark_near_duplicates
 from taxonrisk.llm.dedup.lines import remove_fuzzy_lines
 from taxonrisk.llm.dedup.phrases import remove_repeated_phrases
+from taxonrisk.llm.mixing import cycled_weights, plan_mix, with_word_size
+from taxonrisk.llm.pii.candidates import RULES
+from taxonrisk.llm.pii.examples import invented_examples
+from taxonrisk.llm.pii.model import train_span_model
+from taxonrisk.llm.pii.redaction import find_personal_data
+from taxonrisk.llm.quality.rules import COUNTS, judge_quality, train_line_model
+from taxonrisk.llm.toxicity.classifier import score_toxicity, train_toxicity_model
+from taxonrisk.runtime import materialize
 from taxonrisk.sources.tables import read_table
 
+# The weights that the sources take in turn, in the order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
+
 
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
@@ -48,3 +62,82 @@ def repeated_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
     digest = F.sha2(single_spaced(F.col("text")), 256)
     cleaned = remove_repeated_phrases(_texts(spark, sf_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document gives away items of the benchmark, and which."""
+    marked = mark_contamination(_texts(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+    return marked.select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_items"),
+        F.coalesce(F.array_max("leaks.coverage"), F.lit(0.0)).alias("max_coverage"),
+        F.array_contains("leaks.reparameterised", True).alias("reparameterised"),
+        F.array_join("leaks.item_id", ",").alias("items"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. The labels of a fifth are held out for evaluation."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    texts = _texts(spark, sf_dir)
+    model = train_toxicity_model(texts, read_table(spark, sf_dir, "labels").where(~held_out))
+    scored = score_toxicity(texts, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's counts, its share of content lines, and whether it is good enough to keep."""
+    texts = _texts(spark, sf_dir)
+    judged = judge_quality(texts, train_line_model(texts, read_table(spark, sf_dir, "labels")))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "content_share")
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words a mix of the corpus's own size takes from each document."""
+    sized = with_word_size(read_table(spark, sf_dir, "documents"))
+    sizes = materialize(sized.select("doc_id", "source", "size"))
+    plan = plan_mix(sizes, cycled_weights(sizes, SOURCE_WEIGHTS))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with counts of those that fixed rules find."""
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("long")
+
+    by_rule = F.filter("pii_spans", lambda span: span["by_rule"])
+    model = train_span_model(invented_examples(spark))
+    return find_personal_data(_texts(spark, sf_dir), model).select(
+        "doc_id",
+        *(count(rule.kind).alias(f"n_{rule.kind}") for rule in RULES),
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format a table of turns, and describe each conversation by reading the result back."""
+    template = ChatTemplate()
+    formatted = format_reply_trees(as_reply_chains(turns), template=template)
+    read = formatted.withColumns(
+        {
+            "turns": template.parse(F.col("formatted")),
+            "loss": F.array_join(template.masked_texts(F.col("formatted"), F.col("loss_spans")), ""),
+        }
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    return read.select(
+        F.col("tree_id").alias("conv_id"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
