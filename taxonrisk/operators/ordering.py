@@ -17,6 +17,9 @@ from taxonrisk.runtime import materialize, parallelism, small_table
 SLICE = "_slice"
 _SLICES_PER_TASK = 8
 
+# ``monotonically_increasing_id`` counts within a partition in this many low bits.
+_COUNTER_BITS = 33
+
 Slicer = Callable[[DataFrame], DataFrame]
 
 
@@ -59,12 +62,17 @@ def _slice_bounds(sliced: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return bounds.withColumn("start", F.col("end") - F.col("count")).drop("count")
 
 
-def numbered_in_order(rows: DataFrame, value: str, number: str) -> DataFrame:
-    """Add the column ``number``: each row's place, from 1, in ascending order of ``value``."""
-    sliced = materialize(rows.repartitionByRange(value).withColumn(SLICE, F.spark_partition_id()))
-    place = F.col("start") + F.row_number().over(Window.partitionBy(SLICE).orderBy(value))
-    with_starts = sliced.join(F.broadcast(_slice_bounds(sliced)), SLICE)
-    return with_starts.select(*rows.columns, place.alias(number))
+def numbered_in_order(rows: DataFrame, order: Sequence[Column | str], number: str) -> DataFrame:
+    """Add the column ``number``: each row's place, from 1, in the given ``order``.
+
+    Only the size of each sorted partition is collected.
+    """
+    counted = materialize(rows.orderBy(*order).withColumn(number, F.monotonically_increasing_id()))
+    partition = F.shiftright(number, _COUNTER_BITS).cast("int")
+    sizes = dict(counted.groupBy(partition).count().collect())
+    firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
+    first = F.expr(f"array({', '.join(f'{place}L' for place in firsts)})")[partition]
+    return counted.withColumn(number, first + F.col(number) % (1 << _COUNTER_BITS))
 
 
 def order_statistics(

@@ -145,7 +145,7 @@ def taxonomy_domains(features: DataFrame) -> DataFrame:
     path = ["class_final", "order_final", "family_final"]
     paths = features.select(*[or_unknown(F.col(name)).alias(name) for name in path])
     paths = materialize(paths.where(F.col("class_final") != UNKNOWN).distinct())
-    classes = numbered_in_order(paths.select("class_final").distinct(), "class_final", "class_no")
+    classes = numbered_in_order(paths.select("class_final").distinct(), path[:1], "class_no")
     choices = lookup(paths, classes, "class_final")
     for depth, number in ((1, "order_no"), (2, "family_no")):
         siblings, known = Window.partitionBy(*path[:depth]), F.col(path[depth]) != UNKNOWN
