@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from taxonrisk.llm.core.corpus import Corpus, Shielded
 from taxonrisk.llm.core.expressions import word_count
-from taxonrisk.llm.core.ranking import with_rank
+from taxonrisk.operators.ordering import numbered_in_order
 from taxonrisk.runtime import Scratch, materialize
 
 # Fractions of a copy are held exactly, in whole parts of a unit of size.
@@ -36,10 +36,9 @@ def with_word_size(docs: DataFrame) -> DataFrame:
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the sources by code point, null last, take ``cycle`` in turn."""
-    with Scratch(docs.sparkSession) as scratch:
-        ranked = with_rank(docs.select("source").distinct(), [F.asc_nulls_last("source")], scratch)
-        weight = F.lit([float(w) for w in cycle])[(F.col("rank") % len(cycle)).cast("int")]
-        return materialize(ranked.select("source", weight.alias("weight")))
+    ranked = numbered_in_order(docs.select("source").distinct(), [F.asc_nulls_last("source")], "rank")
+    weight = F.lit([float(w) for w in cycle])[((F.col("rank") - 1) % len(cycle)).cast("int")]
+    return ranked.select("source", weight.alias("weight"))
 
 
 def plan_mix(
@@ -68,7 +67,7 @@ def plan_mix(
     size = F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size")
     units = corpus.rows.select("row", origin, size, F.xxhash64("doc_id", F.lit(seed)).alias("lot"))
     with Scratch(docs.sparkSession) as scratch:
-        ranked = with_rank(units, ["origin", F.desc("size"), "lot", "row"], scratch)
+        ranked = numbered_in_order(units, ["origin", F.desc("size"), "lot", "row"], "rank")
         sources = ranked.groupBy("origin").agg(
             F.sum("size").alias("source_size"), F.min("rank").alias("source_rank")
         )

@@ -29,8 +29,10 @@ from taxonrisk.runtime import Scratch
 LEXICON_PRECISIONS = (0.8, 0.6, 0.45)
 FEATURE_PRECISION = 0.4
 
-# The weights have a Gaussian prior with this inverse variance.
-_PENALTY = 0.2
+# The penalty on the weights, and the share of it that goes by their absolute size. That share sets
+# chance terms to 0, whose small weights would otherwise add up in a long text.
+_PENALTY = 0.5
+_SPARSITY = 0.7
 
 
 @dataclass(frozen=True)
@@ -175,6 +177,7 @@ def _fit_to_soft_labels(examples: DataFrame, scratch: Scratch) -> tuple[dict[str
         featuresCol="vector",
         weightCol="weight",
         regParam=_PENALTY / total,
+        elasticNetParam=_SPARSITY,
         standardization=False,
         maxIter=60,
     ).fit(vectorizer.transform(rows))
