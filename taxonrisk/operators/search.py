@@ -4,27 +4,22 @@ Matching is literal and ignores case; accents and inner spaces count, and a matc
 names.
 """
 
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxonrisk.domain import row_identity
 from taxonrisk.functions.display import display_name
 from taxonrisk.functions.text import folded
 from taxonrisk.operators.joins import find_salt, lookup, probably_in
-from taxonrisk.runtime import materialize
-
-try:
-    import ahocorasick
-except ImportError:
-    ahocorasick = None
+from taxonrisk.runtime import materialize, parallelism
 
 HITS_PER_SEARCH = 30
 
-# The most search text that is sent to every task, whose automaton is some 40 times as large.
-BROADCAST_BYTES = 8 << 20
+# A text is keyed on its longest prefix of one of these lengths, or of a multiple of the last.
+_ANCHOR_LENGTHS = (1, 4, 8, 16, 64)
+
+# Anchors are hashed into this many slots, each with at most 64 lengths, whatever is searched for.
+_ANCHOR_SLOTS = 1 << 18
 
 _NAMES = ("scientific_name", "main_common_name")
 
@@ -43,69 +38,59 @@ def search_names(features: DataFrame, query: str) -> DataFrame:
     return with_display_name(features).where((text != "") & (in_scientific | in_common))
 
 
-def _hits_by_substring(species: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """Each row once for every ``text`` of one of ``lengths`` that occurs in one of its names."""
-    fitting = F.filter(F.lit(list(lengths)).cast("array<int>"), lambda n: n <= F.length("name"))
-    last_start = F.length("name") - F.col("length") + 1
-    return (
-        species.withColumn("name", F.explode("names"))
-        .withColumn("length", F.explode(fitting))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .withColumn("text", F.substring("name", "start", "length"))
-    )
+def _anchor_lengths(text: str) -> Column:
+    """All anchor lengths that fit into ``text``."""
+    *short, step = _ANCHOR_LENGTHS
+    multiples = F.sequence(F.lit(0), F.length(text), F.lit(step))
+    lengths = F.concat(F.lit(short), multiples)
+    return F.filter(lengths, lambda length: length.between(1, F.length(text)))
 
 
-def _hits_by_automaton(species: DataFrame, texts: DataFrame, hits: int) -> DataFrame:
-    """For each of the distinct ``texts``, the first ``hits`` rows of every task that contain it."""
-    sought = species.sparkSession.sparkContext.broadcast(texts.toArrow()["text"].to_pylist())
+def _slot(anchor: Column) -> Column:
+    return F.pmod(F.xxhash64(anchor), F.lit(_ANCHOR_SLOTS))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = ahocorasick.Automaton()
-        for text in sought.value:
-            automaton.add_word(text, text)
-        automaton.make_automaton()
-        wanted = dict.fromkeys(sought.value, hits)
-        for batch in batches:
-            rows, found = [], []
-            for row, names in enumerate(batch["names"].to_pylist()):
-                for text in {text for name in names for _, text in automaton.iter(name)}:
-                    if wanted[text]:
-                        wanted[text] -= 1
-                        rows.append(row)
-                        found.append(text)
-            matching = batch.take(pa.array(rows, pa.int32()))
-            yield matching.append_column("text", pa.array(found, batch["display_name"].type))
 
-    in_order = species.sortWithinPartitions(*row_identity(species))
-    return in_order.mapInArrow(scan, species.withColumn("text", F.lit("")).schema)
+def _likely_substrings(species: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each row once for every place at which one of its ``names`` has one of ``texts``, or may.
+
+    Names are cut only into anchors. A small table tells how long the texts are that begin with an
+    anchor, and a bitmap whether the substring of that length is wanted. Neither needs a shuffle.
+    """
+    keyed = texts.withColumn("length", F.array_max(_anchor_lengths("text")))
+    slots = keyed.groupBy(_slot(F.left("text", "length")).alias("slot")).agg(
+        F.collect_set((F.length("text") - F.col("length")).cast("byte")).alias("overhangs")
+    )
+    last_start = F.col("name_length") - F.col("length") + 1
+    substrings = (
+        species.withColumn("name", F.explode_outer("names"))
+        .withColumn("name_length", F.length("name"))
+        .withColumn("lengths", _anchor_lengths("name"))
+        .withColumn("length", F.explode("lengths"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+        .join(F.broadcast(slots), _slot(F.substring("name", "start", "length")) == F.col("slot"))
+        .withColumn("overhang", F.explode_outer("overhangs"))
+        .where(F.col("start") + F.col("overhang") <= last_start)
+        .withColumn("text", F.substring("name", "start", F.col("length") + F.col("overhang")))
+    )
+    return probably_in(substrings, texts, "text")
 
 
 def first_matches(
-    features: DataFrame,
-    requests: DataFrame,
-    hits: int = HITS_PER_SEARCH,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    features: DataFrame, requests: DataFrame, hits: int = HITS_PER_SEARCH
 ) -> DataFrame:
     """Each request with the first ``hits`` rows, in catalogue order, that its ``query_text`` finds.
 
-    Requests are never compared with species pair by pair. If the distinct search texts weigh at
-    most ``broadcast_bytes``, every task finds all of them in one pass with an Aho-Corasick
-    automaton. Otherwise each name is cut into its substrings of the lengths that were asked for,
-    which makes containment an equality join. Either way a task keeps only its first hits per text
-    before the shuffle, so a text that matches nearly everything costs no more than any other.
+    Requests are never compared with species pair by pair: the substrings of names that could have
+    been asked for are joined to them on equality. A task keeps only its first hits per text before
+    the shuffle, so a text that matches nearly everything costs no more than any other.
     """
     identity = row_identity(features)
     asked = requests.withColumn("text", folded(F.col("query_text"))).where(F.col("text") != "")
-    texts = asked.select("text").distinct()
-    bytes_by_length = texts.groupBy(F.length("text")).agg(F.sum(F.octet_length("text")))
-    weights = dict(bytes_by_length.collect())
-
     names = F.array(*[F.lower(F.coalesce(name, F.lit(""))) for name in _NAMES]).alias("names")
     species = with_display_name(features).select(*identity, "display_name", names)
-    if ahocorasick and 0 < sum(weights.values()) <= broadcast_bytes:
-        found = _hits_by_automaton(species, texts, hits)
-    else:
-        found = probably_in(_hits_by_substring(species, sorted(weights)), texts, "text")
+    # A name costs far more to search than to read, so the names are spread anew.
+    spread = species.repartition(parallelism(features.sparkSession), *identity)
+    found = _likely_substrings(spread, asked.select("text"))
 
     # A text can occur twice in one row; both occurrences get one rank and then collapse.
     hit_no = F.dense_rank().over(Window.partitionBy("text").orderBy(*identity))

@@ -1,4 +1,4 @@
-"""Both ways of answering a table of searches find what a plain loop finds."""
+"""Answering a table of searches finds what a plain loop finds."""
 
 import random
 
@@ -11,8 +11,7 @@ SPECIES = "row_id long, scientific_name string, main_common_name string"
 REQUESTS = "request_id long, query_text string, chosen_label string"
 
 
-@pytest.mark.parametrize("broadcast_bytes", [search.BROADCAST_BYTES, 0])
-def test_first_matches_equal_a_plain_loop(broadcast_bytes):
+def test_first_matches_equal_a_plain_loop():
     rng = random.Random(6)
 
     def word(longest: int) -> str | None:
@@ -22,14 +21,13 @@ def test_first_matches_equal_a_plain_loop(broadcast_bytes):
     species = [(row_id, word(12), word(12)) for row_id in rng.sample(range(9000), 900)]
     species.append((9001, "b" * 5000 + "needle", None))
     requests = [(i, word(7), None) for i in range(400)] + [(400, " bNEEDLE\xa0", None)]
+    requests += [(1000 + n, "b" * n + "ne", None) for n in (13, 14, 61, 62, 63, 126, 300, 5001)]
     expected = []
     for request_id, query, _ in requests:
         if text := (query or "").strip().lower():
             hits = [i for i, *names in species if any(text in (n or "").lower() for n in names)]
             expected += [(request_id, hit_no, i) for hit_no, i in enumerate(sorted(hits)[:30], 1)]
-    found = search.first_matches(
-        frame(SPECIES, species), frame(REQUESTS, requests), broadcast_bytes=broadcast_bytes
-    )
+    found = search.first_matches(frame(SPECIES, species), frame(REQUESTS, requests))
     assert_same_rows(found.select("request_id", "hit_no", "row_id"), expected)
 
 
