@@ -56,6 +56,37 @@ def word_hashes(texts: Sequence[Sequence[bytes]]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(texts)), np.uint64)
 
 
+def unrolled(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each element of stretches of these ``lengths``, its stretch and its place within it."""
+    stretch = np.repeat(np.arange(len(lengths)), lengths)
+    return stretch, np.arange(len(stretch)) - (np.cumsum(lengths) - lengths)[stretch]
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mix of 64-bit values in which every bit bears on every other."""
+    for _ in range(2):
+        values = (values ^ values >> np.uint64(32)) * ODD_MULTIPLIER
+    return values ^ values >> np.uint64(29)
+
+
+def hashed_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word of each text, and the texts' offsets among these words.
+
+    Words are split on ASCII white space, and read eight bytes at a time.
+    """
+    data = b" ".join([b"", *texts, b" " * 8])
+    symbols = np.frombuffer(data, np.uint8)
+    is_space = (symbols == ord(" ")) | (symbols >= ord("\t")) & (symbols <= ord("\r"))
+    starts, ends = np.flatnonzero(changes(is_space))[1:].reshape(-1, 2).T
+    word, place = unrolled((ends - starts + 7) >> 3)
+    at = starts[word] + 8 * place
+    ahead = (ends[word] - at).astype(np.uint64)
+    octets = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))[at]
+    parts = scrambled((octets << 64 - 8 * np.minimum(ahead, 8)) + ahead * ODD_MULTIPLIER)
+    offsets = np.searchsorted(starts, offsets_of(texts) + np.arange(len(texts) + 1))
+    return np.add.reduceat(parts, np.flatnonzero(place == 0)), offsets
+
+
 def doubling_steps(size: int) -> Iterator[int]:
     """Shifts by which a span of 1, joined each time with its shifted self, grows to ``size``."""
     span = 1

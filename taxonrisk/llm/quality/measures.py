@@ -47,8 +47,7 @@ class Measures(NamedTuple):
 def measure(texts: Sequence[bytes]) -> Measures:
     """Measure UTF-8 texts. Every feature lies between 0 and 1."""
     lines, numbers, duplicate, line_offsets = _worded_lines(texts)
-    words = [line.split() for line in lines]
-    hashes, word_offsets = arrays.word_hashes(words), arrays.offsets_of(words)
+    hashes, word_offsets = arrays.hashed_words(lines)
     n_words = np.diff(word_offsets)
     repeats = arrays.sums(_in_repeated_window(hashes, word_offsets[line_offsets]), word_offsets)
     stutters = ~arrays.changes(hashes)
