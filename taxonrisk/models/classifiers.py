@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from taxonrisk.domain import LABEL, SEED, InputError, row_identity
 from taxonrisk.functions.categories import threat_status
-from taxonrisk.models.encoding import VECTOR, Encoder
+from taxonrisk.models.encoding import MAX_TAXA, VECTOR, Encoder
 from taxonrisk.models.inputs import impute_inputs, numeric_inputs
 from taxonrisk.operators.metrics import served_class
 from taxonrisk.runtime import checkpoint, parallelism
@@ -38,9 +38,12 @@ _LOGISTIC_TOLERANCE = 1e-5
 _FOREST_ROWS_PER_TASK = 100_000
 _MIN_FOREST_TASKS = 8
 
-# Thresholds tried per term. MLlib finds them in a sample of as many rows as this number squared,
-# so it also sets how rare a taxon may be and still be split on.
-_SPLIT_CANDIDATES = 256
+# Thresholds tried per numeric input. Taxa are declared as categories, so each of them is tried
+# however rare it is.
+_SPLIT_CANDIDATES = 64
+
+# The node of each row is checkpointed after this many passes over the data.
+_PASSES_PER_CHECKPOINT = 6
 
 
 def balanced_weights(counts: Mapping[int, int]) -> dict[int, float]:
@@ -89,6 +92,7 @@ class Trainer:
     """Fits classifiers on ``rows`` of model input, all with one encoding and balanced weights.
 
     ``counts`` gives the number of rows per label. Nothing is learned from any other rows.
+    The vocabulary is sent to every executor, so rows with more than ``max_taxa`` taxa are refused.
     """
 
     _COLUMNS = {
@@ -99,25 +103,22 @@ class Trainer:
     }
 
     def __init__(
-        self, rows: DataFrame, counts: Mapping[int, int], numeric: Sequence[str] | None = None
+        self,
+        rows: DataFrame,
+        counts: Mapping[int, int],
+        numeric: Sequence[str] | None = None,
+        max_taxa: int = MAX_TAXA,
     ):
         self._size = sum(counts.values())
         if not self._size:
             raise InputError("there are no species to train on")
         self._rows = rows
         self._weights = balanced_weights(counts)
-        self.encoder = Encoder.fit(rows, numeric or numeric_inputs(rows))
+        self.encoder = Encoder.fit(rows, numeric or numeric_inputs(rows), max_taxa)
 
     def _examples(self, rows: DataFrame) -> DataFrame:
-        # Declared as plain numbers, indicators split just as categories would, but MLlib no longer
-        # attaches a map of all of them to the statistics of every tree node.
-        vector = {"ml_attr": {"num_attrs": self.encoder.width}}
-        weights = F.lit([self._weights.get(value, 0.0) for value in (0, 1)])
-        return self.encoder.transform(rows).select(
-            F.col(VECTOR).alias(VECTOR, metadata=vector),
-            LABEL,
-            F.get(weights, LABEL).alias("weight"),
-        )
+        weight = F.get(F.lit([self._weights.get(value, 0.0) for value in (0, 1)]), LABEL)
+        return self.encoder.transform(rows).select(VECTOR, LABEL, weight.alias("weight"))
 
     def _fit(self, estimator: ProbabilisticClassifier, tasks: int) -> ThreatModel:
         # The checkpoint spares every iteration the encoding and its long lineage. It also fixes
@@ -156,7 +157,7 @@ class Trainer:
             impurity="gini",
             maxBins=_SPLIT_CANDIDATES,
             cacheNodeIds=True,
-            checkpointInterval=-1,
+            checkpointInterval=_PASSES_PER_CHECKPOINT,
             seed=seed,
             **self._COLUMNS,
         )

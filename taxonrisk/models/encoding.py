@@ -70,10 +70,11 @@ class TaxonEncoder:
         self.stages = list(stages)
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> "TaxonEncoder":
-        n_taxa = sum(rows.agg(*map(F.approx_count_distinct, TAXON_INPUTS)).first())
-        if n_taxa > MAX_TAXA:
-            raise InputError(f"cannot one-hot encode more than {MAX_TAXA:,} taxa")
+    def fit(cls, rows: DataFrame, max_taxa: int = MAX_TAXA) -> "TaxonEncoder":
+        """Learn the taxa of ``rows``. More than ``max_taxa``, counted exactly, are an error."""
+        n_taxa = rows.select(F.posexplode(F.array(*TAXON_INPUTS))).distinct().count()
+        if n_taxa > max_taxa:
+            raise InputError(f"there are {n_taxa:,} taxa to encode, but max_taxa is {max_taxa:,}")
         codes, indices, blocks = (
             [f"{name}_{step}" for name in TAXON_INPUTS] for step in ("code", "index", "hot")
         )
@@ -123,11 +124,13 @@ class Encoder:
         self.numeric_inputs = tuple(name.removeprefix(scaled_name("")) for name in scaled)
 
     @classmethod
-    def fit(cls, rows: DataFrame, numeric_inputs: Sequence[str]) -> "Encoder":
+    def fit(
+        cls, rows: DataFrame, numeric_inputs: Sequence[str], max_taxa: int = MAX_TAXA
+    ) -> "Encoder":
         taxa, scaler = run_concurrently(
             rows.sparkSession,
             {
-                "taxa": lambda: TaxonEncoder.fit(rows),
+                "taxa": lambda: TaxonEncoder.fit(rows, max_taxa),
                 "scaler": lambda: fit_scaler(rows, numeric_inputs),
             },
         ).values()
