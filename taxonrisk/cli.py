@@ -6,22 +6,26 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxonrisk.domain import InputError, row_identity
+from taxonrisk.domain import STATUSES, InputError, row_identity
 from taxonrisk.models.classifiers import ThreatModel
 from taxonrisk.models.inputs import ALL_INPUTS, RANGE_INPUTS, TAXON_INPUTS
 from taxonrisk.operators.metrics import prediction_agreement
 from taxonrisk.operators.overview import overview_kpis
 from taxonrisk.operators.search import HITS_PER_SEARCH, search_names
-from taxonrisk.operators.taxonomy import MIN_GROUP_SIZE
-from taxonrisk.plans import batch_analysis, dashboard, feature_build, serving, training
+from taxonrisk.operators.taxonomy import MIN_GROUP_SIZE, taxonomy_domains
+from taxonrisk.plans import batch_analysis, dashboard, feature_build, ingest, serving, training
 from taxonrisk.plans.feature_export import load_features, publish_features
+from taxonrisk.plans.reassessment import reassessment_candidates
+from taxonrisk.plans.release import publish_release
+from taxonrisk.plans.scenarios import validate_scenarios
 from taxonrisk.runtime import session_builder
+from taxonrisk.sources.deliveries import Layout
 from taxonrisk.sources.tables import write_table
 
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 _ARGUMENTS = {
-    "data": "folder with catalogue/, ranges/ and sightings/, or with those files packed in tables",
+    "data": "folder of raw catalogue, range and sighting files, loose or packed in tables",
     "tables": "folder with species_catalogue.parquet and any range and occurrence tables",
     "features": "path of a stored feature table, as Parquet or published CSV",
     "scenarios": "path of a Parquet table of hypothetical species",
@@ -31,15 +35,26 @@ _ARGUMENTS = {
 }
 
 
+def _layout(args: argparse.Namespace) -> Layout:
+    return Layout(args.catalogue, args.ranges, args.sightings)
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the dataset, the model results, the served forest and all dashboard panels."""
+    choices = (args.min_group_size, args.statuses, _layout(args))
+    return publish_release(spark, args.data, args.output, *choices).orderBy("part", "item")
+
+
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the whole analysis: dataset, reports and model comparison."""
-    summary = batch_analysis.run_batch_analysis(spark, args.data, args.output)
+    summary = batch_analysis.run_batch_analysis(spark, args.data, args.output, _layout(args))
     return summary.orderBy("report", "item")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Build the feature table from raw files."""
-    return overview_kpis(feature_build.build_from_files(spark, args.data, args.output))
+    """Build the feature table from raw files, and account for each of them."""
+    built = ingest.build_from_files(spark, args.data, args.output, _layout(args), account=True)
+    return overview_kpis(built)
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -57,7 +72,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the table behind every dashboard panel."""
     return dashboard.refresh_dashboard(
-        spark, args.features, args.output, args.model_results, args.min_group_size
+        spark, args.features, args.output, args.model_results, args.min_group_size, args.statuses
     )
 
 
@@ -85,6 +100,19 @@ def _what_if(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return scores.groupBy("predicted").count()
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Sort hypothetical species into those that the what-if form allows and the others."""
+    domains = taxonomy_domains(load_features(spark, args.features))
+    judged = validate_scenarios(spark.read.parquet(args.scenarios), domains, args.output)
+    return judged.groupBy("accepted", "taxonomy_fault").count()
+
+
+def _reassess(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rank the species that look threatened but are not on record as such."""
+    scores = reassessment_candidates(load_features(spark, args.features))
+    return write_table(scores, args.output, "reassessment").where("candidate").orderBy("rank")
+
+
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the first species that match a text, with their risk if a model is given."""
     features = load_features(spark, args.features)
@@ -107,18 +135,25 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(argument, help=_ARGUMENTS[argument])
         return command
 
-    add("analyse", _analyse, "data", "output")
-    add("ingest", _ingest, "data", "output")
+    release = add("release", _release, "data", "output")
+    analyse = add("analyse", _analyse, "data", "output")
+    for command in (release, analyse, add("ingest", _ingest, "data", "output")):
+        for kind, pattern in vars(Layout()).items():
+            command.add_argument(f"--{kind}", default=pattern, help="path pattern; %(default)s")
     add("build", _build, "tables", "output")
     add("export", _export, "features", "output")
     panels = add("dashboard", _dashboard, "features", "output")
     panels.add_argument("--model-results", help="path of the model_results.csv that compare wrote")
-    panels.add_argument("--min-group-size", type=int, default=MIN_GROUP_SIZE)
+    for command in (release, panels):
+        command.add_argument("--min-group-size", type=int, default=MIN_GROUP_SIZE)
+        command.add_argument("--statuses", nargs="*", choices=STATUSES, default=STATUSES)
     add("compare", _compare, "features", "output")
     train = add("train", _train, "features", "model")
     train.add_argument("--without-sightings", action="store_true", help="use no sighting inputs")
     add("score", _score, "features", "model", "output")
     add("what-if", _what_if, "scenarios", "model", "output")
+    add("validate", _validate, "scenarios", "features", "output")
+    add("reassess", _reassess, "features", "output")
     add("search", _search, "features", "text").add_argument("--model", help=_ARGUMENTS["model"])
     return parser
 

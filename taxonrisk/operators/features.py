@@ -21,6 +21,7 @@ from taxonrisk.functions.text import name_key
 from taxonrisk.operators.joins import Salt, find_salt, lookup, probably_in
 from taxonrisk.operators.ranges import HABITATS, VOTED_ATTRIBUTES, commonest_values
 from taxonrisk.operators.schema import normalize_columns, require_columns, select_columns, stack
+from taxonrisk.runtime import materialize
 
 # Catalogue columns whose gaps are filled from range records, and their names once filled.
 FILLED_COLUMNS = {"category": "category_final"} | {
@@ -123,7 +124,7 @@ def labelled_species(
     categories: Sequence[str] = MODELLED_CATEGORIES,
     measures: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows of :func:`feature_table` with only label, category and taxonomy ``levels`` added.
+    """The rows of :func:`feature_table` with only their names, label, category and ``levels``.
 
     That is all that many reports read, and it is far cheaper than the whole table: few catalogue
     rows have a gap, so only those are joined, and only the records of their names are counted.
@@ -131,8 +132,10 @@ def labelled_species(
     """
     attributes = ["category", *(f"{level}_name" for level in levels)]
     keyed = _keyed(catalogue)
+    names = [*row_identity(keyed, required=False), "scientific_name", "main_common_name", KEY]
+    keyed = select_columns(keyed, [*names, *attributes], strict=False)
     has_gap = reduce(or_, [F.col(name).isNull() for name in attributes])
-    gaps = keyed.where(has_gap)
+    gaps = materialize(keyed.where(has_gap))
     salt = name_salt(gaps if measures is None else keyed)
     fillers = commonest_values(probably_in(range_records, gaps, KEY), attributes)
     matched = stack([keyed.where(~has_gap), _with_facts(gaps, fillers, salt)])

@@ -109,6 +109,20 @@ def confusion_matrix(counts: DataFrame, by: Sequence[str] = PER_MODEL) -> DataFr
     return counts.select(*by, F.inline(F.array(*cells)))
 
 
+def holdout_report(counts: DataFrame) -> DataFrame:
+    """One model's :func:`classification_report`, with each class's row of the confusion matrix."""
+    lines = classification_report(counts, by=OUTCOMES)
+    safe, at_risk = F.col("line") == "Not Threatened", F.col("line") == "Threatened"
+    tp, fp, fn, tn = map(F.col, OUTCOMES)
+    cells = [F.when(safe, tn).when(at_risk, fn), F.when(safe, fp).when(at_risk, tp)]
+    shares = [F.when(F.isnotnull(cell), ratio_or_zero(cell, F.col("support"))) for cell in cells]
+    return lines.select(
+        *lines.drop(*OUTCOMES).columns,
+        *(cell.alias(f"n_predicted_{label}") for label, cell in enumerate(cells)),
+        *(share.alias(f"share_predicted_{label}") for label, share in enumerate(shares)),
+    )
+
+
 def _merge_in_order(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Merge the parts of each group, which cover disjoint scores that rise with ``order``.
 

@@ -160,20 +160,23 @@ def range_histogram(
 ) -> DataFrame:
     """All mapped species counted by status in bins of round width on the log scale.
 
-    Infinite areas have no say in the width and share one last bin.
+    Infinite areas have no say in the width and share the bin after the last finite one.
     """
     sizes = materialize(mapped_species_by_status(features, statuses).select(SIZE, "status"))
-    span = sizes.where(is_finite(F.col(SIZE))).agg(F.max(SIZE) - F.min(SIZE)).first()[0]
-    step = histogram_step(span or 0.0, max_bins)
+    finite = is_finite(F.col(SIZE))
+    low, high = sizes.where(finite).agg(F.min(SIZE), F.max(SIZE)).first()
+    step = histogram_step(0.0 if high is None else high - low, max_bins)
+    extra_bin = 0 if high is None else math.floor(high / step) + 1
+    bin_index = F.when(finite, F.floor(F.col(SIZE) / step)).otherwise(extra_bin)
     index = F.col("bin_index").cast("double")
     return (
-        sizes.groupBy(F.floor(F.col(SIZE) / step).alias("bin_index"), "status")
+        sizes.groupBy(bin_index.alias("bin_index"), "status")
         .count()
         .select(
             "bin_index",
             "status",
             (index * step).alias("bin_start"),
-            ((index + 1) * step).alias("bin_end"),
+            F.when(index == extra_bin, math.inf).otherwise((index + 1) * step).alias("bin_end"),
             F.col("count").alias("n_species"),
         )
     )

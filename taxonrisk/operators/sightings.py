@@ -90,9 +90,10 @@ def _with_spread(species: DataFrame, country_count: str) -> DataFrame:
     )
 
 
-def tally_sightings(sightings: DataFrame) -> DataFrame:
-    """Count and bounding box of the named usable sightings, per species and country."""
-    return sightings.where(F.col(KEY).isNotNull()).groupBy(KEY, "country").agg(*_count_and_bounds())
+def tally_sightings(sightings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Count and bounding box of the named usable sightings, by species, country and ``per``."""
+    named = sightings.where(F.col(KEY).isNotNull())
+    return named.groupBy(*per, KEY, "country").agg(*_count_and_bounds())
 
 
 def merge_sighting_tallies(tallies: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from taxonrisk.domain import LABEL, THREATENED_CATEGORIES
 from taxonrisk.operators import range_size, taxonomy
 from taxonrisk.operators.schema import stack
-from taxonrisk.plans.feature_build import build_from_files
 from taxonrisk.plans.feature_export import publish_features
+from taxonrisk.plans.ingest import build_from_files
 from taxonrisk.plans.training import compare_models
 from taxonrisk.runtime import run_concurrently
+from taxonrisk.sources.deliveries import Layout
 from taxonrisk.sources.tables import write_table
 
 _REPORTS = {
@@ -21,12 +22,14 @@ _REPORTS = {
 }
 
 
-def run_batch_analysis(spark: SparkSession, data_folder: str, output_folder: str) -> DataFrame:
+def run_batch_analysis(
+    spark: SparkSession, data_folder: str, output_folder: str, layout: Layout = Layout()
+) -> DataFrame:
     """Store every result in ``output_folder`` and return a row for each item that was reported.
 
     The feature table is stored first, so that it survives a failure in any later step.
     """
-    features = build_from_files(spark, data_folder, output_folder)
+    features = build_from_files(spark, data_folder, output_folder, layout)
 
     def store(name: str) -> DataFrame:
         return write_table(_REPORTS[name](features), output_folder, name)

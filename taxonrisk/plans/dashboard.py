@@ -1,15 +1,17 @@
 """The tables behind a dashboard of the feature table and the model comparison."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxonrisk.domain import STATUSES
 from taxonrisk.operators import overview, range_size, taxonomy
 from taxonrisk.operators.metrics import METRICS, unpivot_metrics
 from taxonrisk.operators.schema import stack
 from taxonrisk.plans.feature_export import load_features
-from taxonrisk.runtime import run_concurrently, small_table
+from taxonrisk.runtime import run_concurrently, small_table, temporary_scratch
 from taxonrisk.sources.tables import is_present, read_csv, write_table
 
 
@@ -26,16 +28,18 @@ def refresh_dashboard(
     output_folder: str,
     model_results: str | None = None,
     min_group_size: int = taxonomy.MIN_GROUP_SIZE,
+    statuses: Collection[str] = STATUSES,
 ) -> DataFrame:
     """Store each panel of the feature table at ``feature_table`` as a table of its own.
 
-    Returns each ``panel`` as written: its ``n_rows`` and, if it counts species, their total.
+    The histogram covers only the species of ``statuses``. Returns each ``panel`` as written: its
+    ``n_rows`` and, if it counts species, their total.
     """
     features = load_features(spark, feature_table)
     sized = {"min_species": min_group_size}
     panels = {
         "range_bucket_profile": range_size.range_bucket_profile,
-        "range_histogram": range_size.range_histogram,
+        "range_histogram": partial(range_size.range_histogram, statuses=statuses),
         "overview_kpis": overview.overview_kpis,
         "category_distribution": overview.category_distribution,
         "top_threatened_groups": partial(taxonomy.top_threatened_groups, **sized),
@@ -47,7 +51,8 @@ def refresh_dashboard(
     def store(name: str) -> DataFrame:
         return write_table(panels[name](features), output_folder, name)
 
-    stored = run_concurrently(spark, {name: partial(store, name) for name in panels})
+    with temporary_scratch(spark):
+        stored = run_concurrently(spark, {name: partial(store, name) for name in panels})
     extremes = range_size.range_extremes(stored["range_bucket_profile"])
     stored["range_extremes"] = write_table(extremes, output_folder, "range_extremes")
     return stack(_describe(name, panel) for name, panel in stored.items())

@@ -1,7 +1,7 @@
-"""Building and storing the feature table, from Parquet tables or from raw files."""
+"""Building and storing the feature table."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,9 +18,7 @@ from taxonrisk.operators.ranges import (
 )
 from taxonrisk.operators.sightings import sighting_roles, sighting_rollup, usable_sightings
 from taxonrisk.runtime import run_concurrently
-from taxonrisk.sources import deliveries
-from taxonrisk.sources.files import FileSet
-from taxonrisk.sources.tables import read_tables, table_path, write_table
+from taxonrisk.sources.tables import read_tables, write_table
 
 log = logging.getLogger(__name__)
 
@@ -28,12 +26,11 @@ CATALOGUE_TABLE = "species_catalogue"
 RANGE_TABLES = ("range_records", "basin_ranges")
 SIGHTING_TABLE = "occurrences"
 FEATURE_TABLE = "feature_table"
-SKIPPED_FILES = "skipped_files"
 
 
 def _range_records(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> DataFrame:
     found = {name: table for name, table in tables.items() if table is not None}
-    return union_range_sources(found) if found else _without_ranges(spark)
+    return union_range_sources(found) if found else without_ranges(spark)
 
 
 def read_range_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +38,8 @@ def read_range_tables(spark: SparkSession, folder: str) -> DataFrame:
     return _range_records(spark, read_tables(spark, folder, optional=RANGE_TABLES))
 
 
-def _without_ranges(spark: SparkSession) -> DataFrame:
+def without_ranges(spark: SparkSession) -> DataFrame:
+    """No range records, and a warning about it."""
     log.warning("no range source was found; all range features will be 0")
     return no_range_records(spark)
 
@@ -75,17 +73,6 @@ class Sources:
             None if occurrences is None else usable_sightings(occurrences),
         )
 
-    @classmethod
-    def from_delivery(cls, delivery: deliveries.Delivery) -> "Sources":
-        """Read raw files."""
-        catalogue = deliveries.read_catalogue_files(delivery.catalogue)
-        spark, ranges, sightings = catalogue.sparkSession, delivery.ranges, delivery.sightings
-        return cls(
-            catalogue,
-            deliveries.read_range_files(ranges) if ranges else _without_ranges(spark),
-            deliveries.read_sighting_files(sightings) if sightings else None,
-        )
-
     def _sighting_features(self) -> DataFrame | None:
         return None if self.sightings is None else sighting_rollup(self.sightings)
 
@@ -108,51 +95,18 @@ class Sources:
         return labelled_species(self.catalogue, self.range_records, levels, categories, measures)
 
 
-def build_feature_table(sources: Sources, output_folder: str) -> DataFrame:
-    """Store the feature table in ``output_folder`` and log how many rows were read and kept."""
-    features = sources.features()
-    stored, read = run_concurrently(
-        features.sparkSession,
-        {
-            "write": partial(write_table, features, output_folder, FEATURE_TABLE),
-            "count": sources.catalogue.count,
-        },
-    ).values()
-    sighted = F.lit(False) if sources.sightings is None else F.col("gbif_occurrence_count") > 0
+def store_feature_table(features: DataFrame, catalogue: DataFrame, output_folder: str) -> DataFrame:
+    """Store ``features`` and log how many rows of the stored ``catalogue`` they kept."""
+    write = partial(write_table, features, output_folder, FEATURE_TABLE)
+    actions = {"write": write, "count": catalogue.count}
+    stored, read = run_concurrently(features.sparkSession, actions).values()
+    count = "gbif_occurrence_count"
+    sighted = F.col(count) > 0 if count in stored.columns else F.lit(False)
     kept = stored.agg(F.count("*"), F.count_if(sighted)).first()
     log.info("read %d catalogue rows and kept %d, %d of them with sightings", read, *kept)
     return stored
 
 
-def _reporting_skipped(
-    store: Callable[[], DataFrame], skipped: DataFrame, output_folder: str
-) -> DataFrame:
-    """Run ``store``; meanwhile store the list of ``skipped`` files and warn if there are any."""
-
-    def report() -> None:
-        if files := write_table(skipped, output_folder, SKIPPED_FILES).count():
-            log.warning("skipped %d files; see %s", files, table_path(output_folder, SKIPPED_FILES))
-
-    return run_concurrently(skipped.sparkSession, {"store": store, "report": report})["store"]
-
-
-def ingest_range_files(files: FileSet, output_folder: str) -> DataFrame:
-    """Store the records of all loadable range files, and the list of those that were skipped."""
-    store = partial(write_table, deliveries.read_range_files(files), output_folder, "ranges")
-    return _reporting_skipped(store, deliveries.skipped_range_files(files), output_folder)
-
-
-def ingest_sighting_files(files: FileSet, output_folder: str) -> DataFrame:
-    """Store the usable sightings of all exports, and the list of those that were skipped."""
-    store = partial(write_table, deliveries.read_sighting_files(files), output_folder, "sightings")
-    return _reporting_skipped(store, deliveries.skipped_sighting_files(files), output_folder)
-
-
-def build_from_files(spark: SparkSession, data_folder: str, output_folder: str) -> DataFrame:
-    """Store the feature table of a raw data folder, and the list of files that were skipped.
-
-    The catalogue's headers are checked before anything is written.
-    """
-    delivery = deliveries.open_delivery(spark, data_folder)
-    store = partial(build_feature_table, Sources.from_delivery(delivery), output_folder)
-    return _reporting_skipped(store, deliveries.skipped_files(spark, delivery), output_folder)
+def build_feature_table(sources: Sources, output_folder: str) -> DataFrame:
+    """Store the feature table of ``sources`` in ``output_folder``."""
+    return store_feature_table(sources.features(), sources.catalogue, output_folder)

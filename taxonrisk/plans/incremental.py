@@ -1,8 +1,8 @@
 """Keeping stored results current as deliveries arrive, without reading earlier ones again.
 
 A delivery is reduced to additive tallies, which are stored. The groups that it touches are then
-recomputed from their tallies and upserted. Both steps are recorded under the delivery's id, so
-after a stop at any point the delivery is simply applied again.
+recomputed from their tallies and upserted, which reads little else of the stored state. Both steps
+are recorded under the delivery's id, so after a stop the delivery is simply applied again.
 """
 
 from collections.abc import Callable
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from taxonrisk.domain import KEY, InputError, row_identity
 from taxonrisk.operators import ranges, sightings
 from taxonrisk.operators.features import feature_table, name_salt, with_sighting_sizes
-from taxonrisk.operators.joins import lookup, probably_in
+from taxonrisk.operators.joins import lookup
 from taxonrisk.operators.schema import select_columns
 from taxonrisk.plans.feature_build import Sources
 from taxonrisk.sources.updatable import KeyedTable, TallyTable
@@ -30,6 +30,9 @@ class Rollup:
     merge: Step
     finish: Step
 
+    def tallies(self, spark: SparkSession, folder: str) -> TallyTable:
+        return TallyTable(spark, f"{folder}/tallies", self.merge, looked_up_by=self.key)
+
 
 SIGHTING_ROLLUP = Rollup(
     KEY,
@@ -42,25 +45,19 @@ RANGE_ROLLUP = Rollup(
 )
 
 
-def _changed_groups(rollup: Rollup, tallies: TallyTable, delivery_id: str) -> DataFrame:
-    """The results, over all deliveries, of the groups that one stored delivery touches."""
-    touched = tallies.rows_of(delivery_id).select(rollup.key).distinct()
-    return rollup.finish(tallies.read(lambda rows: lookup(rows, touched, rollup.key, "left_semi")))
-
-
 class StoredRollup:
     """The result of a :class:`Rollup` over all deliveries so far, kept in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str, rollup: Rollup):
         self._rollup = rollup
-        self._tallies = TallyTable(spark, f"{folder}/tallies", rollup.merge)
+        self._tallies = rollup.tallies(spark, folder)
         self._results = KeyedTable(spark, f"{folder}/results", [rollup.key])
 
     def add(self, rows: DataFrame, delivery_id: str) -> None:
         """Merge in a delivery, unless one with this id is in already."""
         if not self._results.has_update(delivery_id):
             self._tallies.update(self._rollup.tally(rows), delivery_id)
-            changed = _changed_groups(self._rollup, self._tallies, delivery_id)
+            changed = self._rollup.finish(self._tallies.touched_by(delivery_id))
             self._results.update(changed, delivery_id)
 
     def read(self) -> DataFrame:
@@ -77,8 +74,8 @@ class RefreshableFeatures:
 
     def __init__(self, spark: SparkSession, folder: str, identity: tuple[str, ...] = ("row_id",)):
         self._identity = list(identity)
-        self._tallies = TallyTable(spark, f"{folder}/tallies", SIGHTING_ROLLUP.merge)
-        self._features = KeyedTable(spark, f"{folder}/features", identity)
+        self._tallies = SIGHTING_ROLLUP.tallies(spark, folder)
+        self._features = KeyedTable(spark, f"{folder}/features", identity, looked_up_by=KEY)
 
     def build(self, sources: Sources) -> None:
         """Store the first build. A folder is built once; a new catalogue needs a new folder."""
@@ -99,13 +96,14 @@ class RefreshableFeatures:
         update_id = f"delivery {delivery_id}"
         if self._features.has_update(update_id):
             return
-        # Deliveries add no rows and change only sighting columns, so the base has all the rest.
-        base = self._features.base()
+        if not self._features.exists():
+            raise InputError("the feature table has not been built yet")
         self._tallies.update(SIGHTING_ROLLUP.tally(usable), update_id)
-        changed = _changed_groups(SIGHTING_ROLLUP, self._tallies, update_id)
-        stale = [name for name in changed.columns if name != KEY]
-        candidates = probably_in(base.drop(*stale), self._tallies.rows_of(update_id), KEY)
-        rewritten = with_sighting_sizes(lookup(candidates, changed, KEY, "inner", name_salt(base)))
+        changed = SIGHTING_ROLLUP.finish(self._tallies.touched_by(update_id))
+        # Deliveries add no rows and change only sighting columns, so the base has all the rest.
+        base = self._features.base(near=self._tallies.rows_of(update_id))
+        unsighted = base.drop(*(name for name in changed.columns if name != KEY))
+        rewritten = with_sighting_sizes(lookup(unsighted, changed, KEY, "inner", name_salt(base)))
         self._features.update(select_columns(rewritten, base.columns), update_id)
 
     def read(self) -> DataFrame:

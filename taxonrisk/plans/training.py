@@ -50,6 +50,13 @@ def evaluate_forest(features: DataFrame, output_folder: str) -> DataFrame:
     return predicted
 
 
+def forest_holdout_report(features: DataFrame) -> DataFrame:
+    """Fit the forest on the training rows, and report its errors per class on the test rows."""
+    split = split_model_input(features)
+    tested = trainer_for(split).forest().score(split.test)
+    return metrics.holdout_report(metrics.outcomes(tested, by=()))
+
+
 def compare_models(features: DataFrame, output_folder: str) -> DataFrame:
     """Test the majority baseline, the logistic model and the forest on one split.
 

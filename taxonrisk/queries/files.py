@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taxonrisk.domain import KEY
+from taxonrisk.domain import KEY, THREATENED_STATUS
 from taxonrisk.operators.schema import select_columns
 from taxonrisk.operators.sightings import sighting_rollup
-from taxonrisk.plans import feature_build
+from taxonrisk.plans import ingest
 from taxonrisk.plans.batch_analysis import run_batch_analysis
+from taxonrisk.plans.release import publish_release
 from taxonrisk.queries.features import RANGE_FEATURES, SIGHTING_FEATURES
 from taxonrisk.runtime import scratch_folder
 from taxonrisk.sources import deliveries
@@ -32,7 +33,7 @@ def dbf_scan(spark: SparkSession, folder: str) -> DataFrame:
 def range_files_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all loadable DBF and CSV range files under one schema."""
     files = _files(spark, folder, "range_files")
-    return feature_build.ingest_range_files(files, scratch_folder(spark))
+    return ingest.ingest_range_files(files, scratch_folder(spark))
 
 
 def range_file_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +49,7 @@ def occurrence_column_roles(spark: SparkSession, folder: str) -> DataFrame:
 def occurrence_files_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The usable sightings of all exports under one schema."""
     files = _files(spark, folder, "occurrence_files")
-    return feature_build.ingest_sighting_files(files, scratch_folder(spark))
+    return ingest.ingest_sighting_files(files, scratch_folder(spark))
 
 
 def occurrence_files_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,12 +60,13 @@ def occurrence_files_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
     """The range and sighting files that a build would skip, each with the reason."""
-    return deliveries.skipped_files(spark, deliveries.open_delivery(spark, folder))
+    delivery = deliveries.open_delivery(spark, folder)
+    return deliveries.skipped_files(spark, delivery.ranges, delivery.sightings)
 
 
 def feature_table_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table of a raw delivery."""
-    stored = feature_build.build_from_files(spark, folder, scratch_folder(spark))
+    stored = ingest.build_from_files(spark, folder, scratch_folder(spark))
     names = ["path", "row_no", "scientific_name", KEY, "main_common_name"]
     return select_columns(stored, [*names, *RANGE_FEATURES, *SIGHTING_FEATURES], strict=False)
 
@@ -72,3 +74,9 @@ def feature_table_from_files(spark: SparkSession, folder: str) -> DataFrame:
 def batch_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     """Size and threatened share of everything that the whole analysis of a delivery reports."""
     return run_batch_analysis(spark, folder, scratch_folder(spark))
+
+
+def dashboard_release(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures of a whole release, for groups of 20 or more and threatened range sizes."""
+    output = scratch_folder(spark)
+    return publish_release(spark, folder, output, min_group_size=20, statuses=[THREATENED_STATUS])

@@ -15,8 +15,10 @@ from taxonrisk.models.classifiers import ThreatModel, Trainer
 from taxonrisk.models.encoding import TaxonEncoder, fit_scaler, scaled_name
 from taxonrisk.operators import metrics, sampling
 from taxonrisk.operators.schema import select_columns
-from taxonrisk.plans import serving, training
+from taxonrisk.operators.taxonomy import taxonomy_domains
+from taxonrisk.plans import reassessment, serving, training
 from taxonrisk.plans.feature_build import Sources
+from taxonrisk.plans.scenarios import validate_scenarios
 from taxonrisk.queries.features import labelled, stored_feature_table, with_sightings
 from taxonrisk.runtime import materialize, scratch_folder, small_table
 from taxonrisk.sources.tables import read_table
@@ -115,6 +117,16 @@ def random_forest(spark: SparkSession, folder: str) -> DataFrame:
     return training.evaluate_forest(modelling_features(spark, folder), scratch_folder(spark))
 
 
+def forest_holdout_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The forest's precision, recall, F1 and confusion matrix on the test rows."""
+    return training.forest_holdout_report(modelling_features(spark, folder))
+
+
+def reassessment_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every species scored by a model that never saw its name, with the doubtful ones ranked."""
+    return reassessment.reassessment_candidates(with_sightings(spark, folder, *_INPUT_LEVELS))
+
+
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The baseline, the logistic model and the forest on five holdout metrics."""
     return training.compare_models(modelling_features(spark, folder), scratch_folder(spark))
@@ -156,6 +168,14 @@ def score_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     return serving.score_scenarios(read_table(spark, folder, "scenarios"), model)
 
 
+def scenario_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the what-if form would allow each of the ``scenarios``, and if not, why."""
+    domains = taxonomy_domains(labelled(spark, folder, *_INPUT_LEVELS))
+    scenarios = read_table(spark, folder, "scenarios")
+    judged = validate_scenarios(scenarios, domains, scratch_folder(spark))
+    return judged.select("scenario_id", "taxonomy_fault", "bad_numbers", "accepted")
+
+
 def range_size_response(spark: SparkSession, folder: str) -> DataFrame:
     """How the served risk of all species would move if their log range area ran from 0 to 12."""
     features = modelling_features(spark, folder)

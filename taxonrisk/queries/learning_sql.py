@@ -1,6 +1,7 @@
 """DuckDB SQL for those steps of model preparation that involve no random draw."""
 
 from taxonrisk.queries.features_sql import WITH_FEATURES
+from taxonrisk.queries.reports_sql import TAXONOMY_DOMAINS
 from taxonrisk.queries.scores_sql import BINARY_MEASURES
 
 _NUMERIC_INPUTS = """
@@ -77,3 +78,32 @@ SELECT 'Majority Baseline' AS model, predicted,
        {BINARY_MEASURES}, NULL::DOUBLE AS roc_auc
 FROM sizes
 """
+
+
+def _beyond(name: str, limit: str) -> str:
+    return f"if(NOT isnan({name}::DOUBLE) AND {name} NOT BETWEEN 0 AND {limit}, '{name}', NULL)"
+
+
+SCENARIO_VALIDATION = f"""
+WITH offered AS ({TAXONOMY_DOMAINS}),
+judged AS (
+    SELECT scenario_id,
+           CASE WHEN c NOT IN (SELECT class_final FROM offered) THEN 'class'
+                WHEN [c, o] NOT IN (SELECT [class_final, order_final] FROM offered) THEN 'order'
+                WHEN [c, o, f] NOT IN (SELECT [class_final, order_final, family_final] FROM offered)
+                THEN 'family' END AS taxonomy_fault,
+           nullif(concat_ws(',',
+               {_beyond("log_range_area", "12")}, {_beyond("log_range_length", "15")},
+               {_beyond("log_num_spatial_records", "8")}, {_beyond("yrcompiled", "2030")},
+               {_beyond("has_marine", "1")}, {_beyond("has_terrestrial", "1")},
+               {_beyond("has_freshwater", "1")}, {_beyond("occurrence_count", "1.7e308")},
+               {_beyond("country_count", "1.7e308")}, {_beyond("geo_spread", "1.7e308")}
+           ), '') AS bad_numbers
+    FROM (
+        SELECT *, coalesce(class_final, 'Unknown') AS c, coalesce(order_final, 'Unknown') AS o,
+               coalesce(family_final, 'Unknown') AS f
+        FROM scenarios
+    )
+)
+SELECT *, taxonomy_fault IS NULL AND bad_numbers IS NULL AS accepted FROM judged
+"""

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from taxonrisk.domain import TAXON_LEVELS, THREATENED_STATUS
-from taxonrisk.operators import overview, range_size, taxonomy
+from taxonrisk.operators import countries, overview, range_size, taxonomy
+from taxonrisk.operators.sightings import usable_sightings
 from taxonrisk.operators.taxonomy import RANKED_LEVELS
 from taxonrisk.plans.dashboard import refresh_dashboard
 from taxonrisk.queries.features import labelled, stored_feature_table, with_ranges, with_sightings
-from taxonrisk.runtime import scratch_folder
+from taxonrisk.runtime import materialize, scratch_folder
+from taxonrisk.sources.tables import read_table
 
 
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +59,7 @@ def group_composition(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_threatened_order_species(spark: SparkSession, folder: str) -> DataFrame:
     """The species of the order that tops :func:`top_threatened_groups`, to drill into it."""
-    species = labelled(spark, folder, "order", "family")
+    species = materialize(labelled(spark, folder, "order", "family"))
     leader = taxonomy.top_threatened_groups(species, ["order"], top=1).first()
     members = taxonomy.filter_group(species, {"order": leader.taxon if leader else None})
     return members.select(
@@ -65,6 +67,12 @@ def most_threatened_order_species(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+def country_threat_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country: the species sighted there, the threatened ones, and those seen nowhere else."""
+    sightings = usable_sightings(read_table(spark, folder, "occurrences"))
+    return countries.country_threat_profile(labelled(spark, folder), sightings)
+
+
 def taxonomy_domains(spark: SparkSession, folder: str) -> DataFrame:
     """The class, order and family choices for drill-downs and scenarios."""
     return taxonomy.taxonomy_domains(labelled(spark, folder, "class", "order", "family"))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the overview, taxonomy and range size reports."""
 
-from taxonrisk.queries.features_sql import WITH_FEATURES
+from taxonrisk.queries.features_sql import VALID_OCCURRENCES, WITH_FEATURES, stripped
 
 CATEGORIES = """(
     VALUES ('LC', 1, 'LC — Least Concern'), ('NT', 2, 'NT — Near Threatened'),
@@ -111,6 +111,24 @@ FROM features JOIN ({TOP_THREATENED_GROUPS}) ON order_final = taxon
 WHERE taxon_level = 'order' AND rank = 1
 """
 
+COUNTRY_THREAT_PROFILE = f"""
+{WITH_FEATURES},
+species AS (
+    SELECT scientific_name_clean, arg_min(threatened, row_id) AS threatened
+    FROM features GROUP BY ALL
+),
+presences AS (
+    SELECT upper({stripped("countrycode")}) AS country, scientific_name_clean, threatened,
+           count(*) AS n, count(*) OVER (PARTITION BY scientific_name_clean) AS n_countries
+    FROM ({VALID_OCCURRENCES}) JOIN species USING (scientific_name_clean)
+    WHERE country <> '' GROUP BY country, scientific_name_clean, threatened
+)
+SELECT country, sum(n)::BIGINT AS n_sightings, count(*) AS n_species,
+       sum(threatened)::BIGINT AS n_threatened, avg(threatened) AS threatened_rate,
+       count(*) FILTER (threatened = 1 AND n_countries = 1) AS n_threatened_only_here
+FROM presences GROUP BY country
+"""
+
 TAXONOMY_DOMAINS = f"""
 {WITH_FEATURES},
 paths AS (

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -22,6 +23,9 @@ _SCRATCH_FORMAT = {
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The thread property that names the innermost :func:`temporary_scratch`.
+_TEMPORARY_FOLDER = "taxonrisk.scratch"
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. They also run on any other session."""
@@ -52,8 +56,14 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._path).isDirectory()
 
-    def is_empty(self) -> bool:
-        return not self._fs.listStatusIterator(self._path).hasNext()
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def resolved(self) -> tuple[str, str, str]:
+        """Scheme, authority and absolute path of an existing entry, with mounts followed."""
+        uri = self._fs.resolvePath(self._path).toUri()
+        return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark's file readers spell it."""
@@ -65,8 +75,22 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
 
-    def create_empty_file(self) -> None:
-        self._fs.create(self._path, False).close()
+    def create_file(self, text: str) -> None:
+        """Write a small new file, which appears whole or not at all."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        with closing(self._fs.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if self.exists() or not self._fs.rename(draft, self._path):
+            raise FileExistsError(self.qualified())
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def remove(self) -> None:
+        """Remove a folder. Callers use this only on one that they have made in the same run."""
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
 
     def _create_for_this_run(self) -> None:
         """Make a folder that is removed again when the Spark application ends."""
@@ -75,10 +99,11 @@ class Location:
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
-    def _remove_from_this_run(self) -> None:
-        """Remove a folder early, but only one that :meth:`_create_for_this_run` made."""
-        if self._fs.cancelDeleteOnExit(self._path):
-            self._fs.delete(self._path, True)
+
+def storage_settings(spark: SparkSession) -> dict[str, str]:
+    """The Hadoop settings with which the session reaches file systems."""
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    return dict(configuration.getValByRegex(r"^(fs|dfs)\."))
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -94,11 +119,28 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/taxonrisk-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_TEMPORARY_FOLDER) or _shared_folder(spark)
+    folder = f"{parent.rstrip('/')}/taxonrisk-{uuid.uuid4().hex}"
     Location(spark, folder)._create_for_this_run()
     return folder
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, every scratch folder and stored copy made within it.
+
+    It suits jobs that write their results elsewhere, and may run many times in one session.
+    """
+    context, folder = spark.sparkContext, scratch_folder(spark)
+    outer = context.getLocalProperty(_TEMPORARY_FOLDER)
+    context.setLocalProperty(_TEMPORARY_FOLDER, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_TEMPORARY_FOLDER, outer)
+        Location(spark, folder).remove()
+
+
 def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.options(**_SCRATCH_FORMAT).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -131,7 +173,7 @@ class Scratch:
 
     def __exit__(self, *_) -> None:
         self.spark.conf.set(_SHUFFLE_CLEANUP, self._cleanup_before)
-        Location(self.spark, self._folder)._remove_from_this_run()
+        Location(self.spark, self._folder).remove()
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Like :func:`materialize`, for a table that is read only within the block."""

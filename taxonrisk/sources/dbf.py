@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 
 from taxonrisk.functions.text import header_key
 from taxonrisk.operators.schema import Synonyms
-from taxonrisk.sources.files import (
-    RECORDS_PER_BLOCK,
-    FileSet,
-    cut_into_spans,
-    in_blocks,
-    read_spans,
-)
+from taxonrisk.runtime import materialize
+from taxonrisk.sources.files import RECORDS_PER_BLOCK, FileList, FileSet, cut_into_spans, in_blocks
 from taxonrisk.sources.headers import fills, header_positions
 
 SUFFIX = ".dbf"
 
+# The format states the length of a header in two bytes.
+_LONGEST_HEADER = 1 << 16
+
 # Character, numeric, float, logical and date fields, and the letters of a logical value.
 _FIELD_TYPES = ("C", "N", "F", "L", "D")
 _TRUE_LETTERS = ("T", "t", "Y", "y")
@@ -99,23 +97,22 @@ def _record_problem(marks: Column) -> Column:
     return F.when(marks.rlike("[^ *]"), "a record is marked neither live nor deleted")
 
 
-def _large_pieces(large: DataFrame, span_bytes: int) -> DataFrame:
+def _large_pieces(large: FileList) -> DataFrame:
     """:func:`_pieces` of large files, read twice: to vet all records, then to keep them."""
     length = F.col("record_length")
-    step = F.greatest(F.floor(span_bytes / length), F.lit(1)) * length
+    step = F.greatest(F.floor(large.span_bytes / length), F.lit(1)) * length
 
     def bodies(layouts: DataFrame) -> DataFrame:
         sound = layouts.where(F.col("problem").isNull())
         spans = cut_into_spans(sound, F.col("body_start"), F.col("body_end"), step)
-        return read_spans(spans).withColumn("body", _latin1("content"))
+        return large.read_spans(spans).withColumn("body", _latin1("content"))
 
-    layouts = _with_layout(large).select(
+    layouts = _with_layout(large.read_heads(large.listing, _LONGEST_HEADER)).select(
         "path", "location", "fields", "record_length", "body_start", "body_end", "problem"
     )
     damage = F.max(_record_problem(_record_marks(F.col("body")))).alias("damage")
-    vetted = layouts.join(bodies(layouts).groupBy("path").agg(damage), "path", "left").withColumn(
-        "problem", F.coalesce("problem", "damage")
-    )
+    examined = layouts.join(bodies(layouts).groupBy("path").agg(damage), "path", "left")
+    vetted = materialize(examined.withColumn("problem", F.coalesce("problem", "damage")))
     before = ((F.col("start") - F.col("body_start")) / length).cast("long")
     return vetted.unionByName(bodies(vetted).withColumn("records_before", before), True)
 
@@ -134,7 +131,7 @@ def _pieces(files: FileSet) -> DataFrame:
     large = files.large(SUFFIX)
     if large is None:
         return pieces
-    return pieces.union(_large_pieces(large, files.span_bytes).select(columns))
+    return pieces.union(_large_pieces(large).select(columns))
 
 
 def _value(record: Column, field: Column) -> Column:

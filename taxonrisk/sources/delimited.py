@@ -16,17 +16,15 @@ from pyspark.sql import functions as F
 
 from taxonrisk.functions.text import MISSING_MARKERS, header_key, null_if_missing
 from taxonrisk.operators.schema import Synonyms, stack
-from taxonrisk.sources.files import (
-    RECORDS_PER_BLOCK,
-    FileSet,
-    cut_into_spans,
-    in_blocks,
-    read_spans,
-)
+from taxonrisk.runtime import materialize
+from taxonrisk.sources.files import RECORDS_PER_BLOCK, FileList, FileSet, cut_into_spans, in_blocks
 from taxonrisk.sources.headers import fills, header_positions
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 
+# A header is first sought in this much of its file, and then in ever more until it is complete.
+_HEAD_BYTES = 1 << 14
+
 
 def _record_pattern(separator: str) -> str:
     """A non-empty line, which runs on through line breaks wherever a quote opens a field."""
@@ -61,32 +59,53 @@ def _without_mark(content: Column) -> Column:
     return F.when(marked, F.overlay(content, F.lit(b"\n\n\n"), 1)).otherwise(content)
 
 
+def _holds_header(text: Column, separator: str) -> Column:
+    """Whether the first line ends within ``text``, which is the start of a file."""
+    return text.rlike(rf"\A[\r\n]*+{_record_pattern(separator)}[\r\n]")
+
+
 def _with_header(files: DataFrame, separator: str) -> DataFrame:
     """Replace ``content`` by ``text`` and the normalised ``header``, null if there is no line."""
 
+    def first_line(head: Column) -> Column:
+        searched = F.when(_holds_header(head, separator), head).otherwise(F.col("text"))
+        return F.regexp_extract(searched, _record_pattern(separator), 0)
+
     def names(line: Column) -> Column:
         return F.when(line != "", F.transform(_fields(line, separator), header_key))
 
     # As the one element of an array, the line is found once however often Spark inlines it.
-    first_line = F.array(F.regexp_extract("text", _record_pattern(separator), 0))
+    head = F.array(F.left("text", F.lit(_HEAD_BYTES)))
     return (
         files.withColumn("text", _without_mark(F.col("content")).cast("string"))
-        .withColumn("header", F.transform(first_line, names)[0])
+        .withColumn("header", F.transform(F.transform(head, first_line), names)[0])
         .drop("content")
     )
 
 
+def _listed_headers(files: FileList, separator: str, suffix: str) -> DataFrame:
+    """``path`` and ``header`` of files on storage, reading each only as far as its header goes."""
+    found, waiting, head_bytes = [], files.ending(suffix), _HEAD_BYTES
+    while not found or not waiting.isEmpty():
+        complete = (F.col("size") <= head_bytes) | _holds_header(F.col("text"), separator)
+        heads = _with_header(files.read_heads(waiting, head_bytes), separator)
+        heads = materialize(heads.select(*waiting.columns, "header", complete.alias("complete")))
+        found.append(heads.where("complete").select("path", "header"))
+        waiting, head_bytes = heads.where("NOT complete").select(waiting.columns), 16 * head_bytes
+    return stack(found)
+
+
 def _span_content() -> Column:
     return F.when(F.col("start") == 0, _without_mark(F.col("content"))).otherwise(F.col("content"))
 
 
-def _record_aligned_spans(large: DataFrame, separator: str, span_bytes: int) -> DataFrame:
+def _record_aligned_spans(large: FileList, separator: str) -> DataFrame:
     """Cut large files into spans of whole records, each knowing how many records lie before it.
 
     A task that starts at some line of a file cannot know whether it is inside a quoted field, so
     it summarises its span both ways. Windows over these small summaries settle which way holds.
     """
-    spans = cut_into_spans(large, F.lit(0), F.col("size"), F.lit(span_bytes))
+    spans = cut_into_spans(large.listing, F.lit(0), F.col("size"), F.lit(large.span_bytes))
 
     def records(opening: str) -> Column:
         """Latin-1 keeps characters and bytes in step. An open quote swallows the added line."""
@@ -99,8 +118,8 @@ def _record_aligned_spans(large: DataFrame, separator: str, span_bytes: int) ->
         first_length = F.length(found[0]).alias("first_length")
         return F.struct(ends_quoted.alias("ends_quoted"), count.alias("records"), first_length)
 
-    summaries = read_spans(spans, whole_lines=True).select(
-        *large.columns,
+    summaries = large.read_spans(spans, whole_lines=True).select(
+        *large.listing.columns,
         "start",
         "end",
         F.transform(F.array(records(""), records('"')), summary).alias("summary"),
@@ -143,20 +162,18 @@ def _pieces(files: FileSet, separator: str, suffix: str) -> DataFrame:
     large = files.large(suffix)
     if large is None:
         return pieces
-    headers = _with_header(large, separator).select("path", "header")
-    located = large.select("path", "location", "size")
-    spans = _record_aligned_spans(located, separator, files.span_bytes).join(headers, "path")
-    parts = read_spans(spans).withColumn("text", _span_content().cast("string"))
+    headers = _listed_headers(large, separator, suffix)
+    spans = _record_aligned_spans(large, separator).join(headers, "path")
+    parts = large.read_spans(spans).withColumn("text", _span_content().cast("string"))
     without_lines = headers.where(F.col("header").isNull())
     return stack([pieces, parts.select(pieces.columns), without_lines])
 
 
 def read_headers(files: FileSet, separator: str, suffix: str = "") -> DataFrame:
     """Each file's ``path`` and normalised ``header``, which is null if the file has no line."""
-    heads, large = files.whole(suffix), files.large(suffix)
-    if large is not None:
-        heads = heads.unionByName(large.drop("location"))
-    return _with_header(heads, separator).select("path", "header")
+    if isinstance(files, FileList):
+        return _listed_headers(files, separator, suffix)
+    return _with_header(files.whole(suffix), separator).select("path", "header")
 
 
 def describe_delimited(files: FileSet, separator: str, suffix: str = "") -> DataFrame:

@@ -1,5 +1,7 @@
 """Raw deliveries: catalogue CSV, range DBF and CSV, and tab-separated sighting exports."""
 
+import logging
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +16,11 @@ from taxonrisk.operators.sightings import SIGHTING_ROLES, is_located
 from taxonrisk.runtime import Location, small_table
 from taxonrisk.sources import dbf
 from taxonrisk.sources.delimited import describe_delimited, read_delimited, read_headers
-from taxonrisk.sources.files import FileFolder, FileSet, FileTable
+from taxonrisk.sources.files import FileFolder, FileSet, FileTable, is_marker
 from taxonrisk.sources.headers import fills, header_positions
-from taxonrisk.sources.tables import is_present, read_table, table_path
+from taxonrisk.sources.tables import read_tables, table_path
+
+log = logging.getLogger(__name__)
 
 # The usual catalogue columns. They are always returned, as null if no file has them.
 CATALOGUE_COLUMNS = (
@@ -30,42 +34,69 @@ CATALOGUE_COLUMNS = (
     "population",
     "notes",
 )
-MAX_CATALOGUE_COLUMNS = 2000
+
+PACKED_TABLES = ("catalogue_files", "range_files", "occurrence_files")
 
 _CSV = ".csv"
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Where the files of each kind lie in a data folder, as patterns of their relative paths.
+
+    ``*`` stands for any characters, slashes included. DBF files that fit no pattern are range files
+    too, wherever they lie.
+    """
+
+    catalogue: str = "catalogue/*"
+    ranges: str = "ranges/*"
+    sightings: str = "sightings/*"
+
+    def role(self, path: Column) -> Column:
+        def fits(pattern: str) -> Column:
+            return path.rlike(rf"(?s)\A{'.*'.join(map(re.escape, pattern.split('*')))}\z")
+
+        return (
+            F.when(is_marker(path), "other")
+            .when(fits(self.catalogue), "catalogue")
+            .when(fits(self.sightings), "sightings")
+            .when(fits(self.ranges) | path.endswith(dbf.SUFFIX), "range")
+            .otherwise("other")
+        )
+
+
 @dataclass(frozen=True)
 class Delivery:
-    """The three kinds of raw files. Only the catalogue is indispensable."""
+    """The three kinds of raw files, and any others. Only the catalogue is indispensable."""
 
     catalogue: FileSet
     ranges: FileSet | None = None
     sightings: FileSet | None = None
+    others: FileSet | None = None
 
 
-def open_delivery(spark: SparkSession, data_folder: str) -> Delivery:
-    """Find the raw files in ``data_folder``.
+def open_delivery(spark: SparkSession, data_folder: str, layout: Layout = Layout()) -> Delivery:
+    """Sort all files below ``data_folder`` by ``layout``.
 
-    Each kind is either a folder tree (``catalogue``, ``ranges``, ``sightings``) or packed into a
-    table of paths and contents (``catalogue_files``, ``range_files``, ``occurrence_files``).
+    A folder that has the files packed in the ``PACKED_TABLES``, as paths and contents, serves too.
     """
-
-    def find(subfolder: str, table: str) -> FileSet | None:
-        if Location(spark, table_path(data_folder, table)).exists():
-            return FileTable(read_table(spark, data_folder, table))
-        folder = f"{data_folder}/{subfolder}"
-        if is_present(spark, folder) and not Location(spark, folder).is_empty():
-            return FileFolder(spark, folder, data_folder)
-        return None
-
-    catalogue = find("catalogue", "catalogue_files")
-    if catalogue is None:
-        raise InputError(f"{data_folder} holds no catalogue")
-    return Delivery(catalogue, find("ranges", "range_files"), find("sightings", "occurrence_files"))
-
-
-def _catalogue_headers(files: FileSet) -> list[str]:
+    if Location(spark, table_path(data_folder, PACKED_TABLES[0])).exists():
+        tables = read_tables(spark, data_folder, PACKED_TABLES[:1], PACKED_TABLES[1:])
+        return Delivery(*(None if table is None else FileTable(table) for table in tables.values()))
+
+    found = {}
+    if Location(spark, data_folder).exists():
+        files, role = FileFolder(spark, data_folder), layout.role(F.col("path"))
+        for (name,) in files.listing.select(role).distinct().collect():
+            found[name] = files.relisted(files.listing.where(role == name))
+    if "catalogue" not in found:
+        raise InputError(f"{data_folder} holds no catalogue: no file is like {layout.catalogue}")
+    for name in sorted({"range", "sightings"} - set(found)):
+        log.warning("%s holds no %s files; going on without them", data_folder, name)
+    return Delivery(*map(found.get, ("catalogue", "range", "sightings", "other")))
+
+
+def _catalogue_headers(files: FileSet, max_columns: int) -> list[str]:
     """All column names in the catalogue files, after checking that each has the required ones."""
     header = F.coalesce("header", F.array())
     lacking = F.array_except(F.lit(list(REQUIRED_CATALOGUE_COLUMNS)), header)
@@ -76,28 +107,29 @@ def _catalogue_headers(files: FileSet) -> list[str]:
         .groupBy("name")
         .agg(F.min("fault").alias("fault"))
         .orderBy("name")
-        .take(MAX_CATALOGUE_COLUMNS + 1)
+        .take(max_columns + 1)
     )
     if not found:
         raise InputError("there are no catalogue files")
     if faults := [row.fault for row in found if row.fault]:
         path, lacking = min(faults)
         raise InputError(f"catalogue file {path} lacks required columns: {', '.join(lacking)}")
-    if len(found) > MAX_CATALOGUE_COLUMNS:
-        raise InputError(f"the catalogue files name over {MAX_CATALOGUE_COLUMNS} columns")
+    if len(found) > max_columns:
+        raise InputError(f"the catalogue files name over {max_columns} columns")
     return [row.name for row in found]
 
 
-def read_catalogue_files(files: FileSet) -> DataFrame:
+def read_catalogue_files(files: FileSet, max_columns: int = 2000) -> DataFrame:
     """Every catalogue record with its join key; ``path`` and ``row_no`` give it a lasting order.
 
     Columns beyond the usual ones pass through, in alphabetical order. One that is nameless or
-    named like a column made here gets the prefix ``catalogue_``.
+    named like a column made here gets the prefix ``catalogue_``. Files that name more than
+    ``max_columns`` between them are refused, as a sign that their first lines are no headers.
     """
     reserved = ("", "path", "row_no", "positions", KEY)
     columns = {
         f"catalogue_{header}" if header in reserved else header: [header]
-        for header in (*CATALOGUE_COLUMNS, *_catalogue_headers(files))
+        for header in (*CATALOGUE_COLUMNS, *_catalogue_headers(files, max_columns))
     }
     records = read_delimited(files, ",", columns).drop("positions")
     fields = [column(name) for name in records.columns]
@@ -187,11 +219,13 @@ def read_sighting_files(files: FileSet) -> DataFrame:
     )
 
 
-def skipped_files(spark: SparkSession, delivery: Delivery) -> DataFrame:
-    """``path`` and ``reason`` of every range and sighting file that adds nothing to a build."""
+def skipped_files(
+    spark: SparkSession, ranges: FileSet | None, sightings: FileSet | None
+) -> DataFrame:
+    """``path`` and ``reason`` of every range and sighting file that a build cannot use."""
     skipped = [small_table(spark, [], "path string, reason string")]
-    if delivery.ranges:
-        skipped.append(skipped_range_files(delivery.ranges))
-    if delivery.sightings:
-        skipped.append(skipped_sighting_files(delivery.sightings))
+    if ranges:
+        skipped.append(skipped_range_files(ranges))
+    if sightings:
+        skipped.append(skipped_sighting_files(sightings))
     return stack(skipped)

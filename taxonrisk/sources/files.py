@@ -1,51 +1,57 @@
 """Raw files as DataFrames of bytes, whether they lie in a folder tree or are packed in a table."""
 
+import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from io import BufferedReader
-from urllib.parse import quote, unquote
+from functools import partial
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxonrisk.runtime import Location, parallelism, small_table
+from taxonrisk.operators.joins import probably_in
+from taxonrisk.operators.schema import stack
+from taxonrisk.runtime import Location, materialize, parallelism, small_table, storage_settings
+from taxonrisk.sources.storage import Storage
 
 # A file above this size is read in spans of a quarter of it, which decode faster than larger ones.
 LARGE_BYTES = 16 << 20
 
 RECORDS_PER_BLOCK = 1024
 
+# A task that has listed this many entries leaves the remaining subfolders to others.
+ENTRIES_PER_TASK = 10_000
+
 # Text up to this size is a block as it is.
 _SMALL_TEXT_BYTES = 1 << 18
 
-# How much of a large file is read to learn its columns.
-_HEAD_BYTES = 1 << 20
+# Names of the markers and checksums that Hadoop's writers leave beside data.
+_MARKERS = r"(?:^|/)(?:_SUCCESS|\.[^/]*\.crc)$"
 
 
-class FileSet(ABC):
-    """Files to be read by their own headers. A file is either read whole or in spans."""
+def is_marker(path: Column) -> Column:
+    return path.rlike(_MARKERS)
 
-    large_bytes = LARGE_BYTES
 
-    @property
-    def span_bytes(self) -> int:
-        return self.large_bytes // 4
+def _has_data(suffix: str) -> Column:
+    return F.col("path").endswith(suffix) & ~is_marker(F.col("path"))
+
+
+class FileSet(ABC):
+    """Files to be read by their own headers. Markers such as ``_SUCCESS`` are listed, not read."""
 
     @abstractmethod
     def paths(self) -> DataFrame:
-        """The ``path`` of every file."""
+        """The ``path`` and ``size`` of every file."""
+
+    @abstractmethod
+    def only(self, chosen: DataFrame) -> "FileSet":
+        """The files whose ``path`` is in the stored table ``chosen``."""
 
     @abstractmethod
     def whole(self, suffix: str) -> DataFrame:
         """``path``, ``size`` and ``content`` of the files with that ending that fit one row."""
 
-    def large(self, suffix: str) -> DataFrame | None:
-        """The other files with that ending, if any, with a ``location`` for :func:`read_spans`.
-
-        Their ``content`` is only their head.
-        """
+    def large(self, suffix: str) -> "FileList | None":
+        """The other files with that ending, if any, which must be read in spans."""
         return None
 
     def balance(self, blocks: DataFrame) -> DataFrame:
@@ -57,83 +63,93 @@ class FileTable(FileSet):
     """A table with a row per file: its ``path`` and its ``content`` as bytes."""
 
     def __init__(self, table: DataFrame):
-        self._table = table
+        self._table = table.selectExpr("path", "bigint(length(content)) AS size", "content")
 
     def paths(self) -> DataFrame:
-        return self._table.select("path")
+        return self._table.drop("content")
+
+    def only(self, chosen: DataFrame) -> "FileTable":
+        return FileTable(probably_in(self._table, chosen, "path").join(chosen, "path", "left_semi"))
 
     def whole(self, suffix: str) -> DataFrame:
-        chosen = self._table.where(F.col("path").endswith(suffix))
-        return chosen.select("path", F.length("content").cast("long").alias("size"), "content")
+        return self._table.where(_has_data(suffix))
 
     def balance(self, blocks: DataFrame) -> DataFrame:
         return blocks.hint("rebalance")
 
 
 class FileList(FileSet):
-    """Files on shared storage, from a table of their ``path``, ``size`` and full ``location``.
+    """Files on ``storage``, from a table of their ``path``, ``size`` and absolute ``location``.
 
     Files above ``large_bytes`` are read in spans by many tasks, so no content is ever shuffled.
     """
 
-    def __init__(self, listing: DataFrame, large_bytes: int = LARGE_BYTES):
-        self._listing = listing
-        self.large_bytes = large_bytes
+    def __init__(self, listing: DataFrame, storage: Storage, large_bytes: int = LARGE_BYTES):
+        self.listing = listing
+        self.span_bytes = large_bytes // 4
+        self._storage = storage
+        self._large_bytes = large_bytes
 
-    def _chosen(self, suffix: str, large: bool) -> DataFrame:
-        is_large = F.col("size") > self.large_bytes
-        return self._listing.where(F.col("path").endswith(suffix) & (is_large == large))
-
-    @staticmethod
-    def _first_bytes(files: DataFrame, count: Column) -> DataFrame:
-        spans = files.withColumns({"start": F.lit(0).cast("long"), "end": count})
-        return read_spans(spans).drop("start", "end")
+    def relisted(self, listing: DataFrame) -> "FileList":
+        """Other files on the same storage."""
+        return FileList(listing, self._storage, self._large_bytes)
 
     def paths(self) -> DataFrame:
-        return self._listing.select("path")
+        return self.listing.select("path", "size")
+
+    def only(self, chosen: DataFrame) -> "FileList":
+        return self.relisted(self.listing.join(chosen, "path", "left_semi"))
+
+    def ending(self, suffix: str) -> DataFrame:
+        """The listing of the data files with that ending."""
+        return self.listing.where(_has_data(suffix))
 
     def whole(self, suffix: str) -> DataFrame:
-        return self._first_bytes(self._chosen(suffix, large=False), F.col("size")).drop("location")
+        small = self.ending(suffix).where(F.col("size") <= self._large_bytes)
+        return self.read_heads(small, self._large_bytes).drop("location")
 
-    def large(self, suffix: str) -> DataFrame | None:
-        large = self._chosen(suffix, large=True)
-        return None if large.isEmpty() else self._first_bytes(large, F.lit(_HEAD_BYTES))
+    def large(self, suffix: str) -> "FileList | None":
+        large = self.ending(suffix).where(F.col("size") > self._large_bytes)
+        return None if large.isEmpty() else self.relisted(large)
 
+    def read_heads(self, files: DataFrame, count: int) -> DataFrame:
+        """Add ``content``: the first ``count`` bytes of each of the listed ``files``."""
+        bounds = {"start": F.lit(0).cast("long"), "end": F.least("size", F.lit(count))}
+        return self.read_spans(files.withColumns(bounds)).drop(*bounds)
 
-class FileFolder(FileList):
-    """All files below a folder, or a single file, with paths relative to it or to ``root``.
+    def read_spans(self, spans: DataFrame, whole_lines: bool = False) -> DataFrame:
+        """Add ``content``: the bytes from ``start`` up to ``end`` of the file at ``location``.
 
-    Spark's own reader lists the files and packs the small ones into even tasks. As everywhere in
-    Spark, names that start with a dot or an underscore are passed over.
-    """
+        With ``whole_lines``, a span holds the lines that begin in it, and ``start`` moves to the
+        first of them. A task holds only a few spans at a time.
+        """
+        unread = spans.withColumn("content", F.lit(None).cast("binary"))
+        spread = unread.repartition(parallelism(spans.sparkSession))
+        return spread.mapInArrow(partial(self._storage.read, whole_lines), unread.schema)
 
-    def __init__(
-        self, spark: SparkSession, folder: str, root: str = "", large_bytes: int = LARGE_BYTES
-    ):
-        root = root or (folder if Location(spark, folder).is_folder() else f"{folder}/..")
-        prefix = Location(spark, root).qualified().rstrip("/") + "/"
-        self._relative_path = F.substr("path", F.lit(len(prefix) + 1)).alias("path")
-        self._spark = spark
-        self._folder = folder
-
-        # The scan gives no row for an empty file, which must still be reported.
-        scan = self._scan("")
-        everything = [(unquote(uri).replace(":///", ":/"), 0) for uri in scan.inputFiles()]
-        listed = small_table(spark, everything, "path string, length long")
-        self._empty = listed.join(scan, "path", "left_anti")
-        listing = scan.select("path", "length").union(self._empty)
-        columns = [F.col("length").alias("size"), F.col("path").alias("location")]
-        super().__init__(listing.select(self._relative_path, *columns), large_bytes)
-
-    def _scan(self, suffix: str) -> DataFrame:
-        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.option("pathGlobFilter", f"*{suffix}").load(self._folder)
 
-    def whole(self, suffix: str) -> DataFrame:
-        small = self._scan(suffix).where(F.col("length") <= self.large_bytes)
-        empty = self._empty.where(F.col("path").endswith(suffix)).withColumn("content", F.lit(b""))
-        files = small.select(empty.columns).union(empty)
-        return files.select(self._relative_path, F.col("length").alias("size"), "content")
+def locate(spark: SparkSession, path: str) -> tuple[Storage, str]:
+    """The storage on which an existing ``path`` lies, behind any mounts, and its location there."""
+    scheme, authority, location = Location(spark, path).resolved()
+    settings = {} if scheme == "file" else storage_settings(spark)
+    return Storage(scheme, authority, settings), location
+
+
+class FileFolder(FileList):
+    """Every file below a folder, or a single file, with paths relative to it. Tasks list them."""
+
+    def __init__(self, spark: SparkSession, folder: str, large_bytes: int = LARGE_BYTES):
+        storage, top = locate(spark, folder)
+        size = None if Location(spark, folder).is_folder() else Location(spark, folder).size()
+        levels = [small_table(spark, [(top, size)], "location string, size long")]
+        while n_waiting := (waiting := levels[-1].where("size IS NULL")).count():
+            spread = waiting.repartition(min(n_waiting, parallelism(spark)))
+            entries = spread.mapInArrow(partial(storage.walk, ENTRIES_PER_TASK), waiting.schema)
+            levels.append(materialize(entries))
+        prefix = (top if size is None else posixpath.dirname(top)).rstrip("/") + "/"
+        path = F.substr("location", F.lit(len(prefix) + 1)).alias("path")
+        listing = stack(levels).where("size IS NOT NULL").select(path, "size", "location")
+        super().__init__(listing, storage, large_bytes)
 
 
 def in_blocks(text: Column, block_pattern: Column) -> Column:
@@ -147,35 +163,3 @@ def cut_into_spans(files: DataFrame, start: Column, end: Column, step: Column) -
     starts = F.when(end > start, F.sequence(start.cast("long"), end - 1, step.cast("long")))
     spans = files.withColumn("start", F.explode(starts))
     return spans.withColumn("end", F.least(F.col("start") + step, end))
-
-
-def read_spans(spans: DataFrame, whole_lines: bool = False) -> DataFrame:
-    """Add ``content``: the bytes from ``start`` up to ``end`` of the file at ``location``.
-
-    With ``whole_lines``, a span holds the lines that begin in it, and ``start`` moves to the first
-    of them. Spark has no reader for byte ranges, so tasks open the file through Arrow, which knows
-    local, HDFS, S3, GCS and Azure paths. A task holds one span at a time.
-    """
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def line_start(file: BufferedReader, offset: int) -> int:
-            if offset == 0:
-                return 0
-            file.seek(offset - 1)
-            return offset - 1 + len(file.readline())
-
-        for batch in batches:
-            for span in batch.to_pylist():
-                uri = quote(span["location"], safe=":/@").replace("s3a://", "s3://")
-                filesystem, path = fs.FileSystem.from_uri(uri)
-                with BufferedReader(filesystem.open_input_file(path)) as file:
-                    start, end = span["start"], span["end"]
-                    if whole_lines:
-                        start, end = line_start(file, start), line_start(file, end)
-                    file.seek(start)
-                    span.update(start=start, content=file.read(end - start))
-                yield pa.RecordBatch.from_pylist([span], batch.schema)
-
-    unread = spans.withColumn("content", F.lit(None).cast("binary"))
-    spread = unread.repartition(parallelism(spans.sparkSession))
-    return spread.mapInArrow(read, unread.schema)

@@ -1,54 +1,71 @@
 """Parquet tables that take repeated, interruptible updates.
 
-An update writes only its own rows, to a new folder, and then creates an empty marker file. Readers
-follow the markers, so they never see half an update, and an update whose id already has a marker is
-not applied again. Every so often the updates are folded into a new base. Nothing is ever rewritten
-or deleted, and a table has one writer at a time.
+An update writes only its own rows, to a new folder, and then a small numbered file that lists the
+folders now in force. Readers follow the newest list, so they never see half an update. A table has
+one writer at a time.
+
+Recent parts are folded together once they add up to the size of an older one, so a row is rewritten
+only a logarithmic number of times. A writer removes the superseded parts that it wrote itself, one
+fold later; :meth:`UpdatableTable.superseded_folders` names those left by earlier runs.
 """
 
+import json
 import uuid
 from abc import ABC, abstractmethod
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+from itertools import count
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from taxonrisk.domain import InputError
 from taxonrisk.runtime import Location
 
-UPDATES_PER_BASE = 16
-
-
-class _Part(NamedTuple):
-    """A committed folder of rows. A base has no ``update_id`` and replaces all earlier parts."""
+PARTS_PER_FOLD = 8
 
-    name: str
-    update_id: str
+# A table that is looked up by a column keeps the rows of each hash cell together, in row groups so
+# small that a scan for a few cells passes over nearly all of them.
+_CELL = "_cell"
+_CELLS = 1 << 16
+_LOOKUP_FORMAT = {"parquet.block.size": 128 << 10, "parquet.block.row.count.limit": 4096}
 
 
 class UpdatableTable(ABC):
     """The parts of one table; subclasses say how they add up to its rows."""
 
-    def __init__(self, spark: SparkSession, folder: str, updates_per_base: int = UPDATES_PER_BASE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        looked_up_by: str | None = None,
+        parts_per_fold: int = PARTS_PER_FOLD,
+    ):
         self._spark = spark
         self._folder = folder
-        self._updates_per_base = updates_per_base
-        self._schema: StructType | None = None
-        markers = sorted(Location(spark, f"{folder}/commits").children())
-        self._parts = [_Part(*map(unquote, marker.split("+"))) for marker in markers]
+        self._looked_up_by = looked_up_by
+        self._parts_per_fold = parts_per_fold
+        self._own_parts: set[str] = set()
+        self._commits = self._count_commits()
+        self._state = {"parts": {}, "update_id": None, "schema": None}
+        if self._commits:
+            self._state = json.loads(self._commit_file(self._commits - 1).read_text())
 
     @abstractmethod
+    def _combined(self, parts: Sequence[str]) -> DataFrame:
+        """What consecutive parts add up to."""
+
     def read(self) -> DataFrame:
         """The table's rows as of the last update that this object has seen."""
+        return self._combined(self._live_parts())
 
     def exists(self) -> bool:
-        return bool(self._parts)
+        return bool(self._commits)
 
     def has_update(self, update_id: str) -> bool:
-        return any(part.update_id == update_id for part in self._parts)
+        return update_id == self._state["update_id"] or self._receipt(update_id).exists()
 
     def update(self, rows: DataFrame, update_id: str) -> None:
         """Apply ``rows``, unless an update with this id has been applied before."""
@@ -56,57 +73,105 @@ class UpdatableTable(ABC):
             raise ValueError("an update needs an id")
         if self.has_update(update_id):
             return
+        # The newest id is in the commit itself. Earlier ones get a receipt, which is never listed.
+        if self.exists() and not (receipt := self._receipt(self._state["update_id"])).exists():
+            receipt.create_file("")
         # Folding comes first, so that the newest update always stays readable on its own.
-        if self.exists() and len(self._live_parts()) > self._updates_per_base:
-            self._commit(self.read(), "")
-        self._commit(rows, update_id)
+        parts = self._folded() | self._write(rows, "update")
+        state = {"parts": parts, "update_id": update_id, "schema": rows.schema.jsonValue()}
+        self._commit_file(self._commits).create_file(json.dumps(state))
+        self._state = state
+        self._commits += 1
 
     def rows_of(self, update_id: str) -> DataFrame:
-        """The rows that an applied update brought."""
-        return self._scan([part for part in self._parts if part.update_id == update_id])
+        """The rows that the last update brought. For an earlier one, all rows are returned."""
+        parts = self._live_parts()
+        return self._scan(parts[-1:] if update_id == self._state["update_id"] else parts)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that a later base covers; housekeeping may remove them between runs."""
-        return [self._path(part) for part in self._parts[: -len(self._live_parts())]]
-
-    def _path(self, part: _Part) -> str:
-        return f"{self._folder}/parts/{part.name}"
-
-    def _commit(self, rows: DataFrame, update_id: str) -> None:
-        part = _Part(f"{len(self._parts):010d}-{uuid.uuid4().hex}", update_id)
-        rows.write.parquet(self._path(part))
-        marker = f"{part.name}+{quote(update_id, safe='')}"
-        Location(self._spark, f"{self._folder}/commits/{marker}").create_empty_file()
-        self._parts.append(part)
-        self._schema = rows.schema
-
-    def _live_parts(self) -> list[_Part]:
-        if not self._parts:
-            raise InputError(f"{self._folder} holds no table yet")
-        bases = [i for i, part in enumerate(self._parts) if not part.update_id]
-        return self._parts[max(bases, default=0) :]
+        """Folders that are no longer read; housekeeping may remove them between runs."""
+        written = Location(self._spark, f"{self._folder}/parts").children()
+        return [self._path(part) for part in sorted(set(written) - set(self._state["parts"]))]
+
+    def _count_commits(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last one."""
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*map(self._path, parts))
+        def is_absent(number: int) -> bool:
+            return not self._commit_file(number).exists()
+
+        beyond = next(filter(is_absent, (2**i for i in count())))
+        return bisect_left(range(beyond), True, key=is_absent)
+
+    def _commit_file(self, number: int) -> Location:
+        return Location(self._spark, f"{self._folder}/commits/{number}")
+
+    def _receipt(self, update_id: str) -> Location:
+        return Location(self._spark, f"{self._folder}/applied/id-{quote(update_id, safe='')}")
+
+    def _path(self, part: str) -> str:
+        return f"{self._folder}/parts/{part}"
+
+    def _live_parts(self) -> list[str]:
+        if not self.exists():
+            raise InputError(f"{self._folder} holds no table yet")
+        return list(self._state["parts"])
+
+    def _cell(self) -> Column:
+        return F.pmod(F.xxhash64(self._looked_up_by), F.lit(_CELLS)).cast("int").alias(_CELL)
+
+    def _write(self, rows: DataFrame, kind: str) -> dict[str, int]:
+        """Store a part, whose name sorts after all earlier ones, and return it with its size."""
+        part = f"{self._commits:010d}-{kind}-{uuid.uuid4().hex}"
+        writer = rows.write
+        if self._looked_up_by:
+            by_cell = rows.select("*", self._cell()).hint("rebalance", _CELL)
+            writer = by_cell.sortWithinPartitions(_CELL).write.options(**_LOOKUP_FORMAT)
+        writer.parquet(self._path(part))
+        self._own_parts.add(part)
+        return {part: Location(self._spark, self._path(part)).size()}
+
+    def _folded(self) -> dict[str, int]:
+        """The parts in force, with the newest ones folded into one if enough of them are due."""
+        parts = self._state["parts"]
+        names, sizes = list(parts), list(parts.values())
+        first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes))
+        if len(names) - first < self._parts_per_fold:
+            return parts
+        for superseded in self._own_parts - set(names):
+            Location(self._spark, self._path(superseded)).remove()
+        self._own_parts &= set(names)
+        return dict(zip(names[:first], sizes)) | self._write(self._combined(names[first:]), "fold")
+
+    def _scan(self, parts: Sequence[str], near: DataFrame | None = None) -> DataFrame:
+        """The rows of ``parts``; given ``near``, just those that share a cell with one of its."""
+        schema = StructType.fromJson(self._state["schema"])
+        if near is None:
+            return self._spark.read.schema(schema).parquet(*map(self._path, parts))
+        cells = [str(row[0]) for row in near.select(self._cell()).distinct().collect()]
+        reader = self._spark.read.schema(schema.add(_CELL, "integer"))
+        rows = reader.parquet(*map(self._path, parts))
+        return rows.where(f"{_CELL} IN ({', '.join(cells) or -1})").drop(_CELL)
 
 
 class KeyedTable(UpdatableTable):
     """A table whose updates are upserts: each row replaces the one with the same ``key``."""
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], **options: int):
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], **options):
         super().__init__(spark, folder, **options)
         self._key = list(key)
 
-    def base(self) -> DataFrame:
-        """The rows as first written or last folded. Unlike :meth:`read`, this is a plain scan."""
-        return self._scan(self._live_parts()[:1])
+    def base(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as first written or last folded. Unlike :meth:`read`, this is a plain scan.
 
-    def read(self) -> DataFrame:
-        base, later = self.base(), self._live_parts()[1:]
-        if not later:
+        With ``near``, it reads little more than the rows whose looked-up value occurs there.
+        """
+        return self._scan(self._live_parts()[:1], near)
+
+    def _combined(self, parts: Sequence[str]) -> DataFrame:
+        base = self._scan(parts[:1])
+        if len(parts) == 1:
             return base
-        changes = self._scan(later)
+        changes = self._scan(parts[1:])
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_part"))
         newest = (
             changes.withColumn("_part", F.col("_metadata.file_path"))
@@ -121,15 +186,20 @@ class TallyTable(UpdatableTable):
     """A table whose updates are partial aggregates, which ``merge`` combines."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        merge: Callable[[DataFrame], DataFrame],
-        **options: int,
+        self, spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame], **options
     ):
         super().__init__(spark, folder, **options)
         self._merge = merge
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The merged tallies. ``narrow`` can drop unwanted groups before they are merged."""
-        return self._merge(narrow(self._scan(self._live_parts())))
+    def _combined(self, parts: Sequence[str]) -> DataFrame:
+        return self._merge(self._scan(parts))
+
+    def touched_by(self, update_id: str) -> DataFrame:
+        """The merged tallies of the looked-up values that occur in an applied update."""
+        *earlier, newest = self._live_parts()
+        if update_id != self._state["update_id"] or not earlier:
+            return self.read()
+        brought = self._scan([newest])
+        touched = brought.select(self._looked_up_by).distinct()
+        before = self._scan(earlier, brought).join(touched, self._looked_up_by, "left_semi")
+        return self._merge(brought.unionByName(before))

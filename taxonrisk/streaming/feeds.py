@@ -3,8 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from taxonrisk.runtime import temporary_scratch
+
 SIGHTINGS = """
     occurrence_id long, species string, decimallatitude string, decimallongitude string,
     countrycode string, eventdate date
@@ -21,8 +24,6 @@ SCENARIOS = """
 """
 PACKED_FILES = "path string, content binary"
 
-_RAW_FILES = "path string, modificationTime timestamp, length long, content binary"
-
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark passes over files stamped more than a week before the newest one it has seen.
@@ -37,13 +38,14 @@ def parquet_feed(
     return _reader(spark, schema, files_per_batch).parquet(folder)
 
 
-def range_file_feed(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """``path``, ``size`` and ``location`` of the DBF and CSV files that land below ``folder``."""
-    reader = _reader(spark, _RAW_FILES, files_per_batch).option("pathGlobFilter", "*.{dbf,csv}")
-    landed = reader.format("binaryFile").load(folder)
-    return landed.selectExpr("path", "length AS size", "path AS location")
+def range_file_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per batch that names the ``folder`` in which to look for newly landed raw files.
+
+    Spark's file stream would hide empty files and names that start with a dot or an underscore, so
+    the job lists the folder itself. A file must be complete when it appears under its name.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return ticks.load().select(F.lit(folder).alias("folder"))
 
 
 def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
@@ -59,5 +61,9 @@ def start_updating(
     interval: str | None,
 ) -> StreamingQuery:
     """Pass each batch to ``update`` with an id that is the same when the batch is replayed."""
-    writer = stream.writeStream.outputMode("update")
-    return start(writer.foreachBatch(lambda rows, n: update(rows, f"batch-{n}")), folder, interval)
+
+    def apply(rows: DataFrame, number: int) -> None:
+        with temporary_scratch(stream.sparkSession):
+            update(rows, f"batch-{number}")
+
+    return start(stream.writeStream.outputMode("update").foreachBatch(apply), folder, interval)

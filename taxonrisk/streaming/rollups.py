@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from taxonrisk.operators.sightings import usable_sightings
 from taxonrisk.plans.incremental import RANGE_ROLLUP, SIGHTING_ROLLUP, StoredRollup
 from taxonrisk.sources.deliveries import read_range_files, skipped_range_files
-from taxonrisk.sources.files import FileList, FileTable
+from taxonrisk.sources.files import FileFolder, FileList, FileTable
 from taxonrisk.sources.updatable import KeyedTable
 from taxonrisk.streaming.feeds import start_updating
 
@@ -38,18 +38,29 @@ def skipped_files(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/skipped_files", ["path"])
 
 
+def _newly_landed(files: FileFolder, seen: KeyedTable, batch_id: str) -> FileList:
+    """The files that no earlier batch took. A batch that is replayed gets the same ones again."""
+    listing = files.listing
+    seen.update(listing.join(seen.read(), "path", "anti") if seen.exists() else listing, batch_id)
+    return files.relisted(seen.rows_of(batch_id))
+
+
 def start_range_rollup(
     files: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert the features of every species that a batch of range files touches.
 
-    ``files`` is a stream of packed files or of their locations. Unusable ones stop nothing.
+    ``files`` is a stream of packed files, or a ``range_file_feed``. Unusable ones stop nothing.
     """
     spark = files.sparkSession
     table, skipped = range_features(spark, folder), skipped_files(spark, folder)
+    seen = KeyedTable(spark, f"{folder}/seen_files", ["path"])
 
     def update(batch: DataFrame, batch_id: str) -> None:
-        landed = FileTable(batch) if "content" in batch.columns else FileList(batch)
+        if "content" in batch.columns:
+            landed = FileTable(batch)
+        else:
+            landed = _newly_landed(FileFolder(spark, batch.first().folder), seen, batch_id)
         skipped.update(skipped_range_files(landed), batch_id)
         if count := skipped.rows_of(batch_id).count():
             log.warning("skipped %d files of %s; see %s/skipped_files", count, batch_id, folder)

@@ -9,6 +9,9 @@ from taxonrisk.queries import learning
 from taxonrisk.runtime import session_builder
 from tests import awkward_tables
 
+# Tests plan many queries and run each on few rows, so thorough compilation never pays.
+QUICK_STARTING_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory) -> SparkSession:
@@ -17,6 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_STARTING_JVM)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()

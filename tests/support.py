@@ -84,11 +84,11 @@ def final_plan(rows: DataFrame) -> str:
 
 def stop_before_commit(table: str) -> AbstractContextManager:
     """Fail after rows were written to the updatable table of that name, but before they count."""
-    create = Location.create_empty_file
+    create = Location.create_file
 
-    def create_or_stop(marker: Location) -> None:
-        if f"/{table}/commits/" in marker.qualified():
+    def create_or_stop(file: Location, text: str) -> None:
+        if f"/{table}/commits/" in file.qualified():
             raise OSError("a stop made up for the test")
-        create(marker)
+        create(file, text)
 
-    return mock.patch.object(Location, "create_empty_file", create_or_stop)
+    return mock.patch.object(Location, "create_file", create_or_stop)

@@ -6,6 +6,7 @@ import pytest
 
 from taxonrisk.cli import main
 from taxonrisk.plans.batch_analysis import run_batch_analysis
+from taxonrisk.queries import files
 from taxonrisk.sources.tables import read_csv, read_table
 from tests.support import assert_same_rows
 
@@ -53,6 +54,27 @@ def test_the_dashboard_takes_model_results_and_a_group_size(spark, analysed, tmp
     assert 10 <= sizes.min() < 50
 
 
+def test_a_release_describes_its_published_dataset(spark, sample_folder, analysed):
+    release = files.dashboard_release(spark, sample_folder).toPandas().groupby("part")
+    features = read_table(spark, analysed, "feature_table").toPandas()
+    totals = release.n_species.sum()
+    assert totals["category"] == len(features)
+    assert totals["histogram"] == len(features.query("threatened == 1 and range_area > 0"))
+    for row in release.get_group("order").itertuples():
+        members = features[features.order_final == row.item]
+        assert row.n_species == members.scientific_name.count() >= 20
+        assert row.figure == pytest.approx(100 * members.threatened.mean())
+    scores = release.get_group("metric").set_index("item").score
+    assert len(scores) == 15 and scores["Random Forest/roc_auc"] > 0.6
+    assert release.get_group("serving").score.item() > 0.6
+
+
+def test_no_chosen_status_empties_the_histogram_alone(spark, analysed, tmp_path):
+    main(["dashboard", f"{analysed}/feature_table.parquet", str(tmp_path), "--statuses"])
+    assert read_table(spark, str(tmp_path), "range_histogram").isEmpty()
+    assert read_table(spark, str(tmp_path), "range_bucket_profile").count() == 5
+
+
 def test_training_scoring_and_searching(spark, sample_folder, analysed, tmp_path, capsys):
     features = f"{analysed}/feature_table.parquet"
     model, output = f"{tmp_path}/model", str(tmp_path)

@@ -9,8 +9,9 @@ import pytest
 from taxonrisk.domain import InputError
 from taxonrisk.operators.ranges import union_range_sources
 from taxonrisk.operators.taxonomy import filter_group, group_threat_rates
-from taxonrisk.plans.feature_build import Sources, build_feature_table, build_from_files
+from taxonrisk.plans.feature_build import Sources, build_feature_table
 from taxonrisk.plans.feature_export import read_published_features
+from taxonrisk.plans.ingest import build_from_files
 from taxonrisk.sources.tables import read_table, write_csv
 from tests import plain_readers as plain
 from tests.support import arrow_table, assert_same_rows, frame
@@ -94,7 +95,7 @@ def test_a_rebuild_from_the_catalogue_alone_replaces_only_its_own_tables(spark,
     assert not [name for name in features.columns if "gbif" in name or name.startswith("lat_")]
     assert read_table(spark, output, "skipped_files").isEmpty()
     assert (tmp_path / "out/notes.txt").exists()
-    assert "no range source" in caplog.text and "sightings does not exist" in caplog.text
+    assert "no range source" in caplog.text and "holds no sightings" in caplog.text
 
 
 def test_a_missing_catalogue_stops_the_build(spark, tmp_path):

@@ -9,9 +9,10 @@ import struct
 import pytest
 
 from taxonrisk.domain import InputError
-from taxonrisk.sources import deliveries
+from taxonrisk.runtime import storage_settings
+from taxonrisk.sources import deliveries, storage
 from taxonrisk.sources.dbf import describe_dbf, read_dbf, scan_dbf
-from taxonrisk.sources.delimited import describe_delimited, read_delimited
+from taxonrisk.sources.delimited import describe_delimited, read_delimited, read_headers
 from taxonrisk.sources.files import FileFolder, FileTable
 from taxonrisk.sources.tables import read_csv, write_csv
 from tests import plain_readers as plain
@@ -105,6 +106,41 @@ def test_a_single_file_can_stand_for_a_folder(spark, tmp_path):
     assert_same_rows(records.select("path", "a"), [("wanted.csv", "1")])
 
 
+def test_a_header_is_read_to_its_end_however_late(file_set):
+    late = b"\n" * 1_200_000 + b'"' + b"x\n" * 20_000 + b'",b\n1,2\n'
+    files = file_set({"late.csv": late}, large_bytes=400_000)
+    assert_same_rows(read_delimited(files, ",", ABC).select("row_no", "b"), [(1, "2")])
+    assert read_headers(files, ",").first().header[-1] == "b"
+
+
+@pytest.mark.parametrize("large_bytes", [23, 1 << 20])
+def test_a_mounted_folder_gives_the_same_rows_at_any_size(spark, tmp_path, large_bytes):
+    folder = plain.unpack({"_x/.a.csv": b"a\n" + b"1\n" * 100, "_SUCCESS": b""}, tmp_path)
+    mount = f"fs.viewfs.mounttable.size{large_bytes}.link./raw"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, f"file://{folder}")
+    files = FileFolder(spark, f"viewfs://size{large_bytes}/raw", large_bytes)
+    described = describe_delimited(files, ",")
+    assert_same_rows(described.select("path", "n_records"), [("_x/.a.csv", 100)])
+
+
+def test_a_wide_tree_is_listed_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("taxonrisk.sources.files.ENTRIES_PER_TASK", 2)
+    contents = {f"{a}/{b}/{c}.csv": b"x" * c for a in "_.x" for b in "pq" for c in range(3)}
+    listed = FileFolder(spark, plain.unpack(contents, tmp_path)).paths()
+    assert_same_rows(listed, [(path, len(content)) for path, content in contents.items()])
+
+
+def test_tasks_get_the_storage_settings_of_the_session(spark, monkeypatch):
+    # The keys are made up for the test, and no client is opened.
+    session = spark.newSession()
+    session.conf.set("fs.s3a.access.key", "for-all")
+    session.conf.set("fs.s3a.secret.key", "for-all")
+    session.conf.set("fs.s3a.bucket.maps.access.key", "for-maps")
+    monkeypatch.setattr(storage.fs, "S3FileSystem", dict)
+    client = storage.Storage("s3a", "maps", storage_settings(session)).connect()
+    assert client == {"access_key": "for-maps", "secret_key": "for-all"}
+
+
 def test_dbf_values_by_field_type(file_set):
     fields = [("Sci Name", "C", 6), ("N", "N", 5), ("F", "F", 5), ("L", "L", 1), ("D", "D", 8)]
     records = [
@@ -252,6 +288,13 @@ def test_a_catalogue_file_without_required_columns_is_named(content):
         deliveries.read_catalogue_files(FileTable(files))
 
 
+def test_the_number_of_catalogue_columns_can_be_bounded():
+    files = FileTable(frame("path string, content binary", [("a", CATALOGUE_HEADER + b",x")]))
+    assert "x" in deliveries.read_catalogue_files(files, max_columns=7).columns
+    with pytest.raises(InputError, match="over 6 columns"):
+        deliveries.read_catalogue_files(files, max_columns=6)
+
+
 def test_published_csv_returns_any_text_unchanged(spark, tmp_path):
     rng = random.Random(9)
     alphabet = ['"', '""', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "x", "é", "\xa0", "\0"]

@@ -1,10 +1,14 @@
 """The queries over raw files agree with record-at-a-time readers on the sample delivery."""
 
 import math
+import re
 
-from taxonrisk.plans.feature_build import build_from_files
+from pyspark.sql import DataFrameWriter
+
+from taxonrisk.plans import ingest
+from taxonrisk.plans.ingest import build_from_files
 from taxonrisk.queries import files
-from taxonrisk.sources.deliveries import CATALOGUE_COLUMNS
+from taxonrisk.sources.deliveries import CATALOGUE_COLUMNS, Layout
 from taxonrisk.sources.tables import read_table
 from tests import plain_readers as plain
 from tests.support import assert_same_rows
@@ -84,3 +88,39 @@ def test_a_folder_tree_gives_what_the_packed_files_give(spark, sample_folder, tm
     )
     skipped = read_table(spark, loose, "skipped_files")
     assert_same_rows(skipped, files.skipped_files(spark, sample_folder))
+
+
+def test_every_file_of_a_flat_folder_is_loaded_or_reported(spark, tmp_path):
+    table = plain.dbf_bytes([("sci_name", "C", 8)], [(" ", "Aus"), (" ", "Nus")])
+    header = b"scientific_name,category,class_name,order_name,family_name,genus_name\n"
+    account = {
+        "_list.csv": (header + b"Aus,VU\nBus,DD\n", "catalogue", "loaded", 2, 1),
+        "seen.tsv": (b"species\nAus\naus\nBus\n", "sightings", "counts_only", 3, 2),
+        "_b.csv": (b"sci_name\nAus\n", "range", "loaded", 1, 1),
+        "_2024/a.dbf": (table, "range", "loaded", 2, 1),
+        "MAMMALS/.m.dbf": (table, "range", "loaded", 2, 1),
+        "MAMMALS/void.dbf": (b"", "range", "unreadable", 0, 0),
+        "MAMMALS/m.prj": (b"x", "other", "ignored", 0, 0),
+        "_SUCCESS": (b"", "other", "ignored", 0, 0),
+    }
+    raw = plain.unpack({path: facts[0] for path, facts in account.items()}, tmp_path / "raw")
+    layout, output = Layout("_list.csv", "_b.csv", "*.tsv"), str(tmp_path / "out")
+    features = build_from_files(spark, raw, output, layout, account=True)
+    assert_same_rows(features.select("num_spatial_records", "gbif_occurrence_count"), [(3, 2)])
+    expected = [(path, len(content), *rest) for path, (content, *rest) in account.items()]
+    assert_same_rows(read_table(spark, output, ingest.FILE_ACCOUNT), expected)
+    skipped = read_table(spark, output, ingest.SKIPPED_FILES)
+    assert_same_rows(skipped, [("MAMMALS/void.dbf", "shorter than a dBase header")])
+
+
+def test_a_build_parses_each_kind_of_file_once(spark, sample_folder, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    build_from_files(spark, sample_folder, str(tmp_path))
+    cuts_into_blocks = re.findall(r"Generate posexplode.*\[nth#\d+, block#", "".join(plans))
+    assert len(cuts_into_blocks) == len(["catalogue", "range DBF", "range CSV", "sightings"])

@@ -6,10 +6,10 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from taxonrisk.domain import InputError
+from taxonrisk.domain import KEY, InputError
 from taxonrisk.operators.sightings import usable_sightings
 from taxonrisk.plans.feature_build import Sources
-from taxonrisk.plans.incremental import RefreshableFeatures
+from taxonrisk.plans.incremental import SIGHTING_ROLLUP, RefreshableFeatures, StoredRollup
 from taxonrisk.sources.tables import read_table
 from taxonrisk.sources.updatable import KeyedTable, TallyTable
 from tests.support import assert_same_rows, frame, stop_before_commit
@@ -24,8 +24,8 @@ def total(rows):
 def test_tables_stay_right_across_replays_and_new_bases(spark, tmp_path):
     def reopened():
         return (
-            KeyedTable(spark, f"{tmp_path}/keyed", ["k"], updates_per_base=3),
-            TallyTable(spark, f"{tmp_path}/tally", total, updates_per_base=3),
+            KeyedTable(spark, f"{tmp_path}/keyed", ["k"], parts_per_fold=3),
+            TallyTable(spark, f"{tmp_path}/tally", total, parts_per_fold=3),
         )
 
     rng, latest, totals = random.Random(2), {}, {}
@@ -39,11 +39,44 @@ def test_tables_stay_right_across_replays_and_new_bases(spark, tmp_path):
         keyed, tally = reopened()
         assert_same_rows(keyed.read(), latest.items())
         assert_same_rows(tally.read(), totals.items())
-    assert len(keyed.superseded_folders()) == 8
+    assert len(keyed.superseded_folders()) >= 6
     read = keyed.read().inputFiles()
     assert not [file for file in read for folder in keyed.superseded_folders() if folder in file]
 
 
+def test_a_writer_clears_away_its_own_superseded_parts_and_spares_a_large_base(spark, tmp_path):
+    table = TallyTable(spark, str(tmp_path), total, parts_per_fold=2)
+    table.update(spark.range(50_000).selectExpr("md5(string(id)) AS k", "id AS n"), "base")
+    [base] = (tmp_path / "parts").iterdir()
+    for step in range(14):
+        table.update(frame(PAIRS, [("a", 1)]), str(step))
+    assert base.exists() and len(list((tmp_path / "parts").iterdir())) <= 7
+    assert table.read().where("k = 'a'").first().n == 14
+
+
+def records_read(spark, job_group: str) -> int:
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(s).inputRecords() for s in stages)
+
+
+def test_a_small_delivery_reads_a_small_part_of_a_large_state(spark, tmp_path):
+    def sightings(step: int):
+        return usable_sightings(spark.range(0, 500_000, step).selectExpr("string(id) AS species"))
+
+    table = StoredRollup(spark, str(tmp_path), SIGHTING_ROLLUP)
+    table.add(sightings(1), "everything")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "ten rows")
+    table.add(sightings(50_000), "ten rows")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 10 < records_read(spark, "ten rows") < 50_000
+    twice = table.read().where("gbif_occurrence_count = 2").select(KEY)
+    assert_same_rows(twice, sightings(50_000).select(KEY))
+
+
 def test_reading_a_table_that_was_never_written(spark, tmp_path):
     with pytest.raises(InputError, match="holds no table"):
         KeyedTable(spark, str(tmp_path), ["k"]).read()

@@ -76,10 +76,11 @@ def test_vectors_for_unseen_empty_constant_and_infinite_inputs():
     }
 
 
-def test_an_oversized_vocabulary_is_refused(monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_TAXA", 10)
-    with pytest.raises(InputError, match="more than 10 taxa"):
-        encoding.TaxonEncoder.fit(frame(TINY, [(i, "c", "o", str(i), 0.0) for i in range(20)]))
+def test_an_oversized_vocabulary_is_refused():
+    rows = frame(TINY, [(i, "c", "o", str(i), 0.0) for i in range(20)])
+    assert encoding.TaxonEncoder.fit(rows, max_taxa=22).width == 22
+    with pytest.raises(InputError, match="22 taxa"):
+        encoding.TaxonEncoder.fit(rows, max_taxa=21)
 
 
 def test_balanced_weights():
@@ -134,6 +135,45 @@ def test_the_forest_predicts_held_out_species_and_reports_on_them(spark, feature
     matrix = read_table(spark, str(tmp_path), "confusion_matrix")
     assert matrix.where("actual = 1 AND predicted = 1").first().share == pytest.approx(recall)
 
+    lines = training.forest_holdout_report(features).toPandas().set_index("line")
+    for label, line in enumerate(["Not Threatened", "Threatened"]):
+        cells = np.bincount(test.predicted[test.threatened == label]).tolist()
+        assert lines.loc[line, ["n_predicted_0", "n_predicted_1"]].tolist() == cells
+        n_predicted = (test.predicted == label).sum()
+        assert lines.precision[line] == pytest.approx(cells[label] / n_predicted)
+    assert lines.recall["macro avg"] > 0.62
+
+
+def test_the_forest_splits_on_rare_taxa_among_a_million_rows(spark):
+    rows = spark.range(1_000_000).selectExpr(
+        "id AS row_id",
+        "'c' AS class_final",
+        "'o' AS order_final",
+        "IF(id < 160, 'rare ' || id % 16, 'usual ' || id % 20) AS family_final",
+        "0D AS x",
+        "int(id < 160) AS threatened",
+    )
+    model = Trainer(rows, {0: 999_840, 1: 160}, ["x"]).forest(trees=12)
+    weights = model.classifier.featureImportances.toArray()[2:]
+    used = [name for name, w in zip(model.encoder.taxa.vocabulary["family_final"], weights) if w]
+    assert sum(name.startswith("rare") for name in used) == 16
+
+
+def test_reassessment_scores_each_fold_by_the_minimiser_of_the_others(spark, sample_folder, inputs):
+    found = by_row_id(learning.reassessment_candidates(spark, sample_folder))
+    assert found.groupby("scientific_name_clean").fold.nunique().max() == 1
+    assert found.fold[found.scientific_name_clean.isna()].nunique() > 1
+    assert pairwise_auc(list(zip(found.threatened, found.probability))) > 0.77
+    train = found.fold != 3
+    matrix = dense_matrix(inputs, train)
+    beta = LogisticObjective(matrix[train], inputs.threatened[train]).minimiser()
+    exact = 1 / (1 + np.exp(-beta[0] - matrix[~train].to_numpy() @ beta[1:]))
+    assert np.abs(found.probability[~train] - exact).mean() < 0.005
+    doubtful = found.query("threatened == 0 and probability >= 0.5")
+    ranks = doubtful.sort_values("probability", ascending=False, kind="stable")["rank"]
+    assert ranks.tolist() == list(range(1, found.candidate.sum() + 1))
+    assert found["rank"].count() == len(doubtful)
+
 
 def test_model_comparison(spark, sample_folder, features, tmp_path):
     comparison = training.compare_models(features, str(tmp_path))

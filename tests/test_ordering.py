@@ -41,7 +41,7 @@ def test_edges_equal_numpy_quantiles_in_every_group():
 def test_numbering_runs_on_across_partitions(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     words = [str(i) for i in range(3000)]
-    numbered = numbered_in_order(frame("word string", zip(words)), "word", "place")
+    numbered = numbered_in_order(frame("word string", zip(words)), ["word"], "place")
     assert_same_rows(numbered.select("place", "word"), enumerate(sorted(words), 1))
 
 
@@ -92,7 +92,8 @@ def test_histogram_step(span, step):
 
 def test_the_histogram_keeps_infinite_areas():
     histogram = range_size.range_histogram(species([1, 5, INF])).orderBy("bin_index").collect()
-    assert [row.bin_index for row in histogram[:2]] == [10, 50]
+    assert [row.bin_index for row in histogram] == [10, 50, 51]
+    assert [row.bin_end for row in histogram] == pytest.approx([1.1, 5.1, INF])
     assert [row.n_species for row in histogram] == [1, 1, 1]
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxonrisk import runtime
+from taxonrisk.domain import KEY
 from taxonrisk.models.classifiers import ThreatModel
 from taxonrisk.models.inputs import ALL_INPUTS
 from taxonrisk.operators import joins
@@ -55,6 +56,15 @@ def test_a_name_with_a_third_of_the_catalogue_is_salted(spark, configure, always
     assert max(rows_per_task) < 2 * 60_000 / 32
 
 
+def test_only_hot_keys_are_salted_and_in_proportion(spark, configure, always_salted):
+    configure({"spark.sql.shuffle.partitions": 2000})
+    rows = spark.range(240_000, numPartitions=2)
+    assert joins.find_salt(rows, "id", ["id"]) is None
+    key = F.expr("CASE WHEN id < 80000 THEN -1 WHEN id < 86000 THEN NULL ELSE id END")
+    salt = joins.find_salt(rows.withColumn("key", key), "key", ["id"])
+    assert sorted(salt.ways.values()) == [100, 1334]
+
+
 @hot_or_null
 @pytest.mark.parametrize("sighted", [False, True])
 def test_adaptive_execution_can_split_an_unsalted_name(spark, configure, hot_name, sighted):
@@ -89,10 +99,16 @@ def test_a_report_reads_only_the_columns_it_needs(spark, sample_folder, configur
     configure({"spark.sql.maxMetadataStringLength": 1000})
     plan = final_plan(reports.top_threatened_orders(spark, sample_folder))
     read = set(re.findall(r"(\w+):string", " ".join(re.findall(r"ReadSchema: (\S+)", plan))))
-    assert read == {"scientific_name", "sci_name", "category", "order_name", "order_"}
+    assert read - {KEY} == {"scientific_name", "sci_name", "category", "order_name", "order_"}
     assert "occurrences" not in plan
 
 
+def test_with_its_gaps_stored_a_report_scans_the_catalogue_once(spark, sample_folder, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    plan = final_plan(reports.top_threatened_orders(spark, sample_folder))
+    assert plan.count("species_catalogue.parquet") == 1
+
+
 def test_scoring_reads_only_the_inputs(spark, awkward_folder, model_folder, configure):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     scored = ThreatModel.load(model_folder).score(features.feature_table(spark, awkward_folder))
@@ -123,6 +139,17 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_scratch_blocks_remove_what_was_stored_in_them_and_nothing_else(spark):
+    def is_stored(rows) -> bool:
+        return runtime.Location(spark, rows.inputFiles()[0]).exists()
+
+    with runtime.Scratch(spark) as scratch:
+        brief, lasting = scratch.store(spark.range(3)), runtime.materialize(spark.range(3))
+    with runtime.temporary_scratch(spark):
+        stored = runtime.run_concurrently(spark, {"copy": lambda: runtime.materialize(lasting)})
+    assert [is_stored(rows) for rows in (brief, lasting, stored["copy"])] == [False, True, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default=None: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -47,6 +47,7 @@ STATED_QUERIES = [
     (reports.most_threatened_group, reports_sql.MOST_THREATENED_GROUP),
     (reports.group_composition, reports_sql.GROUP_COMPOSITION),
     (reports.most_threatened_order_species, reports_sql.MOST_THREATENED_ORDER_SPECIES),
+    (reports.country_threat_profile, reports_sql.COUNTRY_THREAT_PROFILE),
     (reports.taxonomy_domains, reports_sql.TAXONOMY_DOMAINS),
     (reports.range_quantile_bins, reports_sql.RANGE_QUANTILE_BINS),
     (reports.range_bucket_profile, reports_sql.RANGE_BUCKET_PROFILE),
@@ -71,6 +72,7 @@ STATED_QUERIES = [
     (learning.standardize_numeric, learning_sql.STANDARDIZE_NUMERIC),
     (learning.balanced_weights, learning_sql.BALANCED_WEIGHTS),
     (learning.majority_baseline, learning_sql.MAJORITY_BASELINE),
+    (learning.scenario_validation, learning_sql.SCENARIO_VALIDATION),
 ]
 
 

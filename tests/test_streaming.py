@@ -62,6 +62,8 @@ def test_sighting_rollup(spark, awkward_folder, tmp_path):
 
 def test_range_rollup_takes_up_raw_files_however_old(spark, sample_folder, tmp_path):
     files = plain.packed_files(sample_folder, "range_files")
+    files["_x/_b.dbf"] = plain.dbf_bytes([("sci_name", "C", 8)], [(" ", "Hiddenus")])
+    files["void.dbf"] = b""
     raw = tmp_path / "raw"
 
     def deliver(part: int) -> None:
@@ -76,8 +78,9 @@ def test_range_rollup_takes_up_raw_files_however_old(spark, sample_folder, tmp_p
     output = run_with_stops(deliver, start, tmp_path)
     expected = [(name, *values) for name, values in plain.range_rollup(files).items()]
     assert_same_rows(rollups.range_features(spark, output).read(), expected)
-    reasons = {row.reason for row in rollups.skipped_files(spark, output).read().collect()}
-    assert {"cut short", "no species name column"} <= reasons
+    reasons = dict(rollups.skipped_files(spark, output).read().collect())
+    assert {"cut short", "no species name column"} <= set(reasons.values())
+    assert reasons["void.dbf"] == "shorter than a dBase header"
 
 
 def test_sighting_coverage(spark, awkward_folder, tmp_path):
