@@ -46,8 +46,8 @@ class ChatTemplate:
 
         def read(turn: Column) -> Column:
             parts = F.split(turn, re.escape(self.separator))
-            role = F.substr(parts[0], F.lit(len(self.begin) + 1))
-            return F.struct(self.unescape(role).alias("role"), self.unescape(parts[1]).alias("text"))
+            role = self.unescape(F.substr(parts[0], F.lit(len(self.begin) + 1)))
+            return F.struct(role.alias("role"), self.unescape(parts[1]).alias("text"))
 
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.end)), ""), read)
 

@@ -119,7 +119,8 @@ def _render(turns: DataFrame, template: ChatTemplate, loss_roles: Sequence[str])
     written = escaped.withColumn(
         "piece", F.concat(template.header(F.col("role")), "body", F.lit(template.end))
     )
-    end = F.sum(F.length("piece")).over(Window.partitionBy(*path).orderBy("turn")) - len(template.end)
+    so_far = Window.partitionBy(*path).orderBy("turn")
+    end = F.sum(F.length("piece")).over(so_far) - len(template.end)
     span = F.struct((end - F.length("body")).alias("start"), end.alias("end"))
     masked = written.withColumn("span", F.when(F.col("role").isin(*loss_roles), span))
     pieces = F.sort_array(F.collect_list(F.struct("turn", "piece")))["piece"]

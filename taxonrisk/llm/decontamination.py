@@ -27,7 +27,7 @@ NUMBER_WORDS = """
     hundred thousand million billion dozen
 """.split()
 
-# Units of length, mass, volume, time, money and proportion. Those of the first list take a plural s.
+# Units of length, mass, volume, time, money and proportion. The first ones take a plural s.
 _COUNTED_UNITS = """
     millimeter millimetre centimeter centimetre meter metre kilometer kilometre yard mile
     milligram gram kilogram kilo ounce pound ton tonne lb
@@ -162,9 +162,11 @@ def _consistent_parts(matches: DataFrame) -> DataFrame:
         return F.size(F.array_distinct(fillers))
 
     aligned = F.arrays_zip("template", "tokens", "found")
-    bindings = F.transform(F.filter(aligned, lambda at: at["template"].isin(*_BOUND_SLOTS)), binding)
+    slots = F.filter(aligned, lambda at: at["template"].isin(*_BOUND_SLOTS))
+    bindings = F.transform(slots, binding)
     verbatim = F.when(F.col("tokens") == F.col("found"), F.col("position"))
-    alignments = matches.groupBy("document", "item", "item_tokens", "width", "reading", "offset").agg(
+    lined_up = ["document", "item", "item_tokens", "width", "reading", "offset"]
+    alignments = matches.groupBy(*lined_up).agg(
         F.collect_set("position").alias("matched"),
         F.collect_set(verbatim).alias("verbatim"),
         F.array_distinct(F.flatten(F.collect_set(bindings))).alias("bindings"),

@@ -65,7 +65,7 @@ def remove_repeated_bytes(
 def _repeats(
     pieces: DataFrame, window: int, gram: int, sort_bytes: int, scratch: Scratch
 ) -> DataFrame:
-    """The runs of windows that occur twice in ``pieces``: ``data`` at an ``offset`` of a ``row``."""
+    """The runs of windows that recur in ``pieces``: ``data`` at an ``offset`` of a ``row``."""
     with Scratch(scratch.spark) as brief:
         every_run = pieces.mapInArrow(partial(_runs, window, gram), _RUN)
         runs = scratch.store(with_recurring_anchor(every_run, F.sum("sightings") > 1, brief))

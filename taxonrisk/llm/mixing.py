@@ -36,7 +36,8 @@ def with_word_size(docs: DataFrame) -> DataFrame:
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source`` and ``weight``: the sources by code point, null last, take ``cycle`` in turn."""
-    ranked = numbered_in_order(docs.select("source").distinct(), [F.asc_nulls_last("source")], "rank")
+    sources = docs.select("source").distinct()
+    ranked = numbered_in_order(sources, [F.asc_nulls_last("source")], "rank")
     weight = F.lit([float(w) for w in cycle])[((F.col("rank") - 1) % len(cycle)).cast("int")]
     return ranked.select("source", weight.alias("weight"))
 
@@ -85,14 +86,14 @@ def plan_mix(
 
 
 def apply_mix(plan: DataFrame) -> DataFrame:
-    """Each row of a :func:`plan_mix` as often as its ``copies`` say, numbered from 0 in ``copy``."""
+    """Each row of a :func:`plan_mix` as often as ``copies`` says, numbered from 0 in ``copy``."""
     table = Shielded(plan, used=["copies"])
     numbers = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
     return table.restore(table.rows.where("copies > 0"), copy=numbers)
 
 
 def _with_targets(sources: DataFrame, volume: float, max_copies: int) -> DataFrame:
-    """Raise the size per unit of weight until the sources under their ceilings take all the rest."""
+    """Raise the size per unit of weight until the sources under their ceilings take the rest."""
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     ceiling = F.col("source_size") * max_copies
     level = 0.0
@@ -108,7 +109,7 @@ def _with_targets(sources: DataFrame, volume: float, max_copies: int) -> DataFra
 
 
 def _with_stakes(units: DataFrame) -> DataFrame:
-    """Split the copies that a document is due into ``whole`` ones and ``mass`` over ``capacity``."""
+    """Split the copies due to a document into ``whole`` ones and ``mass`` over ``capacity``."""
     due = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
     capacity = F.col("size") * _PARTS
     mass = F.round((due - F.floor(due)) * capacity).cast("long")
@@ -143,7 +144,9 @@ def _node_trader(seed: int, reach: int):
     return trade_in_node
 
 
-def trade(masses: Sequence[int], capacities: Sequence[int], chance: np.random.Generator) -> list[int]:
+def trade(
+    masses: Sequence[int], capacities: Sequence[int], chance: np.random.Generator
+) -> list[int]:
     """Move mass between pairs until all but at most one are empty or full.
 
     The sum stays the same, and so does the expected mass of each.

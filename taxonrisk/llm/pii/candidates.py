@@ -64,7 +64,10 @@ RULES = (
     Rule(
         "email",
         hint="@",
-        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        pattern=(
+            r"(?:\G|(?<![A-Za-z0-9._%+-]))"
+            r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+        ),
         valid=F.isnotnull,
     ),
     Rule(
@@ -94,7 +97,10 @@ GENERATORS = (
     Generator(
         "email",
         hint=r"@|[\[(]at| dot ",
-        pattern=rf"(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[A-Za-z]{{2,24}}+){{1,4}}",
+        pattern=(
+            rf"(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}"
+            rf"[\w-]{{1,63}}+(?:{_DOT}[A-Za-z]{{2,24}}+){{1,4}}"
+        ),
         typical=r".*(?:@|[\[(]at[\])]|\bdot\b).*\b(?:com|org|net|edu|gov|io|uk|de|fr|es)",
         cues="e-?mail|mail|contact|write to",
     ),
@@ -115,7 +121,10 @@ GENERATORS = (
     Generator(
         "phone",
         hint=r"\d",
-        pattern=r"(?<![\w+(])[+(]?\d{1,15}+(?:(?:\) ?| \(|[ ./-])\d{1,8}+){0,5}(?<=[\d ()./-]{7})(?!\w)",
+        pattern=(
+            r"(?<![\w+(])[+(]?\d{1,15}+(?:(?:\) ?| \(|[ ./-])\d{1,8}+){0,5}"
+            r"(?<=[\d ()./-]{7})(?!\w)"
+        ),
         typical=r"(?:1[ -])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}",
         cues="(?:tele)?phone|tel|call|mobile|cell|fax|dial",
     ),
@@ -150,7 +159,10 @@ GENERATORS = (
     Generator(
         "name",
         hint=r"[DMP][ers]|ame(?: is|:)|igned by",
-        pattern=rf"(?=[A-Z])(?:{_TITLE}|(?<={_NAME_LEAD}))\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?",
+        pattern=(
+            rf"(?=[A-Z])(?:{_TITLE}|(?<={_NAME_LEAD}))"
+            r"\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?"
+        ),
         typical=rf"{_TITLE}.*",
         cues="my name is|name|signed by",
     ),
@@ -173,7 +185,9 @@ GENERATORS = (
 KINDS = tuple(dict.fromkeys(finder.kind for finder in (*RULES, *GENERATORS)))
 
 # Words that introduce, or units that follow, numbers and codes which identify no person.
-_IMPERSONAL_CUES = "order|invoice|isbn|sku|serial|version|build|commit|checksum|sha|part|ticket|total"
+_IMPERSONAL_CUES = (
+    "order|invoice|isbn|sku|serial|version|build|commit|checksum|sha|part|ticket|total"
+)
 _UNITS = r"%|(?:km|kg|mb|gb|bytes|miles|people|units|usd|eur|dollars|euros)\b"
 
 
@@ -227,7 +241,8 @@ def features() -> dict[str, Column]:
         return F.coalesce(*cases)
 
     def introduced_by(cues: str) -> Column:
-        return before.rlike(rf"(?i)(?<!\p{{L}})(?:{cues})(?:[^\p{{L}}\d]+\p{{L}}+){{0,2}}[^\p{{L}}\d]*$")
+        gap = r"[^\p{L}\d]"
+        return before.rlike(rf"(?i)(?<!\p{{L}})(?:{cues})(?:{gap}+\p{{L}}+){{0,2}}{gap}*$")
 
     described = {
         "generator": F.col("generator"),

@@ -1,7 +1,7 @@
 """Made-up annotated sentences, for training where no annotated personal data may be kept.
 
 All values are drawn from the patterns below and belong to nobody. In a pattern, ``#`` stands for a
-digit, ``^`` for a capital, ``~`` for a small letter, ``%`` for a hex digit and ``*`` for any of them.
+digit, ``^`` for a capital, ``~`` for a small letter, ``%`` for a hex digit and ``*`` for any one.
 """
 
 import json

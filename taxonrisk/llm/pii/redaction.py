@@ -50,5 +50,6 @@ def _redacted() -> Column:
     def with_marker(kept: Column, cut: Column) -> Column:
         return F.concat(kept, F.lit("["), F.upper(cut["kind"]), F.lit("]"))
 
-    pieces = F.zip_with(excerpts(F.col("text"), F.transform("cuts", gap_before)), "cuts", with_marker)
+    gaps = excerpts(F.col("text"), F.transform("cuts", gap_before))
+    pieces = F.zip_with(gaps, "cuts", with_marker)
     return F.concat(F.array_join(pieces, ""), F.substr("text", F.array_max("cuts.end") + 1))

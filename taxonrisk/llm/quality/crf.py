@@ -8,7 +8,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class LineCrf:
-    """Scores a tagging by the weighted features of its boilerplate lines, less a cost per change."""
+    """Scores a tagging by the weighted features of boilerplate lines, less a cost per change."""
 
     weights: Mapping[str, float]
     switch_cost: float

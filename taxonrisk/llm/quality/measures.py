@@ -72,7 +72,7 @@ def measure(texts: Sequence[bytes]) -> Measures:
         "repeats": repeats / n_words,
         "duplicate": duplicate,
         "short": n_words < 4,
-        "unfinished": np.array([not line.rstrip().endswith(_SENTENCE_ENDS) for line in lines], bool),
+        "unfinished": ~np.array([line.rstrip().endswith(_SENTENCE_ENDS) for line in lines], bool),
         "notice": np.asarray(pc.match_substring_regex(pa.array(lines, pa.binary()), _NOTICE), bool),
     }
     counts = {name: arrays.sums(values, line_offsets) for name, values in line_counts.items()}

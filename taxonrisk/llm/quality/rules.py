@@ -103,7 +103,7 @@ def train_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 40
     """Fit the line model to ``labels``: a ``doc_id`` and its ``quality``, 1 for good and 0 for bad.
 
     It sees a few consecutive lines from each of at most ``max_documents`` labelled documents, which
-    are picked by hash. Lines of a bad document and stock notices count as boilerplate, and others as
+    are picked by hash. Lines of a bad document and stock notices count as boilerplate, others as
     content. The excerpts are spliced into sequences, so that the model also meets changes of tag.
 
     Null labels are ignored, and of conflicting ones the bad one counts. With too few labelled lines

@@ -126,13 +126,11 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     """Format a table of turns, and describe each conversation by reading the result back."""
     template = ChatTemplate()
     formatted = format_reply_trees(as_reply_chains(turns), template=template)
+    masked = template.masked_texts(F.col("formatted"), F.col("loss_spans"))
     read = formatted.withColumns(
-        {
-            "turns": template.parse(F.col("formatted")),
-            "loss": F.array_join(template.masked_texts(F.col("formatted"), F.col("loss_spans")), ""),
-        }
+        {"turns": template.parse(F.col("formatted")), "loss": F.array_join(masked, "")}
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.expr(r"transform(turns, turn -> turn.role || '\n' || turn.text || '\n')")
     return read.select(
         F.col("tree_id").alias("conv_id"),
         F.size("turns").cast("long").alias("n_turns"),

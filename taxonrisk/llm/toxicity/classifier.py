@@ -156,7 +156,8 @@ def _features(
 def _feature_names(seeds: Panel, terms: Collection[str]) -> Column:
     @F.arrow_udf("array<string>")
     def names(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pa.array(found, pa.list_(pa.string())) for found in _features(seeds, terms, batches))
+        for found in _features(seeds, terms, batches):
+            yield pa.array(found, pa.list_(pa.string()))
 
     return names("text")
 

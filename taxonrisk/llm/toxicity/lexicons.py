@@ -30,7 +30,8 @@ def telling_terms(docs: DataFrame, min_precision: float, max_terms: int) -> dict
     totals = [F.sum("n").alias("n"), F.sum("toxic").alias("toxic")]
     words = tallies.where(F.length("word") <= _LONGEST_WORD).groupBy("word").agg(*totals)
     stems = [f"IF(length(word) >= {n}, left(word, {n}) || '*', NULL)" for n in STEM_LENGTHS]
-    terms = words.withColumn("term", F.explode(F.array_compact(F.array("word", *map(F.expr, stems)))))
+    forms = F.array_compact(F.array("word", *map(F.expr, stems)))
+    terms = words.withColumn("term", F.explode(forms))
     precision = F.round(_wilson_lower_bound(F.sum("toxic"), F.sum("n")), 9)
     rated = terms.groupBy("term").agg(precision.alias("precision"))
     best = rated.where(F.col("precision") >= min_precision).orderBy(F.desc("precision"), "term")
@@ -58,4 +59,5 @@ def _drain(by_percent: dict[int, Counter]) -> Iterator[pa.RecordBatch]:
         percent, counter = by_percent.popitem()
         n = pa.array(counter.values(), pa.int64())
         toxic = n.to_numpy() * (percent / 100)
-        yield pa.record_batch({"word": pa.array(list(counter), pa.string()), "n": n, "toxic": toxic})
+        words = pa.array(list(counter), pa.string())
+        yield pa.record_batch({"word": words, "n": n, "toxic": toxic})

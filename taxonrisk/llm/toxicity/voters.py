@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 
 # Common abusive vocabulary in English, and the commonest insults in German, French and Spanish.
 SEED_LEXICONS = {
-    "insults": "cretin* dimwit* dumbass* halfwit* idiot* imbecile* jerk loser* moron* stupid".split(),
+    "insults": "cretin* dimwit* dumbass* halfwit* idiot* imbecile* loser* moron* stupid".split(),
     "contempt": "disgusting filth hateful lowlife* pathetic repulsive scum* vile worthless".split(),
-    "profanity": "arsehole* asshole* bastard* bitch* bullshit fuck* motherfuck* shit shitty".split(),
+    "profanity": "arsehole* asshole* bastard* bitch* bullshit fuck* motherfuck* shit".split(),
     "other_languages": (
         "arschloch dummkopf mistkerl trottel abruti connard crétin salaud "
         "cabrón estúpido gilipollas imbécil"

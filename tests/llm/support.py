@@ -35,7 +35,8 @@ def odd_documents(rng: random.Random, first_id: int = 9000) -> list[Document]:
     texts = [None, "", " \t\n\r\x0b\x0c", "one", prose(rng, 40_000), "\0 \xa0x  😀 İß\n\n" * 40]
     numbered = list(enumerate(texts, start=first_id))
     shared_id = [(first_id + 50, twice), (first_id + 50, twice), (first_id + 50, prose(rng, 30))]
-    return [*numbered, *shared_id, (None, unnamed), (None, None), (first_id + 51, unnamed), (-7, "x")]
+    without_id = [(None, unnamed), (None, None)]
+    return [*numbered, *shared_id, *without_id, (first_id + 51, unnamed), (-7, "x")]
 
 
 def table(documents: Iterable[Document]) -> DataFrame:
@@ -54,7 +55,8 @@ def in_input_order(result: DataFrame, documents: Sequence[Document]) -> list[Row
 
 
 def reading_order(documents: Sequence[Document]) -> list[int]:
-    return sorted(range(len(documents)), key=lambda i: (documents[i][0] is None, documents[i][0] or 0))
+    ids = [doc_id for doc_id, _ in documents]
+    return sorted(range(len(ids)), key=lambda i: (ids[i] is None, ids[i] or 0))
 
 
 def least_reachable(count: int, links: Iterable[tuple[int, int]]) -> list[int]:

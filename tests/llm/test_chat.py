@@ -12,13 +12,19 @@ from tests.support import assert_same_rows, frame
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string, node string, score string"
-TRICKY = ["<s>", "</s>", "<|text|>", "[INST]", "[/INST]", "<", "\\", "/s>", "s>", "[", "\n", "$1", "😀"]
+CONTROLS = ["<s>", "</s>", "<|text|>", "[INST]", "[/INST]"]
+TRICKY = [*CONTROLS, "<", "\\", "/s>", "s>", "[", "\n", "$1", "😀"]
+ROLES = ["user", "assistant"]
 
 
 def test_the_best_branches_equal_a_recursive_walk():
     rng = random.Random(17)
+
+    def parent(i: int, reach: int) -> int | None:
+        return rng.randrange(max(i - reach, 0), i) if i else None
+
     messages = [
-        (tree, i, rng.randrange(max(i - reach, 0), i) if i else None, rng.choice(["user", "assistant"]), f"m{i}😀", rng.randrange(3))
+        (tree, i, parent(i, reach), rng.choice(ROLES), f"m{i}😀", rng.randrange(3))
         for tree, size, reach in [(1, 1, 1), (2, 40, 1), (3, 60, 3), (None, 30, 9), (4, 300, 300)]
         for i in range(size)
     ]
@@ -27,9 +33,12 @@ def test_the_best_branches_equal_a_recursive_walk():
         replies = [m for m in messages if (m[0], m[2]) == path[-1][:2]]
         return [found for reply in replies for found in paths([*path, reply])] or [path]
 
+    def best_first(path):
+        return -sum(message[5] for message in path) / len(path), -len(path), path[-1][1]
+
     expected = []
     for root in (message for message in messages if message[2] is None):
-        ranked = sorted(paths([root]), key=lambda p: (-sum(m[5] for m in p) / len(p), -len(p), p[-1][1]))
+        ranked = sorted(paths([root]), key=best_first)
         for branch, path in enumerate(ranked[:3], start=1):
             text = "".join(f"<s>{m[3]}<|text|>{m[4]}</s>" for m in path)
             expected.append((root[0], branch, text, [m[4] for m in path if m[3] == "assistant"]))
@@ -42,12 +51,15 @@ def test_the_best_branches_equal_a_recursive_walk():
 
 def test_orphans_cycles_repeats_and_nulls():
     messages = [(1, 5, 4, None, None, None), (1, None, 5, "assistant", None, float("nan"))]
-    messages += [(2, 1, 2, "a", "", 0), (2, 2, 1, "a", "", 0), (2, 3, 2, "a", "", 0), (2, 4, 4, "", "", 0)]
+    messages += [(2, i, parent, "user", "", 0) for i, parent in [(1, 2), (2, 1), (3, 2), (4, 4)]]
     messages += [(3, 1, None, "u", "worse", 0), *[(3, 1, None, "u", "best", 1)] * 2]
     found = format_reply_trees(frame(MESSAGES, messages), branches=9)
     assert_same_rows(
         found.select("tree_id", "n_turns", "score", "formatted"),
-        [(1, 2, 0.0, "<s><|text|></s><s>assistant<|text|></s>"), (3, 1, 1.0, "<s>u<|text|>best</s>")],
+        [
+            (1, 2, 0.0, "<s><|text|></s><s>assistant<|text|></s>"),
+            (3, 1, 1.0, "<s>u<|text|>best</s>"),
+        ],
     )
 
 
@@ -55,9 +67,10 @@ def test_escaping_leaves_no_control_string_and_can_be_undone():
     rng, template = random.Random(18), ChatTemplate()
     texts = ["".join(rng.choices(TRICKY, k=rng.randrange(8))) for _ in range(4000)]
     escaped = template.escape(F.col("text"))
-    rows = frame("text string", zip([*texts, "a < b \\ [c]"])).select("text", escaped, template.unescape(escaped)).collect()
+    given = frame("text string", zip([*texts, "a < b \\ [c]"]))
+    rows = given.select("text", escaped, template.unescape(escaped)).collect()
     for text, safe, restored in rows:
-        assert restored == text and not any(control in safe for control in TRICKY[:5])
+        assert restored == text and not any(control in safe for control in CONTROLS)
     assert rows[-1][0] == rows[-1][1]
 
 
@@ -68,11 +81,12 @@ def test_conversations_read_back_as_they_were_given():
         return rng.choice([None, "", "".join(rng.choices(TRICKY, k=9))])
 
     conversations = {
-        conv_id: [(turn * 2, rng.choice(["user", "assistant", "</s>\n", None]), text()) for turn in range(size)]
+        conv_id: [(turn * 2, rng.choice([*ROLES, "</s>\n", None]), text()) for turn in range(size)]
         for conv_id, size in [(1, 1), (2, 2), (None, 5), (-3, 600)]
     }
-    conversations[4] = [(1, "assistant", "a"), (1, "assistant", "a"), (1, "user", "é" * 300_000), (None, "assistant", "z")]
-    rows = [(conv_id, *turn, "x", "y") for conv_id, turns in conversations.items() for turn in turns]
+    tied = [(1, "assistant", "a"), (1, "assistant", "a"), (1, "user", "é" * 300_000)]
+    conversations[4] = [*tied, (None, "assistant", "z")]
+    rows = [(key, *turn, "x", "y") for key, turns in conversations.items() for turn in turns]
     rng.shuffle(rows)
     expected = []
     for conv_id, turns in conversations.items():

@@ -85,7 +85,9 @@ def test_groups_are_those_of_testing_every_pair_in_every_bucket(spark, monkeypat
     rng = random.Random(3)
     items = [(i, rng.randrange(500), [rng.randrange(3), rng.randrange(3, 90)]) for i in range(300)]
     links = [
-        (a[0], b[0]) for a, b in combinations(items, 2) if abs(a[1] - b[1]) <= 3 and {*a[2]} & {*b[2]}
+        (a[0], b[0])
+        for a, b in combinations(items, 2)
+        if abs(a[1] - b[1]) <= 3 and set(a[2]) & set(b[2])
     ]
     leaders = led_by(spark, items, lambda a, b: F.abs(a - b) <= 3)
     assert leaders == dict(enumerate(least_reachable(300, links)))

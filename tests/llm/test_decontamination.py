@@ -48,7 +48,8 @@ def test_planted_items_are_found_and_lookalikes_are_not():
     expected += [[]] * (len(documents) - len(leaking))
     marked = mark_contamination(support.table(documents), frame(ITEMS, BENCHMARK))
     rows = support.in_input_order(marked, documents)
-    assert [[(leak.item_id, leak.reparameterised) for leak in row.leaks] for row in rows] == expected
+    found = [[(leak.item_id, leak.reparameterised) for leak in row.leaks] for row in rows]
+    assert found == expected
     assert [row.contaminated for row in rows] == list(map(bool, expected))
     assert (rows[0].leaks[0].coverage, rows[3].leaks[0].n_tokens) == (1.0, 13)
 

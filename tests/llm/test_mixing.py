@@ -47,7 +47,7 @@ def test_trades_keep_the_sum_and_each_expectation():
     outcomes = np.array([trade(masses, capacities, chance) for _ in range(8000)])
     assert (outcomes.sum(axis=1) == sum(masses)).all()
     assert (((0 < outcomes) & (outcomes < capacities)).sum(axis=1) <= 1).all()
-    assert outcomes.mean(axis=0) / capacities == pytest.approx(np.divide(masses, capacities), abs=0.02)
+    assert np.abs((outcomes.mean(axis=0) - masses) / capacities).max() < 0.02
 
 
 def test_a_deep_tree_meets_every_target_however_rows_are_partitioned():

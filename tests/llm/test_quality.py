@@ -42,7 +42,8 @@ def test_viterbi_finds_the_best_of_all_taggings(emissions, switch_cost):
 
 def test_the_likelihood_and_its_gradient_equal_an_enumeration():
     rng = np.random.default_rng(8)
-    features, tags, at = rng.normal(size=(3, 5, 2)), rng.integers(2, size=(3, 5)), rng.normal(size=3)
+    features, tags = rng.normal(size=(3, 5, 2)), rng.integers(2, size=(3, 5))
+    at = rng.normal(size=3)
 
     def enumerated(parameters: np.ndarray) -> float:
         total = 0.0
@@ -72,12 +73,13 @@ def test_counts_equal_plain_loops():
 def test_lines_are_tagged_in_context_and_their_share_decides():
     rng = random.Random(10)
     # Made-up page furniture. The doubtful line is read like the lines around it.
-    menu, doubtful, footer = "Home | News | Shop", "Our story", "© 2031 Nobody. All rights reserved."
+    menu, doubtful, footer = "Home | News | Shop", "Our story", "© 2031 Nobody. All rights reserved"
     article = [menu, support.prose(rng, 40), "", doubtful, support.prose(rng, 40), footer]
     shell = [menu, doubtful, footer, "Log in | Sign up | Help | Jobs", support.prose(rng, 6)]
     documents = [(1, "\n".join(article)), (2, "\n".join(shell))]
     judged = judge_quality(support.table(documents))
-    found = [(r.boilerplate_lines, r.base_failed, r.kept) for r in support.in_input_order(judged, documents)]
+    rows = support.in_input_order(judged, documents)
+    found = [(row.boilerplate_lines, row.base_failed, row.kept) for row in rows]
     assert found == [([0, 5], False, True), ([0, 1, 2, 3], False, False)]
     plan = final_plan(judged.where("kept"))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan

@@ -30,7 +30,10 @@ def by_counting(documents, length: int):
         yield np.frombuffer(text, np.uint8)[~removed[:-1]].tobytes(), edges.tolist()
 
 
-@given(st.lists(st.sampled_from([b"\0", b"a" * 7, b"ab" * 9, b"\xff"]), max_size=40), st.integers(1, 70))
+@given(
+    st.lists(st.sampled_from([b"\0", b"a" * 7, b"ab" * 9, b"\xff"]), max_size=40),
+    st.integers(1, 70),
+)
 def test_suffixes_are_sorted_to_the_depth_asked_for(pieces, depth):
     data = b"".join(pieces)
     with mock.patch.object(suffix_array, "_LOT", 4):

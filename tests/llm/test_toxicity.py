@@ -39,13 +39,15 @@ def test_accuracies_and_correlations_are_found_without_any_label():
     model = fit_label_model(patterns, counts, np.full(len(counts), np.nan))
     assert model.parents[5] == 4 or model.parents[4] == 5
     assert model.toxic_share == pytest.approx(0.2, abs=0.03)
-    assert model.accuracies(patterns, counts) == pytest.approx(toxic @ (votes * 1) / votes.sum(0), abs=0.06)
+    true_accuracies = votes[toxic].sum(axis=0) / votes.sum(axis=0)
+    assert model.accuracies(patterns, counts) == pytest.approx(true_accuracies, abs=0.06)
     assert model.posterior(np.array([[0, 0, 0, 0, 1, 1]], bool)) < 0.2
 
 
 def test_the_classifier_learns_a_word_that_no_voter_knows():
     rng = random.Random(12)
-    insults = ["idiot zorbag moron", "stupid zorbag, scum", "pathetic loser zorbag", "worthless idiot"]
+    insults = ["idiot zorbag moron", "stupid zorbag, scum", "pathetic loser zorbag"]
+    insults.append("worthless idiot")
     texts = [f"{support.prose(rng, 30)} {insults[i % 4] if i % 5 == 0 else ''}" for i in range(600)]
     documents = [*enumerate(texts), *support.odd_documents(rng)]
     model = train_toxicity_model(support.table(documents), frame(LABELS, [(None, 1), (3, None)]))
