@@ -1,7 +1,8 @@
 """Removing the passages that a document shares with earlier ones, with Aho-Corasick automata.
 
-1. Anchors (see :mod:`taxonrisk.llm.core.anchors`) rule out most windows. The others are
-   fingerprinted, which confirms the recurring ones and tells where each stands first.
+1. Anchors (see :mod:`taxonrisk.llm.core.anchors`) rule out most runs of windows. Fingerprints
+   confirm which of the others recur, and where they stand first: those of whole runs, and where
+   different runs share an anchor, those of their single windows.
 2. Consecutive windows with consecutive origins form a passage. Its words are cut from the origin.
 3. The corpus is dealt into small shards, and each shard gets the passages that recur in it. A task
    compiles them into an automaton and streams all the shard's documents through it.
@@ -28,11 +29,15 @@ from taxonrisk.llm.core.anchors import anchor_runs, with_recurring_anchor
 from taxonrisk.llm.core.corpus import Corpus, fetch
 from taxonrisk.runtime import Scratch, materialize
 
-_RUN = "row long, doc_id long, start int, windows int, anchor long"
-_WINDOW = "row long, doc_id long, position int, anchor long, fingerprint long"
+_RUN = "row long, doc_id long, start int, windows int, anchor long, fingerprint long"
 _PASSAGE = "row long, start int, end int, first_doc_id long, phrase binary"
 _FINDINGS = "n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 
+# Runs that agree on all of these are taken to have the same words.
+_WORDING = ["anchor", "fingerprint", "windows"]
+
+_PART_WORDS = 128
+
 
 def remove_repeated_phrases(
     docs: DataFrame, window: int = 13, shard_bytes: int = 1 << 20
@@ -42,7 +47,7 @@ def remove_repeated_phrases(
     Words are split on ASCII white space and compared as they are. A word is removed, with the
     space after it, if it lies among ``window`` consecutive words that also stand in a document with
     a smaller ``doc_id``. ``removed_spans`` lists the maximal removed ranges in words, end
-    exclusive. An automaton serves about ``shard_bytes`` of text, which has no bearing on the result.
+    exclusive. An automaton serves about ``shard_bytes`` of text, which does not affect the result.
 
     A null text stays null and has no words. Rows with equal ids, such as repeated rows, take
     nothing from each other, and a row with a null id neither loses words nor causes a loss. Other
@@ -53,8 +58,8 @@ def remove_repeated_phrases(
     total_bytes = texts.agg(F.sum(F.length("data") + 16)).first()[0] or 0
     shard = F.pmod(F.xxhash64("row"), F.lit(total_bytes // shard_bytes + 1)).alias("shard")
     with Scratch(docs.sparkSession) as scratch:
-        windows = _suspect_windows(texts.where("doc_id IS NOT NULL"), window, scratch)
-        needs = scratch.store(_passages_needed(_echoes(windows, scratch), shard, window))
+        echoes = _echoes(texts.where("doc_id IS NOT NULL"), window, scratch)
+        needs = scratch.store(_passages_needed(echoes, shard, window))
         cuts = needs.groupBy("row").agg(F.collect_set(F.array("start", "end")).alias("cuts"))
         wording = fetch(scratch.store(cuts), texts).mapInArrow(_excise, _PASSAGE)
         routed = needs.join(wording, ["row", "start", "end"])
@@ -68,24 +73,45 @@ def remove_repeated_phrases(
     return corpus.restore(cleaned, text=F.col("text").cast("string"), **added)
 
 
-def _suspect_windows(texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    """A fingerprint for each window whose anchor occurs under more than one ``doc_id``."""
+def _echoes(texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """The runs of windows that stand under a smaller id too, at ``origin`` in ``origin_row``."""
+    several_ids = F.min("doc_id") < F.max("doc_id")
     with Scratch(scratch.spark) as brief:
         every_run = texts.mapInArrow(partial(_runs, window), _RUN)
-        runs = with_recurring_anchor(every_run, F.min("doc_id") < F.max("doc_id"), brief)
+        runs = scratch.store(with_recurring_anchor(every_run, several_ids, brief))
+    firsts = scratch.store(_earliest(runs))
+    with Scratch(scratch.spark) as brief:
+        rivals = with_recurring_anchor(firsts, several_ids, brief)
         listed = F.collect_list(F.struct("start", "windows", "anchor")).alias("runs")
-        suspects = fetch(brief.store(runs.groupBy("row").agg(listed)), texts)
-        return scratch.store(suspects.mapInArrow(partial(_fingerprints, window), _WINDOW))
+        suspects = fetch(brief.store(rivals.groupBy("row").agg(listed)), texts)
+        singles = scratch.store(suspects.mapInArrow(partial(_single_windows, window), _RUN))
+    return _later(runs, firsts).unionByName(_later(singles, scratch.store(_earliest(singles))))
+
+
+def _earliest(runs: DataFrame) -> DataFrame:
+    """Each distinct run at a place under its least id, and whether it ``recurs`` under others."""
+    return runs.groupBy(*_WORDING).agg(
+        F.min("doc_id").alias("doc_id"),
+        F.min_by("row", "doc_id").alias("row"),
+        F.min_by("start", "doc_id").alias("start"),
+        (F.min("doc_id") < F.max("doc_id")).alias("recurs"),
+    )
 
 
-def _hashed_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    words = [data.split() for data in batch["data"].to_pylist()]
-    return arrays.word_hashes(words), arrays.offsets_of(words)
+def _later(runs: DataFrame, earliest: DataFrame) -> DataFrame:
+    renamed = ["doc_id AS first_doc_id", "row AS origin_row", "start AS origin"]
+    origins = earliest.where("recurs").selectExpr(*_WORDING, *renamed)
+    return runs.join(origins, _WORDING).where("doc_id > first_doc_id")
 
 
 def _runs(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.in_portions(batches):
-        runs = anchor_runs(*_hashed_words(batch), window, gram=math.ceil(0.45 * window))
+        hashes, offsets = arrays.hashed_words(batch["data"].to_pylist())
+        runs = anchor_runs(hashes, offsets, window, gram=math.ceil(0.45 * window))
+        starts = np.flatnonzero(arrays.fits_window(offsets, window))
+        windows = arrays.gram_hashes(hashes, window)[starts]
+        _, places = arrays.unrolled(runs.windows)
+        weighted = windows.view(np.int64) * (2 * places + 1)
         yield pa.record_batch(
             {
                 "row": batch["row"].take(runs.text),
@@ -93,62 +119,47 @@ def _runs(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 "start": runs.start,
                 "windows": runs.windows,
                 "anchor": runs.anchor,
+                "fingerprint": np.add.reduceat(weighted, np.flatnonzero(places == 0)),
             }
         )
 
 
-def _fingerprints(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _single_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each window of the listed ``runs`` as a run of its own."""
     for batch in arrays.in_portions(batches):
-        hashes, offsets = _hashed_words(batch)
+        hashes, offsets = arrays.hashed_words(batch["data"].to_pylist())
         runs = batch["runs"].flatten()
-        lengths = runs.field("windows").to_numpy()
-        run = np.repeat(np.arange(len(runs)), lengths)
+        run, places = arrays.unrolled(runs.field("windows").to_numpy())
         text = np.repeat(np.arange(len(batch)), batch["runs"].value_lengths())[run]
-        within_run = np.arange(len(run)) - (np.cumsum(lengths) - lengths)[run]
-        positions = runs.field("start").to_numpy()[run] + within_run
-        fingerprints = arrays.gram_hashes(hashes, window)[offsets[text] + positions]
+        starts = runs.field("start").to_numpy()[run] + places
+        fingerprints = arrays.gram_hashes(hashes, window)[offsets[text] + starts]
         yield pa.record_batch(
             {
                 "row": batch["row"].take(text),
                 "doc_id": batch["doc_id"].take(text),
-                "position": positions.astype(np.int32),
+                "start": starts.astype(np.int32),
+                "windows": np.ones(len(run), np.int32),
                 "anchor": runs.field("anchor").take(run),
                 "fingerprint": fingerprints.view(np.int64),
             }
         )
 
 
-def _echoes(windows: DataFrame, scratch: Scratch) -> DataFrame:
-    """The windows that stand under a smaller id too, with the ``origin_row`` and its position."""
-    key = ["anchor", "fingerprint"]
-    origins = windows.groupBy(*key).agg(
-        F.min("doc_id").alias("first_doc_id"),
-        F.max("doc_id").alias("last_doc_id"),
-        F.min_by("row", "doc_id").alias("origin_row"),
-        F.min_by("position", "doc_id").alias("origin"),
-    )
-    recurring = scratch.store(origins.where("first_doc_id < last_doc_id").drop("last_doc_id"))
-    return windows.join(recurring, key).where("doc_id > first_doc_id")
-
-
 def _passages_needed(echoes: DataFrame, shard: Column, window: int) -> DataFrame:
     """Which words, from ``start`` to ``end`` of which ``row``, the automaton of a ``shard`` needs.
 
-    The windows that a document takes from one place are gathered as the bits of a 64-bit mask, and
-    each run of set bits is a passage. Longer ones thus come in overlapping parts.
+    Runs that adjoin in both a document and their origin are joined. Long passages come in
+    overlapping parts, cut at the same places of the origin for every document.
     """
-    block = F.expr("origin & -64").alias("block")
-    alignment = [F.col("row"), F.col("origin_row"), F.expr("position - origin"), block]
-    masks = echoes.groupBy(*alignment).agg(F.expr("bit_or(1L << (origin & 63)) AS mask"))
-
-    def set_bits(mask: str) -> Column:
-        return F.expr(f"filter(sequence(0, 63), bit -> getbit({mask}, bit) = 1)")
-
-    edges = F.arrays_zip(set_bits("mask & ~(mask << 1)"), set_bits("mask & ~(mask >>> 1)"))
-    runs = masks.select(shard, "origin_row", "block", F.inline(edges).alias("low", "high"))
-    return runs.selectExpr(
-        "shard", "origin_row AS row", "block + low AS start", f"block + high + {window} AS end"
-    ).distinct()
+    alignment = ["row", "origin_row", F.expr("start - origin"), F.expr(f"origin div {_PART_WORDS}")]
+    aligned = echoes.groupBy(*alignment).agg(
+        F.collect_list("origin").alias("starts"), F.expr("collect_list(origin + windows) AS ends")
+    )
+    starts = F.sort_array(F.array_except("starts", "ends"))
+    ends = F.sort_array(F.array_except("ends", "starts"))
+    passage = F.inline(F.arrays_zip(starts, ends)).alias("start", "end")
+    passages = aligned.select(shard, F.col("origin_row").alias("row"), passage)
+    return passages.withColumn("end", F.col("end") + (window - 1)).distinct()
 
 
 def _excise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
