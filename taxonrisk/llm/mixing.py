@@ -25,6 +25,11 @@ from taxonrisk.runtime import Scratch, materialize
 # Fractions of a copy are held exactly, in whole parts of a unit of size.
 _PARTS = 1 << 24
 
+# In a small node, one long document can be left as a remainder that outweighs this share of the
+# node's mass. The node's trades are then drawn again, up to so many times.
+_TOLERATED_REMAINDER = 0.005
+_DRAWS = 50
+
 _STAKE = "row long, source_rank long, rank long, mass long, capacity long"
 
 
@@ -137,13 +142,27 @@ def _node_trader(seed: int, reach: int):
     def trade_in_node(stakes: pa.Table) -> pa.Table:
         stakes = stakes.sort_by("rank")
         chance = np.random.default_rng([seed % (1 << 64), reach, stakes["rank"][0].as_py()])
-        masses = trade(stakes["mass"].to_pylist(), stakes["capacity"].to_pylist(), chance)
+        masses = _close_trade(stakes["mass"].to_pylist(), stakes["capacity"].to_pylist(), chance)
         at = stakes.schema.get_field_index("mass")
         return stakes.set_column(at, "mass", pa.array(masses, pa.int64()))
 
     return trade_in_node
 
 
+def _close_trade(
+    masses: Sequence[int], capacities: Sequence[int], chance: np.random.Generator
+) -> list[int]:
+    """The first :func:`trade` that leaves a tolerable remainder, or else the closest one."""
+    outcomes = []
+    for _ in range(_DRAWS):
+        traded = trade(masses, capacities, chance)
+        remainder = sum(min(mass, capacity - mass) for mass, capacity in zip(traded, capacities))
+        outcomes.append((remainder, traded))
+        if remainder <= _TOLERATED_REMAINDER * sum(masses):
+            break
+    return min(outcomes)[1]
+
+
 def trade(
     masses: Sequence[int], capacities: Sequence[int], chance: np.random.Generator
 ) -> list[int]:
