@@ -1,6 +1,6 @@
 """Listing and reading files from within tasks, under the session's own storage settings.
 
-Spark's file sources list on the Spark driver, hide empty files and names that start with a dot or
+Spark's file sources list in a single process, hide empty files and names that start with a dot or
 an underscore, and read no byte ranges. All raw files are therefore reached through this one client,
 whatever their name or size.
 """
