@@ -19,14 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonrisk.llm.core.corpus import Shielded, in_few_tasks
-from taxonrisk.llm.toxicity.label_model import LabelModel, fit_label_model
+from taxonrisk.llm.toxicity.label_model import soft_labels
 from taxonrisk.llm.toxicity.lexicons import telling_terms
 from taxonrisk.llm.toxicity.voters import Panel
 from taxonrisk.operators.joins import probably_in
-from taxonrisk.runtime import Scratch
+from taxonrisk.runtime import Scratch, small_table
 
 # The least precision of the terms in each mined lexicon, and of those that the classifier may use.
-LEXICON_PRECISIONS = (0.8, 0.6, 0.45)
+LEXICON_PRECISIONS = (0.7, 0.5)
 FEATURE_PRECISION = 0.4
 
 # The penalty on the weights, and the share of it that goes by their absolute size. That share sets
@@ -34,14 +34,16 @@ FEATURE_PRECISION = 0.4
 _PENALTY = 0.5
 _SPARSITY = 0.7
 
+_POSTERIOR = "votes array<boolean>, toxic double"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model. ``weights`` has terms, and the voters of ``seeds`` by their names."""
+    """A logistic model. ``weights`` has terms, and the voters of ``panel`` by their names."""
 
     weights: Mapping[str, float]
     intercept: float
-    seeds: Panel
+    panel: Panel
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -54,7 +56,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf("double")
     def log_odds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in _features(model.seeds, model.weights, batches):
+        for texts in _features(model.panel, model.weights, batches):
             totals = [sum(model.weights.get(name, 0.0) for name in found) for found in texts]
             yield pa.array(np.array(totals, float) + model.intercept)
 
@@ -78,12 +80,12 @@ def train_toxicity_model(
         known = scratch.store(known.agg(F.max("toxic").cast("double").alias("label")))
         panel = _with_mined_lexicons(seeds, texts, known, max_terms)
         voted = scratch.store(texts.select("*", F.xxhash64("text").alias("hash"), _votes(panel)))
-        believed = voted.withColumn("toxic", _belief(_fit_to_votes(voted, known, panel)))
+        believed = voted.join(F.broadcast(_posteriors(voted, known, panel)), "votes")
         terms = telling_terms(believed, FEATURE_PRECISION, max_terms)
-        described = believed.withColumn("features", _feature_names(seeds, terms))
+        described = believed.withColumn("features", _feature_names(panel, terms))
         examples = _once_per_text(described, known, "features", "toxic")
         weights, intercept = _fit_to_soft_labels(examples, scratch)
-    return ToxicityModel(weights, intercept, seeds)
+    return ToxicityModel(weights, intercept, panel)
 
 
 def _readable(text: str) -> Column:
@@ -118,45 +120,40 @@ def _once_per_text(rows: DataFrame, known: DataFrame, *facts: str) -> DataFrame:
     return labelled.groupBy("hash", *facts).agg(F.max("label").alias("label"))
 
 
-def _fit_to_votes(voted: DataFrame, known: DataFrame, panel: Panel) -> LabelModel:
-    """Only the patterns of votes are collected. The panel bounds their number, not the corpus."""
-    counts = _once_per_text(voted, known, "votes").groupBy("votes", "label").count()
-    patterns = sorted(counts.collect(), key=str)
-    return fit_label_model(
-        votes=np.array([row.votes for row in patterns], bool).reshape(-1, len(panel.voters)),
-        counts=np.array([row["count"] for row in patterns], float),
-        labels=np.array([row.label for row in patterns], float),
-    )
-
+def _posteriors(voted: DataFrame, known: DataFrame, panel: Panel) -> DataFrame:
+    """The chance of being ``toxic`` for each pattern of ``votes``, by the label model.
 
-def _belief(label_model: LabelModel) -> Column:
-    @F.arrow_udf("double")
-    def posterior(votes: pa.Array) -> pa.Array:
-        return pa.array(label_model.posterior(np.asarray(votes.flatten()).reshape(len(votes), -1)))
-
-    return posterior("votes")
+    Only these patterns are collected and broadcast. The panel bounds their number, not the corpus.
+    """
+    counted = _once_per_text(voted, known, "votes").groupBy("votes", "label").count()
+    patterns = sorted(counted.collect(), key=str)
+    votes = np.array([row.votes for row in patterns], bool).reshape(-1, len(panel.voters))
+    labels, counts = np.array([row[1:] for row in patterns], float).reshape(-1, 2).T
+    chances = soft_labels(votes, counts, labels)
+    distinct = dict(zip(map(tuple, votes.tolist()), chances.tolist()))
+    return small_table(voted.sparkSession, list(distinct.items()), _POSTERIOR)
 
 
 def _features(
-    seeds: Panel, terms: Collection[str], batches: Iterator[pa.Array]
+    panel: Panel, terms: Collection[str], batches: Iterator[pa.Array]
 ) -> Iterator[list[list[str]]]:
-    """For each text of each batch, the ``terms`` that it has and the seed voters that vote on it.
+    """For each text of each batch, the ``terms`` that it has and the voters that vote on it.
 
-    Through the latter, a seed word that the corpus never uses still shares its lexicon's weight.
+    Through the latter, a word that is too rare to earn a weight still shares that of its lexicon.
     """
-    finder, voters = seeds.finder(terms), np.array(seeds.voters)
+    finder, voters = panel.finder(terms), np.array(panel.voters)
     for texts in batches:
         hits = list(finder.hits(texts))
         yield [
             sorted({term for _, term in found if term in terms}) + voters[votes].tolist()
-            for found, votes in zip(hits, seeds.votes(texts, hits))
+            for found, votes in zip(hits, panel.votes(texts, hits))
         ]
 
 
-def _feature_names(seeds: Panel, terms: Collection[str]) -> Column:
+def _feature_names(panel: Panel, terms: Collection[str]) -> Column:
     @F.arrow_udf("array<string>")
     def names(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for found in _features(seeds, terms, batches):
+        for found in _features(panel, terms, batches):
             yield pa.array(found, pa.list_(pa.string()))
 
     return names("text")

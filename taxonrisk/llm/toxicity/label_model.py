@@ -14,6 +14,9 @@ import numpy as np
 # class is the toxic one, and what a voter that has hardly ever voted is worth.
 _PRIOR_COUNTS = np.array([[3.99, 0.01], [0.7, 0.3]])
 
+# Against the known labels of a pattern of votes, the model's posterior counts as this many.
+_POSTERIOR_WORTH = 2
+
 
 @dataclass(frozen=True)
 class LabelModel:
@@ -56,6 +59,18 @@ def fit_label_model(
     return model
 
 
+def soft_labels(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The posterior of each pattern under a fitted model, updated by the labels known for it.
+
+    A tree cannot hold every dependency, and the common patterns show where it is overconfident.
+    """
+    posterior = fit_label_model(votes, counts, labels).posterior(votes)
+    pattern = np.unique(votes, axis=0, return_inverse=True)[1].ravel()
+    n_toxic = np.bincount(pattern, counts * (labels == 1))[pattern]
+    n_known = np.bincount(pattern, counts * ~np.isnan(labels))[pattern]
+    return (n_toxic + _POSTERIOR_WORTH * posterior) / (n_known + _POSTERIOR_WORTH)
+
+
 def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
     return (votes[:, parents] & (parents >= 0)).astype(int)
 

@@ -12,9 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from taxonrisk.llm.core import arrays
+
 # Common abusive vocabulary in English, and the commonest insults in German, French and Spanish.
 SEED_LEXICONS = {
-    "insults": "cretin* dimwit* dumbass* halfwit* idiot* imbecile* loser* moron* stupid".split(),
+    "insults": (
+        "cretin* dimwit* dumbass* halfwit* idiot* imbecile* "
+        "loser losers moron moronic morons stupid"
+    ).split(),
     "contempt": "disgusting filth hateful lowlife* pathetic repulsive scum* vile worthless".split(),
     "profanity": "arsehole* asshole* bastard* bitch* bullshit fuck* motherfuck* shit".split(),
     "other_languages": (
@@ -33,12 +38,15 @@ SEED_PATTERNS = {
 
 _PUNCTUATION = (string.punctuation + string.whitespace).encode()
 _TO_SPACES = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
+_OTHER_MARKS = r"[^\x00-\x7F\pL\pM\pN]"
 
 
 def spaced_words(texts: pa.Array) -> Iterator[bytes]:
     """Each text in lower case, with a space in place of every mark between words."""
-    unmarked = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
-    return (text.as_py().translate(_TO_SPACES) for text in unmarked.cast(pa.large_binary()))
+    for portion in arrays.portions(texts):
+        unmarked = pc.replace_substring_regex(pc.utf8_lower(texts[portion]), _OTHER_MARKS, " ")
+        for text in unmarked.cast(pa.binary()).to_pylist():
+            yield text.translate(_TO_SPACES)
 
 
 class TermFinder:
