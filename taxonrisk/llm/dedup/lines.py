@@ -1,12 +1,16 @@
 """Fuzzy line deduplication by SimHash, in DataFrame functions alone.
 
-Each normalised line gets a 64-bit SimHash. If two fingerprints differ in at most k bits and are
-cut into b blocks, then b - k of the blocks are equal (Manku, Jain and Das Sarma, 2007), so joining
-on every choice of b - k blocks finds all such pairs. Their edit similarity then decides.
+Each normalised line gets a SimHash of b blocks. If two fingerprints differ in at most k blocks,
+they agree on the other b - k, so joining on every choice of b - k blocks finds all such pairs
+(Manku, Jain and Das Sarma, 2007). Their edit similarity then decides.
+
+A line has few words, and if each voted on every bit, one changed word would flip bits all over the
+fingerprint. Each word therefore votes in just one block, which its hash picks. Replacing a word
+then disturbs two blocks at most, and in a longer line often none.
 """
 
-import math
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -18,18 +22,39 @@ from taxonrisk.llm.core.linking import Similarity, with_leader
 from taxonrisk.runtime import Scratch, materialize
 
 # Two lines that agree on all of these, over 128 bits in all, are taken to be the same line.
-_IDENTITY = ["digest", "simhash", "length"]
+_IDENTITY = ["digest", "check", "length"]
+
+# One 64-bit sum holds the tallies of six bits, in lanes of nine. This has a one in each lane.
+_LANES = sum(1 << 9 * lane for lane in range(6))
+_SIGNS = _LANES << 8
+
+
+@dataclass(frozen=True)
+class SimHash:
+    """Lines are compared if ``agreeing`` of their 12-bit ``blocks`` are equal and at most
+    ``max_distance`` bits differ. Raise both counts for corpora of over ten billion lines."""
+
+    blocks: int = 6
+    agreeing: int = 3
+    max_distance: int = 14
+
+    def keys(self, simhash: Column) -> Column:
+        choices = enumerate(combinations(range(self.blocks), self.agreeing))
+        return F.array(*(F.xxhash64(F.lit(i), *(simhash[b] for b in some)) for i, some in choices))
+
+    def distance(self, a: Column, b: Column) -> Column:
+        return sum(F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(self.blocks))
 
 
 def remove_fuzzy_lines(
-    docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8
+    docs: DataFrame, min_similarity: float = 0.8, simhash: SimHash = SimHash()
 ) -> DataFrame:
     """Keep in ``text`` one occurrence of each group of like lines; add ``n_lines``, ``n_removed``.
 
     Lines end at ``\\n`` and are compared as their lowercased runs of letters and digits, joined by
-    spaces. Two are linked if their SimHashes differ in at most ``max_distance`` bits and one minus
-    their edit distance over the longer length is at least ``min_similarity``. Of all occurrences
-    in a connected group, the earliest line of the smallest ``doc_id`` stays, as it was written.
+    spaces. Two are linked if ``simhash`` brings them together and one minus their edit distance
+    over the longer length is at least ``min_similarity``. Of all occurrences in a connected group,
+    the earliest line of the smallest ``doc_id`` stays, as it was written.
 
     Lines without a letter or digit always stay. A null text stays null and has no lines. A null
     ``doc_id`` counts as the largest; equal ones, as in repeated rows, go by input order. Other
@@ -37,16 +62,14 @@ def remove_fuzzy_lines(
     """
     corpus = Corpus(docs)
     similarity = Similarity(
-        plausible=partial(_plausible, max_distance, min_similarity),
+        plausible=partial(_plausible, simhash, min_similarity),
         content=partial(_wording, corpus.rows.select("row", "text")),
         confirmed=partial(edit_similar, min_similarity),
     )
     with Scratch(docs.sparkSession) as scratch:
-        lines = scratch.store(fingerprint_lines(corpus.rows))
+        lines = scratch.store(fingerprint_lines(corpus.rows, simhash.blocks))
         variants = scratch.store(_distinct_lines(lines))
-        masks = block_masks(max_distance, variants.count())
-        buckets = [F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks]
-        led = with_leader(variants, F.array(*buckets), similarity, scratch)
+        led = with_leader(variants, simhash.keys(F.col("sketch.simhash")), similarity, scratch)
         contested = led.where("copies > 1 OR leader != first").select(*_IDENTITY, "leader")
         surplus = lines.join(contested, _IDENTITY).where(reading_order("line") != F.col("leader"))
         removals = materialize(surplus.groupBy("row").agg(F.collect_list("line").alias("removed")))
@@ -62,54 +85,51 @@ def remove_fuzzy_lines(
 
 
 def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"(?U)\p{Alnum}+"), 0)
+    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
 
 
-def fingerprint_lines(rows: DataFrame) -> DataFrame:
-    """``row``, ``doc_id``, ``line``, ``digest``, ``length`` and ``simhash`` of each worded line.
+def fingerprint_lines(rows: DataFrame, blocks: int) -> DataFrame:
+    """``row``, ``doc_id``, ``line``, identity and the blocks of ``simhash`` for each worded line.
 
     Each distinct word votes with its length, so that short, common words do not make unrelated
-    lines look alike. One 64-bit sum holds the tallies of two bits, in its two halves.
+    lines look alike. A block without any vote is filled from the line's digest.
     """
     lines = rows.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
     worded = lines.withColumn("words", _words(F.col("raw")))
-    joined = worded.withColumn("normal", F.array_join("words", " "))
-    measured = joined.withColumns({"digest": F.xxhash64("normal"), "length": F.length("normal")})
-    votes = measured.withColumn("word", F.explode(F.array_distinct("words"))).withColumns(
-        {"hash": F.xxhash64("word"), "weight": F.octet_length("word").cast("long")}
+    measured = worded.withColumn("normal", F.array_join("words", " ")).withColumns(
+        {
+            "digest": F.xxhash64("normal"),
+            "check": F.xxhash64(F.lit(1), "normal"),
+            "length": F.length("normal"),
+        }
     )
-    keys = ["row", "doc_id", "line", "digest", "length"]
-    tallies = [f"sum((hash >> {i} & {1 << 32 | 1}) * weight) AS tally_{i}" for i in range(32)]
-    counted = votes.groupBy(*keys).agg(F.sum("weight").alias("total"), *map(F.expr, tallies))
-    majorities = [
-        F.expr(f"bigint(2 * (tally_{i % 32} >> {i // 32 * 32} & {(1 << 32) - 1}) > total) << {i}")
-        for i in range(64)
-    ]
-    return counted.select(*keys, reduce(lambda a, b: a.bitwiseOR(b), majorities).alias("simhash"))
-
-
-def _distinct_lines(lines: DataFrame) -> DataFrame:
-    variants = lines.groupBy(*_IDENTITY).agg(
-        F.min(reading_order("line")).alias("first"), F.count("*").alias("copies")
+    keys = ["row", "doc_id", "line", *_IDENTITY]
+    voters = measured.select(*keys, F.explode(F.array_distinct("words")).alias("word")).selectExpr(
+        *keys, "xxhash64(word) AS hash", "least(octet_length(word), 16) AS weight"
     )
-    return variants.withColumns(
-        {"node": F.monotonically_increasing_id(), "sketch": F.struct("simhash", "length")}
+    votes = voters.selectExpr(
+        *keys,
+        f"(hash >>> 48) % {blocks} AS block",
+        *(f"weight * ((hash >> {i} & {2 * _LANES}) - {_LANES}) AS vote_{i}" for i in (0, 1)),
     )
 
+    def signs(block: int, half: int) -> str:
+        return f"(sum(IF(block = {block}, vote_{half}, NULL)) + {_SIGNS} & {_SIGNS}) >> {half}"
+
+    filled = [
+        f"coalesce({signs(b, 0)} | {signs(b, 1)}, xxhash64(digest, {b}) & {_SIGNS | _SIGNS >> 1})"
+        for b in range(blocks)
+    ]
+    return votes.groupBy(*keys).agg(F.array(*map(F.expr, filled)).alias("simhash"))
 
-def block_masks(max_distance: int, n_lines: int) -> list[int]:
-    """Bit masks such that fingerprints within ``max_distance`` agree under at least one of them.
 
-    More lines get more and wider masks, so that few unrelated lines meet. The pairs within the
-    distance are all found either way.
-    """
-    wanted_bits = math.log2(n_lines + 1) + 3
-    blocks = max(max_distance + 1, math.ceil(64 * max_distance / (64 - wanted_bits)))
-    masks = (
-        sum(1 << bit for bit in range(64) if bit * blocks // 64 in chosen)
-        for chosen in combinations(range(blocks), blocks - max_distance)
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    variants = lines.groupBy(*_IDENTITY).agg(
+        F.min(reading_order("line")).alias("first"),
+        F.count("*").alias("copies"),
+        F.struct(F.first("simhash").alias("simhash"), "length").alias("sketch"),
     )
-    return [mask - (mask >> 63 << 64) for mask in masks]
+    return variants.withColumn("node", F.monotonically_increasing_id())
 
 
 def _edit_allowance(min_similarity: float, length_a: Column, length_b: Column) -> Column:
@@ -117,8 +137,8 @@ def _edit_allowance(min_similarity: float, length_a: Column, length_b: Column) -
     return F.floor(share * F.greatest(length_a, length_b)).cast("int")
 
 
-def _plausible(max_distance: int, min_similarity: float, a: Column, b: Column) -> Column:
-    close = F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= max_distance
+def _plausible(simhash: SimHash, min_similarity: float, a: Column, b: Column) -> Column:
+    close = simhash.distance(a["simhash"], b["simhash"]) <= simhash.max_distance
     allowance = _edit_allowance(min_similarity, a["length"], b["length"])
     return close & (F.abs(a["length"] - b["length"]) <= allowance)
 
@@ -148,7 +168,8 @@ def _wording(texts: DataFrame, variants: DataFrame) -> DataFrame:
     def cut(lines: Column) -> Column:
         return F.transform("wanted", lambda one: F.struct(one["node"], lines[one["line"]]))
 
-    found = fetch(wanted, texts).select(F.inline(let(F.split("text", "\n"), cut))).toDF("node", "raw")
+    picked = F.inline(let(F.split("text", "\n"), cut)).alias("node", "raw")
+    found = fetch(wanted, texts).select(picked)
     return found.withColumn("content", F.array_join(_words(F.col("raw")), " "))
 
 
