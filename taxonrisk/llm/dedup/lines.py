@@ -84,8 +84,13 @@ def remove_fuzzy_lines(
     )
 
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
+def _with_normal(lines: DataFrame) -> DataFrame:
+    """Add ``normal``: the lowercased runs of letters and digits in ``raw``, joined by spaces."""
+    # Plain letters and spaces, which most of a text is, are passed over before any table lookup.
+    marks = r"[^a-z \p{L}\p{M}\p{N}][^\p{L}\p{M}\p{N}]*+"
+    unmarked, spaced = F.regexp_replace(F.lower("raw"), marks, " "), F.col("spaced")
+    single = F.when(spaced.contains("  "), F.regexp_replace(spaced, "  +", " ")).otherwise(spaced)
+    return lines.withColumn("spaced", unmarked).withColumn("normal", F.trim(single))
 
 
 def fingerprint_lines(rows: DataFrame, blocks: int) -> DataFrame:
@@ -95,8 +100,7 @@ def fingerprint_lines(rows: DataFrame, blocks: int) -> DataFrame:
     lines look alike. A block without any vote is filled from the line's digest.
     """
     lines = rows.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-    worded = lines.withColumn("words", _words(F.col("raw")))
-    measured = worded.withColumn("normal", F.array_join("words", " ")).withColumns(
+    measured = _with_normal(lines).withColumns(
         {
             "digest": F.xxhash64("normal"),
             "check": F.xxhash64(F.lit(1), "normal"),
@@ -104,7 +108,8 @@ def fingerprint_lines(rows: DataFrame, blocks: int) -> DataFrame:
         }
     )
     keys = ["row", "doc_id", "line", *_IDENTITY]
-    voters = measured.select(*keys, F.explode(F.array_distinct("words")).alias("word")).selectExpr(
+    words = F.when(F.col("normal") != "", F.array_distinct(F.split("normal", " ")))
+    voters = measured.select(*keys, F.explode(words).alias("word")).selectExpr(
         *keys, "xxhash64(word) AS hash", "least(octet_length(word), 16) AS weight"
     )
     votes = voters.selectExpr(
@@ -146,17 +151,38 @@ def _plausible(simhash: SimHash, min_similarity: float, a: Column, b: Column) ->
 def edit_similar(min_similarity: float, a: Column, b: Column) -> Column:
     """Whether two normalised lines reach ``min_similarity``.
 
-    Rewriting them word by word bounds their distance from above in linear time, and spares most
-    true pairs the quadratic computation.
+    The distance takes quadratic time. Two bounds from whole words spare most true pairs that: the
+    cost of rewriting each word in place, and that of the fewest word edits on the longest words.
     """
 
-    def rewrite_cost(x: Column, y: Column) -> Column:
-        return F.when(x == y, 0).otherwise(F.greatest(F.length(x), F.length(y)) + 1)
+    def cost(*words: Column) -> Column:
+        return F.greatest(*map(F.length, words), F.lit(0)) + 1
+
+    def total(costs: Column) -> Column:
+        return F.aggregate(costs, F.lit(0), lambda so_far, more: so_far + more)
+
+    def settled_by_words(pair: Column) -> Column:
+        left, right = pair[0], pair[1]
+        in_place = F.zip_with(left, right, lambda x, y: F.when(x == y, 0).otherwise(cost(x, y)))
+        dearest = F.sort_array(F.transform(F.flatten(pair), lambda word: cost(word)), asc=False)
+        at_worst = F.slice(dearest, 1, _word_edits(left, right))
+        return (total(in_place) <= allowance) | (total(at_worst) <= allowance)
 
     allowance = _edit_allowance(min_similarity, F.length(a), F.length(b))
-    costs = F.zip_with(F.split(a, " "), F.split(b, " "), rewrite_cost)
-    upper_bound = F.aggregate(costs, F.lit(0), lambda total, cost: total + cost)
-    return (upper_bound <= allowance) | (F.call_function("levenshtein", a, b, allowance) >= 0)
+    settled = let(F.array(F.split(a, " "), F.split(b, " ")), settled_by_words)
+    return settled | (F.call_function("levenshtein", a, b, allowance) >= 0)
+
+
+def _word_edits(a: Column, b: Column) -> Column:
+    """The edit distance between two arrays of words, each word spelled as one character."""
+
+    def spelled(words: Column, vocabulary: Column) -> Column:
+        def code(word: Column) -> Column:
+            return F.lpad(F.hex(F.array_position(vocabulary, word) + 0xFFFF), 8, "0")
+
+        return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-32")
+
+    return let(F.array_union(a, b), lambda both: F.levenshtein(spelled(a, both), spelled(b, both)))
 
 
 def _wording(texts: DataFrame, variants: DataFrame) -> DataFrame:
@@ -169,8 +195,7 @@ def _wording(texts: DataFrame, variants: DataFrame) -> DataFrame:
         return F.transform("wanted", lambda one: F.struct(one["node"], lines[one["line"]]))
 
     picked = F.inline(let(F.split("text", "\n"), cut)).alias("node", "raw")
-    found = fetch(wanted, texts).select(picked)
-    return found.withColumn("content", F.array_join(_words(F.col("raw")), " "))
+    return _with_normal(fetch(wanted, texts).select(picked)).withColumnRenamed("normal", "content")
 
 
 def _join_without(removed: Column, lines: Column) -> Column:
