@@ -32,14 +32,14 @@ class Salt:
 
 
 def find_salt(rows: DataFrame, key: str, by: Sequence[str]) -> Salt | None:
-    """A salt for every key, null included, that would fill over half an average task.
+    """A salt for every key, null included, that would fill over a quarter of an average task.
 
     Keys are counted exactly and split in proportion to their rows, so the ways of all hot keys
-    together stay below four per task, and keys that are not hot cost nothing.
+    together stay below eight per task, and keys that are not hot cost nothing.
     """
     if not by or estimated_bytes(rows) <= SALT_ABOVE_BYTES:
         return None
-    shares = 2 * parallelism(rows.sparkSession)
+    shares = 4 * parallelism(rows.sparkSession)
     counts = rows.select(F.xxhash64(key).alias("hash")).rollup("hash").count()
     largest = dict(counts.orderBy(F.desc("count")).limit(shares + 1).collect())
     share_rows = max(largest.pop(None, 0) / shares, 1)

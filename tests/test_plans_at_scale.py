@@ -62,7 +62,7 @@ def test_only_hot_keys_are_salted_and_in_proportion(spark, configure, always_sal
     assert joins.find_salt(rows, "id", ["id"]) is None
     key = F.expr("CASE WHEN id < 80000 THEN -1 WHEN id < 86000 THEN NULL ELSE id END")
     salt = joins.find_salt(rows.withColumn("key", key), "key", ["id"])
-    assert sorted(salt.ways.values()) == [100, 1334]
+    assert sorted(salt.ways.values()) == [200, 2667]
 
 
 @hot_or_null

@@ -1,7 +1,7 @@
 """Reports on tables small enough to work out by hand, with ties and cases at the limits."""
 
 from taxonrisk.domain import KEY
-from taxonrisk.operators import countries, metrics, taxonomy
+from taxonrisk.operators import countries, metrics, quality, taxonomy
 from taxonrisk.plans.scenarios import validate_scenarios
 from taxonrisk.sources.tables import read_table
 from taxonrisk.streaming.feeds import SCENARIOS
@@ -100,6 +100,14 @@ def test_a_species_counts_once_per_country_with_the_label_of_its_first_row():
     assert_same_rows(profile, [("KE", 3, 2, 2, 1.0, 1), ("TZ", 2, 2, 1, 0.5, 0)])
 
 
+def test_spread_without_impossible_positions_and_across_the_antimeridian():
+    seen = [("edge", 0, 179), ("edge", 2, -179), ("sound", 1, 1), ("sound", 90, 180)]
+    seen += [("odd", 0, 0), ("odd", 100, 10), ("odd", 10, 10), ("odd", 11, 12)]
+    sightings = frame(f"{KEY} string, latitude double, longitude double", seen)
+    expected = [("edge", 2, 0, 0, True, 716.0, 4.0), ("odd", 4, 1, 1, False, 1200.0, 2.0)]
+    assert_same_rows(quality.sighting_position_audit(sightings), expected)
+
+
 def test_scenarios_are_stored_unchanged_or_with_their_faults(spark, tmp_path):
     fine = {"class_final": "A", "family_final": "f", "log_range_area": 12.0}
     changes = [{}, {"class_final": "a"}, {"order_final": "o"}, {"family_final": None}]
