@@ -21,6 +21,8 @@ _SCRATCH_FORMAT = {
     "parquet.block.size": 16 << 20,
 }
 
+_STEP_TASK_BYTES = 1 << 20
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The thread property that names the innermost :func:`temporary_scratch`.
@@ -176,8 +178,14 @@ class Scratch:
         Location(self.spark, self._folder).remove()
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Like :func:`materialize`, for a table that is read only within the block."""
-        return _store(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        """Like :func:`materialize`, for a table that is read only within the block.
+
+        The late steps of an iterative job are tiny, however many shuffle partitions its first ones
+        need. A step therefore writes no more files than its input and the cluster's cores call for.
+        """
+        by_size = min(estimated_bytes(rows) // _STEP_TASK_BYTES, 1 << 30)
+        tasks = max(by_size, self.spark.sparkContext.defaultParallelism)
+        return _store(rows.coalesce(tasks), f"{self._folder}/{uuid.uuid4().hex}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
