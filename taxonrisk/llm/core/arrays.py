@@ -10,7 +10,6 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -51,11 +50,6 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[offsets])
 
 
-def word_hashes(texts: Sequence[Sequence[bytes]]) -> np.ndarray:
-    """A 64-bit hash for each word of each text."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(texts)), np.uint64)
-
-
 def unrolled(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each element of stretches of these ``lengths``, its stretch and its place within it."""
     stretch = np.repeat(np.arange(len(lengths)), lengths)

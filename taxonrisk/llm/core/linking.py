@@ -5,11 +5,13 @@ tests are needless, because a pair that is already connected can add nothing:
 
 1. Each member of a bucket is tested against one pivot, which then leaves the bucket. For a group
    of near copies this costs a few tests per copy and connects nearly all of them.
-2. While many untested pairs are left, that is repeated with new pivots.
+2. While many untested pairs are left, that is repeated with new pivots, as long as it halves them.
+   If many are left even then, their items are dealt into finer buckets, where there are such.
 3. Whatever is still outside the largest group of its bucket is then screened against the members
    of the other groups there. Large buckets are cut into tiles, so that many tasks share them.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
@@ -21,12 +23,11 @@ from taxonrisk.llm.core.components import between_groups, connected_components,
 from taxonrisk.operators.joins import lookup, probably_in
 from taxonrisk.runtime import Scratch
 
-# Pivots are tried until only this many pairs per bucket member are left, or until so many tries
-# have each failed to halve them. Both bear on the cost alone, never on the groups.
-PAIRS_PER_MEMBER = 64
-FRUITLESS_TRIES = 2
+# So many untested pairs per bucket member count as few. This bears on the cost, not on the groups.
+PAIRS_PER_MEMBER = 8
 
 TILE_MEMBERS = 512
+_TILE = ["bucket", "strays_tile", "size_tile"]
 
 
 @dataclass(frozen=True)
@@ -35,11 +36,16 @@ class Similarity:
 
     ``plausible`` screens two sketches cheaply. For the pairs that pass, ``content`` turns a stored
     table of their items into ``node`` and ``content``, and ``confirmed`` decides on two contents.
+
+    ``refine`` deals a stored table of items anew, as ``bucket``, ``node``, ``extent`` and
+    ``reach``. Any two that are linked must share a bucket in which the extent of each is within
+    the reach of the other.
     """
 
     plausible: Callable[[Column, Column], Column]
     content: Callable[[DataFrame], DataFrame]
     confirmed: Callable[[Column, Column], Column]
+    refine: Callable[[DataFrame], DataFrame] | None = None
 
 
 def with_leader(
@@ -67,28 +73,49 @@ def _groups(
     members: DataFrame, items: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
     sketches = items.select("node", "sketch")
-    members = members.withColumn("group", F.col("node"))
-    groups = members.select("node", "group").limit(0)
-    pairs_before, fruitless = float("inf"), 0
+    groups = members.selectExpr("node", "node AS group").limit(0)
+
+    def after_testing(proposed: DataFrame) -> DataFrame:
+        pairs = scratch.store(proposed)
+        if pairs.isEmpty():
+            return groups
+        return _merged(groups, _confirmed(pairs, items, similarity, scratch), scratch)
+
+    pairs_before = math.inf
     for attempt in count():
+        members = _with_groups(members, groups)
         buckets = scratch.store(_mixed_buckets(members, seed=attempt))
         n_members, n_pairs = buckets.selectExpr("sum(size)", "sum(double(size) * strays)").first()
         if not n_members:
             return groups
-        fruitless += 2 * n_pairs > pairs_before
+        members = scratch.store(members.join(buckets, "bucket"))
+        many_left = n_pairs > PAIRS_PER_MEMBER * n_members
+        if attempt > 0 and not (many_left and 2 * n_pairs <= pairs_before):
+            break
+        groups = after_testing(_pivot_pairs(members, sketches, similarity.plausible))
+        members = members.where("node != pivot AND size > 2").select("bucket", "node")
         pairs_before = n_pairs
-        few_left = n_pairs <= PAIRS_PER_MEMBER * n_members
-        finish = attempt > 0 and (few_left or fruitless >= FRUITLESS_TRIES)
 
-        members = scratch.store(members.join(buckets, "bucket"))
-        propose = _stray_pairs if finish else _pivot_pairs
-        pairs = scratch.store(propose(members, sketches, similarity.plausible))
-        if not pairs.isEmpty():
-            groups = _merged(groups, _confirmed(pairs, items, similarity, scratch), scratch)
-        if finish:
-            return groups
-        rest = members.where("node != pivot AND size > 2")
-        members = regroup(rest.selectExpr("bucket", "node", "node AS group"), "group", groups)
+    if many_left and similarity.refine:
+        dealt_anew = similarity.refine(_items_in(members, items, scratch))
+        finer = scratch.store(_with_groups(dealt_anew, groups))
+        members = scratch.store(lookup(finer, _mixed_buckets(finer, seed=0), "bucket", "inner"))
+        strays, hosts = _within_reach(members, scratch)
+    else:
+        strays, hosts = members.where("group != main"), members
+    return after_testing(_stray_pairs(strays, hosts, sketches, similarity.plausible))
+
+
+def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each member's ``group``. A node is looked up once, however many buckets it is in."""
+    entries = F.collect_list(F.struct(*members.drop("node").columns)).alias("entries")
+    nodes = members.groupBy("node").agg(entries).withColumn("group", F.col("node"))
+    return regroup(nodes, "group", groups).select("node", "group", F.inline("entries"))
+
+
+def _items_in(rows: DataFrame, items: DataFrame, scratch: Scratch) -> DataFrame:
+    nodes = rows.select("node").distinct()
+    return scratch.store(items.select("node", "first").join(nodes, "node", "left_semi"))
 
 
 def _mixed_buckets(members: DataFrame, seed: int) -> DataFrame:
@@ -118,14 +145,29 @@ def _pivot_pairs(members: DataFrame, sketches: DataFrame, plausible: Callable) -
     return screened.select("a", "b")
 
 
-def _stray_pairs(members: DataFrame, sketches: DataFrame, plausible: Callable) -> DataFrame:
+def _within_reach(members: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Split each bucket by extent: the strays that can reach each part, and the part's members."""
+    strays = members.where("group != main").drop("extent", "size", "strays")
+    supply = members.groupBy("bucket", "extent").agg(F.count("*").alias("size"))
+    demand = strays.groupBy("bucket", "reach").count().join(supply, "bucket")
+    reached = demand.where("extent <= reach").groupBy("bucket", "extent", "size")
+    parts = scratch.store(reached.agg(F.sum("count").alias("strays")))
+    visitors = strays.join(parts, "bucket").where("extent <= reach")
+    hosts = members.drop("size", "strays").join(parts, ["bucket", "extent"])
+    part = F.struct("bucket", "extent")
+    return visitors.withColumn("bucket", part), hosts.withColumn("bucket", part)
+
+
+def _stray_pairs(
+    strays: DataFrame, hosts: DataFrame, sketches: DataFrame, plausible: Callable
+) -> DataFrame:
     """Plausible pairs of a stray and a member of another group in the same bucket."""
 
     def tiles(members_column: str) -> Column:
         return F.ceil(F.col(members_column) / TILE_MEMBERS)
 
     def side(rows: DataFrame, end: str, own: str, other: str) -> DataFrame:
-        return rows.select(
+        return rows.join(sketches, "node").select(
             "bucket",
             F.pmod(F.xxhash64("node"), tiles(own)).alias(f"{own}_tile"),
             F.explode(F.sequence(F.lit(0), tiles(other) - 1)).alias(f"{other}_tile"),
@@ -134,10 +176,8 @@ def _stray_pairs(members: DataFrame, sketches: DataFrame, plausible: Callable) -
             F.nullif("group", "main").alias(f"stray_group_{end}"),
         )
 
-    members = members.join(sketches, "node")
-    strays = side(members.where("group != main"), "a", own="strays", other="size")
-    everyone = side(members, "b", own="size", other="strays")
-    met = strays.join(everyone, ["bucket", "strays_tile", "size_tile"])
+    visitors = side(strays, "a", own="strays", other="size")
+    met = visitors.join(side(hosts, "b", own="size", other="strays"), _TILE)
     apart = met.where("stray_group_b IS NULL OR stray_group_a < stray_group_b")
     return apart.where(plausible(F.col("of_a"), F.col("of_b"))).select("a", "b").distinct()
 
@@ -145,8 +185,7 @@ def _stray_pairs(members: DataFrame, sketches: DataFrame, plausible: Callable) -
 def _confirmed(
     pairs: DataFrame, items: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = scratch.store(items.select("node", "first").join(ends, "node", "left_semi"))
+    wanted = _items_in(pairs.select(F.explode(F.array("a", "b")).alias("node")), items, scratch)
     contents = scratch.store(similarity.content(wanted).select("node", "content"))
     agreeing = _with_both(pairs, contents).where(similarity.confirmed(F.col("of_a"), F.col("of_b")))
     return agreeing.select("a", "b")

@@ -5,6 +5,9 @@ are also folded into a bitmap of parities, its odd sketch (Mitzenmacher, Pagh an
 Samples that two documents share cancel in the XOR of their sketches, so its population count
 measures just where they differ, which makes it precise for high similarities. Candidates that the
 sketches cannot rule out are confirmed on their full shingle sets.
+
+A large group of near copies has a fringe of texts that are almost similar enough to every member.
+To spare them a test against each, what is left of such groups is dealt anew by its rarest shingles.
 """
 
 import math
@@ -12,21 +15,24 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxonrisk.llm.core import arrays
 from taxonrisk.llm.core.corpus import Corpus, fetch, reading_order
 from taxonrisk.llm.core.linking import Similarity, with_leader
+from taxonrisk.operators.joins import lookup
 from taxonrisk.runtime import Scratch, materialize
 
 _SIGNATURE = (
     "row long, doc_id long, digest binary, n_shingles long, bands array<long>, sketch array<long>"
 )
+_SHINGLE = "bucket long, node long, extent long"
 
 # A pair at the threshold passes the sketch test unless it is this many standard deviations off.
 _SKETCH_TOLERANCE = 5
@@ -46,11 +52,17 @@ class MinHash:
     def samples(self) -> int:
         return self.bands * self.band_samples
 
-    def shingles(self, words: Sequence[bytes]) -> np.ndarray:
-        """The distinct shingle hashes of a text; all of a short text is one shingle."""
-        size = min(self.shingle_words, len(words))
-        hashes = np.sort(arrays.gram_hashes(arrays.word_hashes([words]), size))
-        return hashes[arrays.changes(hashes)]
+    def shingles(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The distinct shingle hashes of each text; all of a short text is one shingle."""
+        words, offsets = arrays.hashed_words([text.lower() for text in texts])
+        grams, sets = arrays.gram_hashes(words, self.shingle_words), []
+        for start, end in pairwise(offsets.tolist()):
+            if end - start < self.shingle_words:
+                sets.append(arrays.gram_hashes(words[start:end], end - start))
+            else:
+                hashes = np.sort(grams[start : end - self.shingle_words + 1])
+                sets.append(hashes[arrays.changes(hashes)])
+        return sets
 
     def sample(self, sets: Sequence[np.ndarray]) -> np.ndarray:
         """One row per non-empty set, with a hash of its least element under each permutation."""
@@ -60,11 +72,7 @@ class MinHash:
         least = np.column_stack(
             [np.minimum.reduceat(elements * factor, starts) for factor in factors.astype(np.uint32)]
         )
-        tagged = least.astype(np.uint64) | np.arange(self.samples, dtype=np.uint64) << np.uint64(32)
-        for _ in range(2):
-            tagged *= arrays.ODD_MULTIPLIER
-            tagged ^= tagged >> np.uint64(32)
-        return tagged
+        return arrays.scrambled(least | np.arange(self.samples, dtype=np.uint64) << np.uint64(32))
 
     def band_keys(self, samples: np.ndarray) -> np.ndarray:
         return samples.reshape(len(samples), self.bands, -1).sum(axis=2).view(np.int64)
@@ -107,12 +115,14 @@ def mark_near_duplicates(
     corpus = Corpus(docs)
     texts = corpus.as_bytes()
     lowest_estimate = threshold - _SKETCH_TOLERANCE * minhash.deviation(threshold)
-    similarity = Similarity(
-        plausible=lambda a, b: minhash.estimate(a, b) >= lowest_estimate,
-        content=partial(_texts_of, texts),
-        confirmed=_exact_test(minhash.shingle_words, Fraction(str(threshold))),
-    )
+    exactly = Fraction(str(threshold))
     with Scratch(docs.sparkSession) as scratch:
+        similarity = Similarity(
+            plausible=lambda a, b: minhash.estimate(a, b) >= lowest_estimate,
+            content=partial(_texts_of, texts),
+            confirmed=_exact_test(minhash.shingle_words, exactly),
+            refine=partial(_by_rarest_shingles, texts, minhash, exactly, scratch),
+        )
         signatures = scratch.store(texts.mapInArrow(partial(_sign, minhash), _SIGNATURE))
         variants = scratch.store(_distinct_sets(signatures))
         led = with_leader(variants, F.col("bands"), similarity, scratch).select("digest", "leader")
@@ -128,7 +138,7 @@ def mark_near_duplicates(
 def _sign(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A signature for each document that has words."""
     for batch in arrays.in_portions(batches):
-        sets = [minhash.shingles(data.lower().split()) for data in batch["data"].to_pylist()]
+        sets = minhash.shingles(batch["data"].to_pylist())
         batch = batch.filter([len(shingles) > 0 for shingles in sets])
         sets = [shingles for shingles in sets if len(shingles)]
         if sets:
@@ -160,6 +170,34 @@ def _texts_of(texts: DataFrame, variants: DataFrame) -> DataFrame:
     return fetch(rows, texts).withColumnRenamed("data", "content")
 
 
+def _by_rarest_shingles(
+    texts: DataFrame, minhash: MinHash, threshold: Fraction, scratch: Scratch, variants: DataFrame
+) -> DataFrame:
+    """Buckets by prefix and positional filtering (Xiao, Wang, Lin and Yu, 2008).
+
+    With every set in order of rarity, two sets can share only what lies from their first common
+    shingle onwards. That bounds the size of any partner that a set first meets at a given shingle.
+    """
+    rows = fetch(variants.select("node", "first.row"), texts)
+    shingles = scratch.store(rows.mapInArrow(partial(_list_shingles, minhash), _SHINGLE))
+    counts = shingles.groupBy("bucket").count()
+    shared = lookup(shingles, counts.where("count > 1"), "bucket", "inner")
+    onwards = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
+    share, whole = threshold.as_integer_ratio()
+    reach = F.floor(onwards.cast("long") * (share + whole) / share) - F.col("extent")
+    placed = shared.select("bucket", "node", "extent", reach.alias("reach"))
+    return placed.where(whole * F.col("reach") >= share * F.col("extent"))
+
+
+def _list_shingles(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.in_portions(batches):
+        sets = minhash.shingles(batch["data"].to_pylist())
+        sizes = [len(shingles) for shingles in sets]
+        nodes, extents = np.repeat([batch["node"], sizes], sizes, axis=1)
+        columns = [np.concatenate(sets).view(np.int64), nodes, extents]
+        yield pa.record_batch(columns, ["bucket", "node", "extent"])
+
+
 def _exact_test(shingle_words: int, threshold: Fraction):
     """A column function that compares the shingles of two texts word for word."""
 
