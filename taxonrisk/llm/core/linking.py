@@ -6,7 +6,7 @@ tests are needless, because a pair that is already connected can add nothing:
 1. Each member of a bucket is tested against one pivot, which then leaves the bucket. For a group
    of near copies this costs a few tests per copy and connects nearly all of them.
 2. While many untested pairs are left, that is repeated with new pivots, as long as it halves them.
-   If many are left even then, their items are dealt into finer buckets, where there are such.
+   If many are left even then, the items of crowded buckets are dealt into finer ones, if any.
 3. Whatever is still outside the largest group of its bucket is then screened against the members
    of the other groups there. Large buckets are cut into tiles, so that many tasks share them.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from taxonrisk.llm.core.components import between_groups, connected_components, regroup
 from taxonrisk.operators.joins import lookup, probably_in
+from taxonrisk.operators.schema import stack
 from taxonrisk.runtime import Scratch
 
 # So many untested pairs per bucket member count as few. This bears on the cost, not on the groups.
@@ -96,14 +97,16 @@ def _groups(
         members = members.where("node != pivot AND size > 2").select("bucket", "node")
         pairs_before = n_pairs
 
+    screened = []
     if many_left and similarity.refine:
-        dealt_anew = similarity.refine(_items_in(members, items, scratch))
-        finer = scratch.store(_with_groups(dealt_anew, groups))
-        members = scratch.store(lookup(finer, _mixed_buckets(finer, seed=0), "bucket", "inner"))
-        strays, hosts = _within_reach(members, scratch)
-    else:
-        strays, hosts = members.where("group != main"), members
-    return after_testing(_stray_pairs(strays, hosts, sketches, similarity.plausible))
+        crowd = _items_in(members.where(F.col("strays") > PAIRS_PER_MEMBER), items, scratch)
+        finer = scratch.store(_with_groups(similarity.refine(crowd), groups))
+        mixed = scratch.store(lookup(finer, _mixed_buckets(finer, seed=0), "bucket", "inner"))
+        screened = [_stray_pairs(*_within_reach(mixed, scratch), sketches, similarity.plausible)]
+        with_outsiders = members.join(crowd, "node", "left_anti").select("bucket").distinct()
+        members = members.join(with_outsiders, "bucket", "left_semi")
+    pairs = _stray_pairs(members.where("group != main"), members, sketches, similarity.plausible)
+    return after_testing(stack([pairs, *screened]))
 
 
 def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
