@@ -85,6 +85,7 @@ def order_statistics(
 
     The list of slices to open has at most one row per group and position. Without groups it is
     therefore broadcast; with groups it is stored, and broadcast only if it turns out small.
+    Otherwise equal values are counted before the join, so that a tie is one row however heavy.
     """
     rows = rows.transform(fit_slicer(rows, value))
     in_slice = [*by, SLICE]
@@ -97,18 +98,16 @@ def order_statistics(
     opened = opened.where(F.size("wanted") > 0)
     if by:
         opened = materialize(opened)
+    values = rows.select(*in_slice, value)
     if not by or fits_broadcast(opened):
-        opened = F.broadcast(opened)
+        counts = values.join(F.broadcast(opened), in_slice).groupBy(*opened.columns, value).count()
+    else:
+        counts = values.groupBy(*values.columns).count().join(opened, in_slice)
 
     reached = F.col("start") + F.sum("count").over(Window.partitionBy(*in_slice).orderBy(value))
     covered = between(F.col("wanted"), F.col("end") - F.col("count"), F.col("end"))
-    return (
-        rows.select(*in_slice, value)
-        .join(opened, in_slice)
-        .groupBy(*opened.columns, value)
-        .count()
-        .withColumn("end", reached)
-        .select(*by, "n", F.explode(covered).alias("position"), F.col(value).alias("value"))
+    return counts.withColumn("end", reached).select(
+        *by, "n", F.explode(covered).alias("position"), F.col(value).alias("value")
     )
 
 

@@ -117,14 +117,15 @@ def range_extremes(profile: DataFrame, min_species: int = BINS) -> DataFrame:
 def range_buckets_by_class(features: DataFrame, bins: int = BINS) -> DataFrame:
     """The non-empty bins of each class's own range sizes, for classes with a species per bin."""
     classified = mapped_species(features).where(F.col("class_final").isNotNull())
-    sizes = materialize(classified.select("class_final", SIZE, LABEL))
+    number = F.monotonically_increasing_id().alias("number")
+    sizes = materialize(classified.select("class_final", SIZE, LABEL, number))
     edges = quantile_edges(sizes, SIZE, bins, ["class_final"])
     usable = materialize(edges.where((F.col("n") >= bins) & (F.size("edges") > 1)))
     salt = None
     if fits_broadcast(usable):
         usable = F.broadcast(usable)
     else:
-        salt = find_salt(sizes, "class_final", [SIZE])
+        salt = find_salt(sizes, "class_final", ["number"])
     return (
         lookup(sizes, usable, "class_final", "inner", salt)
         .groupBy("class_final", bin_number(F.col(SIZE), F.col("edges")).alias("bin"))

@@ -1,7 +1,7 @@
 """Reports on tables small enough to work out by hand, with ties and cases at the limits."""
 
 from taxonrisk.domain import KEY
-from taxonrisk.operators import countries, metrics, quality, taxonomy
+from taxonrisk.operators import countries, metrics, quality, range_size, taxonomy
 from taxonrisk.plans.scenarios import validate_scenarios
 from taxonrisk.sources.tables import read_table
 from taxonrisk.streaming.feeds import SCENARIOS
@@ -90,6 +90,32 @@ def test_a_report_and_matrix_in_which_one_half_is_not_threatened():
     assert_same_rows(metrics.confusion_matrix(counts, by=()), cells)
 
 
+def test_scores_take_the_class_of_the_first_row_with_their_name():
+    classes = [(2, "a", "late"), (1, "a", "X"), (3, "b", "X"), (4, "c", None)]
+    scores = [("a", 1, 0.9), (" A ", 1, 0.5), ("b", 0, 0.5), ("b", 0, 0.2)]
+    scores += [("c", 1, 0.8), ("stranger", 1, 0.7), (None, 1, 0.1)]
+    by_class = metrics.metrics_by_class(
+        frame(
+            "score_id long, model string, scientific_name string, threatened int, "
+            "probability double",
+            [(i, "m", *score) for i, score in enumerate(scores)],
+        ),
+        frame(f"row_id long, {KEY} string, class_final string", classes),
+    )
+    expected = [("m", "X", 4, 2, 1, 0.5, 0.875), ("m", "Unknown", 3, 3, 1, 2 / 3, None)]
+    assert_same_rows(by_class, expected)
+
+
+def test_a_range_size_that_most_of_a_class_share_merges_bins(always_salted):
+    sizes = [("X", 1.0, 1)] * 7 + [("X", size, 0) for size in (2.0, 3.0, 4.0, 5.0)]
+    features = frame(
+        "class_final string, log_range_area double, threatened int, range_area double",
+        [(*row, 1.0) for row in [*sizes, ("too few", 1.0, 0)]],
+    )
+    expected = [("X", 0, 9, 700 / 9, 1.0, 3.0), ("X", 1, 2, 0.0, 4.0, 5.0)]
+    assert_same_rows(range_size.range_buckets_by_class(features), expected)
+
+
 def test_a_species_counts_once_per_country_with_the_label_of_its_first_row():
     labels = [(2, "a", 0), (1, "a", 1), (3, "b", 1), (4, "", 0), (5, None, 1)]
     seen = [("a", "ke"), ("a", " KE"), ("a", ""), ("b", "KE"), ("b", "TZ"), ("", "TZ")]
