@@ -28,6 +28,11 @@ _IDENTITY = ["digest", "check", "length"]
 _LANES = sum(1 << 9 * lane for lane in range(6))
 _SIGNS = _LANES << 8
 
+# An alignment looks this far for its next match. With each word that finds none it looks further,
+# and gives up once that drift exceeds its allowance. This bears on the cost, not on the result.
+_LOOKAHEAD_WORDS = 4
+_DRIFT_PER_WORD = 3
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -151,38 +156,65 @@ def _plausible(simhash: SimHash, min_similarity: float, a: Column, b: Column) ->
 def edit_similar(min_similarity: float, a: Column, b: Column) -> Column:
     """Whether two normalised lines reach ``min_similarity``.
 
-    The distance takes quadratic time. Two bounds from whole words spare most true pairs that: the
-    cost of rewriting each word in place, and that of the fewest word edits on the longest words.
+    The distance takes quadratic time. Most true pairs are spared that, because one walk along
+    their words already finds edits that are few enough.
     """
+    allowance = _edit_allowance(min_similarity, F.length(a), F.length(b))
+    pair = F.struct(F.split(a, " ").alias("a"), F.split(b, " ").alias("b"), allowance.alias("most"))
+    settled = let(pair, lambda bound: _aligns_within(bound["a"], bound["b"], bound["most"]))
+    return settled | (F.call_function("levenshtein", a, b, allowance) >= 0)
 
-    def cost(*words: Column) -> Column:
-        return F.greatest(*map(F.length, words), F.lit(0)) + 1
 
-    def total(costs: Column) -> Column:
-        return F.aggregate(costs, F.lit(0), lambda so_far, more: so_far + more)
+def _aligns_within(a: Column, b: Column, allowance: Column) -> Column:
+    """Whether a greedy alignment of two arrays of words costs at most ``allowance`` characters.
 
-    def settled_by_words(pair: Column) -> Column:
-        left, right = pair[0], pair[1]
-        in_place = F.zip_with(left, right, lambda x, y: F.when(x == y, 0).otherwise(cost(x, y)))
-        dearest = F.sort_array(F.transform(F.flatten(pair), lambda word: cost(word)), asc=False)
-        at_worst = F.slice(dearest, 1, _word_edits(left, right))
-        return (total(in_place) <= allowance) | (total(at_worst) <= allowance)
+    Equal words are passed in step, and after a difference the walk resumes where two words in a row
+    agree. A gap costs the length of its longer side or, if that is dear, its own edit distance.
+    That is one way to edit ``a`` into ``b``, so it never costs less than the best way.
+    """
 
-    allowance = _edit_allowance(min_similarity, F.length(a), F.length(b))
-    settled = let(F.array(F.split(a, " "), F.split(b, " ")), settled_by_words)
-    return settled | (F.call_function("levenshtein", a, b, allowance) >= 0)
+    def walked(i: Column, j: Column, cost: Column) -> Column:
+        return F.struct(i.alias("i"), j.alias("j"), cost.alias("cost"))
+
+    def between(words: Column, start: Column, end: Column) -> Column:
+        return F.concat_ws(" ", F.slice(words, start + 1, end - start), F.lit(""))
+
+    def cost_until(walk: Column, i: Column, j: Column) -> Column:
+        def price(gap: Column) -> Column:
+            longer = F.greatest(F.length(gap[0]), F.length(gap[1]))
+            # Beyond the allowance the distance is given as -1, which this turns into one too many.
+            exact = F.pmod(F.call_function("levenshtein", gap[0], gap[1], allowance), allowance + 2)
+            return F.when(walk["cost"] + 2 * longer <= allowance, longer).otherwise(exact)
+
+        sides = F.array(between(a, walk["i"], i), between(b, walk["j"], j))
+        return walk["cost"] + let(sides, price)
+
+    def drift(walk: Column, i: Column) -> Column:
+        return _DRIFT_PER_WORD * (i - walk["i"])
+
+    def hopeful(walk: Column, i: Column) -> Column:
+        return walk["cost"] + drift(walk, i) <= allowance
 
+    def step(walk: Column, i: Column) -> Column:
+        def resumes(j: Column) -> Column:
+            return (F.get(b, j) == a[i]) & F.get(b, j + 1).eqNullSafe(F.get(a, i + 1))
 
-def _word_edits(a: Column, b: Column) -> Column:
-    """The edit distance between two arrays of words, each word spelled as one character."""
+        def resumed(j: Column) -> Column:
+            return F.when(j.isNull(), walk).otherwise(walked(i + 1, j + 1, cost_until(walk, i, j)))
 
-    def spelled(words: Column, vocabulary: Column) -> Column:
-        def code(word: Column) -> Column:
-            return F.lpad(F.hex(F.array_position(vocabulary, word) + 0xFFFF), 8, "0")
+        in_step = (walk["i"] == i) & (F.get(b, walk["j"]) == a[i])
+        ahead = F.sequence(walk["j"], walk["j"] + _LOOKAHEAD_WORDS + drift(walk, i))
+        return (
+            F.when(in_step, walked(i + 1, walk["j"] + 1, walk["cost"]))
+            .when(hopeful(walk, i), let(F.get(F.filter(ahead, resumes), 0), resumed))
+            .otherwise(walk)
+        )
 
-        return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-32")
+    def finish(walk: Column) -> Column:
+        return hopeful(walk, F.size(a)) & (cost_until(walk, F.size(a), F.size(b)) <= allowance)
 
-    return let(F.array_union(a, b), lambda both: F.levenshtein(spelled(a, both), spelled(b, both)))
+    zero = F.lit(0)
+    return F.aggregate(F.sequence(zero, F.size(a) - 1), walked(zero, zero, zero), step, finish)
 
 
 def _wording(texts: DataFrame, variants: DataFrame) -> DataFrame:

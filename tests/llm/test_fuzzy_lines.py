@@ -94,6 +94,30 @@ def test_edit_similarity_equals_the_full_distance():
     assert all(verdict == is_similar(a, b) for a, b, verdict in found.collect())
 
 
+def test_edit_similarity_is_exact_for_passages_that_are_added_cut_replaced_or_moved():
+    rng = random.Random(24)
+    pairs = []
+    for _ in range(600):
+        words = support.words(rng, rng.randrange(5, 120))
+        other = list(words)
+        for _ in range(rng.randrange(1, 5)):
+            at, most = rng.randrange(len(words)), len(words) // 5 + 1
+            cut = slice(at, at + rng.randrange(most))
+            moved, other[cut] = other[cut], support.words(rng, rng.randrange(most))
+            other += rng.choice([[], [], moved])
+        pairs.append((" ".join(words), " ".join(other)))
+    similar = edit_similar(0.8, F.col("a"), F.col("b"))
+    found = frame("a string, b string", pairs).select("*", similar).collect()
+    assert all(verdict == is_similar(a, b) for a, b, verdict in found)
+    assert 100 < sum(verdict for *_, verdict in found) < 500
+
+
+def test_case_marks_and_spacing_are_ignored_in_any_script():
+    lines = ["« Été,  à\tParis ! »", "été à paris", "Привет — МИР 2", " привет мир×2", "÷ ×", "÷ ×"]
+    (row,) = remove_fuzzy_lines(support.table([(1, "\n".join(lines))])).collect()
+    assert row.text.split("\n") == [lines[0], lines[2], "÷ ×", "÷ ×"]
+
+
 def test_an_empty_table():
     assert remove_fuzzy_lines(support.table([])).select("n_removed").isEmpty()
 
