@@ -24,6 +24,11 @@ from taxonrisk.runtime import Scratch, materialize
 # Two lines that agree on all of these, over 128 bits in all, are taken to be the same line.
 _IDENTITY = ["digest", "check", "length"]
 
+# Words and the spaces after them. Latin-1 is spelled out, which lets the matcher pass over most of
+# a text with one bit test a character.
+_LATIN_1 = "".join(filter(str.isalnum, map(chr, range(256))))
+_UNMARKED_RUN = rf"(?:[\p{{L}}\p{{M}}\p{{N}}][{_LATIN_1} ]*)++"
+
 # One 64-bit sum holds the tallies of six bits, in lanes of nine. This has a one in each lane.
 _LANES = sum(1 << 9 * lane for lane in range(6))
 _SIGNS = _LANES << 8
@@ -91,9 +96,8 @@ def remove_fuzzy_lines(
 
 def _with_normal(lines: DataFrame) -> DataFrame:
     """Add ``normal``: the lowercased runs of letters and digits in ``raw``, joined by spaces."""
-    # Plain letters and spaces, which most of a text is, are passed over before any table lookup.
-    marks = r"[^a-z \p{L}\p{M}\p{N}][^\p{L}\p{M}\p{N}]*+"
-    unmarked, spaced = F.regexp_replace(F.lower("raw"), marks, " "), F.col("spaced")
+    unmarked = F.array_join(F.regexp_extract_all(F.lower("raw"), F.lit(_UNMARKED_RUN), 0), " ")
+    spaced = F.col("spaced")
     single = F.when(spaced.contains("  "), F.regexp_replace(spaced, "  +", " ")).otherwise(spaced)
     return lines.withColumn("spaced", unmarked).withColumn("normal", F.trim(single))
 
