@@ -82,9 +82,8 @@ def _groups(
             return groups
         return _merged(groups, _confirmed(pairs, items, similarity, scratch), scratch)
 
-    pairs_before = math.inf
+    members, pairs_before = members.withColumn("group", F.col("node")), math.inf
     for attempt in count():
-        members = _with_groups(members, groups)
         buckets = scratch.store(_mixed_buckets(members, seed=attempt))
         n_members, n_pairs = buckets.selectExpr("sum(size)", "sum(double(size) * strays)").first()
         if not n_members:
@@ -94,8 +93,8 @@ def _groups(
         if attempt > 0 and not (many_left and 2 * n_pairs <= pairs_before):
             break
         groups = after_testing(_pivot_pairs(members, sketches, similarity.plausible))
-        members = members.where("node != pivot AND size > 2").select("bucket", "node")
-        pairs_before = n_pairs
+        untested = members.where("node != pivot AND size > 2").select("bucket", "node")
+        members, pairs_before = _with_groups(untested, groups), n_pairs
 
     screened = []
     if many_left and similarity.refine:
