@@ -81,13 +81,15 @@ def remove_fuzzy_lines(
         variants = scratch.store(_distinct_lines(lines))
         led = with_leader(variants, simhash.keys(F.col("sketch.simhash")), similarity, scratch)
         contested = led.where("copies > 1 OR leader != first").select(*_IDENTITY, "leader")
-        surplus = lines.join(contested, _IDENTITY).where(reading_order("line") != F.col("leader"))
+        rivals = lines.join(contested.hint("shuffle_hash"), _IDENTITY)
+        surplus = rivals.where(reading_order("line") != F.col("leader"))
         removals = materialize(surplus.groupBy("row").agg(F.collect_list("line").alias("removed")))
 
     all_lines = F.split("text", "\n")
     shortened = let(all_lines, partial(_join_without, F.col("removed")))
+    # The removals are narrow and evenly spread. Hashing them spares the texts a sort and its spill.
     return corpus.restore(
-        corpus.rows.join(removals, "row", "left"),
+        corpus.rows.join(removals.hint("shuffle_hash"), "row", "left"),
         text=F.when(F.isnull("removed"), F.col("text")).otherwise(shortened),
         n_lines=F.coalesce(F.array_size(all_lines), F.lit(0)).cast("long"),
         n_removed=F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
