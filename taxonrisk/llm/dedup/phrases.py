@@ -30,6 +30,7 @@ from taxonrisk.llm.core.corpus import Corpus, fetch
 from taxonrisk.runtime import Scratch, materialize
 
 _RUN = "row long, doc_id long, start int, windows int, anchor long, fingerprint long"
+_SINGLE = f"{_RUN}, offset int"
 _PASSAGE = "row long, start int, end int, first_doc_id long, phrase binary"
 _FINDINGS = "n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 
@@ -84,8 +85,26 @@ def _echoes(texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
         rivals = with_recurring_anchor(firsts, several_ids, brief)
         listed = F.collect_list(F.struct("start", "windows", "anchor")).alias("runs")
         suspects = fetch(brief.store(rivals.groupBy("row").agg(listed)), texts)
-        singles = scratch.store(suspects.mapInArrow(partial(_single_windows, window), _RUN))
-    return _later(runs, firsts).unionByName(_later(singles, scratch.store(_earliest(singles))))
+        singles = scratch.store(suspects.mapInArrow(partial(_single_windows, window), _SINGLE))
+    return _at_every_place(runs, firsts, _later(singles, scratch.store(_earliest(singles))))
+
+
+def _at_every_place(runs: DataFrame, firsts: DataFrame, single_echoes: DataFrame) -> DataFrame:
+    """The echoes at each place of each run.
+
+    Above its least id a run is an echo as a whole. Under that id it may stand in several places,
+    of which just one was examined window by window. What was found there holds for all of them.
+    """
+    examined = single_echoes.groupBy("row", F.expr("start - offset AS start")).agg(
+        F.collect_list(F.struct("offset", "windows", "origin_row", "origin")).alias("in_part")
+    )
+    echoing = firsts.join(examined, ["row", "start"], "left").where("recurs OR in_part IS NOT NULL")
+    whole = "array(struct(0 AS offset, windows, row AS origin_row, start AS origin)) AS whole"
+    known = echoing.selectExpr(*_WORDING, "doc_id AS first_doc_id", whole, "in_part")
+    echoes = runs.join(known, _WORDING).selectExpr(
+        "row", "start", "inline(IF(doc_id > first_doc_id, whole, in_part))"
+    )
+    return echoes.withColumn("start", F.col("start") + F.col("offset"))
 
 
 def _earliest(runs: DataFrame) -> DataFrame:
@@ -125,7 +144,7 @@ def _runs(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _single_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each window of the listed ``runs`` as a run of its own."""
+    """Each window of the listed ``runs`` as a run of its own, with its ``offset`` in the run."""
     for batch in arrays.in_portions(batches):
         hashes, offsets = arrays.hashed_words(batch["data"].to_pylist())
         runs = batch["runs"].flatten()
@@ -141,6 +160,7 @@ def _single_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
                 "windows": np.ones(len(run), np.int32),
                 "anchor": runs.field("anchor").take(run),
                 "fingerprint": fingerprints.view(np.int64),
+                "offset": places.astype(np.int32),
             }
         )
 

@@ -47,6 +47,22 @@ def test_removal_equals_a_dictionary_of_all_windows(window, shard_bytes):
         assert row.n_removed or row.text == text
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 200])
+def test_every_place_of_a_run_under_one_id_loses_its_words(shard_bytes):
+    rng = random.Random(8)
+    documents = []
+    for i in range(40):
+        passage, lead, tail = (support.words(rng, count) for count in (40, 15, 15))
+        repeated_row = (100 + i, " ".join(lead + passage + tail))
+        lead, tail = support.words(rng, 15), support.words(rng, 15)
+        whole_and_part = lead + passage + tail + lead + passage[:20] + ["x"] + passage[20:] + tail
+        documents += [(i, " ".join(passage)), *[repeated_row] * 3]
+        documents.append((200 + i, " ".join(whole_and_part)))
+    cleaned = remove_repeated_phrases(support.table(documents), 13, shard_bytes)
+    found = [support.split_words(row.text) for row in support.in_input_order(cleaned, documents)]
+    assert found == list(kept_words(documents, 13))
+
+
 def test_the_layout_around_a_cut_is_kept():
     documents = [(1, "b c d"), (2, " a\n\nb  c d\ne\tf\n")]
     rows = support.in_input_order(remove_repeated_phrases(support.table(documents), 3), documents)
