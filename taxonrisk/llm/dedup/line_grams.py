@@ -1,0 +1,97 @@
+"""MinHashes of a line's character n-grams, which bring together lines with many small differences.
+
+Edits spread over a line disturb every block of its SimHash, but leave a good share of its n-grams.
+Short lines need narrow n-grams for any to survive, and long lines wide ones to tell them from
+unrelated text. The width therefore goes by length, in scales that overlap.
+"""
+
+import random
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+class Scale(NamedTuple):
+    """Lines of up to ``longest`` characters are cut into n-grams of ``width``. Two are compared if
+    they share a key, made of ``rows`` minima, and ``agreeing`` digits of their sketches."""
+
+    longest: int
+    width: int
+    rows: int
+    agreeing: int
+
+
+SCALES = (Scale(32, 2, 3, 22), Scale(50, 3, 3, 20), Scale(125, 6, 3, 16), Scale(2**31, 12, 2, 12))
+
+_HASHES = 64
+_MULTIPLIERS = [2 * half + 1 for half in random.Random(0).sample(range(1 << 30), _HASHES)]
+
+# A key starts at each minimum and takes those at these distances, so two keys share one at most.
+_STRIDES = (0, 1, 3)
+
+# A sketch keeps the last hexadecimal digit of each minimum, sixteen to a 64-bit word.
+_WORDS = range(_HASHES // 16)
+_DIGIT_ONES = 0x1111111111111111
+
+
+def gram_minima(lines: DataFrame, identity: list[str], min_similarity: float) -> DataFrame:
+    """For each ``identity``, the ``minima`` and the sketch ``digits`` of ``normal``, both by scale.
+
+    Any two lines whose ``length`` allows them to reach ``min_similarity`` have a scale in common.
+    """
+    shortest = [1, *(max(1, int(min_similarity * scale.longest)) for scale in SCALES)]
+    scales = [
+        f"IF(length BETWEEN {shortest[i]} AND {scale.longest}, struct({i}, {scale.width}), NULL)"
+        for i, scale in enumerate(SCALES)
+    ]
+    # With two bytes a character, an n-gram is cut out without walking the line from its beginning.
+    encoded = lines.selectExpr(*identity, "encode(' ' || normal || ' ', 'UTF-16BE') AS units")
+    fitting = F.inline(F.array_compact(F.array(*map(F.expr, scales)))).alias("scale", "width")
+    places = encoded.select("*", fitting).selectExpr(
+        "*", "explode(sequence(1, greatest(length(units) - 2 * width + 1, 1), 2)) AS place"
+    )
+    grams = places.selectExpr(
+        *identity, "scale", "xxhash64(substring(units, place, 2 * width)) >>> 33 AS hash"
+    )
+    minima = ", ".join(f"int(min(hash * {factor} & {2**31 - 1}))" for factor in _MULTIPLIERS)
+    by_scale = grams.groupBy(*identity, "scale").agg(F.expr(f"array({minima}) AS minima"))
+    words = ", ".join(
+        " | ".join(f"shiftleft(minima[{16 * word + i}] & 15L, {4 * i})" for i in range(16))
+        for word in _WORDS
+    )
+    return by_scale.groupBy(*identity).agg(
+        F.expr("map_from_entries(collect_list(struct(scale, minima))) AS minima"),
+        F.expr(f"map_from_entries(collect_list(struct(scale, array({words})))) AS digits"),
+    )
+
+
+def gram_keys(minima: Column) -> Column:
+    """The bucket keys of a line, at each of its scales."""
+
+    def keys(number: int, scale: Scale) -> Column:
+        def key(_: Column, i: Column) -> Column:
+            rows = (minima[number][(i + stride) % _HASHES] for stride in _STRIDES[: scale.rows])
+            return F.xxhash64(F.lit(number), i, *rows)
+
+        return F.coalesce(F.transform(minima[number], key), F.array())
+
+    return F.concat(*(keys(number, scale) for number, scale in enumerate(SCALES)))
+
+
+def grams_agree(a: Column, b: Column) -> Column:
+    """Whether the ``digits`` of two lines agree well enough at any scale that both have."""
+
+    def differing(x: Column, y: Column) -> Column:
+        bits = x.bitwiseXOR(y)
+        for shift in (2, 1):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        return F.bit_count(bits.bitwiseAND(_DIGIT_ONES))
+
+    def agree(number: int, scale: Scale) -> Column:
+        distance = sum(differing(a[number][word], b[number][word]) for word in _WORDS)
+        return F.coalesce(distance <= _HASHES - scale.agreeing, F.lit(False))
+
+    return reduce(or_, (agree(number, scale) for number, scale in enumerate(SCALES)))

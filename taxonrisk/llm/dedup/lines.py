@@ -1,4 +1,4 @@
-"""Fuzzy line deduplication by SimHash, in DataFrame functions alone.
+"""Fuzzy line deduplication by SimHash and MinHash, in DataFrame functions alone.
 
 Each normalised line gets a SimHash of b blocks. If two fingerprints differ in at most k blocks,
 they agree on the other b - k, so joining on every choice of b - k blocks finds all such pairs
@@ -7,6 +7,9 @@ they agree on the other b - k, so joining on every choice of b - k blocks finds
 A line has few words, and if each voted on every bit, one changed word would flip bits all over the
 fingerprint. Each word therefore votes in just one block, which its hash picks. Replacing a word
 then disturbs two blocks at most, and in a longer line often none.
+
+Lines that differ in several words, and short ones that differ within a word, have fingerprints far
+apart. They meet through their character n-grams (see :mod:`taxonrisk.llm.dedup.line_grams`).
 """
 
 from dataclasses import dataclass
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from taxonrisk.llm.core.corpus import Corpus, fetch, reading_order
 from taxonrisk.llm.core.expressions import let
 from taxonrisk.llm.core.linking import Similarity, with_leader
+from taxonrisk.llm.dedup.line_grams import gram_keys, gram_minima, grams_agree
 from taxonrisk.runtime import Scratch, materialize
 
 # Two lines that agree on all of these, over 128 bits in all, are taken to be the same line.
@@ -62,9 +66,10 @@ def remove_fuzzy_lines(
     """Keep in ``text`` one occurrence of each group of like lines; add ``n_lines``, ``n_removed``.
 
     Lines end at ``\\n`` and are compared as their lowercased runs of letters and digits, joined by
-    spaces. Two are linked if ``simhash`` brings them together and one minus their edit distance
-    over the longer length is at least ``min_similarity``. Of all occurrences in a connected group,
-    the earliest line of the smallest ``doc_id`` stays, as it was written.
+    spaces. Two are linked if ``simhash`` or their character n-grams bring them together and one
+    minus their edit distance over the longer length is at least ``min_similarity``. Of all
+    occurrences in a connected group, the earliest line of the smallest ``doc_id`` stays, as it was
+    written. No link is false, but hashing can miss one, mainly where most words have a typo.
 
     Lines without a letter or digit always stay. A null text stays null and has no lines. A null
     ``doc_id`` counts as the largest; equal ones, as in repeated rows, go by input order. Other
@@ -78,8 +83,10 @@ def remove_fuzzy_lines(
     )
     with Scratch(docs.sparkSession) as scratch:
         lines = scratch.store(fingerprint_lines(corpus.rows, simhash.blocks))
-        variants = scratch.store(_distinct_lines(lines))
-        led = with_leader(variants, simhash.keys(F.col("sketch.simhash")), similarity, scratch)
+        grams = gram_minima(_measured_lines(corpus.rows), _IDENTITY, min_similarity)
+        variants = scratch.store(_distinct_lines(lines, grams))
+        keys = F.concat(simhash.keys(F.col("sketch.simhash")), gram_keys(F.col("minima")))
+        led = with_leader(variants, keys, similarity, scratch)
         contested = led.where("copies > 1 OR leader != first").select(*_IDENTITY, "leader")
         rivals = lines.join(contested.hint("shuffle_hash"), _IDENTITY)
         surplus = rivals.where(reading_order("line") != F.col("leader"))
@@ -104,20 +111,24 @@ def _with_normal(lines: DataFrame) -> DataFrame:
     return lines.withColumn("spaced", unmarked).withColumn("normal", F.trim(single))
 
 
-def fingerprint_lines(rows: DataFrame, blocks: int) -> DataFrame:
-    """``row``, ``doc_id``, ``line``, identity and the blocks of ``simhash`` for each worded line.
-
-    Each distinct word votes with its length, so that short, common words do not make unrelated
-    lines look alike. A block without any vote is filled from the line's digest.
-    """
+def _measured_lines(rows: DataFrame) -> DataFrame:
     lines = rows.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-    measured = _with_normal(lines).withColumns(
+    return _with_normal(lines).withColumns(
         {
             "digest": F.xxhash64("normal"),
             "check": F.xxhash64(F.lit(1), "normal"),
             "length": F.length("normal"),
         }
     )
+
+
+def fingerprint_lines(rows: DataFrame, blocks: int) -> DataFrame:
+    """``row``, ``doc_id``, ``line``, identity and the blocks of ``simhash`` for each worded line.
+
+    Each distinct word votes with its length, so that short, common words do not make unrelated
+    lines look alike. A block without any vote is filled from the line's digest.
+    """
+    measured = _measured_lines(rows)
     keys = ["row", "doc_id", "line", *_IDENTITY]
     words = F.when(F.col("normal") != "", F.array_distinct(F.split("normal", " ")))
     voters = measured.select(*keys, F.explode(words).alias("word")).selectExpr(
@@ -139,13 +150,16 @@ def fingerprint_lines(rows: DataFrame, blocks: int) -> DataFrame:
     return votes.groupBy(*keys).agg(F.array(*map(F.expr, filled)).alias("simhash"))
 
 
-def _distinct_lines(lines: DataFrame) -> DataFrame:
+def _distinct_lines(lines: DataFrame, grams: DataFrame) -> DataFrame:
     variants = lines.groupBy(*_IDENTITY).agg(
         F.min(reading_order("line")).alias("first"),
         F.count("*").alias("copies"),
-        F.struct(F.first("simhash").alias("simhash"), "length").alias("sketch"),
+        F.first("simhash").alias("simhash"),
     )
-    return variants.withColumn("node", F.monotonically_increasing_id())
+    sketch = F.struct("simhash", "digits", "length").alias("sketch")
+    joined = variants.hint("shuffle_hash").join(grams, _IDENTITY)
+    sketched = joined.select(*_IDENTITY, "first", "copies", "minima", sketch)
+    return sketched.withColumn("node", F.monotonically_increasing_id())
 
 
 def _edit_allowance(min_similarity: float, length_a: Column, length_b: Column) -> Column:
@@ -156,7 +170,8 @@ def _edit_allowance(min_similarity: float, length_a: Column, length_b: Column) -
 def _plausible(simhash: SimHash, min_similarity: float, a: Column, b: Column) -> Column:
     close = simhash.distance(a["simhash"], b["simhash"]) <= simhash.max_distance
     allowance = _edit_allowance(min_similarity, a["length"], b["length"])
-    return close & (F.abs(a["length"] - b["length"]) <= allowance)
+    alike = close | grams_agree(a["digits"], b["digits"])
+    return (F.abs(a["length"] - b["length"]) <= allowance) & alike
 
 
 def edit_similar(min_similarity: float, a: Column, b: Column) -> Column:

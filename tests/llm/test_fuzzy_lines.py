@@ -2,7 +2,8 @@
 
 import random
 import re
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 
 import duckdb
 from pyspark.sql import functions as F
@@ -24,6 +25,14 @@ def is_similar(a: str, b: str) -> bool:
     return 5 * distance <= max(len(a), len(b))
 
 
+def could_be_similar(a: str, b: str) -> bool:
+    """An edit changes the length by one at most, and spoils two pairs of letters at most."""
+    edits = max(len(a), len(b)) // 5
+    if abs(len(a) - len(b)) > edits:
+        return False
+    return (Counter(pairwise(a)) - Counter(pairwise(b))).total() <= 2 * edits
+
+
 def fingerprints(lines) -> dict[str, list[int]]:
     rows = frame("row long, text string", enumerate(lines)).withColumn("doc_id", F.col("row"))
     return {lines[found.row]: found.simhash for found in fingerprint_lines(rows, 6).collect()}
@@ -53,11 +62,10 @@ def test_removal_equals_a_comparison_of_all_pairs():
     order = support.reading_order(documents)
     split = [[] if text is None else text.split("\n") for _, text in documents]
     distinct = list(dict.fromkeys(filter(None, (normalised(x) for i in order for x in split[i]))))
-    prints = fingerprints(distinct)
     links = [
         (i, j)
         for (i, a), (j, b) in combinations(enumerate(distinct), 2)
-        if are_candidates(prints[a], prints[b]) and is_similar(a, b)
+        if could_be_similar(a, b) and is_similar(a, b)
     ]
     groups, first_places = dict(zip(distinct, support.least_reachable(len(distinct), links))), {}
 
@@ -82,6 +90,21 @@ def test_lines_that_differ_by_a_word_meet_and_unrelated_ones_do_not():
     assert not any(are_candidates(prints[a], prints[b]) for a, b in combinations(lines, 2))
 
 
+def test_lines_with_several_changed_words_and_short_lines_with_typos_are_removed():
+    rng = random.Random(25)
+    pairs = []
+    for _ in range(150):
+        words = support.words(rng, rng.randrange(12, 60))
+        other = [support.words(rng, 1)[0] if i % 6 == 3 else word for i, word in enumerate(words)]
+        short = support.words(rng, rng.randrange(2, 5))
+        mistyped = [f"{word[:-1]}x" for word in short]
+        pairs += [(" ".join(words), " ".join(other)), (" ".join(short), " ".join(mistyped))]
+    documents = list(enumerate("\n".join(pair) for pair in pairs if is_similar(*pair)))
+    rows = support.in_input_order(remove_fuzzy_lines(support.table(documents)), documents)
+    assert [row.text for row in rows] == [text.split("\n")[0] for _, text in documents]
+    assert len(documents) > 250
+
+
 def test_edit_similarity_equals_the_full_distance():
     rng = random.Random(23)
     pairs = []
