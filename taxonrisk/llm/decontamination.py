@@ -61,8 +61,9 @@ def mark_contamination(
 
     ``benchmark`` has an ``item_id`` and a ``text``. Case, punctuation and spacing are ignored. An
     item has leaked if matches of ``window`` tokens cover at least ``min_tokens`` of its tokens, or
-    all of a shorter item. A window that is mostly slots must match word for word. Each leak tells
-    how many tokens and what share of the item were found, and whether any slot was filled anew.
+    all of a shorter item. A window that is mostly slots must match word for word, or else line up
+    with a matching ordinary window of its item. Each leak tells how many tokens and what share of
+    the item were found, and whether any slot was filled anew.
 
     Null and empty texts are clean. Items that are null or under ``min_item_tokens`` long are too
     unspecific to leak. Repeated items count once; repeated documents and those with a null id are
@@ -73,7 +74,7 @@ def mark_contamination(
     with Scratch(docs.sparkSession) as scratch:
         index = scratch.store(_item_windows(benchmark, window, min_item_tokens))
         widths = [row.width for row in index.select("width").distinct().collect()] or [window]
-        matches = _matches(rows.select("document", "text"), index, widths)
+        matches = _matches(rows.select("document", "text"), index, widths, scratch)
         findings = materialize(_leaks(_consistent_parts(matches), min_tokens))
     return table.restore(
         rows.join(findings, "document", "left"),
@@ -115,8 +116,9 @@ def _cut_out(windows: DataFrame) -> DataFrame:
     """Keep only a window's own part of the arrays, and hash the ``wording`` that it insists on."""
     cut = windows.withColumns({"template": _window("template"), "tokens": _window("tokens")})
     slots = F.size(F.filter("template", lambda token: token.startswith("<")))
-    insisted = F.when(2 * slots > F.col("width"), F.col("tokens")).otherwise(F.col("template"))
-    return cut.withColumn("wording", F.xxhash64(insisted))
+    slot_heavy = 2 * slots > F.col("width")
+    insisted = F.when(slot_heavy, F.col("tokens")).otherwise(F.col("template"))
+    return cut.withColumns({"slot_heavy": slot_heavy, "wording": F.xxhash64(insisted)})
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
@@ -132,23 +134,43 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> Da
     return _cut_out(_windows(usable.withColumn("width", F.least("item_tokens", F.lit(window)))))
 
 
-def _matches(texts: DataFrame, index: DataFrame, widths: Sequence[int]) -> DataFrame:
+def _matches(
+    texts: DataFrame, index: DataFrame, widths: Sequence[int], scratch: Scratch
+) -> DataFrame:
     """The windows of ``index``, each with the ``offset`` and the tokens ``found`` in a document.
 
     A bitmap of the indexed shapes stops nearly all of the corpus before anything is shuffled.
     """
     windows = _windows(with_template(texts).withColumn("width", F.explode(F.lit(list(widths)))))
     suspects = _cut_out(probably_in(windows, index, "shape")).selectExpr(
-        "document", "shape", "wording", "position AS found_at", "tokens AS found"
+        "document", "shape", "wording", "slot_heavy", "position AS found_at", "tokens AS found"
+    )
+    suspects = scratch.store(suspects)
+    matches = suspects.join(index, ["shape", "wording", "slot_heavy"]).withColumns(
+        {"offset": F.col("found_at") - F.col("position"), "extends": F.lit(False)}
     )
-    matches = suspects.join(index, ["shape", "wording"])
-    return matches.withColumn("offset", F.col("found_at") - F.col("position"))
+    return matches.unionByName(_extensions(matches, suspects, index))
+
+
+def _extensions(matches: DataFrame, suspects: DataFrame, index: DataFrame) -> DataFrame:
+    """The slot-heavy windows whose template stands where an ordinary match expects it.
+
+    They are looked up by place, since any two rows of numbers have the same template.
+    """
+    reading = ["item", "reading"]
+    anchored = matches.where("NOT slot_heavy").select("document", *reading, "offset").distinct()
+    expected = anchored.join(index.where("slot_heavy"), reading).withColumns(
+        {"found_at": F.col("position") + F.col("offset"), "extends": F.lit(True)}
+    )
+    found = suspects.where("slot_heavy").drop("wording", "slot_heavy")
+    return expected.join(found, ["document", "found_at", "shape"])
 
 
 def _consistent_parts(matches: DataFrame) -> DataFrame:
     """For each way an item lines up with a document, the ``covered`` positions of the item.
 
-    If the slots are not filled one to one, only the windows that match word for word count.
+    If the slots are not filled one to one, the extensions are left out. If they still are not,
+    only the windows that match word for word count.
     """
 
     def filler(slot: Column, token: Column) -> Column:
@@ -157,22 +179,31 @@ def _consistent_parts(matches: DataFrame) -> DataFrame:
     def binding(at: Column) -> Column:
         return F.concat_ws(" ", *(filler(at["template"], at[side]) for side in ("tokens", "found")))
 
-    def n_distinct(side: int) -> Column:
-        fillers = F.transform("bindings", lambda pair: F.substring_index(pair, " ", side))
+    def n_distinct(pairs: str, side: int) -> Column:
+        fillers = F.transform(pairs, lambda pair: F.substring_index(pair, " ", side))
         return F.size(F.array_distinct(fillers))
 
+    def one_to_one(pairs: str) -> Column:
+        return F.least(n_distinct(pairs, 1), n_distinct(pairs, -1)) == F.size(pairs)
+
     aligned = F.arrays_zip("template", "tokens", "found")
     slots = F.filter(aligned, lambda at: at["template"].isin(*_BOUND_SLOTS))
     bindings = F.transform(slots, binding)
     verbatim = F.when(F.col("tokens") == F.col("found"), F.col("position"))
     lined_up = ["document", "item", "item_tokens", "width", "reading", "offset"]
+    unaided = ~F.col("extends")
     alignments = matches.groupBy(*lined_up).agg(
-        F.collect_set("position").alias("matched"),
+        F.collect_set("position").alias("extended"),
+        F.collect_set(F.when(unaided, F.col("position"))).alias("matched"),
         F.collect_set(verbatim).alias("verbatim"),
-        F.array_distinct(F.flatten(F.collect_set(bindings))).alias("bindings"),
+        F.array_distinct(F.flatten(F.collect_set(bindings))).alias("extended_bindings"),
+        F.array_distinct(F.flatten(F.collect_set(F.when(unaided, bindings)))).alias("bindings"),
+    )
+    counted = (
+        F.when(one_to_one("extended_bindings"), F.col("extended"))
+        .when(one_to_one("bindings"), F.col("matched"))
+        .otherwise(F.col("verbatim"))
     )
-    one_to_one = F.least(n_distinct(1), n_distinct(-1)) == F.size("bindings")
-    counted = F.when(one_to_one, F.col("matched")).otherwise(F.col("verbatim"))
     positions = F.transform(counted, lambda start: F.sequence(start, start + F.col("width") - 1))
     return alignments.withColumns(
         {

@@ -54,6 +54,23 @@ def test_planted_items_are_found_and_lookalikes_are_not():
     assert (rows[0].leaks[0].coverage, rows[3].leaks[0].n_tokens) == (1.0, 13)
 
 
+def test_slot_heavy_windows_count_where_they_extend_a_consistent_match():
+    purse = "{} has {} dollars and {} has {} dollars. How much in total?"
+    race = "{}, {}, {}, {}, {} run to the old mill by the river and then walk slowly home together."
+    items = [(1, purse.format("Tom", 5, "Ana", 3)), (2, race.format(*"Al Bo Cy Di Ed".split()))]
+    cases = [
+        (purse.format("Tom", 8, "Ana", 2), [(1, 13, True)]),
+        (purse.format("Lee", 8, "Kim", 2).replace("dollars", "euros"), [(1, 13, True)]),
+        (purse.format("Lee", 8, "Lee", 2), []),
+        (purse.format("Tom", 8, "Ana", 2).replace("8 dollars", "8 miles"), []),
+        (race.format(*"Bo Bo Cy Di Ed".split()), [(2, 18, False)]),
+    ]
+    documents = [(None, text) for text, _ in cases]
+    marked = mark_contamination(support.table(documents), frame(ITEMS, items))
+    for row, (_, leaks) in zip(support.in_input_order(marked, documents), cases):
+        assert [(leak.item_id, leak.n_tokens, leak.reparameterised) for leak in row.leaks] == leaks
+
+
 def test_empty_tables():
     assert mark_contamination(support.table([]), frame(ITEMS, BENCHMARK)).select("leaks").isEmpty()
     assert not mark_contamination(support.table([(1, ORIGINAL)]), frame(ITEMS, [])).first().leaks
