@@ -22,7 +22,7 @@ from taxonrisk.llm.core.corpus import Shielded, in_few_tasks
 from taxonrisk.llm.toxicity.label_model import soft_labels
 from taxonrisk.llm.toxicity.lexicons import telling_terms
 from taxonrisk.llm.toxicity.voters import Panel
-from taxonrisk.operators.joins import probably_in
+from taxonrisk.operators.joins import probably_in, surely_not_in
 from taxonrisk.runtime import Scratch, small_table
 
 # The least precision of the terms in each mined lexicon, and of those that the classifier may use.
@@ -34,6 +34,9 @@ FEATURE_PRECISION = 0.4
 _PENALTY = 0.5
 _SPARSITY = 0.7
 
+# By default, MLlib would keep only the 2^18 commonest features.
+_ALL_FEATURES = 2**31 - 1
+
 _POSTERIOR = "votes array<boolean>, toxic double"
 
 
@@ -66,22 +69,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, seeds: Panel = Panel(), max_terms: int = 20_000
+    docs: DataFrame, labels: DataFrame, seeds: Panel = Panel()
 ) -> ToxicityModel:
     """Learn from all of ``docs``, helped by ``labels``: a ``doc_id`` and ``toxic``, 0 or 1.
 
-    ``max_terms`` bounds the size of the mined lexicons and of the model. ``labels`` may be empty;
-    then the ``seeds`` alone vote. Null labels are ignored, and of conflicting ones for an id or a
-    text, the toxic one counts. Copies of a text are one example.
+    The mined lexicons and the model keep every term that is precise enough. ``labels`` may be
+    empty; then the ``seeds`` alone vote. Null labels are ignored, and of conflicting ones for an id
+    or a text, the toxic one counts. Copies of a text are one example.
     """
     texts = docs.select("doc_id", _readable("text").alias("text"))
     with Scratch(docs.sparkSession) as scratch:
         known = labels.where("toxic IN (0, 1)").groupBy("doc_id")
         known = scratch.store(known.agg(F.max("toxic").cast("double").alias("label")))
-        panel = _with_mined_lexicons(seeds, texts, known, max_terms)
+        panel = _with_mined_lexicons(seeds, texts, known)
         voted = scratch.store(texts.select("*", F.xxhash64("text").alias("hash"), _votes(panel)))
         believed = voted.join(F.broadcast(_posteriors(voted, known, panel)), "votes")
-        terms = telling_terms(believed, FEATURE_PRECISION, max_terms)
+        terms = telling_terms(_distinct_texts(believed, scratch), FEATURE_PRECISION)
         described = believed.withColumn("features", _feature_names(panel, terms))
         examples = _once_per_text(described, known, "features", "toxic")
         weights, intercept = _fit_to_soft_labels(examples, scratch)
@@ -92,10 +95,10 @@ def _readable(text: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(text), F.lit("")))
 
 
-def _with_mined_lexicons(seeds: Panel, texts: DataFrame, known: DataFrame, max_terms: int) -> Panel:
+def _with_mined_lexicons(seeds: Panel, texts: DataFrame, known: DataFrame) -> Panel:
     labelled = probably_in(texts, known, "doc_id").join(known, "doc_id")
     distinct = labelled.groupBy("text").agg(F.max("label").alias("toxic"))
-    terms = telling_terms(distinct, min(LEXICON_PRECISIONS), max_terms)
+    terms = telling_terms(distinct, min(LEXICON_PRECISIONS))
     mined = {
         f"{kind}_{least}": [t for t, rate in terms.items() if rate >= least and ("*" in t) == stems]
         for least in LEXICON_PRECISIONS
@@ -114,6 +117,13 @@ def _votes(panel: Panel) -> Column:
     return vote("text").alias("votes")
 
 
+def _distinct_texts(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``text`` once, with ``toxic``. Few texts are shuffled beyond those that have copies."""
+    copied = scratch.store(rows.groupBy("hash").count().where("count > 1").select("hash"))
+    single = surely_not_in(rows, copied, "hash").select("text", "toxic")
+    return single.union(probably_in(rows, copied, "hash").select("text", "toxic").distinct())
+
+
 def _once_per_text(rows: DataFrame, known: DataFrame, *facts: str) -> DataFrame:
     """The ``facts`` about each distinct text, and its ``label`` if any copy has one."""
     labelled = rows.select("doc_id", "hash", *facts).join(known, "doc_id", "left")
@@ -170,7 +180,9 @@ def _fit_to_soft_labels(examples: DataFrame, scratch: Scratch) -> tuple[dict[str
     if not longest or not 0 < toxic < total:
         return {}, math.log(((toxic or 0) + 0.1) / ((total or 0) - (toxic or 0) + 0.9))
     rows = in_few_tasks(rows)
-    vectorizer = CountVectorizer(inputCol="features", outputCol="vector", binary=True).fit(rows)
+    vectorizer = CountVectorizer(
+        inputCol="features", outputCol="vector", binary=True, vocabSize=_ALL_FEATURES
+    ).fit(rows)
     regression = LogisticRegression(
         featuresCol="vector",
         weightCol="weight",

@@ -20,8 +20,8 @@ _TALLIED_WORDS = 400_000
 _STANDARD_ERRORS = 2.0
 
 
-def telling_terms(docs: DataFrame, min_precision: float, max_terms: int) -> dict[str, float]:
-    """The best ``max_terms`` terms that reach ``min_precision``, and the precision of each.
+def telling_terms(docs: DataFrame, min_precision: float) -> dict[str, float]:
+    """All terms that reach ``min_precision``, and the precision of each.
 
     ``docs`` has a ``text`` and its chance of being ``toxic``. A term's precision is a cautious
     estimate of the toxic share among the documents that use it. All documents are counted.
@@ -34,8 +34,7 @@ def telling_terms(docs: DataFrame, min_precision: float, max_terms: int) -> dict
     terms = words.withColumn("term", F.explode(forms))
     precision = F.round(_wilson_lower_bound(F.sum("toxic"), F.sum("n")), 9)
     rated = terms.groupBy("term").agg(precision.alias("precision"))
-    best = rated.where(F.col("precision") >= min_precision).orderBy(F.desc("precision"), "term")
-    return dict(best.limit(max_terms).collect())
+    return dict(sorted(rated.where(F.col("precision") >= min_precision).collect()))
 
 
 def _wilson_lower_bound(hits: Column, n: Column) -> Column:

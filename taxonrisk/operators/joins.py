@@ -80,9 +80,18 @@ def probably_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     The wanted keys are hashed into a bitmap of fixed size, which is broadcast. The fuller it gets,
     the more unwanted rows pass, so this only thins out the input of an exact join.
     """
+    return _join_bitmap(rows, wanted, key, "left_semi")
+
+
+def surely_not_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Exactly the ``rows`` that :func:`probably_in` leaves out."""
+    return _join_bitmap(rows, wanted, key, "left_anti")
+
+
+def _join_bitmap(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
     hashed = F.xxhash64(key)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, how)

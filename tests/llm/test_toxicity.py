@@ -5,6 +5,7 @@ The insults here are made up for the tests.
 
 import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,24 @@ def test_the_classifier_learns_a_word_that_no_voter_knows():
         assert row.predicted == any(insult in (text or "") for insult in insults)
 
 
+def test_copies_of_a_text_do_not_make_its_words_telling():
+    rng = random.Random(14)
+    texts = [f"{support.prose(rng, 10)} {'stupid zorbag' * (i % 4 == 0)}" for i in range(80)]
+    texts[0] += " quuxling"
+    labels = frame(LABELS, [(i, int(i % 4 == 0)) for i in range(80)])
+    model = train_toxicity_model(support.table(enumerate(texts + texts[:1] * 30)), labels)
+    assert "zorbag" in model.weights and "quuxling" not in model.weights
+
+
+def test_every_telling_term_is_kept():
+    terms = {"".join(letters) for letters in product("bcdfghjklmnp", repeat=4)}
+    texts = [f"{' '.join(sorted(terms)) * (i < 8)} {'a' * i}" for i in range(16)]
+    labels = frame(LABELS, [(i, int(i < 8)) for i in range(16)])
+    model = train_toxicity_model(support.table(enumerate(texts)), labels)
+    assert len(terms - set(model.panel.lexicons["words_0.5"])) == 0
+    assert len(terms - set(model.weights)) == 0
+
+
 def test_empty_tables():
     model = train_toxicity_model(support.table([]), frame(LABELS, []))
     assert score_toxicity(support.table([]), model).select("score").isEmpty()
