@@ -5,7 +5,7 @@ where each text begins, and lastly where the final one ends.
 """
 
 from collections.abc import Iterable, Iterator, Sequence, Sized
-from itertools import chain
+from itertools import chain, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +17,26 @@ ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 PORTION_BYTES = 1 << 18
 
 
-def portions(data: pa.Array) -> Iterator[slice]:
-    """Cut a column of texts into stretches of about ``PORTION_BYTES``, never inside a text."""
-    ends = np.cumsum(pc.binary_length(data).to_numpy() + 16, dtype=np.int64)
-    starts = np.flatnonzero(changes(ends // PORTION_BYTES)).tolist()
-    return map(slice, starts, [*starts[1:], len(data)])
+def portions(data: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
+    """Cut a column of texts into stretches of about ``size`` bytes, never inside a text."""
+    return stretches(np.cumsum(pc.binary_length(data).to_numpy() + 16, dtype=np.int64) // size)
 
 
-def in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def in_portions(
+    batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches``, in :func:`portions` of their column ``data``."""
-    return (batch[part] for batch in batches for part in portions(batch["data"]))
+    return (batch[part] for batch in batches for part in portions(batch["data"], size))
+
+
+def stretches(values: np.ndarray) -> Iterator[slice]:
+    """The maximal stretches of equal ``values``."""
+    return starmap(slice, pairwise(boundaries(values).tolist()))
+
+
+def boundaries(values: np.ndarray) -> np.ndarray:
+    """Where each stretch of equal ``values`` begins, and lastly where the final one ends."""
+    return np.append(np.flatnonzero(changes(values)), len(values))
 
 
 def changes(values: np.ndarray) -> np.ndarray:
@@ -105,8 +115,8 @@ def fits_window(offsets: np.ndarray, size: int) -> np.ndarray:
     """Marks the positions from which ``size`` symbols follow within the same text."""
     lengths = np.diff(offsets)
     fitting = np.maximum(lengths - size + 1, 0)
-    stretches = np.column_stack([fitting, lengths - fitting]).ravel()
-    return np.repeat(np.tile([True, False], len(lengths)), stretches)
+    repeats = np.column_stack([fitting, lengths - fitting]).ravel()
+    return np.repeat(np.tile([True, False], len(lengths)), repeats)
 
 
 def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
