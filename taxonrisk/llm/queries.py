@@ -7,14 +7,19 @@ are small enough to keep and to compare between runs.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxonrisk.llm.alignment import links
+from taxonrisk.llm.alignment.tokens import TokenizerPair
 from taxonrisk.llm.chat.template import ChatTemplate
 from taxonrisk.llm.chat.trees import as_reply_chains, format_reply_trees
+from taxonrisk.llm.core.corpus import utf8
 from taxonrisk.llm.core.expressions import single_spaced
 from taxonrisk.llm.decontamination import mark_contamination
 from taxonrisk.llm.dedup.byte_strings import remove_repeated_bytes
 from taxonrisk.llm.dedup.documents import mark_near_duplicates
+from taxonrisk.llm.dedup.exact import mark_exact_duplicates
 from taxonrisk.llm.dedup.lines import remove_fuzzy_lines
 from taxonrisk.llm.dedup.phrases import remove_repeated_phrases
+from taxonrisk.llm.divergence.audit import audit_sources
 from taxonrisk.llm.mixing import cycled_weights, plan_mix, with_word_size
 from taxonrisk.llm.pii.candidates import RULES
 from taxonrisk.llm.pii.examples import invented_examples
@@ -33,6 +38,14 @@ def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
 
 
+def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of identical texts, of which the one with the largest id stays."""
+    marked = mark_exact_duplicates(
+        _texts(spark, sf_dir).withColumn("text_sha256", F.sha2(utf8("text"), 256)), keep="largest"
+    )
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it has the group's smallest id."""
     marked = mark_near_duplicates(_texts(spark, sf_dir))
@@ -122,6 +135,23 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def tokenizer_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual its links are."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    aligned = links.align_tokenizers(_texts(spark, sf_dir), TokenizerPair.load(), digest)
+    return aligned.documents.selectExpr(
+        "doc_id", *links.COUNTS, "n_best", "count_sum", "groups AS groups_sha256", "n_unshared"
+    )
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each source of a language, how far off the others are and which terms it overuses."""
+    return audit_sources(read_table(spark, sf_dir, "documents"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format a table of turns, and describe each conversation by reading the result back."""
     template = ChatTemplate()

@@ -52,3 +52,48 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
            AS kept_sha256
 FROM worded LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
+
+EXACT_DUPLICATES = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
+SOURCE_DIVERGENCE = rf"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS place,
+           coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           regexp_extract_all({_ASCII_LOWERCASED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+),
+uses AS (SELECT place, lang, source, unnest(terms) AS term FROM texts),
+kept AS (
+    SELECT lang, term, 1 + 1000000000 * (count(*) + 2)::HUGEINT
+                           // sum(count(*) + 2) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT place) >= 10
+),
+origins AS (SELECT DISTINCT lang, source FROM texts),
+counted AS (
+    SELECT lang, source, term, q, count(place) AS n
+    FROM origins JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+),
+shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000 * (n + 2)::HUGEINT // sum(n + 2) OVER (PARTITION BY lang, source) AS p
+    FROM counted
+),
+summed AS (
+    SELECT lang, x.source, y.source AS item, sum((x.p - y.p) * (x.p - y.p) // (x.p + y.p)) AS value
+    FROM shares x JOIN shares y USING (lang, term) GROUP BY ALL
+),
+items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM origins JOIN origins AS others(lang, item) USING (lang)
+    LEFT JOIN summed USING (lang, source, item) WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 10
+"""
