@@ -2,8 +2,7 @@
 
 The rollup first counts records per species, attribute and value, and then picks each winner. Both
 steps aggregate before they shuffle and keep a fixed amount of state per group, however many
-records or distinct values one name has. The counts are additive, so a stream can store them and
-merge later deliveries in.
+records or distinct values one name has.
 """
 
 from collections.abc import Mapping, Sequence
@@ -140,13 +139,6 @@ def _combined_measures() -> list[Column]:
     ]
 
 
-def merge_range_tallies(tallies: DataFrame) -> DataFrame:
-    """Combine the stacked tallies of several deliveries into those of all their records."""
-    return tallies.groupBy(KEY, "attribute", "value").agg(
-        F.sum("votes").alias("votes"), *_combined_measures()
-    )
-
-
 def _standing() -> Column:
     """Sorts a tally row first if its value wins: most votes, then the smallest value."""
     return F.struct((-F.col("votes")).alias("lead"), "value")
@@ -170,6 +162,16 @@ def range_rollup(records: DataFrame) -> DataFrame:
     return rollup_range_tallies(tally_ranges(records))
 
 
+def running_range_rollup(records: DataFrame) -> DataFrame:
+    """:func:`range_rollup` as the single aggregation that a stream needs.
+
+    Its state for a species is a count for each distinct value of each attribute.
+    """
+    winners = (F.mode(own, deterministic=True).alias(out) for own, out in VOTED_ATTRIBUTES.items())
+    named = records.where(F.col(KEY).isNotNull())
+    return named.groupBy(KEY).agg(*winners, *_measures(F.lit(True)))
+
+
 def commonest_values(records: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """The columns of :func:`range_rollup` for the named ``attributes`` alone."""
     return _votes(records, attributes).groupBy(KEY).agg(*_winners(attributes))

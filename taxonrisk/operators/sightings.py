@@ -1,8 +1,8 @@
 """Field sightings: which are usable, and one row per species.
 
 Sightings are tallied per species and country and then per species. A species with a third of all
-rows therefore leaves each task as one row per country, and no set of countries is ever gathered.
-The tallies are additive, so stored ones can be merged with those of later deliveries.
+rows therefore leaves each task as one row per country. The tallies are additive, so those of several
+files can be merged.
 """
 
 from collections.abc import Sequence
@@ -22,6 +22,9 @@ SIGHTING_ROLES = {
     "country": ("country", "countrycode"),
 }
 
+# The column in which a running rollup remembers each species' distinct countries.
+COUNTRIES = "gbif_countries"
+
 
 def sighting_roles(source: DataFrame) -> dict[str, str]:
     """The normalised header that fills each role of ``source``; unfilled roles are left out."""
@@ -75,14 +78,14 @@ def _combined_count_and_bounds() -> list[Column]:
     ]
 
 
-def _with_spread(species: DataFrame, country_count: str) -> DataFrame:
+def _with_spread(species: DataFrame, *about_countries: Column | str) -> DataFrame:
     """Add the sides and the flat area, in square degrees, of each bounding box."""
     height = F.col("lat_max") - F.col("lat_min")
     width = F.col("lon_max") - F.col("lon_min")
     return species.select(
         KEY,
         "gbif_occurrence_count",
-        country_count,
+        *about_countries,
         *("lat_min", "lat_max", "lon_min", "lon_max"),
         height.alias("gbif_lat_range"),
         width.alias("gbif_lon_range"),
@@ -114,6 +117,27 @@ def sighting_rollup(sightings: DataFrame) -> DataFrame:
     return rollup_sighting_tallies(tally_sightings(sightings))
 
 
+def running_sighting_rollup(sightings: DataFrame) -> DataFrame:
+    """:func:`sighting_rollup` in a form that later sightings can be added to.
+
+    It is a single aggregation, as a stream needs, and keeps each species' distinct ``COUNTRIES``.
+    """
+    named = sightings.where(F.col(KEY).isNotNull()).groupBy(KEY)
+    return _running(named.agg(F.collect_set("country").alias(COUNTRIES), *_count_and_bounds()))
+
+
+def merge_running_rollups(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The :func:`running_sighting_rollup` of all the sightings behind two of them."""
+    countries = F.array_distinct(F.flatten(F.collect_list(COUNTRIES))).alias(COUNTRIES)
+    both = earlier.unionByName(later).groupBy(KEY)
+    return _running(both.agg(countries, *_combined_count_and_bounds()))
+
+
+def _running(species: DataFrame) -> DataFrame:
+    country_count = F.size(COUNTRIES).cast("long").alias("gbif_country_count")
+    return _with_spread(species, country_count, COUNTRIES)
+
+
 def approx_sighting_rollup(sightings: DataFrame) -> DataFrame:
     """:func:`sighting_rollup` in one shuffle instead of two, with an estimated country count.
 

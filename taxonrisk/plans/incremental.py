@@ -1,67 +1,20 @@
-"""Keeping stored results current as deliveries arrive, without reading earlier ones again.
+"""Merging deliveries of sightings into a stored feature table, without reading earlier ones again.
 
-A delivery is reduced to additive tallies, which are stored. The groups that it touches are then
-recomputed from their tallies and upserted, which reads little else of the stored state. Both steps
-are recorded under the delivery's id, so after a stop the delivery is simply applied again.
+A stored row has all that is needed to go on counting: its species' count, bounding box and
+countries. A delivery adds to these, and writes the rows that it changes as one more batch.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from taxonrisk.domain import KEY, InputError, row_identity
-from taxonrisk.operators import ranges, sightings
 from taxonrisk.operators.features import feature_table, name_salt, with_sighting_sizes
-from taxonrisk.operators.joins import lookup
+from taxonrisk.operators.joins import lookup, probably_in
+from taxonrisk.operators.ranges import range_rollup
 from taxonrisk.operators.schema import select_columns
+from taxonrisk.operators.sightings import COUNTRIES, merge_running_rollups, running_sighting_rollup
 from taxonrisk.plans.feature_build import Sources
-from taxonrisk.sources.updatable import KeyedTable, TallyTable
-
-Step = Callable[[DataFrame], DataFrame]
-
-
-@dataclass(frozen=True)
-class Rollup:
-    """An aggregation by ``key``, in steps: ``finish(merge(tally(rows)))``."""
-
-    key: str
-    tally: Step
-    merge: Step
-    finish: Step
-
-    def tallies(self, spark: SparkSession, folder: str) -> TallyTable:
-        return TallyTable(spark, f"{folder}/tallies", self.merge, looked_up_by=self.key)
-
-
-SIGHTING_ROLLUP = Rollup(
-    KEY,
-    sightings.tally_sightings,
-    sightings.merge_sighting_tallies,
-    sightings.rollup_sighting_tallies,
-)
-RANGE_ROLLUP = Rollup(
-    KEY, ranges.tally_ranges, ranges.merge_range_tallies, ranges.rollup_range_tallies
-)
-
-
-class StoredRollup:
-    """The result of a :class:`Rollup` over all deliveries so far, kept in ``folder``."""
-
-    def __init__(self, spark: SparkSession, folder: str, rollup: Rollup):
-        self._rollup = rollup
-        self._tallies = rollup.tallies(spark, folder)
-        self._results = KeyedTable(spark, f"{folder}/results", [rollup.key])
-
-    def add(self, rows: DataFrame, delivery_id: str) -> None:
-        """Merge in a delivery, unless one with this id is in already."""
-        if not self._results.has_update(delivery_id):
-            self._tallies.update(self._rollup.tally(rows), delivery_id)
-            changed = self._rollup.finish(self._tallies.touched_by(delivery_id))
-            self._results.update(changed, delivery_id)
-
-    def read(self) -> DataFrame:
-        return self._results.read()
+from taxonrisk.runtime import Scratch
+from taxonrisk.sources.batches import BatchTable
 
 
 class RefreshableFeatures:
@@ -70,41 +23,37 @@ class RefreshableFeatures:
     ``identity`` names the columns that identify a catalogue row.
     """
 
-    _FIRST_BUILD = "first build"
-
     def __init__(self, spark: SparkSession, folder: str, identity: tuple[str, ...] = ("row_id",)):
         self._identity = list(identity)
-        self._tallies = SIGHTING_ROLLUP.tallies(spark, folder)
-        self._features = KeyedTable(spark, f"{folder}/features", identity, looked_up_by=KEY)
+        self._table = BatchTable(spark, f"{folder}/features", identity)
 
     def build(self, sources: Sources) -> None:
         """Store the first build. A folder is built once; a new catalogue needs a new folder."""
-        if self._features.exists():
+        if self._table.exists():
             raise InputError("the feature table has been built already")
         if sources.sightings is None or row_identity(sources.catalogue) != self._identity:
             raise InputError(f"the first build needs sightings and rows keyed by {self._identity}")
-        self._tallies.update(SIGHTING_ROLLUP.tally(sources.sightings), self._FIRST_BUILD)
-        features = feature_table(
-            sources.catalogue,
-            ranges.range_rollup(sources.range_records),
-            SIGHTING_ROLLUP.finish(self._tallies.rows_of(self._FIRST_BUILD)),
-        )
-        self._features.update(features, self._FIRST_BUILD)
+        rollups = range_rollup(sources.range_records), running_sighting_rollup(sources.sightings)
+        self._table.add(feature_table(sources.catalogue, *rollups), "build")
 
     def add_sightings(self, usable: DataFrame, delivery_id: str) -> None:
-        """Rewrite the rows of the species that a delivery of usable sightings touches."""
-        update_id = f"delivery {delivery_id}"
-        if self._features.has_update(update_id):
+        """Rewrite the rows of the species that a delivery of usable sightings touches.
+
+        The other stored rows are neither shuffled nor written. A delivery whose id is in already
+        changes nothing, and one that is stopped midway leaves the table as it was.
+        """
+        batch_id = f"delivery-{delivery_id}"
+        if self._table.has(batch_id):
             return
-        if not self._features.exists():
-            raise InputError("the feature table has not been built yet")
-        self._tallies.update(SIGHTING_ROLLUP.tally(usable), update_id)
-        changed = SIGHTING_ROLLUP.finish(self._tallies.touched_by(update_id))
-        # Deliveries add no rows and change only sighting columns, so the base has all the rest.
-        base = self._features.base(near=self._tallies.rows_of(update_id))
-        unsighted = base.drop(*(name for name in changed.columns if name != KEY))
-        rewritten = with_sighting_sizes(lookup(unsighted, changed, KEY, "inner", name_salt(base)))
-        self._features.update(select_columns(rewritten, base.columns), update_id)
+        history = self._table.history()
+        with Scratch(usable.sparkSession) as scratch:
+            brought = scratch.store(running_sighting_rollup(usable))
+            nearby = scratch.store(self._table.current(probably_in(history, brought, KEY)))
+            before = nearby.select(brought.columns).distinct().join(brought, KEY, "left_semi")
+            merged = merge_running_rollups(before, brought)
+            unsighted = nearby.drop(*merged.drop(KEY).columns)
+            changed = with_sighting_sizes(lookup(unsighted, merged, KEY, "inner", name_salt(nearby)))
+            self._table.add(select_columns(changed, nearby.columns), batch_id)
 
     def read(self) -> DataFrame:
-        return self._features.read()
+        return self._table.read().drop(COUNTRIES)

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -49,7 +49,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = context._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -77,17 +78,11 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
 
-    def create_file(self, text: str) -> None:
-        """Write a small new file, which appears whole or not at all."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        with closing(self._fs.create(draft, False)) as stream:
-            stream.write(text.encode())
-        if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(self.qualified())
-
-    def read_text(self) -> str:
-        with closing(self._fs.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+    def rename(self, path: str) -> None:
+        """Give a folder that was made in this run its final ``path``, which must be free."""
+        target = self._jvm.org.apache.hadoop.fs.Path(path)
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise FileExistsError(path)
 
     def remove(self) -> None:
         """Remove a folder. Callers use this only on one that they have made in the same run."""

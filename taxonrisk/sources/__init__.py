@@ -1 +1 @@
-"""Reading and writing: Parquet tables, raw CSV, TSV and dBase deliveries, and updatable tables."""
+"""Reading and writing: Parquet tables, raw CSV, TSV and dBase deliveries, and landing folders."""

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxonrisk.operators.joins import probably_in
-from taxonrisk.operators.schema import stack
-from taxonrisk.runtime import Location, materialize, parallelism, small_table, storage_settings
+from taxonrisk.runtime import Location, parallelism
+from taxonrisk.sources.listing import files_below, list_tree, locate
 from taxonrisk.sources.storage import Storage
 
 # A file above this size is read in spans of a quarter of it, which decode faster than larger ones.
@@ -17,9 +17,6 @@ LARGE_BYTES = 16 << 20
 
 RECORDS_PER_BLOCK = 1024
 
-# A task that has listed this many entries leaves the remaining subfolders to others.
-ENTRIES_PER_TASK = 10_000
-
 # Text up to this size is a block as it is.
 _SMALL_TEXT_BYTES = 1 << 18
 
@@ -128,28 +125,13 @@ class FileList(FileSet):
         return spread.mapInArrow(partial(self._storage.read, whole_lines), unread.schema)
 
 
-def locate(spark: SparkSession, path: str) -> tuple[Storage, str]:
-    """The storage on which an existing ``path`` lies, behind any mounts, and its location there."""
-    scheme, authority, location = Location(spark, path).resolved()
-    settings = {} if scheme == "file" else storage_settings(spark)
-    return Storage(scheme, authority, settings), location
-
-
 class FileFolder(FileList):
     """Every file below a folder, or a single file, with paths relative to it. Tasks list them."""
 
     def __init__(self, spark: SparkSession, folder: str, large_bytes: int = LARGE_BYTES):
         storage, top = locate(spark, folder)
-        size = None if Location(spark, folder).is_folder() else Location(spark, folder).size()
-        levels = [small_table(spark, [(top, size)], "location string, size long")]
-        while n_waiting := (waiting := levels[-1].where("size IS NULL")).count():
-            spread = waiting.repartition(min(n_waiting, parallelism(spark)))
-            entries = spread.mapInArrow(partial(storage.walk, ENTRIES_PER_TASK), waiting.schema)
-            levels.append(materialize(entries))
-        prefix = (top if size is None else posixpath.dirname(top)).rstrip("/") + "/"
-        path = F.substr("location", F.lit(len(prefix) + 1)).alias("path")
-        listing = stack(levels).where("size IS NOT NULL").select(path, "size", "location")
-        super().__init__(listing, storage, large_bytes)
+        home = top if Location(spark, folder).is_folder() else posixpath.dirname(top)
+        super().__init__(files_below(home, list_tree(spark, storage, top)), storage, large_bytes)
 
 
 def in_blocks(text: Column, block_pattern: Column) -> Column:

@@ -5,10 +5,14 @@ an underscore, and read no byte ranges. All raw files are therefore reached thro
 whatever their name or size.
 """
 
+import os
 import sys
+import time
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from io import BufferedReader
+from itertools import chain, count, islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -29,14 +33,31 @@ _S3_ARGUMENTS = {
 
 _BATCH_BYTES = 4 << 20
 
+ENTRIES_PER_PIECE = 4096
+
+_ENTRY_TYPES = (pa.string(), pa.int64(), pa.int64(), pa.bool_())
+
+
+class Entry(NamedTuple):
+    """A file and its ``size``, a folder and the ``stamp`` of its last change, or as yet a name."""
+
+    location: str
+    size: int | None = None
+    stamp: int | None = None
+    examined: bool = False
+
 
 @dataclass(frozen=True)
 class Storage:
-    """One file system, and the Hadoop ``settings`` with which the session reaches it."""
+    """One file system, and the Hadoop ``settings`` with which the session reaches it.
+
+    A folder gets no stamp until its last change is ``settling_seconds`` old.
+    """
 
     scheme: str
     authority: str = ""
     settings: Mapping[str, str] = field(default_factory=dict, repr=False)
+    settling_seconds: int = 0
 
     def connect(self) -> fs.FileSystem:
         """Any scheme but local files and S3 is served by Hadoop's own client, through libhdfs."""
@@ -53,23 +74,63 @@ class Storage:
         settings = {**self.settings, "fs.defaultFS": f"{self.scheme}://{self.authority}"}
         return fs.HadoopFileSystem("default", 0, extra_conf=settings)
 
-    def walk(self, quota: int, folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``location`` and ``size`` of the files below each ``location`` of ``folders``.
+    def walk(self, quota: int, waiting: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Examine each ``waiting`` entry and what is below it.
 
-        After ``quota`` entries, the subfolders not yet entered are handed back with a null size.
+        After ``quota`` entries below one of them, the rest are passed on as they are found.
         """
         filesystem = self.connect()
-        schema = pa.schema({"location": pa.string(), "size": pa.int64()})
-        for batch in folders:
-            for top in batch["location"].to_pylist():
-                waiting, listed = [top], 0
-                while waiting and listed < quota:
-                    entries = filesystem.get_file_info(fs.FileSelector(waiting.pop()))
-                    listed += len(entries)
-                    waiting += [e.path for e in entries if e.type == fs.FileType.Directory]
-                    sizes = {entry.path: entry.size for entry in entries if entry.is_file}
-                    yield pa.record_batch([list(sizes), list(sizes.values())], schema)
-                yield pa.record_batch([waiting, [None] * len(waiting)], schema)
+
+        def below(top: Entry) -> Iterator[Entry]:
+            unexamined, n_found = [top], count()
+            while unexamined:
+                entry = self._examined(filesystem, unexamined.pop().location)
+                if entry is None:
+                    continue
+                is_folder = entry.size is None
+                if is_folder and next(n_found) >= quota:
+                    yield Entry(entry.location)
+                    continue
+                yield entry
+                for child in self._children(filesystem, entry.location) if is_folder else ():
+                    if next(n_found) >= quota or child.examined:
+                        yield child
+                    else:
+                        unexamined.append(child)
+
+        return _in_pieces(chain.from_iterable(map(below, _entries(waiting))))
+
+    def relist(self, folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The children of those ``folders`` that may have changed, and each one's new stamp."""
+        filesystem = self.connect()
+
+        def changes(before: Entry) -> Iterator[Entry]:
+            now = self._examined(filesystem, before.location)
+            if now and now.stamp != before.stamp:
+                yield now
+            if now and (now.stamp is None or now.stamp != before.stamp):
+                yield from self._children(filesystem, now.location)
+
+        return _in_pieces(chain.from_iterable(map(changes, _entries(folders))))
+
+    def _examined(self, filesystem: fs.FileSystem, location: str) -> Entry | None:
+        """None if there is no file or folder any more."""
+        found = filesystem.get_file_info(location)
+        if found.type != fs.FileType.Directory:
+            return Entry(location, found.size, examined=True) if found.is_file else None
+        # Copying tools set a local folder's time of modification, but cannot set this one.
+        changed = os.stat(location).st_ctime_ns if self.scheme == "file" else found.mtime_ns
+        settled = changed and changed < time.time_ns() - self.settling_seconds * 10**9
+        return Entry(location, stamp=changed if settled else None, examined=True)
+
+    def _children(self, filesystem: fs.FileSystem, folder: str) -> Iterator[Entry]:
+        """A mounted folder is read a little at a time. Arrow lists any other only as a whole."""
+        if self.scheme == "file":
+            with os.scandir(folder) as children:
+                yield from (Entry(child.path) for child in children)
+        else:
+            for child in filesystem.get_file_info(fs.FileSelector(folder)):
+                yield Entry(child.path, child.size if child.is_file else None, None, child.is_file)
 
     def read(self, whole_lines: bool, spans: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Fill in ``content``, from ``start`` up to ``end`` of the file at ``location``."""
@@ -90,6 +151,15 @@ class Storage:
             yield pa.RecordBatch.from_pylist(filled, batch.schema)
 
 
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Entry]:
+    return (Entry(**row) for batch in batches for row in batch.to_pylist())
+
+
+def _in_pieces(entries: Iterator[Entry]) -> Iterator[pa.RecordBatch]:
+    while piece := list(islice(entries, ENTRIES_PER_PIECE)):
+        yield pa.record_batch(list(map(pa.array, zip(*piece), _ENTRY_TYPES)), Entry._fields)
+
+
 def _line_start(file: BufferedReader, offset: int) -> int:
     """Where the first line begins that does so at or after ``offset``."""
     if offset == 0:

@@ -1,12 +1,19 @@
 """Landing folders as streams with declared schemas, and how a stream is started."""
 
+import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from taxonrisk.runtime import temporary_scratch
+from taxonrisk.runtime import Location, temporary_scratch
+from taxonrisk.sources.batches import BatchTable
+from taxonrisk.sources.files import FileFolder, is_marker
+from taxonrisk.sources.tables import table_path, write_table
+
+log = logging.getLogger(__name__)
 
 SIGHTINGS = """
     occurrence_id long, species string, decimallatitude string, decimallongitude string,
@@ -24,46 +31,100 @@ SCENARIOS = """
 """
 PACKED_FILES = "path string, content binary"
 
+UNREAD_FILES = "unread_files"
 
-def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    # By default Spark passes over files stamped more than a week before the newest one it has seen.
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+# Spark reads no file or folder whose name starts with a dot, or with an underscore unless it names a
+# partition. Writers rely on that for their work in progress and their bookkeeping.
+_HIDDEN = r"(?:^|/)(?:\.|_[^/=]*+(?:/|$))"
+_WRITERS_OWN = r"(?:^|/)(?:_temporary|_spark_metadata|(?:_common)?_metadata)(?:/|$)"
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A stream of ``rows`` from any source, and the ``landing`` folder behind it, if there is one.
+
+    A job on it keeps its checkpoint in its ``folder``. It runs every ``interval``, such as
+    ``"5 minutes"``; without one, it stops once it has caught up.
+    """
+
+    rows: DataFrame
+    landing: str | None = None
+
+    def report_unread_files(self, folder: str) -> None:
+        """List in the table ``unread_files`` what has landed but cannot reach the stream."""
+
+    def start(self, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
+        self.report_unread_files(folder)
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
+        return writer.trigger(**trigger).start()
+
+    def start_updating(
+        self,
+        stream: DataFrame,
+        update: Callable[[DataFrame, str], object],
+        folder: str,
+        interval: str | None,
+    ) -> StreamingQuery:
+        """Pass each batch to ``update`` with an id that is the same when the batch is replayed."""
+
+        def apply(rows: DataFrame, number: int) -> None:
+            with temporary_scratch(stream.sparkSession):
+                update(rows, f"batch-{number}")
+            if interval:
+                self.report_unread_files(folder)
+
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+        return self.start(writer, folder, interval)
+
+    def start_upserting(
+        self, totals: DataFrame, table: BatchTable, folder: str, interval: str | None
+    ) -> StreamingQuery:
+        """Add to ``table`` the rows of a streaming aggregation that each batch changes."""
+
+        def upsert(changed: DataFrame, batch_id: str) -> None:
+            if table.has(batch_id):
+                # A replayed batch is stored already, but it must run for Spark to save its state.
+                changed.write.format("noop").mode("append").save()
+            else:
+                table.add(changed, batch_id)
+
+        return self.start_updating(totals, upsert, folder, interval)
+
+
+class _ParquetFeed(Feed):
+    def report_unread_files(self, folder: str) -> None:
+        spark, path = self.rows.sparkSession, F.col("path")
+        if not Location(spark, self.landing).exists():
+            return
+        with temporary_scratch(spark):
+            hidden = path.rlike(_HIDDEN) & ~path.rlike(_WRITERS_OWN) & ~is_marker(path)
+            unread = FileFolder(spark, self.landing).paths().where(hidden)
+            if count := write_table(unread, folder, UNREAD_FILES).count():
+                listed = table_path(folder, UNREAD_FILES)
+                log.warning("%d files stay unread until they are renamed; see %s", count, listed)
 
 
 def parquet_feed(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of the Parquet files that land below ``folder``, under one of the schemas above."""
-    return _reader(spark, schema, files_per_batch).parquet(folder)
+) -> Feed:
+    """The rows of the Parquet files that land below ``folder``, under one of the schemas above.
+
+    Spark passes over names that start with a dot or an underscore. A job logs such files and lists
+    them in its table ``unread_files``, when it starts and after each batch that it stores itself.
+    """
+    # By default Spark passes over files stamped more than a week before the newest one it has seen.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _ParquetFeed(reader.parquet(folder), folder)
 
 
-def range_file_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per batch that names the ``folder`` in which to look for newly landed raw files.
+def range_file_feed(spark: SparkSession, folder: str) -> Feed:
+    """A tick per batch, on which a job looks for the raw files that have newly landed in ``folder``.
 
     Spark's file stream would hide empty files and names that start with a dot or an underscore, so
     the job lists the folder itself. A file must be complete when it appears under its name.
     """
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
-    return ticks.load().select(F.lit(folder).alias("folder"))
-
-
-def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
-    """Run every ``interval``, such as ``"5 minutes"``; without one, stop once caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
-
-
-def start_updating(
-    stream: DataFrame,
-    update: Callable[[DataFrame, str], None],
-    folder: str,
-    interval: str | None,
-) -> StreamingQuery:
-    """Pass each batch to ``update`` with an id that is the same when the batch is replayed."""
-
-    def apply(rows: DataFrame, number: int) -> None:
-        with temporary_scratch(stream.sparkSession):
-            update(rows, f"batch-{number}")
-
-    return start(stream.writeStream.outputMode("update").foreachBatch(apply), folder, interval)
+    return Feed(ticks.load(), folder)

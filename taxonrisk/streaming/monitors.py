@@ -11,8 +11,8 @@ from taxonrisk.operators.metrics import labelled_scores, served_class
 from taxonrisk.operators.quality import name_keys
 from taxonrisk.operators.sightings import is_located
 from taxonrisk.runtime import materialize
-from taxonrisk.sources.updatable import KeyedTable, TallyTable
-from taxonrisk.streaming.feeds import start_updating
+from taxonrisk.sources.batches import BatchTable
+from taxonrisk.streaming.feeds import Feed
 
 # What becomes of a sighting; it counts under the first of these that applies.
 _FATES = ("n_unlocated", "n_nameless", "n_unmatched", "n_matched")
@@ -46,22 +46,22 @@ def coverage_by_month(occurrences: DataFrame, catalogue_keys: DataFrame) -> Data
     return _total_by_month(lookup(counts, known, KEY).withColumns(by_fate))
 
 
-def sighting_coverage(spark: SparkSession, folder: str) -> TallyTable:
-    """The table that :func:`start_sighting_coverage` keeps in ``folder``."""
-    return TallyTable(spark, f"{folder}/results", _total_by_month)
+def sighting_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals of all that :func:`start_sighting_coverage` has counted in ``folder``."""
+    return _total_by_month(BatchTable(spark, f"{folder}/results").read())
 
 
 def start_sighting_coverage(
-    occurrences: DataFrame, catalogue: DataFrame, folder: str, interval: str | None = None
+    occurrences: Feed, catalogue: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Add each batch to :func:`coverage_by_month`, against the catalogue as it is now."""
+    """Append the :func:`coverage_by_month` of each batch, against the catalogue as it is now."""
     keys = materialize(name_keys(catalogue, "scientific_name").distinct())
-    table = sighting_coverage(occurrences.sparkSession, folder)
+    table = BatchTable(catalogue.sparkSession, f"{folder}/results")
 
     def update(batch: DataFrame, batch_id: str) -> None:
-        table.update(coverage_by_month(batch, keys), batch_id)
+        table.add(coverage_by_month(batch, keys), batch_id)
 
-    return start_updating(occurrences, update, folder, interval)
+    return occurrences.start_updating(occurrences.rows, update, folder, interval)
 
 
 def agreement_by_day(score_log: DataFrame) -> DataFrame:
@@ -79,22 +79,14 @@ def agreement_by_day(score_log: DataFrame) -> DataFrame:
     )
 
 
-def prediction_agreement(spark: SparkSession, folder: str) -> KeyedTable:
+def prediction_agreement(spark: SparkSession, folder: str) -> BatchTable:
     """The table that :func:`start_prediction_agreement` keeps in ``folder``."""
-    return KeyedTable(spark, f"{folder}/results", ["model", "score_date"])
+    return BatchTable(spark, f"{folder}/results", ["model", "score_date"])
 
 
 def start_prediction_agreement(
-    score_log: DataFrame, folder: str, interval: str | None = None
+    score_log: Feed, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert the changed rows of :func:`agreement_by_day`. State is one row per model and day."""
-    table = prediction_agreement(score_log.sparkSession, folder)
-
-    def update(changed: DataFrame, batch_id: str) -> None:
-        if table.has_update(batch_id):
-            # A replayed batch is stored already, but it must run for Spark to save its state.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.update(changed, batch_id)
-
-    return start_updating(agreement_by_day(score_log), update, folder, interval)
+    table = prediction_agreement(score_log.rows.sparkSession, folder)
+    return score_log.start_upserting(agreement_by_day(score_log.rows), table, folder, interval)

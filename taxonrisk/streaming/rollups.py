@@ -1,69 +1,82 @@
-"""Keeping each species' sighting and range features current."""
+"""Keeping each species' sighting and range features current.
+
+The running totals are Spark's own aggregation state, one row per species. A batch is aggregated in
+its tasks first, and reads and writes only the species that it touches.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from taxonrisk.operators.sightings import usable_sightings
-from taxonrisk.plans.incremental import RANGE_ROLLUP, SIGHTING_ROLLUP, StoredRollup
+from taxonrisk.domain import KEY
+from taxonrisk.operators.ranges import no_range_records, running_range_rollup
+from taxonrisk.operators.sightings import COUNTRIES, running_sighting_rollup, usable_sightings
+from taxonrisk.sources.batches import BATCH, BatchTable
 from taxonrisk.sources.deliveries import read_range_files, skipped_range_files
-from taxonrisk.sources.files import FileFolder, FileList, FileTable
-from taxonrisk.sources.updatable import KeyedTable
-from taxonrisk.streaming.feeds import start_updating
+from taxonrisk.sources.files import FileList, FileTable
+from taxonrisk.sources.listing import Landing
+from taxonrisk.streaming.feeds import Feed, parquet_feed
 
 log = logging.getLogger(__name__)
 
 
-def sighting_features(spark: SparkSession, folder: str) -> StoredRollup:
+def sighting_features(spark: SparkSession, folder: str) -> BatchTable:
     """The table that :func:`start_sighting_rollup` keeps in ``folder``."""
-    return StoredRollup(spark, folder, SIGHTING_ROLLUP)
+    return BatchTable(spark, f"{folder}/results", [KEY])
 
 
 def start_sighting_rollup(
-    occurrences: DataFrame, folder: str, interval: str | None = None
+    occurrences: Feed, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert the features of every species that a batch of sightings touches."""
-    table = sighting_features(occurrences.sparkSession, folder)
-    return start_updating(usable_sightings(occurrences), table.add, folder, interval)
+    totals = running_sighting_rollup(usable_sightings(occurrences.rows)).drop(COUNTRIES)
+    table = sighting_features(totals.sparkSession, folder)
+    return occurrences.start_upserting(totals, table, folder, interval)
 
 
-def range_features(spark: SparkSession, folder: str) -> StoredRollup:
+def range_features(spark: SparkSession, folder: str) -> BatchTable:
     """The table that :func:`start_range_rollup` keeps in ``folder``."""
-    return StoredRollup(spark, folder, RANGE_ROLLUP)
+    return BatchTable(spark, f"{folder}/results", [KEY])
+
+
+def skipped_files(spark: SparkSession, folder: str) -> BatchTable:
+    """``path`` and ``reason`` of the files that :func:`start_range_intake` could not use."""
+    return BatchTable(spark, f"{folder}/skipped_files")
 
 
-def skipped_files(spark: SparkSession, folder: str) -> KeyedTable:
-    """``path`` and ``reason`` of the files that :func:`start_range_rollup` could not use."""
-    return KeyedTable(spark, f"{folder}/skipped_files", ["path"])
+def start_range_intake(files: Feed, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Append the records of range files, exactly once, to the table ``records`` in ``folder``.
 
+    ``files`` is a feed of packed files, or a ``range_file_feed``. Unusable ones stop nothing.
+    """
+    spark = files.rows.sparkSession
+    records, skipped = BatchTable(spark, f"{folder}/records"), skipped_files(spark, folder)
+    is_raw = "content" not in files.rows.columns
+    landing = Landing(spark, files.landing, f"{folder}/seen_files") if is_raw else None
+
+    def take_in(batch: DataFrame, batch_id: str) -> None:
+        if is_raw:
+            landed = FileList(landing.new_files(batch_id), landing.storage)
+            if records.exists() and landed.listing.isEmpty():
+                return
+        else:
+            landed = FileTable(batch)
+        if count := skipped.add(skipped_range_files(landed), batch_id).count():
+            log.warning("skipped %d files of %s; see %s/skipped_files", count, batch_id, folder)
+        records.add(read_range_files(landed), batch_id)
 
-def _newly_landed(files: FileFolder, seen: KeyedTable, batch_id: str) -> FileList:
-    """The files that no earlier batch took. A batch that is replayed gets the same ones again."""
-    listing = files.listing
-    seen.update(listing.join(seen.read(), "path", "anti") if seen.exists() else listing, batch_id)
-    return files.relisted(seen.rows_of(batch_id))
+    return files.start_updating(files.rows, take_in, f"{folder}/intake", interval)
 
 
 def start_range_rollup(
-    files: DataFrame, folder: str, interval: str | None = None
+    spark: SparkSession, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert the features of every species that a batch of range files touches.
+    """Upsert the features of every species of which :func:`start_range_intake` brings records.
 
-    ``files`` is a stream of packed files, or a ``range_file_feed``. Unusable ones stop nothing.
+    With an ``interval`` the two run side by side; without one, run this after the intake.
     """
-    spark = files.sparkSession
-    table, skipped = range_features(spark, folder), skipped_files(spark, folder)
-    seen = KeyedTable(spark, f"{folder}/seen_files", ["path"])
-
-    def update(batch: DataFrame, batch_id: str) -> None:
-        if "content" in batch.columns:
-            landed = FileTable(batch)
-        else:
-            landed = _newly_landed(FileFolder(spark, batch.first().folder), seen, batch_id)
-        skipped.update(skipped_range_files(landed), batch_id)
-        if count := skipped.rows_of(batch_id).count():
-            log.warning("skipped %d files of %s; see %s/skipped_files", count, batch_id, folder)
-        table.add(read_range_files(landed), batch_id)
-
-    return start_updating(files, update, folder, interval)
+    schema = no_range_records(spark).schema.toDDL()
+    records = Feed(parquet_feed(spark, f"{folder}/records/{BATCH}=*", schema).rows)
+    totals = running_range_rollup(records.rows)
+    return records.start_upserting(totals, range_features(spark, folder), folder, interval)

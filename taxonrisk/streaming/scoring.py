@@ -1,23 +1,22 @@
 """Scoring hypothetical species as they are submitted."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from taxonrisk.models.classifiers import ThreatModel
 from taxonrisk.plans.serving import score_scenarios
 from taxonrisk.sources.tables import table_path
-from taxonrisk.streaming.feeds import start
+from taxonrisk.streaming.feeds import Feed
 
 SCENARIO_SCORES = "scenario_scores"
 
 
 def start_scenario_scoring(
-    scenarios: DataFrame, model_folder: str, folder: str, interval: str | None = None
+    scenarios: Feed, model_folder: str, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append each scenario's score, exactly once, to the table ``scenario_scores`` in ``folder``.
 
     The saved model is loaded once, so a run scores all its batches alike.
     """
-    scores = score_scenarios(scenarios, ThreatModel.load(model_folder))
-    table = table_path(folder, SCENARIO_SCORES)
-    return start(scores.writeStream.format("parquet").option("path", table), folder, interval)
+    scores = score_scenarios(scenarios.rows, ThreatModel.load(model_folder))
+    sink = scores.writeStream.format("parquet").option("path", table_path(folder, SCENARIO_SCORES))
+    return scenarios.start(sink, folder, interval)

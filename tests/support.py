@@ -83,12 +83,12 @@ def final_plan(rows: DataFrame) -> str:
 
 
 def stop_before_commit(table: str) -> AbstractContextManager:
-    """Fail after rows were written to the updatable table of that name, but before they count."""
-    create = Location.create_file
+    """Fail after a batch was written for the table of that name, but before it is in place."""
+    rename = Location.rename
 
-    def create_or_stop(file: Location, text: str) -> None:
-        if f"/{table}/commits/" in file.qualified():
+    def rename_or_stop(draft: Location, path: str) -> None:
+        if f"/{table}/" in path:
             raise OSError("a stop made up for the test")
-        create(file, text)
+        rename(draft, path)
 
-    return mock.patch.object(Location, "create_file", create_or_stop)
+    return mock.patch.object(Location, "rename", rename_or_stop)

@@ -124,7 +124,7 @@ def test_a_mounted_folder_gives_the_same_rows_at_any_size(spark, tmp_path, large
 
 
 def test_a_wide_tree_is_listed_by_several_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("taxonrisk.sources.files.ENTRIES_PER_TASK", 2)
+    monkeypatch.setattr("taxonrisk.sources.listing.ENTRIES_PER_TASK", 2)
     contents = {f"{a}d/{b}/{c}.csv": b"x" * c for a in "_.x" for b in "pq" for c in range(3)}
     listed = FileFolder(spark, plain.unpack(contents, tmp_path)).paths()
     assert_same_rows(listed, [(path, len(content)) for path, content in contents.items()])

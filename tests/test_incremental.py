@@ -1,90 +1,47 @@
-"""Updatable tables, and feature tables that take deliveries one by one."""
+"""Tables that grow by batches, and feature tables that take deliveries one by one."""
 
 import random
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
 from taxonrisk.domain import KEY, InputError
 from taxonrisk.operators.sightings import usable_sightings
 from taxonrisk.plans.feature_build import Sources
-from taxonrisk.plans.incremental import SIGHTING_ROLLUP, RefreshableFeatures, StoredRollup
+from taxonrisk.plans.incremental import RefreshableFeatures
+from taxonrisk.sources.batches import BatchTable
 from taxonrisk.sources.tables import read_table
-from taxonrisk.sources.updatable import KeyedTable, TallyTable
 from tests.support import assert_same_rows, frame, stop_before_commit
 
 PAIRS = "k string, n long"
 
 
-def total(rows):
-    return rows.groupBy("k").agg(F.sum("n").alias("n"))
-
-
-def test_tables_stay_right_across_replays_and_new_bases(spark, tmp_path):
+def test_tables_stay_right_across_replays_and_stops(spark, tmp_path):
     def reopened():
-        return (
-            KeyedTable(spark, f"{tmp_path}/keyed", ["k"], parts_per_fold=3),
-            TallyTable(spark, f"{tmp_path}/tally", total, parts_per_fold=3),
-        )
-
-    rng, latest, totals = random.Random(2), {}, {}
-    for step in range(8):
-        rows = [(k, step) for k in rng.sample("abcdef", step % 4)]
-        latest.update(rows)
-        totals.update({k: totals.get(k, 0) + n for k, n in rows})
+        return BatchTable(spark, f"{tmp_path}/keyed", ["k"]), BatchTable(spark, f"{tmp_path}/all")
+
+    rng, added = random.Random(2), []
+    for step in range(5):
+        rows = [(k, step) for k in rng.sample("abcd", step % 4)]
+        added += rows
+        with stop_before_commit("all"), pytest.raises(OSError):
+            reopened()[1].add(frame(PAIRS, [("stopped", 9)]), f"day/{step} ~*1")
         for table in reopened():
-            table.update(frame(PAIRS, rows), f"day/{step} +1")
-            table.update(frame(PAIRS, [("replayed", 9)]), f"day/{rng.randint(0, step)} +1")
-        keyed, tally = reopened()
-        assert_same_rows(keyed.read(), latest.items())
-        assert_same_rows(tally.read(), totals.items())
-    assert len(keyed.superseded_folders()) >= 6
-    read = keyed.read().inputFiles()
-    assert not [file for file in read for folder in keyed.superseded_folders() if folder in file]
-
-
-def test_a_writer_clears_away_its_own_superseded_parts_and_spares_a_large_base(spark, tmp_path):
-    table = TallyTable(spark, str(tmp_path), total, parts_per_fold=2)
-    table.update(spark.range(50_000).selectExpr("md5(string(id)) AS k", "id AS n"), "base")
-    [base] = (tmp_path / "parts").iterdir()
-    for step in range(14):
-        table.update(frame(PAIRS, [("a", 1)]), str(step))
-    assert base.exists() and len(list((tmp_path / "parts").iterdir())) <= 7
-    assert table.read().where("k = 'a'").first().n == 14
-
-
-def records_read(spark, job_group: str) -> int:
-    context = spark.sparkContext
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(context._jsc.sc().statusStore().lastStageAttempt(s).inputRecords() for s in stages)
-
-
-def test_a_small_delivery_reads_a_small_part_of_a_large_state(spark, tmp_path):
-    def sightings(step: int):
-        return usable_sightings(spark.range(0, 500_000, step).selectExpr("string(id) AS species"))
-
-    table = StoredRollup(spark, str(tmp_path), SIGHTING_ROLLUP)
-    table.add(sightings(1), "everything")
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "ten rows")
-    table.add(sightings(50_000), "ten rows")
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert 10 < records_read(spark, "ten rows") < 50_000
-    twice = table.read().where("gbif_occurrence_count = 2").select(KEY)
-    assert_same_rows(twice, sightings(50_000).select(KEY))
+            table.add(frame(PAIRS, rows), f"day/{step} ~*1")
+            table.add(frame(PAIRS, [("replayed", 9)]), f"day/{rng.randint(0, step)} ~*1")
+        keyed, appended = reopened()
+        assert_same_rows(keyed.read(), dict(added).items())
+        assert_same_rows(appended.read(), added)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/all").select("k", "n"), added)
 
 
 def test_reading_a_table_that_was_never_written(spark, tmp_path):
     with pytest.raises(InputError, match="holds no table"):
-        KeyedTable(spark, str(tmp_path), ["k"]).read()
+        BatchTable(spark, str(tmp_path), ["k"]).read()
 
 
 @pytest.mark.usefixtures("always_salted")
-@pytest.mark.parametrize("stopped_table", ["tallies", "features"])
-def test_deliveries_add_up_to_a_full_build(spark, awkward_folder, tmp_path, stopped_table):
+def test_deliveries_add_up_to_a_full_build(spark, awkward_folder, tmp_path):
     sources = Sources.from_tables(spark, awkward_folder)
     occurrences = read_table(spark, awkward_folder, "occurrences")
     parts = [usable_sightings(occurrences.where(f"occurrence_id % 3 = {i}")) for i in range(3)]
@@ -93,12 +50,15 @@ def test_deliveries_add_up_to_a_full_build(spark, awkward_folder, tmp_path, stop
         return RefreshableFeatures(spark, str(tmp_path))
 
     table().build(replace(sources, sightings=parts[0]))
-    with stop_before_commit(stopped_table), pytest.raises(OSError):
+    with stop_before_commit("features"), pytest.raises(OSError):
         table().add_sightings(parts[1], "one")
     assert_same_rows(table().read(), replace(sources, sightings=parts[0]).features())
 
     for part, delivery_id in [(1, "one"), (2, "two"), (2, "two"), (1, "one")]:
         table().add_sightings(parts[part], delivery_id)
     assert_same_rows(table().read(), sources.features())
+    touched = table().read().join(parts[2], KEY, "left_semi").select("row_id")
+    written = BatchTable(spark, f"{tmp_path}/features").batch("delivery-two")
+    assert_same_rows(written.select("row_id"), touched)
     with pytest.raises(InputError, match="built already"):
         table().build(sources)

@@ -15,7 +15,7 @@ from taxonrisk.queries import features
 from taxonrisk.sources.tables import read_table
 from taxonrisk.streaming import feeds, monitors, rollups, scoring
 from tests import plain_readers as plain
-from tests.support import assert_same_rows, frame, stop_before_commit
+from tests.support import arrow_table, assert_same_rows, frame, stop_before_commit
 
 
 class Landing:
@@ -60,6 +60,33 @@ def test_sighting_rollup(spark, awkward_folder, tmp_path):
     assert_same_rows(stored, features.occurrence_rollup(spark, awkward_folder))
 
 
+def test_a_small_batch_touches_a_small_part_of_a_large_state(spark, tmp_path):
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "out")
+    for step in (1, 5000):
+        rows = spark.range(0, 50_000, step).selectExpr("string(id) AS species")
+        rows.write.mode("append").parquet(landing)
+        feed = feeds.parquet_feed(spark, landing, "species string")
+        query = rollups.start_sighting_rollup(feed, output)
+        query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert (query.lastProgress.numInputRows, state.numRowsUpdated) == (10, 10)
+    table = rollups.sighting_features(spark, output)
+    assert_same_rows(table.read().where("gbif_occurrence_count = 2"), table.batch("batch-1"))
+    assert table.read().count() == state.numRowsTotal == 50_000
+
+
+def test_files_that_spark_hides_are_reported(spark, tmp_path, caplog):
+    hidden = ["ok/_c.parquet", "_2024/b.parquet", ".d.parquet"]
+    for path in ["ok/a.parquet", "_y=1/e.parquet", "ok/_SUCCESS", "_temporary/f.parquet", *hidden]:
+        (tmp_path / "landing" / path).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table("species string", [("aus",)]), tmp_path / "landing" / path)
+    feed = feeds.parquet_feed(spark, f"{tmp_path}/landing", "species string")
+    rollups.start_sighting_rollup(feed, str(tmp_path)).awaitTermination()
+    assert rollups.sighting_features(spark, str(tmp_path)).read().first()[:2] == ("aus", 2)
+    assert_same_rows(read_table(spark, str(tmp_path), "unread_files").select("path"), zip(hidden))
+    assert "3 files stay unread" in caplog.text
+
+
 def test_range_rollup_takes_up_raw_files_however_old(spark, sample_folder, tmp_path):
     files = plain.packed_files(sample_folder, "range_files")
     files["_x/_b.dbf"] = plain.dbf_bytes([("sci_name", "C", 8)], [(" ", "Hiddenus")])
@@ -73,7 +100,12 @@ def test_range_rollup_takes_up_raw_files_however_old(spark, sample_folder, tmp_p
             os.utime(raw / path, (0, (3 - part) * 400_000_000))
 
     def start(output: str):
-        return rollups.start_range_rollup(feeds.range_file_feed(spark, str(raw)), output)
+        intake = partial(rollups.start_range_intake, feeds.range_file_feed(spark, str(raw)), output)
+        if not os.path.exists(output):
+            with stop_before_commit("records"), pytest.raises(StreamingQueryException):
+                intake().awaitTermination()
+        intake().awaitTermination()
+        return rollups.start_range_rollup(spark, output)
 
     output = run_with_stops(deliver, start, tmp_path)
     expected = [(name, *values) for name, values in plain.range_rollup(files).items()]
@@ -90,7 +122,7 @@ def test_sighting_coverage(spark, awkward_folder, tmp_path):
     output = run_with_stops(landing.deliver, start, tmp_path)
     keys = name_keys(catalogue, "scientific_name").distinct()
     expected = monitors.coverage_by_month(read_table(spark, awkward_folder, "occurrences"), keys)
-    assert_same_rows(monitors.sighting_coverage(spark, output).read(), expected)
+    assert_same_rows(monitors.sighting_coverage(spark, output), expected)
 
 
 def test_a_sighting_counts_under_its_first_fault():
