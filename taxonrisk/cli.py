@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxonrisk.domain import STATUSES, InputError, row_identity
 from taxonrisk.models.classifiers import ThreatModel
@@ -17,10 +18,12 @@ from taxonrisk.plans import batch_analysis, dashboard, feature_build, ingest, se
 from taxonrisk.plans.feature_export import load_features, publish_features
 from taxonrisk.plans.reassessment import reassessment_candidates
 from taxonrisk.plans.release import publish_release
+from taxonrisk.plans.review import publish_name_corrections, review_delivery
 from taxonrisk.plans.scenarios import validate_scenarios
+from taxonrisk.queries.audits import unmatched_names
 from taxonrisk.runtime import session_builder
 from taxonrisk.sources.deliveries import Layout
-from taxonrisk.sources.tables import write_table
+from taxonrisk.sources.tables import read_table, write_table
 
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -113,6 +116,29 @@ def _reassess(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return write_table(scores, args.output, "reassessment").where("candidate").orderBy("rank")
 
 
+def _explain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store what each input adds to the risk score of every species."""
+    explained = serving.explain_species(load_features(spark, args.features), args.model)
+    stored = write_table(explained, args.output, "score_explanations")
+    effects = stored.select(stored.colRegex("`effect_.*`")).unpivot([], None, "input", "effect")
+    sizes = effects.groupBy("input").agg(F.avg(F.abs("effect")).alias("mean_size"))
+    return sizes.orderBy(F.desc("mean_size"))
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store what a raw delivery would change in a feature table, which is left as it is."""
+    changes = review_delivery(spark, args.features, args.data, args.output, _layout(args))
+    return changes.groupBy("change").count().orderBy("change")
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the nearest catalogue name for each range or sighting name that matches none."""
+    catalogue = read_table(spark, args.tables, feature_build.CATALOGUE_TABLE)
+    unmatched = unmatched_names(spark, args.tables)
+    corrections = publish_name_corrections(unmatched, catalogue, args.output)
+    return corrections.groupBy("verdict", "distance").count().orderBy("verdict", "distance")
+
+
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the first species that match a text, with their risk if a model is given."""
     features = load_features(spark, args.features)
@@ -137,7 +163,8 @@ def _parser() -> argparse.ArgumentParser:
 
     release = add("release", _release, "data", "output")
     analyse = add("analyse", _analyse, "data", "output")
-    for command in (release, analyse, add("ingest", _ingest, "data", "output")):
+    changes = add("changes", _changes, "features", "data", "output")
+    for command in (release, analyse, changes, add("ingest", _ingest, "data", "output")):
         for kind, pattern in vars(Layout()).items():
             command.add_argument(f"--{kind}", default=pattern, help="path pattern; %(default)s")
     add("build", _build, "tables", "output")
@@ -151,6 +178,8 @@ def _parser() -> argparse.ArgumentParser:
     train = add("train", _train, "features", "model")
     train.add_argument("--without-sightings", action="store_true", help="use no sighting inputs")
     add("score", _score, "features", "model", "output")
+    add("explain", _explain, "features", "model", "output")
+    add("reconcile", _reconcile, "tables", "output")
     add("what-if", _what_if, "scenarios", "model", "output")
     add("validate", _validate, "scenarios", "features", "output")
     add("reassess", _reassess, "features", "output")

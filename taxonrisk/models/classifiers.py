@@ -60,15 +60,19 @@ class ThreatModel:
     encoder: Encoder
     classifier: ProbabilisticClassificationModel
 
-    def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
-        """``rows``, with their inputs imputed, and the chance of being threatened as ``output``."""
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """The output of all stages, the ``probability`` of a threat, and each imputed ``row``."""
         # The rows travel as one struct, so none of their columns can clash with a stage's output.
-        imputed = impute_inputs(rows.drop(output), self.encoder.inputs)
+        imputed = impute_inputs(rows, self.encoder.inputs)
         packed = imputed.select(F.struct("*").alias("row"), *self.encoder.inputs)
         scored = self.classifier.transform(self.encoder.transform(packed))
         chances = vector_to_array(F.col(self.classifier.getProbabilityCol()))
         # A model that met no threatened species has no second class.
-        return scored.select("row.*", F.coalesce(F.get(chances, 1), F.lit(0.0)).alias(output))
+        return scored.withColumn("probability", F.coalesce(F.get(chances, 1), F.lit(0.0)))
+
+    def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
+        """``rows``, with their inputs imputed, and the chance of being threatened as ``output``."""
+        return self.classify(rows.drop(output)).select("row.*", F.col("probability").alias(output))
 
     def serve(self, rows: DataFrame) -> DataFrame:
         """:meth:`score`, with the served verdict as ``predicted`` and ``predicted_status``."""

@@ -20,7 +20,7 @@ def reassessment_candidates(features: DataFrame, folds: int = 5, seed: int = SEE
 
     Rows of one name share a fold. A ``candidate`` is on record as safe but would be served as
     threatened, and ``rank`` orders the candidates from the likeliest. A fold that has no other rows
-    to learn from gets even odds.
+    to learn from gets even odds, and one whose other rows all share a label gets that label.
     """
     identity, inputs = row_identity(features), [*TAXON_INPUTS, *numeric_inputs(features)]
     features = features.withColumn(KEY, name_key(F.col("scientific_name")))
@@ -34,8 +34,9 @@ def reassessment_candidates(features: DataFrame, folds: int = 5, seed: int = SEE
     def score_fold(number: int) -> DataFrame:
         own = rows.where(F.col("fold") == number)
         counts = {y: sum(n for f, label, n in sizes if f != number and label == y) for y in (0, 1)}
-        if not any(counts.values()):
-            return own.withColumn("probability", F.lit(0.5))
+        if not all(counts.values()):
+            only_label = next((float(label) for label, n in counts.items() if n), 0.5)
+            return own.withColumn("probability", F.lit(only_label))
         return Trainer(rows.where(F.col("fold") != number), counts).logistic().score(own)
 
     fits = {str(number): partial(score_fold, number) for number in range(folds)}

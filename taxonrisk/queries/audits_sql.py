@@ -41,6 +41,35 @@ WHERE scientific_name_clean IS NOT NULL
 GROUP BY 1
 """
 
+# DuckDB counts edits in bytes, so each character beyond ASCII is first given a capital letter or a
+# control code to stand for it. Neither occurs in a key, and a pair needs few of them.
+NAME_RECONCILIATION = rf"""
+WITH unmatched AS ({UNMATCHED_NAMES}),
+candidates AS (
+    SELECT {key("scientific_name")} AS candidate, min(row_id) AS row_id
+    FROM species_catalogue GROUP BY 1
+),
+pairs AS MATERIALIZED (
+    SELECT scientific_name_clean, candidate, row_id,
+           regexp_replace(scientific_name_clean || candidate, '[\x00-\x7F]', '', 'g') AS wide
+    FROM unmatched, candidates
+    WHERE '' NOT IN (scientific_name_clean, candidate)
+      AND abs(length(scientific_name_clean) - length(candidate)) <= 2
+      AND levenshtein(scientific_name_clean, candidate) <= 8
+),
+nearest AS (
+    SELECT *, list_reduce([chr(i::INT) FOR i IN range(65, 91) || range(14, 28)], lambda a, b: a || b)
+                  AS narrow,
+           levenshtein(translate(scientific_name_clean, wide, narrow),
+                       translate(candidate, wide, narrow))::INT AS distance
+    FROM pairs QUALIFY distance = least(min(distance) OVER (PARTITION BY scientific_name_clean), 2)
+)
+SELECT unmatched.*, min(distance) AS distance, count(candidate) AS n_nearest,
+       min(candidate) AS suggested_name, arg_min(row_id, candidate) AS suggested_row_id,
+       ['none', 'unique', 'ambiguous'][least(count(candidate), 2) + 1] AS verdict
+FROM unmatched LEFT JOIN nearest USING (scientific_name_clean) GROUP BY ALL
+"""
+
 REPEATED_CATALOGUE_NAMES = f"""
 {WITH_FEATURES}
 SELECT scientific_name_clean, count(*) AS n_rows, count(DISTINCT scientific_name) AS n_spellings,

@@ -8,7 +8,8 @@ from taxonrisk.operators.sightings import sighting_rollup
 from taxonrisk.plans import ingest
 from taxonrisk.plans.batch_analysis import run_batch_analysis
 from taxonrisk.plans.release import publish_release
-from taxonrisk.queries.features import RANGE_FEATURES, SIGHTING_FEATURES
+from taxonrisk.plans.review import review_delivery
+from taxonrisk.queries.features import RANGE_FEATURES, SIGHTING_FEATURES, stored_feature_table
 from taxonrisk.runtime import scratch_folder
 from taxonrisk.sources import deliveries
 from taxonrisk.sources.dbf import scan_dbf
@@ -71,6 +72,12 @@ def feature_table_from_files(spark: SparkSession, folder: str) -> DataFrame:
     return select_columns(stored, [*names, *RANGE_FEATURES, *SIGHTING_FEATURES], strict=False)
 
 
+def dataset_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What the raw delivery would change, per species, in the feature table of the Parquet tables."""
+    stored = stored_feature_table(spark, folder)
+    return review_delivery(spark, stored, folder, scratch_folder(spark))
+
+
 def batch_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     """Size and threatened share of everything that the whole analysis of a delivery reports."""
     return run_batch_analysis(spark, folder, scratch_folder(spark))

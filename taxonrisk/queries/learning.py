@@ -156,6 +156,12 @@ def score_species(spark: SparkSession, folder: str) -> DataFrame:
     return serving.score_species(features, _served_forest(features), scratch_folder(spark))
 
 
+def risk_score_explanation(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each of the 13 inputs raised or lowered the served risk score of every species."""
+    features = modelling_features(spark, folder)
+    return serving.explain_species(features, saved_forest(features))
+
+
 def prediction_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Per category, how often the served verdict agrees with the record."""
     features = modelling_features(spark, folder)

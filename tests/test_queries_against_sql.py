@@ -31,6 +31,7 @@ STATED_QUERIES = [
     (features.feature_table_export, features_sql.FEATURE_TABLE_EXPORT),
     (audits.stage_coverage, audits_sql.STAGE_COVERAGE),
     (audits.unmatched_names, audits_sql.UNMATCHED_NAMES),
+    (audits.name_reconciliation, audits_sql.NAME_RECONCILIATION),
     (audits.repeated_catalogue_names, audits_sql.REPEATED_CATALOGUE_NAMES),
     (audits.range_attribute_conflicts, audits_sql.RANGE_ATTRIBUTE_CONFLICTS),
     (audits.numeric_text_audit, audits_sql.NUMERIC_TEXT_AUDIT),

@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from taxonrisk.models.classifiers import ThreatModel
+from taxonrisk.models.classifiers import ARTIFACT, ThreatModel
+from taxonrisk.models.explanation import ForestExplainer
 from taxonrisk.models.inputs import ALL_INPUTS, RANGE_INPUTS, SIGHTING_INPUTS, TAXON_INPUTS
 from taxonrisk.plans import serving
 from taxonrisk.queries import features, learning, searches_sql
@@ -94,3 +95,44 @@ def test_forest_feature_importance(spark, sample_folder):
     ranking = learning.forest_feature_importance(spark, sample_folder).toPandas()
     assert sorted(ranking.feature) == sorted(ALL_INPUTS)
     assert ranking.sort_values("rank").importance.is_monotonic_decreasing
+
+
+def test_effects_equal_a_walk_through_every_saved_tree(spark, awkward_folder, model_folder):
+    explainer = ForestExplainer(spark, model_folder)
+    rows = features.feature_table(spark, awkward_folder).orderBy("row_id").limit(150)
+    rows = spark.createDataFrame(rows.select("row_id", *ALL_INPUTS).toArrow())
+    saved = spark.read.parquet(f"{model_folder}/{ARTIFACT}/stages/*Forest*/data").collect()
+    nodes = {(tree, node.id): node for tree, node in saved}
+    terms = explainer.model.encoder.terms
+
+    def value(node) -> float:
+        return node.impurityStats[1] / sum(node.impurityStats)
+
+    def walked(vector: np.ndarray) -> list[float]:
+        totals = dict.fromkeys(["probability", "baseline", *ALL_INPUTS], 0.0)
+        for tree in range(100):
+            node = nodes[tree, 0]
+            totals["baseline"] += value(node) / 100
+            while node.leftChild >= 0:
+                term, left, n_categories = node.split
+                goes_left = vector[term] in left if n_categories > 0 else vector[term] <= left[0]
+                child = nodes[tree, node.leftChild if goes_left else node.rightChild]
+                totals[terms[term][0]] += (value(child) - value(node)) / 100
+                node = child
+            totals["probability"] += value(node) / 100
+        return list(totals.values())
+
+    vectors = explainer.model.classify(rows).select("row.row_id", "features").collect()
+    expected = [(row_id, *walked(vector.toArray())) for row_id, vector in vectors]
+    assert_same_rows(explainer.explain(rows).drop(*ALL_INPUTS), expected)
+    assert explainer.explain(rows.limit(0)).isEmpty()
+
+
+def test_risk_score_explanation(spark, sample_folder, scored):
+    found = learning.risk_score_explanation(spark, sample_folder).toPandas().set_index("row_id")
+    assert sorted(found.index) == sorted(scored.index)
+    assert (found.probability - scored.probability).abs().max() < 1e-9
+    total = found.baseline + found.filter(like="effect_").sum(axis=1)
+    assert (total - found.probability).abs().max() < 1e-12
+    by_size = found.effect_log_range_area.groupby(pd.cut(scored.log_range_area, [0, 1, 3, 99]).cat.codes)
+    assert by_size.mean()[0] > 0 > by_size.mean()[2]
