@@ -1,9 +1,9 @@
 """Explaining a forest's scores by the splits on each row's way through its trees (Saabas, 2014).
 
 A node's value is the weighted threatened share of the training sample that reaches it. Each step
-from a node to its child changes that value, and the change is credited to the input that was tested.
-The credits depend only on the leaf, so they are worked out once per leaf, from the saved model.
-MLlib then finds each row's leaves, and their credits are added up without any shuffle.
+from a node to its child changes that value, and the change is credited to the input that was
+tested. The credits depend only on the leaf, so they are worked out once per leaf, from the saved
+model. MLlib then finds each row's leaves, and their credits are added up without any shuffle.
 """
 
 import numpy as np
@@ -17,7 +17,7 @@ from taxonrisk.models.classifiers import ARTIFACT, ThreatModel
 
 
 class ForestExplainer:
-    """Explains the forest saved in ``model_folder``. What it holds is bounded by that model's size."""
+    """Explains the forest saved in ``model_folder``. It holds no more than a row per leaf."""
 
     def __init__(self, spark: SparkSession, model_folder: str):
         self.model = ThreatModel.load(model_folder)

@@ -88,6 +88,12 @@ def surely_not_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return _join_bitmap(rows, wanted, key, "left_anti")
 
 
+def flag_probably_in(rows: DataFrame, wanted: DataFrame, key: str, flag: str) -> DataFrame:
+    """All ``rows``, with a column ``flag`` that tells which :func:`probably_in` keeps."""
+    flagged = _join_bitmap(rows, wanted, key, "left").withColumn(flag, F.isnotnull("_word"))
+    return flagged.drop("_word", "_bits")
+
+
 def _join_bitmap(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
     hashed = F.xxhash64(key)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))

@@ -1,8 +1,8 @@
 """Field sightings: which are usable, and one row per species.
 
 Sightings are tallied per species and country and then per species. A species with a third of all
-rows therefore leaves each task as one row per country. The tallies are additive, so those of several
-files can be merged.
+rows therefore leaves each task as one row per country. The tallies are additive, so those of
+several files can be merged.
 """
 
 from collections.abc import Sequence

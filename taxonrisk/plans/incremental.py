@@ -52,8 +52,8 @@ class RefreshableFeatures:
             before = nearby.select(brought.columns).distinct().join(brought, KEY, "left_semi")
             merged = merge_running_rollups(before, brought)
             unsighted = nearby.drop(*merged.drop(KEY).columns)
-            changed = with_sighting_sizes(lookup(unsighted, merged, KEY, "inner", name_salt(nearby)))
-            self._table.add(select_columns(changed, nearby.columns), batch_id)
+            changed = lookup(unsighted, merged, KEY, "inner", name_salt(nearby))
+            self._table.add(select_columns(with_sighting_sizes(changed), nearby.columns), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read().drop(COUNTRIES)

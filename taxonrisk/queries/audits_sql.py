@@ -58,8 +58,7 @@ pairs AS MATERIALIZED (
       AND levenshtein(scientific_name_clean, candidate) <= 8
 ),
 nearest AS (
-    SELECT *, list_reduce([chr(i::INT) FOR i IN range(65, 91) || range(14, 28)], lambda a, b: a || b)
-                  AS narrow,
+    SELECT *, array_to_string([chr(i::INT) FOR i IN range(65, 91) || range(14, 28)], '') AS narrow,
            levenshtein(translate(scientific_name_clean, wide, narrow),
                        translate(candidate, wide, narrow))::INT AS distance
     FROM pairs QUALIFY distance = least(min(distance) OVER (PARTITION BY scientific_name_clean), 2)

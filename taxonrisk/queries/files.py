@@ -73,7 +73,7 @@ def feature_table_from_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dataset_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """What the raw delivery would change, per species, in the feature table of the Parquet tables."""
+    """How the raw delivery differs, per species, from the feature table of the Parquet tables."""
     stored = stored_feature_table(spark, folder)
     return review_delivery(spark, stored, folder, scratch_folder(spark))
 

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -157,21 +158,36 @@ class Scratch:
 
     Within the block, each step also gives back its shuffle files as soon as it is done, so a job
     of many steps needs the disk of its largest one. Use :func:`materialize` for what must last.
+
+    Spark offers that only as a setting of the session. Blocks may overlap in any order, also from
+    several threads, and the last one to end restores it.
     """
 
+    _open: set["Scratch"] = set()
+    _lock = Lock()
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
     def __enter__(self) -> "Scratch":
         self._folder = scratch_folder(self.spark)
-        self._cleanup_before = self.spark.conf.get(_SHUFFLE_CLEANUP)
-        self.spark.conf.set(_SHUFFLE_CLEANUP, True)
+        with self._lock:
+            given = self.spark.conf.get(_SHUFFLE_CLEANUP)
+            self._cleanup_before = next((other._cleanup_before for other in self._others()), given)
+            self._open.add(self)
+            self.spark.conf.set(_SHUFFLE_CLEANUP, True)
         return self
 
     def __exit__(self, *_) -> None:
-        self.spark.conf.set(_SHUFFLE_CLEANUP, self._cleanup_before)
+        with self._lock:
+            self._open.remove(self)
+            if not any(self._others()):
+                self.spark.conf.set(_SHUFFLE_CLEANUP, self._cleanup_before)
         Location(self.spark, self._folder).remove()
 
+    def _others(self) -> Iterator["Scratch"]:
+        return (block for block in self._open if block.spark is self.spark)
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Like :func:`materialize`, for a table that is read only within the block.
 

@@ -1,9 +1,9 @@
 """Parquet tables that grow by one partition per batch.
 
 A batch is written beside the table under a name that Spark does not read, and then renamed into
-place. Its partition is thus its marker: a reader never sees half a batch, and one that is sent again
-is recognised. As with Spark's own checkpoints, the folder must allow atomic renames, and have one
-writer at a time. Any tool reads it as an ordinary partitioned table.
+place. Its partition is thus its marker: a reader never sees half a batch, and one that is sent
+again is recognised. As with Spark's own checkpoints, the folder must allow atomic renames, and have
+one writer at a time. Any tool reads it as an ordinary partitioned table.
 """
 
 import uuid
@@ -21,7 +21,7 @@ BATCH = "stored_batch"
 
 
 class BatchTable:
-    """The table in ``folder``. With a ``key``, a row replaces those of earlier batches that have it."""
+    """The table in ``folder``. With a ``key``, a row replaces the earlier ones that have it."""
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = ()):
         self._spark, self._folder, self._key = spark, folder, list(key)

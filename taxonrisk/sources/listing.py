@@ -1,8 +1,8 @@
 """Listing a folder tree in tasks, once or again and again as files land in it.
 
-A listing has a row per file and folder. Tasks pass entries on in pieces as they read them, and leave
-whatever exceeds their quota to the tasks of a further round. Neither a wide tree nor one huge folder
-is therefore examined by a single task.
+A listing has a row per file and folder. Tasks pass entries on in pieces as they read them, and
+leave whatever exceeds their quota to the tasks of a further round. Neither a wide tree nor one huge
+folder is therefore examined by a single task.
 """
 
 from collections.abc import Callable
@@ -69,7 +69,7 @@ class Landing:
         self._spark, self._seen = spark, BatchTable(spark, state, ["location"])
 
     def new_files(self, batch_id: str) -> DataFrame:
-        """The :func:`files_below` that no earlier batch took. A replayed batch gets its own again."""
+        """The :func:`files_below` that no earlier batch took. A replayed one gets its own."""
         if self._seen.has(batch_id):
             return files_below(self._top, self._seen.batch(batch_id))
         news = self._changes()

@@ -33,8 +33,8 @@ PACKED_FILES = "path string, content binary"
 
 UNREAD_FILES = "unread_files"
 
-# Spark reads no file or folder whose name starts with a dot, or with an underscore unless it names a
-# partition. Writers rely on that for their work in progress and their bookkeeping.
+# Spark reads no file or folder whose name starts with a dot, or with an underscore unless it names
+# a partition. Writers rely on that for their work in progress and their bookkeeping.
 _HIDDEN = r"(?:^|/)(?:\.|_[^/=]*+(?:/|$))"
 _WRITERS_OWN = r"(?:^|/)(?:_temporary|_spark_metadata|(?:_common)?_metadata)(?:/|$)"
 
@@ -121,7 +121,7 @@ def parquet_feed(
 
 
 def range_file_feed(spark: SparkSession, folder: str) -> Feed:
-    """A tick per batch, on which a job looks for the raw files that have newly landed in ``folder``.
+    """A tick per batch, on which a job looks for the raw files newly landed in ``folder``.
 
     Spark's file stream would hide empty files and names that start with a dot or an underscore, so
     the job lists the folder itself. A file must be complete when it appears under its name.

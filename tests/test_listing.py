@@ -65,7 +65,8 @@ def test_only_changed_folders_are_listed_again(spark, tmp_path, monkeypatch):
         return {row.path for row in landing.new_files(batch_id).collect()}
 
     monkeypatch.setattr(listing, "_in_tasks", recording)
-    raw, old = tmp_path / "raw", {f"{year}/{i}.dbf" for year in ("old", "_y/open") for i in range(5)}
+    raw = tmp_path / "raw"
+    old = {f"{folder}/{i}.dbf" for folder in ("old", "_y/open") for i in range(5)}
     plain.unpack(dict.fromkeys(old, b"x"), raw)
     assert new_files("1") == old
     assert new_files("2") == set() and not listed

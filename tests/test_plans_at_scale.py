@@ -156,3 +156,19 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.scratch_folder(spark)
+
+
+def test_scratch_blocks_may_end_in_any_order(spark):
+    def cleans_up() -> bool:
+        return spark.conf.get(runtime._SHUFFLE_CLEANUP) == "true"
+
+    first, second = (runtime.Scratch(spark).__enter__() for _ in range(2))
+    first.__exit__()
+    assert cleans_up()
+    second.__exit__()
+    assert not cleans_up()
+
+
+def test_a_flag_marks_the_rows_that_a_bitmap_lets_through(spark):
+    flagged = joins.flag_probably_in(spark.range(50), spark.range(0, 90, 7), "id", "wanted")
+    assert sorted(flagged.collect()) == [(i, i % 7 == 0) for i in range(50)]

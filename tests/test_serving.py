@@ -134,5 +134,5 @@ def test_risk_score_explanation(spark, sample_folder, scored):
     assert (found.probability - scored.probability).abs().max() < 1e-9
     total = found.baseline + found.filter(like="effect_").sum(axis=1)
     assert (total - found.probability).abs().max() < 1e-12
-    by_size = found.effect_log_range_area.groupby(pd.cut(scored.log_range_area, [0, 1, 3, 99]).cat.codes)
-    assert by_size.mean()[0] > 0 > by_size.mean()[2]
+    effect, area = found.effect_log_range_area, scored.log_range_area
+    assert effect[area.between(0, 1, "neither")].mean() > 0 > effect[area > 3].mean()
