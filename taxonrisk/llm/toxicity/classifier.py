@@ -2,31 +2,41 @@
 
 1. Whatever labels exist are used to mine lexicons of several strengths, beside the seed voters.
 2. All voters vote on all documents, and a label model learns how far to trust each of them.
-3. Its posterior becomes a soft label for every document, labelled or not.
-4. A logistic regression is fitted to these labels, on the terms that go with them anywhere in the
-   corpus. It thereby learns words that no voter knew.
+3. Its posterior becomes the soft label of every document, labelled or not.
+4. A logistic regression is fitted to these posteriors alone, on the terms that go with them
+   anywhere in the corpus. It thereby learns words that no voter knew.
+
+Terms, lexicons and weights stay in tables throughout, and reach the texts by joins.
 """
 
 import math
-from collections.abc import Collection, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonrisk.llm.core.corpus import Shielded, in_few_tasks
-from taxonrisk.llm.toxicity.label_model import soft_labels
+from taxonrisk.llm.toxicity.label_model import fit_label_model
 from taxonrisk.llm.toxicity.lexicons import telling_terms
-from taxonrisk.llm.toxicity.voters import Panel
+from taxonrisk.llm.toxicity.voters import Panel, by_term, poll
 from taxonrisk.operators.joins import probably_in, surely_not_in
-from taxonrisk.runtime import Scratch, small_table
-
-# The least precision of the terms in each mined lexicon, and of those that the classifier may use.
-LEXICON_PRECISIONS = (0.7, 0.5)
+from taxonrisk.operators.schema import stack
+from taxonrisk.runtime import Scratch, materialize, small_table
+
+# The mined lexicons: whether each holds stems or whole words, and the least precision of its terms.
+MINED_LEXICONS = {
+    "words_0.7": (False, 0.7),
+    "stems_0.7": (True, 0.7),
+    "words_0.5": (False, 0.5),
+    "stems_0.5": (True, 0.5),
+}
+
+# The least precision of the terms that the classifier may use.
 FEATURE_PRECISION = 0.4
 
 # The penalty on the weights, and the share of it that goes by their absolute size. That share sets
@@ -34,155 +44,160 @@ FEATURE_PRECISION = 0.4
 _PENALTY = 0.5
 _SPARSITY = 0.7
 
-# By default, MLlib would keep only the 2^18 commonest features.
-_ALL_FEATURES = 2**31 - 1
+# Features are hashed into so many times their number of places, so that few of them share one.
+_PLACES_PER_FEATURE = 256
 
 _POSTERIOR = "votes array<boolean>, toxic double"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model. ``weights`` has terms, and the voters of ``panel`` by their names."""
+    """A logistic model over a table of ``terms`` and the voters of ``panel``.
 
-    weights: Mapping[str, float]
-    intercept: float
+    A row of ``terms`` has a ``term``, its ``lexicons`` and its ``weight``, which is null if the
+    term only serves voters. Through them, a word too rare for a weight shares that of its lexicon.
+    """
+
+    terms: DataFrame
     panel: Panel
+    voter_weights: Sequence[float]
+    intercept: float
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the chance that a text is toxic, and ``predicted``, 1 from a score of 0.5.
 
-    A score depends on the whole text and on nothing else, so repeated rows score alike. A null or
-    empty text scores like one without any telling word. Nothing is shuffled. Other columns pass
+    A score depends on the whole text, however long, and on nothing else, so repeated rows score
+    alike. A null or empty text scores like one without any telling word. Other columns pass
     through, and an empty table gives an empty one.
     """
-
-    @F.arrow_udf("double")
-    def log_odds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in _features(model.panel, model.weights, batches):
-            totals = [sum(model.weights.get(name, 0.0) for name in found) for found in texts]
-            yield pa.array(np.array(totals, float) + model.intercept)
-
-    table = Shielded(docs, used=["text"])
-    rows = table.rows.withColumn("score", 1 / (1 + F.exp(-log_odds(_readable("text")))))
-    return table.restore(rows, score=F.col("score"), predicted=(F.col("score") >= 0.5).cast("int"))
+    table = Shielded(docs)
+    # The id only spreads the copies of a text over many tasks.
+    rows = table.rows.withColumn("key", F.struct("doc_id", _identity()))
+    by_voter = (F.col("votes")[i].cast("int") * w for i, w in enumerate(model.voter_weights))
+    by_terms = F.aggregate(F.array_compact("found.weight"), F.lit(0.0), lambda a, b: a + b)
+    score = 1 / (1 + F.exp(-sum(by_voter, by_terms + model.intercept)))
+    with Scratch(docs.sparkSession) as scratch:
+        polled = poll(rows.select("key", _readable()), model.panel, model.terms, scratch)
+        scores = materialize(polled.select("key", score.alias("score")))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return table.restore(rows.join(scores, "key"), score=F.col("score"), predicted=predicted)
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, seeds: Panel = Panel()
+    docs: DataFrame, labels: DataFrame, seeds: Panel = Panel(), max_weights: int = 1 << 18
 ) -> ToxicityModel:
     """Learn from all of ``docs``, helped by ``labels``: a ``doc_id`` and ``toxic``, 0 or 1.
 
-    The mined lexicons and the model keep every term that is precise enough. ``labels`` may be
-    empty; then the ``seeds`` alone vote. Null labels are ignored, and of conflicting ones for an id
-    or a text, the toxic one counts. Copies of a text are one example.
+    The mined lexicons and the model keep every term that is precise enough. For the regression,
+    they are hashed into at most ``max_weights`` places, and terms that share one share its weight.
+
+    ``labels`` may be empty; then the ``seeds`` alone vote. Null labels are ignored, and of
+    conflicting ones for an id or a text, the toxic one counts. Copies of a text are one example.
     """
-    texts = docs.select("doc_id", _readable("text").alias("text"))
-    with Scratch(docs.sparkSession) as scratch:
-        known = labels.where("toxic IN (0, 1)").groupBy("doc_id")
-        known = scratch.store(known.agg(F.max("toxic").cast("double").alias("label")))
-        panel = _with_mined_lexicons(seeds, texts, known)
-        voted = scratch.store(texts.select("*", F.xxhash64("text").alias("hash"), _votes(panel)))
-        believed = voted.join(F.broadcast(_posteriors(voted, known, panel)), "votes")
-        terms = telling_terms(_distinct_texts(believed, scratch), FEATURE_PRECISION)
-        described = believed.withColumn("features", _feature_names(panel, terms))
-        examples = _once_per_text(described, known, "features", "toxic")
-        weights, intercept = _fit_to_soft_labels(examples, scratch)
-    return ToxicityModel(weights, intercept, panel)
+    spark, panel = docs.sparkSession, replace(seeds, mined=tuple(MINED_LEXICONS))
+    texts = Shielded(docs).rows.select("doc_id", _identity().alias("key"), _readable())
+    with Scratch(spark) as scratch:
+        given = labels.where("toxic IN (0, 1)").select("doc_id", "toxic").distinct()
+        known = texts.join(given, "doc_id").groupBy("key")
+        known = scratch.store(known.agg(F.max("toxic").cast("double").alias("toxic")))
+        entries = scratch.store(panel.entries(spark).union(_mined_entries(_listed(texts, known))))
 
+        voted = poll(texts, panel, scratch.store(by_term(entries)), scratch).drop("found")
+        believed, unsuspected = _posteriors(scratch.store(voted), known, len(panel.voters))
+        suspected = scratch.store(believed.where(F.array_contains("votes", True)).drop("votes"))
+        everything = _each_text_once(texts, suspected, unsuspected, scratch)
+        features = scratch.store(telling_terms(everything, FEATURE_PRECISION).select("term"))
 
-def _readable(text: str) -> Column:
-    return F.make_valid_utf8(F.coalesce(F.col(text), F.lit("")))
+        found = poll(texts, Panel({}, {}), scratch.store(by_term(_unlisted(features))), scratch)
+        examples = found.select("key", "found.term").join(believed, "key")
+        voters = F.filter(F.lit(panel.voters), lambda _, i: F.col("votes")[i])
+        examples = examples.select(F.concat("term", voters).alias("features"), "toxic")
+        places = min(_PLACES_PER_FEATURE * (features.count() + len(panel.voters)), max_weights)
+        weigh, intercept = _fit_to_soft_labels(examples, places, scratch)
 
+        terms = by_term(entries.union(_unlisted(features)))
+        terms = materialize(terms.join(weigh(features), "term", "left"))
+        weights = dict(weigh(small_table(spark, list(zip(panel.voters)), "term string")).collect())
+    return ToxicityModel(terms, panel, [weights[voter] for voter in panel.voters], intercept)
 
-def _with_mined_lexicons(seeds: Panel, texts: DataFrame, known: DataFrame) -> Panel:
-    labelled = probably_in(texts, known, "doc_id").join(known, "doc_id")
-    distinct = labelled.groupBy("text").agg(F.max("label").alias("toxic"))
-    terms = telling_terms(distinct, min(LEXICON_PRECISIONS))
-    mined = {
-        f"{kind}_{least}": [t for t, rate in terms.items() if rate >= least and ("*" in t) == stems]
-        for least in LEXICON_PRECISIONS
-        for kind, stems in (("words", False), ("stems", True))
-    }
-    return Panel({**seeds.lexicons, **mined}, seeds.patterns)
 
+def _readable() -> Column:
+    return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit(""))).alias("text")
 
-def _votes(panel: Panel) -> Column:
-    @F.arrow_udf("array<boolean>")
-    def vote(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        finder = panel.finder()
-        for texts in batches:
-            yield pa.array(list(panel.votes(texts, finder.hits(texts))), pa.list_(pa.bool_()))
 
-    return vote("text").alias("votes")
+def _identity() -> Column:
+    """Texts that agree on these two 64-bit hashes are taken to be copies."""
+    return F.struct(*(F.xxhash64(F.lit(i), "text").alias(f"hash_{i}") for i in (0, 1)))
 
 
-def _distinct_texts(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``text`` once, with ``toxic``. Few texts are shuffled beyond those that have copies."""
-    copied = scratch.store(rows.groupBy("hash").count().where("count > 1").select("hash"))
-    single = surely_not_in(rows, copied, "hash").select("text", "toxic")
-    return single.union(probably_in(rows, copied, "hash").select("text", "toxic").distinct())
+def _unlisted(terms: DataFrame) -> DataFrame:
+    return terms.withColumn("lexicon", F.lit(None).cast("string"))
 
 
-def _once_per_text(rows: DataFrame, known: DataFrame, *facts: str) -> DataFrame:
-    """The ``facts`` about each distinct text, and its ``label`` if any copy has one."""
-    labelled = rows.select("doc_id", "hash", *facts).join(known, "doc_id", "left")
-    return labelled.groupBy("hash", *facts).agg(F.max("label").alias("label"))
+def _listed(texts: DataFrame, chances: DataFrame) -> DataFrame:
+    """One ``text`` for each ``key`` of the stored ``chances``, with its ``toxic``."""
+    return _one_copy(probably_in(texts, chances, "key")).join(chances, "key")
 
 
-def _posteriors(voted: DataFrame, known: DataFrame, panel: Panel) -> DataFrame:
-    """The chance of being ``toxic`` for each pattern of ``votes``, by the label model.
+def _one_copy(texts: DataFrame) -> DataFrame:
+    return texts.select("key", "text").dropDuplicates(["key"])
 
-    Only these patterns are collected and broadcast. The panel bounds their number, not the corpus.
-    """
-    counted = _once_per_text(voted, known, "votes").groupBy("votes", "label").count()
-    patterns = sorted(counted.collect(), key=str)
-    votes = np.array([row.votes for row in patterns], bool).reshape(-1, len(panel.voters))
-    labels, counts = np.array([row[1:] for row in patterns], float).reshape(-1, 2).T
-    chances = soft_labels(votes, counts, labels)
-    distinct = dict(zip(map(tuple, votes.tolist()), chances.tolist()))
-    return small_table(voted.sparkSession, list(distinct.items()), _POSTERIOR)
 
+def _each_text_once(
+    texts: DataFrame, suspected: DataFrame, unsuspected: float, scratch: Scratch
+) -> DataFrame:
+    """All distinct texts with their ``toxic``. Only copied and ``suspected`` ones are shuffled."""
+    copied = texts.groupBy("key").count().where("count > 1")
+    special = scratch.store(copied.select("key").union(suspected.select("key")))
+    joined = _one_copy(probably_in(texts, special, "key")).join(suspected, "key", "left")
+    return stack([joined, surely_not_in(texts, special, "key")]).fillna({"toxic": unsuspected})
 
-def _features(
-    panel: Panel, terms: Collection[str], batches: Iterator[pa.Array]
-) -> Iterator[list[list[str]]]:
-    """For each text of each batch, the ``terms`` that it has and the voters that vote on it.
 
-    Through the latter, a word that is too rare to earn a weight still shares that of its lexicon.
-    """
-    finder, voters = panel.finder(terms), np.array(panel.voters)
-    for texts in batches:
-        hits = list(finder.hits(texts))
-        yield [
-            sorted({term for _, term in found if term in terms}) + voters[votes].tolist()
-            for found, votes in zip(hits, panel.votes(texts, hits))
-        ]
+def _mined_entries(labelled: DataFrame) -> DataFrame:
+    terms = telling_terms(labelled, min(least for _, least in MINED_LEXICONS.values()))
+    holders = (
+        F.when((F.col("term").endswith("*") == stems) & (F.col("precision") >= least), name)
+        for name, (stems, least) in MINED_LEXICONS.items()
+    )
+    return terms.select("term", F.explode(F.array_compact(F.array(*holders))).alias("lexicon"))
 
 
-def _feature_names(panel: Panel, terms: Collection[str]) -> Column:
-    @F.arrow_udf("array<string>")
-    def names(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for found in _features(panel, terms, batches):
-            yield pa.array(found, pa.list_(pa.string()))
+def _posteriors(voted: DataFrame, known: DataFrame, n_voters: int) -> tuple[DataFrame, float]:
+    """``voted`` with the label model's chance of being ``toxic``, and that chance without votes.
 
-    return names("text")
+    Only the patterns of votes are collected and broadcast. The panel bounds their number, not the
+    corpus.
+    """
+    counted = voted.join(known, "key", "left").groupBy("votes", "toxic").count()
+    patterns = sorted(counted.collect(), key=str)
+    votes = np.array([row.votes for row in patterns], bool).reshape(-1, n_voters)
+    labels, counts = np.array([row[1:] for row in patterns], float).reshape(-1, 2).T
+    model = fit_label_model(votes, counts, labels)
+    chances = dict(zip(map(tuple, votes.tolist()), model.posterior(votes).tolist()))
+    table = small_table(voted.sparkSession, list(chances.items()), _POSTERIOR)
+    silence = np.zeros((1, n_voters), bool)
+    return voted.join(F.broadcast(table), "votes"), model.posterior(silence).item()
 
 
-def _fit_to_soft_labels(examples: DataFrame, scratch: Scratch) -> tuple[dict[str, float], float]:
-    """Texts with the same features become two weighted rows, one for each label."""
-    target = F.coalesce("label", "toxic")
-    pooled = examples.groupBy("features").agg(F.array(F.sum(1 - target), F.sum(target)).alias("by"))
-    rows = scratch.store(pooled.select("features", F.posexplode("by").alias("label", "weight")))
+def _fit_to_soft_labels(
+    examples: DataFrame, places: int, scratch: Scratch
+) -> tuple[Callable[[DataFrame], DataFrame], float]:
+    """A function that adds the ``weight`` to a table of features as ``term``, and the intercept.
+
+    Texts with the same features become two weighted rows, one for each label.
+    """
+    shares = F.array(F.sum(1 - F.col("toxic")), F.sum("toxic")).alias("shares")
+    pooled = examples.groupBy("features").agg(shares)
+    rows = scratch.store(pooled.select("features", F.posexplode("shares").alias("label", "weight")))
     total, toxic, longest = rows.selectExpr(
         "sum(weight)", "sum(weight * label)", "max(size(features))"
     ).first()
     if not longest or not 0 < toxic < total:
-        return {}, math.log(((toxic or 0) + 0.1) / ((total or 0) - (toxic or 0) + 0.9))
-    rows = in_few_tasks(rows)
-    vectorizer = CountVectorizer(
-        inputCol="features", outputCol="vector", binary=True, vocabSize=_ALL_FEATURES
-    ).fit(rows)
+        odds = ((toxic or 0) + 0.1) / ((total or 0) - (toxic or 0) + 0.9)
+        return lambda features: features.withColumn("weight", F.lit(0.0)), math.log(odds)
+
+    hashing = HashingTF(inputCol="features", outputCol="vector", numFeatures=places, binary=True)
     regression = LogisticRegression(
         featuresCol="vector",
         weightCol="weight",
@@ -190,6 +205,11 @@ def _fit_to_soft_labels(examples: DataFrame, scratch: Scratch) -> tuple[dict[str
         elasticNetParam=_SPARSITY,
         standardization=False,
         maxIter=60,
-    ).fit(vectorizer.transform(rows))
-    weights = regression.coefficients.toArray().tolist()
-    return dict(zip(vectorizer.vocabulary, weights)), regression.intercept
+    ).fit(hashing.transform(in_few_tasks(rows)))
+
+    def weigh(features: DataFrame) -> DataFrame:
+        alone = hashing.transform(features.withColumn("features", F.array("term")))
+        weight = vector_to_array(F.col("rawPrediction"))[1] - regression.intercept
+        return regression.transform(alone).select("term", weight.alias("weight"))
+
+    return weigh, regression.intercept

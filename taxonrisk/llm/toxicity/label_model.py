@@ -3,6 +3,9 @@
 Given the hidden label, voters are not independent: lexicons overlap, and "twice" implies "once".
 Each voter may therefore depend on one other, along the tree that keeps the most conditional mutual
 information (Chow and Liu, 1968). Tree and rates are fitted together by expectation-maximisation.
+
+Known labels act only within this model. They fix the class of their texts during the fit, and they
+reveal further dependencies that unlabelled texts cannot tell from the class itself (Sahami, 1996).
 The fit needs only how often each pattern of votes occurs, so it covers a corpus of any size.
 """
 
@@ -10,19 +13,21 @@ from dataclasses import dataclass
 
 import numpy as np
 
+MAX_PARENTS = 3
+
 # Imagined counts of (abstaining, voting) on harmless and on toxic texts. They settle which hidden
 # class is the toxic one, and what a voter that has hardly ever voted is worth.
 _PRIOR_COUNTS = np.array([[3.99, 0.01], [0.7, 0.3]])
 
-# Against the known labels of a pattern of votes, the model's posterior counts as this many.
-_POSTERIOR_WORTH = 2
+# The log-likelihood that a first parent must add, and that which each further one must.
+_FIRST_GAIN, _FURTHER_GAIN = 1, 4
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``rates[v, y, p]`` is the chance that voter ``v`` votes, given label and parent's vote.
+    """``rates[v, y, p]`` is the chance that voter ``v`` votes, given the label and its ``parents``.
 
-    A voter whose parent is -1 has none; its parent counts as abstaining.
+    Bit i of ``p`` is the vote of ``parents[v, i]``. A parent of -1 is none, and always abstains.
     """
 
     toxic_share: float
@@ -47,10 +52,11 @@ def fit_label_model(
 ) -> LabelModel:
     """Fit to patterns of ``votes`` that occur ``counts`` times. An unknown label is NaN."""
     unknown = np.isnan(labels)
+    certain = (counts * np.stack([labels == 0, labels == 1]))[:, ~unknown]
     belief = np.where(unknown, 1 - 0.5 ** votes.sum(axis=1), labels)
     for _ in range(iterations):
         mass = counts * np.stack([1 - belief, belief])
-        parents = _dependency_tree(votes, mass)
+        parents = _with_further_parents(*_dependency_tree(votes, mass), votes[~unknown], certain)
         toxic_share = (mass[1].sum() + 0.1) / (mass.sum() + 1)
         model = LabelModel(toxic_share, parents, _rates(votes, parents, mass))
         earlier, belief = belief, np.where(unknown, model.posterior(votes), labels)
@@ -59,40 +65,49 @@ def fit_label_model(
     return model
 
 
-def soft_labels(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The posterior of each pattern under a fitted model, updated by the labels known for it.
-
-    A tree cannot hold every dependency, and the common patterns show where it is overconfident.
-    """
-    posterior = fit_label_model(votes, counts, labels).posterior(votes)
-    pattern = np.unique(votes, axis=0, return_inverse=True)[1].ravel()
-    n_toxic = np.bincount(pattern, counts * (labels == 1))[pattern]
-    n_known = np.bincount(pattern, counts * ~np.isnan(labels))[pattern]
-    return (n_toxic + _POSTERIOR_WORTH * posterior) / (n_known + _POSTERIOR_WORTH)
-
-
 def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
-    return (votes[:, parents] & (parents >= 0)).astype(int)
+    return (votes[:, parents] & (parents >= 0)) @ (1 << np.arange(MAX_PARENTS))
 
 
 def _rates(votes: np.ndarray, parents: np.ndarray, mass: np.ndarray) -> np.ndarray:
-    own, parent = np.eye(2)[votes.astype(int)], np.eye(2)[_parent_votes(votes, parents)]
-    seen = np.einsum("yn,nvp,nvo->vypo", mass, parent, own) + _PRIOR_COUNTS[:, None]
+    own = np.eye(2)[votes.astype(int)]
+    given = np.eye(1 << MAX_PARENTS)[_parent_votes(votes, parents)]
+    seen = np.einsum("yn,nvp,nvo->vypo", mass, given, own) + _PRIOR_COUNTS[:, None]
     return seen[..., 1] / seen.sum(axis=-1)
 
 
-def _dependency_tree(votes: np.ndarray, mass: np.ndarray) -> np.ndarray:
-    """The parent of each voter in the maximum spanning tree, grown by Prim's algorithm."""
+def _information(votes: np.ndarray, mass: np.ndarray) -> np.ndarray:
+    """For each two voters, their total mutual information within the classes of ``mass``."""
     own = np.eye(2)[votes.astype(int)]
     joint = np.stack([np.tensordot(own * share[:, None, None], own, (0, 0)) for share in mass])
     joint += 1e-9
     apart = joint.sum(2, keepdims=True) * joint.sum(4, keepdims=True)
-    information = (joint * np.log(joint * joint.sum((2, 4), keepdims=True) / apart)).sum((0, 2, 4))
+    return (joint * np.log(joint * joint.sum((2, 4), keepdims=True) / apart)).sum((0, 2, 4))
+
 
-    parents = np.full(votes.shape[1], -1)
-    inside = np.arange(votes.shape[1]) == np.argmax(mass[1] @ votes)
-    while not inside.all():
+def _dependency_tree(votes: np.ndarray, mass: np.ndarray) -> tuple[list[int], np.ndarray]:
+    """The order in which Prim's algorithm joins the voters in a tree, and their first parents."""
+    information = _information(votes, mass)
+    order, parents = [np.argmax(mass[1] @ votes)], np.full((votes.shape[1], MAX_PARENTS), -1)
+    while len(order) < len(parents):
+        inside = np.isin(np.arange(len(parents)), order)
         reach = np.where(inside[:, None] & ~inside, information, -np.inf)
         parent, child = np.unravel_index(np.argmax(reach), reach.shape)
-        parents[child], inside[child] = parent if reach[parent, child] > 1 else -1, True
+        parents[child, 0] = parent if reach[parent, child] > _FIRST_GAIN else -1
+        order.append(child)
+    return order, parents
+
+
+def _with_further_parents(
+    order: list[int], parents: np.ndarray, votes: np.ndarray, mass: np.ndarray
+) -> np.ndarray:
+    """Add the earlier voters that tell most about each, given the label and its parents so far."""
+    for place, child in enumerate(order):
+        for slot in range(1, MAX_PARENTS):
+            if parents[child, slot - 1] < 0:
+                break
+            given = _parent_votes(votes, parents[child]) == np.arange(1 << slot)[:, None]
+            gains = _information(votes, np.concatenate(mass[:, None] * given))[child, order[:place]]
+            if gains.max() > _FURTHER_GAIN:
+                parents[child, slot] = order[gains.argmax()]
     return parents

@@ -7,34 +7,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxonrisk.llm.toxicity.voters import spaced_words
+from taxonrisk.llm.toxicity.terms import spaced_words, terms_of
 
 STEM_LENGTHS = (4, 5, 6, 7)
 
-# A longer run of letters is no word of a language.
-_LONGEST_WORD = 64
-
 # A task passes its tallies on whenever it has counted this many different words.
 _TALLIED_WORDS = 400_000
 
 _STANDARD_ERRORS = 2.0
 
 
-def telling_terms(docs: DataFrame, min_precision: float) -> dict[str, float]:
-    """All terms that reach ``min_precision``, and the precision of each.
+def telling_terms(docs: DataFrame, min_precision: float) -> DataFrame:
+    """Every ``term``, of any length, whose ``precision`` reaches ``min_precision``.
 
     ``docs`` has a ``text`` and its chance of being ``toxic``. A term's precision is a cautious
     estimate of the toxic share among the documents that use it. All documents are counted.
     """
     tallies = docs.select("text", "toxic").mapInArrow(_tally, "word string, n long, toxic double")
-    totals = [F.sum("n").alias("n"), F.sum("toxic").alias("toxic")]
-    words = tallies.where(F.length("word") <= _LONGEST_WORD).groupBy("word").agg(*totals)
-    stems = [f"IF(length(word) >= {n}, left(word, {n}) || '*', NULL)" for n in STEM_LENGTHS]
-    forms = F.array_compact(F.array("word", *map(F.expr, stems)))
-    terms = words.withColumn("term", F.explode(forms))
+    words = tallies.groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    terms = words.withColumn("term", F.explode(terms_of(F.col("word"), STEM_LENGTHS)))
     precision = F.round(_wilson_lower_bound(F.sum("toxic"), F.sum("n")), 9)
     rated = terms.groupBy("term").agg(precision.alias("precision"))
-    return dict(sorted(rated.where(F.col("precision") >= min_precision).collect()))
+    return rated.where(F.col("precision") >= min_precision)
 
 
 def _wilson_lower_bound(hits: Column, n: Column) -> Column:

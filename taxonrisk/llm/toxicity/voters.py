@@ -3,16 +3,19 @@
 A lexicon holds terms: whole lowercase words, or stems written with a closing ``*``.
 """
 
-import string
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from taxonrisk.llm.core import arrays
+from taxonrisk.llm.core.joins import spread_join
+from taxonrisk.llm.toxicity.terms import TermScreen, terms_of
+from taxonrisk.operators.schema import stack
+from taxonrisk.runtime import Scratch, small_table
 
 # Common abusive vocabulary in English, and the commonest insults in German, French and Spanish.
 SEED_LEXICONS = {
@@ -36,59 +39,72 @@ SEED_PATTERNS = {
     "masked_profanity": r"\b(?:f[*#@]+c?k|sh[*#@1]t|b[*#@1]tch|a[*$]{2}hole)",
 }
 
-_PUNCTUATION = (string.punctuation + string.whitespace).encode()
-_TO_SPACES = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
-_OTHER_MARKS = r"[^\x00-\x7F\pL\pM\pN]"
-
-
-def spaced_words(texts: pa.Array) -> Iterator[bytes]:
-    """Each text in lower case, with a space in place of every mark between words."""
-    for portion in arrays.portions(texts):
-        unmarked = pc.replace_substring_regex(pc.utf8_lower(texts[portion]), _OTHER_MARKS, " ")
-        for text in unmarked.cast(pa.binary()).to_pylist():
-            yield text.translate(_TO_SPACES)
-
-
-class TermFinder:
-    """Finds any number of terms in one pass over a text."""
-
-    def __init__(self, terms: Iterable[str]):
-        self._automaton = ahocorasick.Automaton()
-        for term in terms:
-            key = f" {term[:-1]}" if term.endswith("*") else f" {term} "
-            self._automaton.add_word(key, term)
-        self._automaton.make_automaton()
-
-    def hits(self, texts: pa.Array) -> Iterator[list[tuple[int, str]]]:
-        """For each text, where each word with a term begins, and that term."""
-        for words in spaced_words(texts):
-            found = self._automaton.iter(f" {words.decode()} ") if len(self._automaton) else ()
-            yield [(end - len(term) + 2 * term.endswith("*"), term) for end, term in found]
-
 
 @dataclass(frozen=True)
 class Panel:
-    """Voters. A lexicon gives two: one for any word from it, and one for two such words or more."""
+    """Voters. A lexicon gives two: one for any word from it, and one for two such words or more.
+
+    ``mined`` names further lexicons, whose terms come from the corpus and are only ever in a table.
+    """
 
     lexicons: Mapping[str, Sequence[str]] = field(default_factory=SEED_LEXICONS.copy)
     patterns: Mapping[str, str] = field(default_factory=SEED_PATTERNS.copy)
+    mined: Sequence[str] = ()
 
     @property
     def voters(self) -> list[str]:
-        by_lexicon = [f"{name}:{times}" for name in self.lexicons for times in ("once", "twice")]
+        names = [*self.lexicons, *self.mined]
+        by_lexicon = [f"{name}:{times}" for name in names for times in ("once", "twice")]
         return [*by_lexicon, *(f"{name}:matched" for name in self.patterns)]
 
-    def finder(self, further_terms: Iterable[str] = ()) -> TermFinder:
-        return TermFinder(set(further_terms).union(*self.lexicons.values()))
-
-    def votes(self, texts: pa.Array, hits: Iterable[list[tuple[int, str]]]) -> np.ndarray:
-        """A row per text and a column per voter, given the ``hits`` of :meth:`finder`."""
-        votes = np.zeros((len(texts), len(self.voters)), bool)
-        lexicons = [frozenset(terms) for terms in self.lexicons.values()]
-        for row, found in enumerate(hits):
-            for i, lexicon in enumerate(lexicons if found else ()):
-                n_words = len({place for place, term in found if term in lexicon})
-                votes[row, 2 * i : 2 * i + min(n_words, 2)] = True
-        for column, pattern in enumerate(self.patterns.values(), start=2 * len(lexicons)):
-            votes[:, column] = pc.match_substring_regex(texts, pattern, ignore_case=True)
-        return votes
+    def entries(self, spark: SparkSession) -> DataFrame:
+        """``term`` and ``lexicon`` for the written lexicons. Phrases belong in the patterns."""
+        rows = [(term, name) for name, terms in self.lexicons.items() for term in terms]
+        if any(len(term.split()) != 1 for term, _ in rows):
+            raise ValueError("each term of a lexicon must be a single word or stem")
+        return small_table(spark, rows, "term string, lexicon string")
+
+
+def by_term(entries: DataFrame) -> DataFrame:
+    """Each ``term`` of ``entries`` once, with the ``lexicons`` that hold it, if any."""
+    return entries.groupBy("term").agg(F.collect_set("lexicon").alias("lexicons"))
+
+
+def poll(texts: DataFrame, panel: Panel, terms: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each ``key`` of ``texts``, the panel's ``votes`` and the rows of ``terms`` ``found``.
+
+    ``terms`` is a stored :func:`by_term` table. Rows with the same key must have the same ``text``;
+    however many they are, they leave each task as one row.
+    """
+    screen = TermScreen.of(terms)
+    scanned = scratch.store(texts.select("key", _scanner(screen, panel)("text").alias("scan")))
+    suspects = scanned.select("key", F.posexplode("scan.suspects").alias("place", "word"))
+    term = F.explode(terms_of(F.col("word"), screen.stem_lengths)).alias("term")
+    task = F.spark_partition_id().alias("task")
+    uses = scratch.store(suspects.select("key", "place", term, task))
+    hits = spread_join(uses, terms, "term", by=["key", "task"])
+    described = F.when(F.isnotnull("term"), F.struct(*terms.drop("lexicons").columns))
+
+    votes: list[Column] = []
+    for name in (*panel.lexicons, *panel.mined):
+        place = F.when(F.array_contains("lexicons", name), F.col("place"))
+        votes += [F.min(place).isNotNull(), (F.min(place) < F.max(place)).eqNullSafe(True)]
+    votes += [F.bool_or(F.col("matched")[i]) for i in range(len(panel.patterns))]
+    return stack([scanned.select("key", "scan.matched"), hits]).groupBy("key").agg(
+        F.array(*votes).alias("votes"), F.sort_array(F.collect_set(described)).alias("found")
+    )
+
+
+def _scanner(screen: TermScreen, panel: Panel):
+    patterns = list(panel.patterns.values())
+
+    @F.arrow_udf("suspects array<string>, matched array<boolean>")
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            matched = np.zeros((len(texts), len(patterns)), bool)
+            for column, pattern in enumerate(patterns):
+                matched[:, column] = pc.match_substring_regex(texts, pattern, ignore_case=True)
+            lists = [screen.suspects(texts), pa.array(list(matched), pa.list_(pa.bool_()))]
+            yield pa.StructArray.from_arrays(lists, ["suspects", "matched"])
+
+    return scan

@@ -3,30 +3,56 @@
 The insults here are made up for the tests.
 """
 
+import math
 import random
+import re
 import zlib
 from itertools import product
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from taxonrisk.llm import queries
+from taxonrisk.llm.toxicity import terms
 from taxonrisk.llm.toxicity.classifier import score_toxicity, train_toxicity_model
-from taxonrisk.llm.toxicity.label_model import fit_label_model
-from taxonrisk.llm.toxicity.voters import Panel
+from taxonrisk.llm.toxicity.label_model import LabelModel, fit_label_model
+from taxonrisk.llm.toxicity.voters import Panel, by_term, poll
+from taxonrisk.runtime import Scratch
 from tests.llm import support
-from tests.support import frame, pairwise_auc
+from tests.support import frame, pairwise_auc, tuples
 
 LABELS = "doc_id long, toxic int"
 
 
-def test_voters_match_whole_words_stems_and_patterns():
-    panel = Panel({"rude": ["oaf", "grob*", "grobian"]}, {"order": r"\bbegone\b"})
-    texts = pa.array(["An «OAF»!", "loaf oafs", "Grobian", "grobly,oaf", "BEGONE", ""])
-    votes = panel.votes(texts, panel.finder().hits(texts))
+def weights(model) -> dict[str, float]:
+    return dict(tuples(model.terms.where("weight IS NOT NULL").select("term", "weight")))
+
+
+def plain_score(text: str, model, known: dict) -> float:
+    words = re.findall(r"[^\W_]+", text.lower())
+    forms = [{word, *(f"{word[: n + 1]}*" for n in range(len(word)))} & {*known} for word in words]
+    votes = [
+        sum(any(name in known[term].lexicons for term in found) for found in forms) >= times
+        for name in (*model.panel.lexicons, *model.panel.mined)
+        for times in (1, 2)
+    ]
+    votes += [bool(re.search(pattern, text.lower())) for pattern in model.panel.patterns.values()]
+    by_terms = sum(known[term].weight or 0 for term in set().union(*forms))
+    return 1 / (1 + math.exp(-model.intercept - by_terms - np.dot(votes, model.voter_weights)))
+
+
+@pytest.mark.parametrize("bitmap_words", [terms.MAX_BITMAP_WORDS, 1])
+def test_voters_match_whole_words_stems_and_patterns(spark, monkeypatch, bitmap_words):
+    monkeypatch.setattr(terms, "MAX_BITMAP_WORDS", bitmap_words)
+    unused = support.words(random.Random(10), 200)
+    panel = Panel({"rude": ["oaf", "grob*", "grobian", *unused]}, {"order": r"\bbegone\b"})
+    texts = ["An «OAF»!", "loaf oafs", "Grobian", "grobly,oaf", "BEGONE", ""]
+    copies = frame("key int, text string", [*enumerate(texts)] * 2)
+    with Scratch(spark) as scratch:
+        lexicons = scratch.store(by_term(panel.entries(spark)))
+        polled = poll(copies, panel, lexicons, scratch).collect()
     expected = [[1, 0, 0], [0, 0, 0], [1, 0, 0], [1, 1, 0], [0, 0, 1], [0, 0, 0]]
-    assert votes.tolist() == expected
+    assert [row.votes for row in sorted(polled)] == expected
 
 
 def test_accuracies_and_correlations_are_found_without_any_label():
@@ -38,13 +64,48 @@ def test_accuracies_and_correlations_are_found_without_any_label():
     votes = np.column_stack([votes, echo])
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     model = fit_label_model(patterns, counts, np.full(len(counts), np.nan))
-    assert model.parents[5] == 4 or model.parents[4] == 5
+    assert model.parents[5, 0] == 4 or model.parents[4, 0] == 5
     assert model.toxic_share == pytest.approx(0.2, abs=0.03)
     true_accuracies = votes[toxic].sum(axis=0) / votes.sum(axis=0)
     assert model.accuracies(patterns, counts) == pytest.approx(true_accuracies, abs=0.06)
     assert model.posterior(np.array([[0, 0, 0, 0, 1, 1]], bool)) < 0.2
 
 
+def test_the_posterior_equals_an_enumeration_of_the_joint_distribution():
+    rng = np.random.default_rng(13)
+    toxic = rng.random(20_000) < 0.3
+    votes = rng.random((len(toxic), 4)) < np.where(toxic[:, None], 0.6, 0.1)
+    votes = np.column_stack([votes, votes[:, 0] | votes[:, 1]])
+    labels = np.append(toxic[:3000], [np.nan] * 3000)
+    model = fit_label_model(votes[:6000], np.ones(6000), labels, iterations=9)
+    assert (model.parents[:, 1] >= 0).any()
+
+    def joint(pattern: tuple, label: int) -> float:
+        chance = model.toxic_share if label else 1 - model.toxic_share
+        for voter, parents in enumerate(model.parents):
+            given = sum(pattern[parent] << i for i, parent in enumerate(parents) if parent >= 0)
+            rate = model.rates[voter, label, given]
+            chance *= rate if pattern[voter] else 1 - rate
+        return chance
+
+    patterns = list(product((0, 1), repeat=5))
+    table = np.array([[joint(pattern, label) for label in (0, 1)] for pattern in patterns])
+    assert table.sum() == pytest.approx(1)
+    assert model.posterior(np.array(patterns, bool)) == pytest.approx(table[:, 1] / table.sum(1))
+    lone = (votes == [1, 0, 0, 0, 1]).all(axis=1)
+    assert model.posterior(votes[lone]) == pytest.approx(toxic[lone].mean(), abs=0.06)
+
+
+def test_labels_reach_the_classifier_only_through_the_posterior(monkeypatch):
+    monkeypatch.setattr(LabelModel, "posterior", lambda _, votes: np.full(len(votes), 0.3))
+    rng = random.Random(15)
+    texts = [f"{support.prose(rng, 10)} {'stupid zorbag' * (i % 4 == 0)}" for i in range(200)]
+    docs = support.table(enumerate(texts))
+    model = train_toxicity_model(docs, frame(LABELS, [(i, int(i % 4 == 0)) for i in range(200)]))
+    scores = [row.score for row in score_toxicity(docs, model).collect()]
+    assert scores == pytest.approx([0.3] * 200)
+
+
 def test_the_classifier_learns_a_word_that_no_voter_knows():
     rng = random.Random(12)
     insults = ["idiot zorbag moron", "stupid zorbag, scum", "pathetic loser zorbag"]
@@ -52,12 +113,13 @@ def test_the_classifier_learns_a_word_that_no_voter_knows():
     texts = [f"{support.prose(rng, 30)} {insults[i % 4] if i % 5 == 0 else ''}" for i in range(600)]
     documents = [*enumerate(texts), *support.odd_documents(rng)]
     model = train_toxicity_model(support.table(documents), frame(LABELS, [(None, 1), (3, None)]))
-    assert model.weights["zorbag"] > 0
+    assert weights(model)["zorbag"] > 0
 
     documents.append((7000, f"{support.prose(rng, 50_000)} {insults[0]}"))
     rows = support.in_input_order(score_toxicity(support.table(documents), model), documents)
+    known = {row.term: row for row in model.terms.collect()}
     for row, (_, text) in zip(rows, documents):
-        assert 0 <= row.score <= 1
+        assert row.score == pytest.approx(plain_score(text or "", model, known))
         assert row.predicted == any(insult in (text or "") for insult in insults)
 
 
@@ -67,16 +129,17 @@ def test_copies_of_a_text_do_not_make_its_words_telling():
     texts[0] += " quuxling"
     labels = frame(LABELS, [(i, int(i % 4 == 0)) for i in range(80)])
     model = train_toxicity_model(support.table(enumerate(texts + texts[:1] * 30)), labels)
-    assert "zorbag" in model.weights and "quuxling" not in model.weights
+    assert "zorbag" in weights(model) and "quuxling" not in weights(model)
 
 
-def test_every_telling_term_is_kept():
-    terms = {"".join(letters) for letters in product("bcdfghjklmnp", repeat=4)}
-    texts = [f"{' '.join(sorted(terms)) * (i < 8)} {'a' * i}" for i in range(16)]
+def test_every_telling_term_is_kept_whatever_its_length(always_salted):
+    telling = {"".join(letters) for letters in product("bcdfghjklmnp", repeat=4)} | {"z" * 300}
+    texts = [f"{' '.join(sorted(telling)) * (i < 8)} {'a' * i}" for i in range(16)]
     labels = frame(LABELS, [(i, int(i < 8)) for i in range(16)])
     model = train_toxicity_model(support.table(enumerate(texts)), labels)
-    assert len(terms - set(model.panel.lexicons["words_0.5"])) == 0
-    assert len(terms - set(model.weights)) == 0
+    mined = model.terms.where("array_contains(lexicons, 'words_0.5')").select("term")
+    assert len(telling - {term for (term,) in tuples(mined)}) == 0
+    assert len(telling - set(weights(model))) == 0
 
 
 def test_empty_tables():
