@@ -5,27 +5,33 @@ Both sides are rewritten as templates: "Tom ran 5 miles" and "Ana ran 12 km" eac
 slots differently counts only if it does so consistently: where the item means one person or unit
 throughout, so must the document, and where it means two, the document must not merge them.
 
+Capitals are all that tells a name, and a copy may have them elsewhere. Every text is therefore read
+twice: as written, and in lower case, without names.
+
 Everything here is a DataFrame function.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterable, Sequence
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxonrisk.llm.core.corpus import Shielded
+from taxonrisk.llm.core.joins import spread_join
 from taxonrisk.operators.joins import probably_in
 from taxonrisk.runtime import Scratch, materialize
 
-# A number with its inner separators, a word, or a currency or percent sign.
-_TOKEN = r"\p{IsAlphabetic}++(?:\d++\p{IsAlphabetic}*+)*+|\d++(?:[.,:/]\d++)*+|[\p{Sc}%]"
+log = logging.getLogger(__name__)
 
-# English numbers that are commonly spelled out.
-NUMBER_WORDS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen
-""".split()
+# English numbers that are commonly spelled out, and the Chinese and Japanese numerals.
+_ONES = "one two three four five six seven eight nine".split()
+_TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+_MULTIPLES = "dozen hundred thousand million billion".split()
+NUMBER_WORDS = ["zero", *_ONES, *_TEENS, *_TENS, *_MULTIPLES]
+_NUMERALS = "〇零一二两三四五六七八九十百千万亿"
 
 # Units of length, mass, volume, time, money and proportion. The first ones take a plural s.
 _COUNTED_UNITS = """
@@ -40,13 +46,52 @@ UNITS = [*_COUNTED_UNITS, *(f"{unit}s" for unit in _COUNTED_UNITS), *_OTHER_UNIT
 # English words that often open a sentence, and are no names for being capitalised there.
 SENTENCE_OPENERS = """
     a after all an and are as at before but by calculate can compute did do does during each every
-    find for from given he her his how if in is it its let of on she since so suppose that the their
-    then there these they this to was we what when where which while who why with you
+    find for from given he her his how if in is it its later let next now of on she since so suppose
+    that the their then there these they this to was we what when where which while who why with you
 """.split()
 
+# The scripts that are written without spaces: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}"
+    r"\x{3005}-\x{3007}\x{3041}-\x{30FA}\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}"
+)
+_LETTER = rf"[a-zA-Z[\p{{IsAlphabetic}}\p{{M}}&&[^{_UNSPACED}]]]"
+_WORD = rf"{_LETTER}++(?:\d++{_LETTER}*+)*+"
+_DIGITS = r"\d++(?:[.,:/]\d++)*+"
+_SPACED_TOKEN = rf"{_WORD}|{_DIGITS}|[\p{{Sc}}%]"
+
+
+def _one_of(words: Iterable[str]) -> str:
+    """A pattern for any of some whole words, which tries only those with the right initial."""
+    by_initial = groupby(sorted(filter(str.isalpha, words)), key=lambda word: word[0])
+    branches = (f"{initial}(?:{'|'.join(w[1:] for w in some)})" for initial, some in by_initial)
+    return rf"(?i:{'|'.join(branches)})(?!{_LETTER}|\d)"
+
+
+# Numbers and names of several words, such as "two hundred and five" and "Mary Ann", fill one slot.
+_GAP = r"[\s-]++"
+_SMALL = rf"{_one_of(_TENS)}(?:{_GAP}{_one_of(_ONES)})?+|{_one_of(['zero', *_ONES, *_TEENS])}"
+_TIMES = rf"{_one_of(_MULTIPLES)}(?:{_GAP}(?i:and{_GAP})?+(?:{_SMALL}))?+"
+_NUMBER = rf"(?:{_DIGITS}|{_SMALL}|{_TIMES})(?:{_GAP}{_TIMES})*+|[{_NUMERALS}]++"
+_NAME = rf"(?=\p{{Lu}}\p{{Ll}})(?!{_one_of([*SENTENCE_OPENERS, *UNITS, *NUMBER_WORDS])}){_WORD}"
+
+# A quick look at their first letters spares most words the pattern for numbers.
+_NUMBER_AHEAD = "".join(f"[{''.join(sorted({w[i] for w in NUMBER_WORDS}))}]" for i in range(3))
+_MEASURE = rf"(?=[^a-z]|(?i:{_NUMBER_AHEAD}))(?:{_NUMBER}|[\p{{Sc}}%])|{_one_of(UNITS)}"
+
+# The one group of this pattern takes the tokens that are neither a number nor a unit.
+_TOKEN = (
+    rf"(?! )(?:{_MEASURE}|([a-z]++(?=[ ,.])|{_NAME}(?:[ -]{_NAME})++|{_WORD}|[{_UNSPACED}]))[ ,.]*+"
+)
+
 # The slots that must be filled consistently. Two equal numbers in an item are often so by chance.
 _BOUND_SLOTS = ("<name>", "<unit>")
 
+# A shorter item is too unspecific as a template, and must match word for word.
+_SHORTEST_TEMPLATE = 5
+
+MIN_ITEM_TOKENS = 4
+
 _LEAKS = "array<struct<item_id: long, n_tokens: int, coverage: double, reparameterised: boolean>>"
 
 
@@ -55,20 +100,24 @@ def mark_contamination(
     benchmark: DataFrame,
     window: int = 8,
     min_tokens: int = 13,
-    min_item_tokens: int = 5,
+    min_item_tokens: int = MIN_ITEM_TOKENS,
 ) -> DataFrame:
     """Add ``contaminated`` and ``leaks``: the items of ``benchmark`` that a document gives away.
 
     ``benchmark`` has an ``item_id`` and a ``text``. Case, punctuation and spacing are ignored. An
-    item has leaked if matches of ``window`` tokens cover at least ``min_tokens`` of its tokens, or
-    all of a shorter item. A window that is mostly slots must match word for word, or else line up
-    with a matching ordinary window of its item. Each leak tells how many tokens and what share of
-    the item were found, and whether any slot was filled anew.
-
-    Null and empty texts are clean. Items that are null or under ``min_item_tokens`` long are too
-    unspecific to leak. Repeated items count once; repeated documents and those with a null id are
-    judged like any other. Other columns pass through, and either table may be empty.
+    item has leaked if matches of ``window`` tokens cover at least ``min_tokens`` of its words, or
+    all of a shorter item. In a script without spaces, each character is a token and half a word.
+    A window that is mostly slots counts if it lines up with a matching ordinary window of its item,
+    or if only its numbers differ and it is not mostly numbers. Each leak tells how many words and
+    what share of the item were found, and whether any slot was filled anew.
+
+    Null and empty texts are clean, and texts of any length are read whole. Items that are null or
+    under ``min_item_tokens`` long are too unspecific to leak; they are logged, and listed by
+    :func:`skipped_items`. Repeated items count once; repeated documents and those with a null id
+    are judged like any other. Other columns pass through, and either table may be empty.
     """
+    if n_skipped := skipped_items(benchmark, min_item_tokens).count():
+        log.warning("%d benchmark items are too short to look for; see skipped_items", n_skipped)
     table = Shielded(docs)
     rows = table.rows.withColumn("document", F.struct("doc_id", F.xxhash64("text").alias("hash")))
     with Scratch(docs.sparkSession) as scratch:
@@ -83,22 +132,68 @@ def mark_contamination(
     )
 
 
+def skipped_items(benchmark: DataFrame, min_item_tokens: int = MIN_ITEM_TOKENS) -> DataFrame:
+    """``item_id`` and ``text`` of the items that :func:`mark_contamination` does not look for."""
+    items = _sized_items(benchmark)
+    return items.where(F.col("item_size") < 2 * min_item_tokens).select("item_id", "text")
+
+
+def _half_words(text: Column) -> Column:
+    spaced, unspaced = (F.regexp_count(text, F.lit(p)) for p in (_SPACED_TOKEN, f"[{_UNSPACED}]"))
+    return F.coalesce(2 * spaced + unspaced, F.lit(0))
+
+
+def _sized_items(benchmark: DataFrame) -> DataFrame:
+    items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
+    return items.withColumn("item_size", _half_words(F.lower("text")))
+
+
 def with_template(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by its lowercase ``tokens`` and its ``template``, arrays of equal length."""
+    """Replace ``text`` by each ``reading``: lowercase ``tokens``, and a ``template`` as long."""
 
     def canonical(written: Column, token: Column) -> Column:
-        is_name = (written != token) & written.rlike(r"^\p{Lu}\p{Ll}")
         return (
-            F.when(token.between("0", ":") | token.isin(NUMBER_WORDS), "<number>")
-            .when(token.isin(UNITS), "<unit>")
-            .when(is_name & ~token.isin(SENTENCE_OPENERS), "<name>")
+            F.when(token.rlike(f"^(?:{_NUMBER})$"), "<number>")
+            .when(token.isin(UNITS) | token.rlike(r"^\p{Sc}"), "<unit>")
+            .when(written.rlike(f"^{_NAME}"), "<name>")
             .otherwise(token)
         )
 
-    written = rows.withColumn("written", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-    lowered = written.withColumn("tokens", F.transform("written", lambda token: F.lower(token)))
+    readings = F.posexplode(F.array_distinct(F.array("text", F.lower("text"))))
+    read = rows.select("*", readings.alias("reading", "read"))
+    written = read.withColumn("written", F.regexp_extract_all("read", F.lit(_TOKEN), 0))
+    tokens = F.transform("written", lambda token: F.lower(F.rtrim(token, F.lit(" ,."))))
+    lowered = written.withColumn("tokens", tokens)
     templated = lowered.withColumn("template", F.zip_with("written", "tokens", canonical))
-    return templated.drop("text", "written")
+    return templated.drop("text", "read", "written")
+
+
+def _with_known_outline(texts: DataFrame, index: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Each ``document`` that has the words of an indexed window, and a slot wherever that has one.
+
+    Such outlines are made by patterns on whole texts, at a fraction of the cost of templates. They
+    are one token shorter than a window, so that only every second place needs a look.
+    """
+    outline = F.transform("template", lambda token: F.regexp_replace(token, "^<.*", ""))
+    ends = (F.xxhash64(F.slice(outline, start, F.col("width") - 1)) for start in (1, 2))
+    known = index.select(F.explode(F.array(*ends)).alias("outline"))
+
+    words = F.array_join(F.regexp_extract_all("text", F.lit(_TOKEN), 1), "\n")
+    listed = texts.select("document", F.explode(F.array(words)).alias("listed"))
+    readings = F.array(
+        F.regexp_replace("listed", rf"(?<![^\n]){_NAME}[^\n]*+", ""),
+        F.expr(r"replace(replace(listed, ' ', '\n'), '-', '\n')"),
+    )
+    read = listed.select("document", F.explode(readings).alias("read"))
+    placed = read.select("document", F.split(F.lower("read"), "\n").alias("words")).selectExpr(
+        "*", "explode(sequence(0, size(words) - 1, 2)) AS position"
+    )
+    stretch = [F.get("words", F.col("position") + i) for i in range(max(widths))]
+    hashes = [F.xxhash64(*stretch[: width - 1]) for width in widths]
+    each_hash = F.explode(F.array(*hashes)) if len(hashes) > 1 else hashes[0]
+    outlined = placed.withColumn("outline", each_hash)
+    passed = probably_in(outlined, known, "outline").select("document", "outline").distinct()
+    return passed.join(known, "outline", "left_semi").select("document")
 
 
 def _window(array: str) -> Column:
@@ -115,23 +210,32 @@ def _windows(templated: DataFrame) -> DataFrame:
 def _cut_out(windows: DataFrame) -> DataFrame:
     """Keep only a window's own part of the arrays, and hash the ``wording`` that it insists on."""
     cut = windows.withColumns({"template": _window("template"), "tokens": _window("tokens")})
+    width = F.col("width")
     slots = F.size(F.filter("template", lambda token: token.startswith("<")))
-    slot_heavy = 2 * slots > F.col("width")
-    insisted = F.when(slot_heavy, F.col("tokens")).otherwise(F.col("template"))
-    return cut.withColumns({"slot_heavy": slot_heavy, "wording": F.xxhash64(insisted)})
+    slot_heavy = (2 * slots > width) | (width < _SHORTEST_TEMPLATE)
+    unnumbered = F.expr("zip_with(template, tokens, (slot, x) -> IF(slot = '<number>', '', x))")
+    others = F.array_remove(unnumbered, "")
+    specific = (2 * F.size(others) >= width) & (F.size(F.array_distinct(others)) > 2)
+    insisted = (
+        F.when(~slot_heavy, F.col("template"))
+        .when(specific & (width >= _SHORTEST_TEMPLATE), unnumbered)
+        .otherwise(F.col("tokens"))
+    )
+    return cut.withColumns({"slot_heavy": slot_heavy, "wording": F.xxhash64("shape", insisted)})
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
-    """The windows of each item in two readings: as written, and in lower case, without names."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
-    readings = items.select(
-        F.struct("item_id", F.xxhash64("text").alias("hash")).alias("item"),
-        F.posexplode(F.array_distinct(F.array("text", F.lower("text")))).alias("reading", "read"),
+    """The windows of each item's readings. A ``span`` is in half words, alike in both readings."""
+    usable = _sized_items(benchmark).where(F.col("item_size") >= 2 * min_item_tokens)
+    item = F.struct("item_id", F.xxhash64("text").alias("hash"), "item_size").alias("item")
+    templated = with_template(usable.select(item, "text")).withColumns(
+        {"width": F.least(F.size("tokens"), F.lit(window)), "read": F.struct("item", "reading")}
     )
-    templated = with_template(readings.withColumnRenamed("read", "text"))
-    sized = templated.withColumn("item_tokens", F.size("tokens"))
-    usable = sized.where(F.col("item_tokens") >= min_item_tokens)
-    return _cut_out(_windows(usable.withColumn("width", F.least("item_tokens", F.lit(window)))))
+    windows = _cut_out(_windows(templated.drop("item", "reading")))
+    first = _half_words(F.get("tokens", 0))
+    start = F.sum(first).over(Window.partitionBy("read").orderBy("position")) - first
+    last = start + _half_words(F.array_join("tokens", " ")) - 1
+    return windows.withColumn("span", F.array(start, last).cast("array<int>"))
 
 
 def _matches(
@@ -139,86 +243,92 @@ def _matches(
 ) -> DataFrame:
     """The windows of ``index``, each with the ``offset`` and the tokens ``found`` in a document.
 
-    A bitmap of the indexed shapes stops nearly all of the corpus before anything is shuffled.
+    Bitmaps stop nearly all documents, and then nearly all windows, before anything is shuffled.
     """
+    texts = probably_in(texts, scratch.store(_with_known_outline(texts, index, widths)), "document")
     windows = _windows(with_template(texts).withColumn("width", F.explode(F.lit(list(widths)))))
     suspects = _cut_out(probably_in(windows, index, "shape")).selectExpr(
-        "document", "shape", "wording", "slot_heavy", "position AS found_at", "tokens AS found"
+        *("document", "reading", "shape", "wording", "slot_heavy"),
+        *("position AS found_at", "tokens AS found"),
     )
     suspects = scratch.store(suspects)
-    matches = suspects.join(index, ["shape", "wording", "slot_heavy"]).withColumns(
-        {"offset": F.col("found_at") - F.col("position"), "extends": F.lit(False)}
-    )
-    return matches.unionByName(_extensions(matches, suspects, index))
+    matches = spread_join(suspects.drop("shape", "slot_heavy"), index, "wording", by=["document"])
+    matches = matches.selectExpr("*", "found_at - position AS offset", "false AS extends")
+    return matches.unionByName(_extensions(matches, suspects, index, scratch))
 
 
-def _extensions(matches: DataFrame, suspects: DataFrame, index: DataFrame) -> DataFrame:
+def _extensions(
+    matches: DataFrame, suspects: DataFrame, index: DataFrame, scratch: Scratch
+) -> DataFrame:
     """The slot-heavy windows whose template stands where an ordinary match expects it.
 
     They are looked up by place, since any two rows of numbers have the same template.
     """
-    reading = ["item", "reading"]
-    anchored = matches.where("NOT slot_heavy").select("document", *reading, "offset").distinct()
-    expected = anchored.join(index.where("slot_heavy"), reading).withColumns(
-        {"found_at": F.col("position") + F.col("offset"), "extends": F.lit(True)}
-    )
+    anchors = matches.where("NOT slot_heavy").select("document", "reading", "read", "offset")
+    anchors = scratch.store(anchors.distinct())
+    expected = spread_join(anchors, index.where("slot_heavy"), "read", by=["document"])
+    expected = expected.selectExpr("*", "position + offset AS found_at", "true AS extends")
     found = suspects.where("slot_heavy").drop("wording", "slot_heavy")
-    return expected.join(found, ["document", "found_at", "shape"])
+    return expected.join(found, ["document", "reading", "found_at", "shape"])
 
 
 def _consistent_parts(matches: DataFrame) -> DataFrame:
-    """For each way an item lines up with a document, the ``covered`` positions of the item.
+    """For each way an item lines up with a document, the half words of the item ``covered``.
 
     If the slots are not filled one to one, the extensions are left out. If they still are not,
-    only the windows that match word for word count.
+    only the windows that match word for word count. Names may be told apart as wholes, or by their
+    last words, since one may follow a title or a capitalised word.
     """
 
     def filler(slot: Column, token: Column) -> Column:
         return F.when(slot == "<unit>", F.rtrim(token, F.lit("s"))).otherwise(token)
 
     def binding(at: Column) -> Column:
-        return F.concat_ws(" ", *(filler(at["template"], at[side]) for side in ("tokens", "found")))
+        return F.concat_ws("=", *(filler(at["template"], at[side]) for side in ("tokens", "found")))
 
-    def n_distinct(pairs: str, side: int) -> Column:
-        fillers = F.transform(pairs, lambda pair: F.substring_index(pair, " ", side))
+    def n_distinct(pairs: Column, side: int) -> Column:
+        fillers = F.transform(pairs, lambda pair: F.substring_index(pair, "=", side))
         return F.size(F.array_distinct(fillers))
 
-    def one_to_one(pairs: str) -> Column:
-        return F.least(n_distinct(pairs, 1), n_distinct(pairs, -1)) == F.size(pairs)
+    def one_to_one(pairs: Column) -> Column:
+        return F.least(n_distinct(pairs, 1), n_distinct(pairs, -1)) == n_distinct(pairs, 2)
+
+    def consistent(pairs: str) -> Column:
+        last_words = F.transform(pairs, lambda pair: F.regexp_replace(pair, "[^= ]++ ", ""))
+        return one_to_one(F.col(pairs)) | one_to_one(last_words)
 
     aligned = F.arrays_zip("template", "tokens", "found")
     slots = F.filter(aligned, lambda at: at["template"].isin(*_BOUND_SLOTS))
     bindings = F.transform(slots, binding)
-    verbatim = F.when(F.col("tokens") == F.col("found"), F.col("position"))
-    lined_up = ["document", "item", "item_tokens", "width", "reading", "offset"]
+    verbatim = F.when(F.col("tokens") == F.col("found"), F.col("span"))
     unaided = ~F.col("extends")
-    alignments = matches.groupBy(*lined_up).agg(
-        F.collect_set("position").alias("extended"),
-        F.collect_set(F.when(unaided, F.col("position"))).alias("matched"),
+    alignments = matches.groupBy("document", "reading", "read", "offset").agg(
+        F.collect_set("span").alias("extended"),
+        F.collect_set(F.when(unaided, F.col("span"))).alias("matched"),
         F.collect_set(verbatim).alias("verbatim"),
         F.array_distinct(F.flatten(F.collect_set(bindings))).alias("extended_bindings"),
         F.array_distinct(F.flatten(F.collect_set(F.when(unaided, bindings)))).alias("bindings"),
     )
     counted = (
-        F.when(one_to_one("extended_bindings"), F.col("extended"))
-        .when(one_to_one("bindings"), F.col("matched"))
+        F.when(consistent("extended_bindings"), F.col("extended"))
+        .when(consistent("bindings"), F.col("matched"))
         .otherwise(F.col("verbatim"))
     )
-    positions = F.transform(counted, lambda start: F.sequence(start, start + F.col("width") - 1))
-    return alignments.withColumns(
+    places = F.transform("counted", lambda span: F.sequence(span[0], span[1]))
+    return alignments.withColumn("counted", counted).withColumns(
         {
-            "covered": F.array_sort(F.array_distinct(F.flatten(positions))),
-            "reparameterised": F.size(counted) > F.size("verbatim"),
+            "covered": F.sort_array(F.array_distinct(F.flatten(places))),
+            "reparameterised": F.size("counted") > F.size("verbatim"),
         }
     )
 
 
 def _leaks(alignments: DataFrame, min_tokens: int) -> DataFrame:
-    items = alignments.groupBy("document", "item", "item_tokens").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("n_tokens"),
+    items = alignments.groupBy("document", "read.item").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("size"),
         F.bool_or("reparameterised").alias("reparameterised"),
     )
-    leaked = items.where(F.col("n_tokens") >= F.least("item_tokens", F.lit(min_tokens)))
-    coverage = (F.col("n_tokens") / F.col("item_tokens")).alias("coverage")
-    leak = F.struct("item.item_id", "n_tokens", coverage, "reparameterised")
-    return leaked.groupBy("document").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
+    leaked = items.where(F.col("size") >= F.least("item.item_size", F.lit(2 * min_tokens)))
+    measured = leaked.selectExpr("*", "size >> 1 AS n_tokens", "size / item.item_size AS coverage")
+    leak = F.struct("item.item_id", "n_tokens", "coverage", "reparameterised")
+    return measured.groupBy("document").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))

@@ -1,11 +1,12 @@
 """Leaks of benchmark items, verbatim and with their slots filled anew. All items are made up."""
 
 import random
+from itertools import product
 
 import pyarrow.parquet as pq
 
 from taxonrisk.llm import queries
-from taxonrisk.llm.decontamination import mark_contamination
+from taxonrisk.llm.decontamination import mark_contamination, skipped_items
 from tests.llm import support
 from tests.support import frame
 
@@ -71,6 +72,107 @@ def test_slot_heavy_windows_count_where_they_extend_a_consistent_match():
         assert [(leak.item_id, leak.n_tokens, leak.reparameterised) for leak in row.leaks] == leaks
 
 
+def test_other_capitals_longer_slots_unspaced_scripts_lists_and_short_items(caplog):
+    farm = "If {} buys {} apples at the market and eats one how many are left"
+    sums = "小明有{}个苹果，他给了小红三个，还剩下多少个苹果？"
+    loads = "Tom: {} kg, Ana: {} kg, Lee: 9 kg, Kim: 4 kg, Max: 6 kg"
+    items = [farm.format("Ana", 3), sums.format("五"), loads.format(5, 7), "Who painted the ceiling"]
+    cases = [
+        (items[0].title(), [(0, 15, False)]),
+        (items[0].replace("market", "Market"), [(0, 15, False)]),
+        (farm.format("Ana", "twenty five"), [(0, 15, True)]),
+        (farm.format("Ana", "Two Hundred and Forty-One").title(), [(0, 15, True)]),
+        (farm.format("Mary Ann", "3 million"), [(0, 15, True)]),
+        (f"题目{items[1]}答案", [(1, 11, False)]),
+        (sums.format("二十八"), [(1, 11, True)]),
+        (sums.format(28), [(1, 11, True)]),
+        ("小明有五个苹果，但是他一个也不想吃，都放在桌子上。", []),
+        (loads.format(8, 2), [(2, 15, True)]),
+        ("Eve: 5 km, Bob: 7 km, Joe: 9 km, Sue: 4 km, Ida: 6 km", []),
+        ("Nobody knows WHO painted the ceiling.", [(3, 4, False)]),
+    ]
+    benchmark = frame(ITEMS, [*enumerate(items), (8, "Why not?"), (9, None)])
+    documents = [(None, text) for text, _ in cases]
+    marked = mark_contamination(support.table(documents), benchmark)
+    rows = support.in_input_order(marked, documents)
+    found = [[(x.item_id, x.n_tokens, x.reparameterised) for x in row.leaks] for row in rows]
+    assert found == [leaks for _, leaks in cases]
+    assert "2 benchmark items are too short" in caplog.text
+    assert sorted(skipped_items(benchmark).collect()) == [(8, "Why not?"), (9, None)]
+
+
+SLOTS = {
+    "name": ["Tom", "Ana", "Lee", "Mary Ann"],
+    "number": ["3", "4.5", "eleven", "twenty five"],
+    "unit": ["km", "mile", "kg"],
+}
+SLOT_OF = {value.lower(): slot for slot, values in SLOTS.items() for value in values}
+
+
+def plain_readings(tokens: list[str]) -> list[list[tuple[str | None, str]]]:
+    """Slot and token for each place, as written and without names."""
+    named = [(SLOT_OF.get(token.lower()), token.lower()) for token in tokens]
+    apart = [[(None, w) for w in t.split()] if slot == "name" else [(slot, t)] for slot, t in named]
+    return [named, sum(apart, [])]
+
+
+def plain_coverage(item: list[str], document: list[str]) -> int:
+    """The words of an item that a document covers, trying every window at every offset."""
+    covered = set()
+    for own, other in product(plain_readings(item), plain_readings(document)):
+        for offset in range(-len(own), len(other)):
+            places = range(max(-offset, 0), min(len(own), len(other) - offset) - 7)
+            windows = {i: list(zip(own[i : i + 8], other[i + offset :])) for i in places}
+            for i in counted_windows(windows):
+                before, within = (" ".join(t for _, t in x) for x in (own[:i], own[: i + 8]))
+                covered.update(range(len(before.split()), len(within.split())))
+    return len(covered)
+
+
+def counted_windows(windows: dict[int, list]) -> list[int]:
+    def changed(i: int) -> set:
+        return {a[0] if a[0] == b[0] else None for a, b in windows[i] if a != b}
+
+    def is_specific(i: int) -> bool:
+        fixed = [token for (slot, token), _ in windows[i] if slot != "number"]
+        return not changed(i) or changed(i) == {"number"} and len(fixed) >= 4 and len({*fixed}) > 2
+
+    def is_consistent(places: list[int]) -> bool:
+        pairs = {(a, b) for i in places for a, b in windows[i] if a[0] in ("name", "unit")}
+        return all(len({pair[side] for pair in pairs}) == len(pairs) for side in (0, 1))
+
+    shaped = [i for i in windows if None not in changed(i)]
+    ordinary = [i for i in shaped if sum(bool(a[0]) for a, _ in windows[i]) <= 4]
+    matched = [i for i in shaped if i in ordinary or is_specific(i)]
+    verbatim = [i for i in shaped if not changed(i)]
+    return next(filter(is_consistent, [shaped if ordinary else matched, matched, verbatim]))
+
+
+def test_random_leaks_equal_those_of_a_plain_matcher(always_salted):
+    rng = random.Random(14)
+    plain, fillers = support.words(rng, 9), sum(SLOTS.values(), [])
+    items = [rng.choices(plain * (1 + i % 3) + fillers, k=rng.randrange(9, 26)) for i in range(9)]
+
+    def disguised(item: list[str]) -> list[str]:
+        pick = rng.choice([rng.sample, rng.choices, lambda values, k: values])
+        swaps = {a: b for v in SLOTS.values() for a, b in zip(v, pick(v, k=len(v)))}
+        swaps = {a: b for a, b in swaps.items() if rng.random() < 0.8}
+        copy = [rng.choice(plain) if rng.random() < 0.03 else swaps.get(t, t) for t in item]
+        return rng.choices(plain + fillers, k=4) + copy[rng.choice([0, 0, 3]) :]
+
+    texts = [disguised(rng.choice(items)) for _ in range(150)]
+    documents = list(enumerate(map(", ".join, texts)))
+    benchmark = frame(ITEMS, enumerate(map("; ".join, items)))
+    marked = mark_contamination(support.table(documents), benchmark)
+    rows = support.in_input_order(marked, documents)
+    needed = [min(len(" ".join(item).split()), 13) for item in items]
+    for row, text in zip(rows, texts):
+        coverage = [plain_coverage(item, text) for item in items]
+        expected = [(i, n) for i, n in enumerate(coverage) if n >= needed[i]]
+        assert [leak[:2] for leak in row.leaks] == expected
+    assert 30 < sum(row.contaminated for row in rows) < 130
+
+
 def test_empty_tables():
     assert mark_contamination(support.table([]), frame(ITEMS, BENCHMARK)).select("leaks").isEmpty()
     assert not mark_contamination(support.table([(1, ORIGINAL)]), frame(ITEMS, [])).first().leaks
