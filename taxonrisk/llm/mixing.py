@@ -7,30 +7,36 @@ A trade changes neither the pair's total size nor either one's expected copies.
 
 The trades form a tree. A node settles all but one of at most ``fanout`` documents and passes that
 one up, so a source of any size is spread over many tasks and ends with a single remainder.
+
+Every leaf gets documents of all sizes, which trade from the longest down, so that its remainder is
+a short one. A long document could outlast any number of trades with short ones, and therefore
+trades with all of them as one partner.
 """
 
 from collections.abc import Sequence
+from fractions import Fraction
 from functools import reduce
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from taxonrisk.llm.core.corpus import Corpus, Shielded
 from taxonrisk.llm.core.expressions import word_count
+from taxonrisk.llm.core.joins import spread_join
 from taxonrisk.operators.ordering import numbered_in_order
 from taxonrisk.runtime import Scratch, materialize
 
 # Fractions of a copy are held exactly, in whole parts of a unit of size.
 _PARTS = 1 << 24
 
-# In a small node, one long document can be left as a remainder that outweighs this share of the
-# node's mass. The node's trades are then drawn again, up to so many times.
-_TOLERATED_REMAINDER = 0.005
-_DRAWS = 50
+# A document is too long to trade with the next one alone if it is over so many times as long.
+_OUTSIZED = 2
 
-_STAKE = "row long, source_rank long, rank long, mass long, capacity long"
+_STAKE = "row long, source_rank long, rank long, n_documents long, mass long, capacity long"
 
 
 def with_word_size(docs: DataFrame) -> DataFrame:
@@ -59,8 +65,8 @@ def plan_mix(
 
     ``docs`` has a ``doc_id``, a ``source`` and a whole ``size``. The sources share ``volume`` times
     the total size by their ``weights``. No target exceeds ``max_copies`` times its source's size;
-    any excess is shared among the others, again by weight. The last remainder of a source is
-    rounded to the nearer whole copy, so its copies miss the target by at most half a document. The
+    any excess is shared among the others, again by weight. On average each document gets just the
+    copies that are due to it, and a source misses its target by less than one document. The
     same rows and ``seed`` give the same plan, however they are partitioned.
 
     A null source is a source like any other, and one without a positive weight gets nothing. A
@@ -75,13 +81,15 @@ def plan_mix(
     with Scratch(docs.sparkSession) as scratch:
         ranked = numbered_in_order(units, ["origin", F.desc("size"), "lot", "row"], "rank")
         sources = ranked.groupBy("origin").agg(
-            F.sum("size").alias("source_size"), F.min("rank").alias("source_rank")
+            F.sum("size").alias("source_size"),
+            F.min("rank").alias("source_rank"),
+            F.count("*").alias("n_documents"),
         )
         weighed = sources.join(
             weights.groupBy(origin).agg(F.max("weight").alias("weight")), "origin", "left"
         )
         targets = _with_targets(scratch.store(weighed), volume, max_copies)
-        stakes = scratch.store(_with_stakes(ranked.join(targets, "origin")))
+        stakes = scratch.store(_with_stakes(spread_join(ranked, targets, "origin", by=["row"])))
         extra = _round_up_tree(stakes, fanout, seed, scratch)
         copies = (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("int").alias("copies")
         planned = stakes.join(extra, "row", "left").select("row", "source_size", "target", copies)
@@ -124,59 +132,74 @@ def _with_stakes(units: DataFrame) -> DataFrame:
 def _round_up_tree(stakes: DataFrame, fanout: int, seed: int, scratch: Scratch) -> DataFrame:
     """``row`` and ``extra``, 0 or 1, for each document that is due a fraction of a copy."""
     fractional = (F.col("mass") > 0) & (F.col("mass") < F.col("capacity"))
-    level = stakes.select("row", "source_rank", "rank", "mass", "capacity").where("mass > 0")
-    place = F.col("rank") - F.col("source_rank")
-    last_place = level.agg(F.max(place)).first()[0] or 0
+    level = stakes.select(StructType.fromDDL(_STAKE).names).where("mass > 0")
+    leaf = (F.col("rank") - F.col("source_rank")) % F.ceil(F.col("n_documents") / fanout)
+    largest_source = level.agg(F.max("n_documents")).first()[0] or 0
     settled, reach = [], 1
-    while reach <= last_place:
+    while not settled or reach < largest_source:
+        nodes = level.groupBy("source_rank", F.floor(leaf / reach))
         reach *= fanout
-        nodes = level.groupBy("source_rank", F.floor(place / reach))
         traded = scratch.store(nodes.applyInArrow(_node_trader(seed, reach), _STAKE))
         settled.append(traded.where(~fractional))
         level = traded.where(fractional)
-    outcome = reduce(DataFrame.unionByName, settled, level)
-    return outcome.selectExpr("row", "int(2 * mass >= capacity) AS extra")
+    return reduce(DataFrame.unionByName, settled).selectExpr("row", "int(mass > 0) AS extra")
 
 
 def _node_trader(seed: int, reach: int):
     def trade_in_node(stakes: pa.Table) -> pa.Table:
         stakes = stakes.sort_by("rank")
         chance = np.random.default_rng([seed % (1 << 64), reach, stakes["rank"][0].as_py()])
-        masses = _close_trade(stakes["mass"].to_pylist(), stakes["capacity"].to_pylist(), chance)
+        is_root = reach >= stakes["n_documents"][0].as_py()
+        masses = trade(stakes["mass"].to_pylist(), stakes["capacity"].to_pylist(), chance, is_root)
         at = stakes.schema.get_field_index("mass")
         return stakes.set_column(at, "mass", pa.array(masses, pa.int64()))
 
     return trade_in_node
 
 
-def _close_trade(
-    masses: Sequence[int], capacities: Sequence[int], chance: np.random.Generator
-) -> list[int]:
-    """The first :func:`trade` that leaves a tolerable remainder, or else the closest one."""
-    outcomes = []
-    for _ in range(_DRAWS):
-        traded = trade(masses, capacities, chance)
-        remainder = sum(min(mass, capacity - mass) for mass, capacity in zip(traded, capacities))
-        outcomes.append((remainder, traded))
-        if remainder <= _TOLERATED_REMAINDER * sum(masses):
-            break
-    return min(outcomes)[1]
-
-
 def trade(
-    masses: Sequence[int], capacities: Sequence[int], chance: np.random.Generator
+    masses: Sequence[int],
+    capacities: Sequence[int],
+    chance: np.random.Generator,
+    is_root: bool = False,
 ) -> list[int]:
     """Move mass between pairs until all but at most one are empty or full.
 
-    The sum stays the same, and so does the expected mass of each.
+    The expected mass of each stays the same, and so does the sum. At the root of the tree none may
+    stay fractional, so there the sum changes by what no partner could give or take.
     """
     masses, holder = list(masses), 0
-    for rival, draw in enumerate(chance.random(len(masses) - 1).tolist(), start=1):
-        gain = min(capacities[holder] - masses[holder], masses[rival])
-        loss = min(masses[holder], capacities[rival] - masses[rival])
-        moved = gain if draw * (gain + loss) < loss else -loss
-        masses[holder] += moved
-        masses[rival] -= moved
+    for rival in range(1, len(masses)):
+        if capacities[holder] > _OUTSIZED * capacities[rival]:
+            _trade_with(masses, capacities, holder, range(rival, len(masses)), chance, is_root)
+        _trade_with(masses, capacities, holder, [rival], chance, must_settle=False)
         if masses[holder] in (0, capacities[holder]):
             holder = rival
+    _trade_with(masses, capacities, holder, [], chance, is_root)
     return masses
+
+
+def _trade_with(
+    masses: list[int],
+    capacities: Sequence[int],
+    holder: int,
+    partners: Sequence[int],
+    chance: np.random.Generator,
+    must_settle: bool,
+) -> None:
+    """One fair trade. The ``partners`` act as one, each giving or taking by its capacity."""
+    gain, loss = capacities[holder] - masses[holder], masses[holder]
+    if not gain or not loss:
+        return
+    pooled = list(accumulate((capacities[i] for i in partners), initial=0))
+    stakes = [(masses[i], capacities[i]) for i in partners]
+    spare = min((mass * pooled[-1] // whole for mass, whole in stakes), default=0)
+    room = min(((whole - mass) * pooled[-1] // whole for mass, whole in stakes), default=0)
+    if not must_settle:
+        gain, loss = min(gain, spare), min(loss, room)
+    moved = gain if chance.random() * (gain + loss) < loss else -loss
+    masses[holder] += moved
+    # Partners that cannot cover both outcomes in full cover the same share of either.
+    covered = int(moved * min(Fraction(spare, gain or 1), Fraction(room, loss or 1), 1))
+    for i, (before, after) in zip(partners, pairwise(pooled)):
+        masses[i] -= covered * after // pooled[-1] - covered * before // pooled[-1]

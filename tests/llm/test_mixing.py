@@ -50,6 +50,26 @@ def test_trades_keep_the_sum_and_each_expectation():
     assert np.abs((outcomes.mean(axis=0) - masses) / capacities).max() < 0.02
 
 
+@pytest.mark.parametrize(("fanout", "seed"), [(1024, 1), (20, 2)])
+def test_every_document_is_copied_as_often_as_it_is_due(fanout, seed):
+    # Each source is a draw of its own. The longest document alone outweighs the target.
+    sizes = [9000, 2800, 2100, 1400, *range(400, 10, -13)]
+    rows = [(i, str(source), size) for source in range(3000) for i, size in enumerate(sizes)]
+    docs = frame(SIZED, rows)
+    plan = plan_mix(docs, cycled_weights(docs, (1,)), volume=0.3, seed=seed, fanout=fanout)
+    plan = plan.selectExpr("*", "size * copies AS taken").toPandas()
+    assert plan.groupby("doc_id").copies.mean().tolist() == pytest.approx([0.3] * 34, abs=0.03)
+    assert (plan.groupby("source").taken.sum() - 0.3 * sum(sizes)).abs().max() < sizes[0]
+
+
+def test_the_remainder_of_a_source_is_mostly_a_short_document():
+    sizes = np.array([2800, 2100, 1400, *range(600, 10, -13)])
+    chance, stakes = np.random.default_rng(17), [(sizes * n).tolist() for n in (3000, 10_000)]
+    copies = np.array([trade(*stakes, chance, is_root=True) for _ in range(1500)]) > 0
+    misses = np.abs(copies @ sizes / (0.3 * sizes.sum()) - 1)
+    assert np.median(misses) < 0.02 and misses.max() < sizes[0] / (0.3 * sizes.sum())
+
+
 def test_a_deep_tree_meets_every_target_however_rows_are_partitioned():
     rng = random.Random(15)
     names = ["hot"] * 40 + ["a", "Z", "\U0001f600", "￿", None] * 6 + ["", "rare"]
