@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -35,57 +36,64 @@ class LineCrf:
             tag = previous[tag]
         return tags[::-1]
 
-    def refit(self, features: np.ndarray, tags: np.ndarray, firmness: float = 1.0) -> "LineCrf":
-        """The model that best explains ``tags``, under a Gaussian prior centred on this one.
+    def refit(self, lines: "TaggedLines", firmness: float = 1.0) -> "LineCrf":
+        """The model that best explains the tags, under a Gaussian prior centred on this one.
 
-        ``tags`` has a row per sequence of lines, and ``features`` a last axis as in :meth:`matrix`.
-        Weights about which the sequences say nothing stay as they are.
+        It is found by the BFGS method. Weights about which the lines say nothing stay as they are.
         """
         prior = np.array([*self.weights.values(), self.switch_cost])
 
         def assess(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-            likelihood, gradient, curvature = log_likelihood(parameters, features, tags)
-            shift = parameters - prior
-            curvature += firmness * np.eye(len(prior))
-            step = np.linalg.solve(curvature, gradient - firmness * shift)
-            return likelihood - firmness * shift @ shift / 2, step
-
-        best = prior
-        value, step = assess(best)
-        for _ in range(200):
-            if np.abs(step).max() < 1e-3:
+            (likelihood, gradient), shift = log_likelihood(parameters, lines), parameters - prior
+            return likelihood - firmness * shift @ shift / 2, gradient - firmness * shift
+
+        best, curvature = prior, firmness * np.eye(len(prior))
+        value, gradient = assess(best)
+        step = gradient / max(np.abs(gradient).max(), firmness)
+        for _ in range(300):
+            if np.abs(step).max() < 1e-4:
                 break
-            next_value, next_step = assess(best + step)
-            if next_value > value:
-                best, value, step = best + step, next_value, next_step
-            else:
-                step = step / 2
+            next_value, next_gradient = assess(best + step)
+            if next_value <= value:
+                step = step / 4
+                continue
+            seen, assumed = gradient - next_gradient, curvature @ step
+            curvature += np.outer(seen, seen) / (seen @ step)
+            curvature -= np.outer(assumed, assumed) / (assumed @ step)
+            best, value, gradient = best + step, next_value, next_gradient
+            step = np.linalg.solve(curvature, gradient)
         return LineCrf(dict(zip(self.weights, best[:-1].tolist())), float(best[-1]))
 
 
-def log_likelihood(
-    parameters: np.ndarray, features: np.ndarray, tags: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The conditional log-likelihood, its gradient, and its curvature were lines independent."""
-    weights, switch_cost = parameters[:-1], parameters[-1]
-    emissions = features @ weights
-    scores = np.stack([np.zeros_like(emissions), emissions], axis=-1)
+class TaggedLines(NamedTuple):
+    """The lines of whole documents, end to end: ``features`` as in :meth:`LineCrf.matrix`,
+    ``tags``, and the ``places`` of the lines within their documents, from 0."""
+
+    features: np.ndarray
+    tags: np.ndarray
+    places: np.ndarray
+
+
+def log_likelihood(parameters: np.ndarray, lines: TaggedLines) -> tuple[float, np.ndarray]:
+    """The conditional log-likelihood and its gradient, by the forward-backward algorithm.
+
+    All documents advance together, a line at a time, for as long as each lasts.
+    """
+    (features, tags, places), switch_cost = lines, parameters[-1]
+    emissions = features @ parameters[:-1]
+    scores = np.column_stack([np.zeros_like(emissions), emissions])
     forward, backward = scores.copy(), np.zeros_like(scores)
-    for line in range(1, tags.shape[1]):
-        before, after = forward[:, line - 1], backward[:, -line] + scores[:, -line]
-        forward[:, line] += np.logaddexp(before, before[:, ::-1] - switch_cost)
-        backward[:, -line - 1] = np.logaddexp(after, after[:, ::-1] - switch_cost)
-    total = np.logaddexp(*forward[:, -1].T)[:, None, None]
-
-    chance = np.exp(forward + backward - total)[..., 1].ravel()
-    ahead = (backward + scores)[:, 1:, ::-1]
-    switch_chance = np.exp(forward[:, :-1] + ahead - switch_cost - total).sum(axis=-1)
-    switches = np.count_nonzero(tags[:, 1:] != tags[:, :-1])
-    lines = features.reshape(-1, len(weights))
-
-    value = (emissions * tags).sum() - switch_cost * switches - total.sum()
-    gradient = np.append((tags.ravel() - chance) @ lines, switch_chance.sum() - switches)
-    curvature = np.zeros((len(parameters), len(parameters)))
-    curvature[:-1, :-1] = lines.T * (chance * (1 - chance)) @ lines
-    curvature[-1, -1] = (switch_chance * (1 - switch_chance)).sum()
-    return value, gradient, curvature
+    steps = np.split(np.argsort(places), np.cumsum(np.bincount(places)))[1:]
+    for current, later in zip(steps, reversed(steps)):
+        before, after = forward[current - 1], backward[later] + scores[later]
+        forward[current] += np.logaddexp(before, before[:, ::-1] - switch_cost)
+        backward[later - 1] = np.logaddexp(after, after[:, ::-1] - switch_cost)
+    total = np.logaddexp(*(forward + backward).T)[:, None]
+
+    chance = np.exp(forward + backward - total)[:, 1]
+    second = np.flatnonzero(places)
+    ahead = (backward + scores - total)[second, ::-1]
+    expected_switches = np.exp(forward[second - 1] + ahead - switch_cost).sum()
+    switches = np.count_nonzero(tags[second] != tags[second - 1])
+    value = emissions @ tags - switch_cost * switches - total[places == 0].sum()
+    return value, np.append((tags - chance) @ features, expected_switches - switches)

@@ -1,18 +1,19 @@
 """Judging documents: fixed rules first, then the share of content among their lines."""
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxonrisk.llm.core import arrays
 from taxonrisk.llm.core.corpus import Shielded, utf8
-from taxonrisk.llm.quality.crf import LineCrf
+from taxonrisk.llm.quality.crf import LineCrf, TaggedLines
 from taxonrisk.llm.quality.measures import measure
+from taxonrisk.runtime import Scratch, small_table
 
 # What is assumed before any label is seen: a plain sentence is content, and each of these signs
 # speaks against that.
@@ -41,8 +42,7 @@ _ASSESSMENT = ", ".join(
     [*(f"{name} long" for name in COUNTS), "content_chars long", "boilerplate_lines array<int>"]
 )
 
-_EXCERPT_LINES = 6
-_SEQUENCE_LINES = 16
+_SEQUENCE = "draw long, features array<double>, tags array<boolean>"
 
 
 def judge_quality(
@@ -99,42 +99,56 @@ def _assess(model: LineCrf, data: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts)
 
 
-def train_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 4000) -> LineCrf:
+def train_line_model(
+    docs: DataFrame, labels: DataFrame, max_documents: int = 4000, max_lines: int = 200_000
+) -> LineCrf:
     """Fit the line model to ``labels``: a ``doc_id`` and its ``quality``, 1 for good and 0 for bad.
 
-    It sees a few consecutive lines from each of at most ``max_documents`` labelled documents, which
-    are picked by hash. Lines of a bad document and stock notices count as boilerplate, others as
-    content. The excerpts are spliced into sequences, so that the model also meets changes of tag.
+    Each example is the whole sequence of one document's lines. At most ``max_documents`` labelled
+    documents are picked by hash, and in that order each is taken if it still fits in ``max_lines``.
 
-    Null labels are ignored, and of conflicting ones the bad one counts. With too few labelled lines
-    for one sequence, the result is ``UNTRAINED``.
+    Where ``labels`` has ``boilerplate_lines``, numbered as in :func:`judge_quality`, these are the
+    tags. Otherwise all lines of a bad document count as boilerplate, and of a good one the stock
+    notices and the lines that it repeats.
+
+    Null labels are ignored, and of conflicting ones the bad one counts. Repeated rows are one
+    example, and null or short texts none. Without any example, the result is ``UNTRAINED``.
     """
-    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("good"))
+    marked = F.col("boilerplate_lines") if "boilerplate_lines" in labels.columns else F.lit(None)
+    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(
+        F.min("quality").alias("good"), F.max(marked.cast("array<int>")).alias("marked")
+    )
     picked = known.orderBy(F.xxhash64("doc_id")).limit(max_documents)
     texts = docs.select("doc_id", utf8("text").alias("data")).join(F.broadcast(picked), "doc_id")
-    excerpts = texts.withColumn("draw", F.xxhash64("data", "doc_id")).mapInArrow(
-        partial(_excerpts, UNTRAINED), "draw long, features array<double>, tags array<boolean>"
-    )
-    sample = excerpts.orderBy("draw").limit(max_documents).collect()
-    tags = np.array([tag for excerpt in sample for tag in excerpt.tags], float)
-    features = np.array([value for excerpt in sample for value in excerpt.features])
-    shape = (len(tags) // _SEQUENCE_LINES, _SEQUENCE_LINES)
-    sequences = np.resize(features, (*shape, len(UNTRAINED.weights)))
-    return UNTRAINED.refit(sequences, np.resize(tags, shape))
-
-
-def _excerpts(model: LineCrf, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tagged lines from each text that is long enough for its label to be about its lines."""
+    with Scratch(docs.sparkSession) as scratch:
+        drawn = texts.withColumn("draw", F.xxhash64("data", "doc_id"))
+        sequences = scratch.store(drawn.mapInArrow(_sequences, _SEQUENCE).dropDuplicates(["draw"]))
+        sizes = sequences.select("draw", F.size("tags")).orderBy("draw").limit(max_documents)
+        taken, room = [], max_lines
+        for draw, n_lines in sizes.collect():
+            if n_lines <= room:
+                taken.append((draw,))
+                room -= n_lines
+        chosen = F.broadcast(small_table(docs.sparkSession, taken, "draw long"))
+        sample = sequences.join(chosen, "draw").toArrow().sort_by("draw")
+    features, tags = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "tags"))
+    _, places = arrays.unrolled(pc.list_value_length(sample["tags"]).to_numpy())
+    return UNTRAINED.refit(TaggedLines(features.reshape(-1, len(UNTRAINED.weights)), tags, places))
+
+
+def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tagged lines of each text that is long enough for its label to be about its lines."""
     for batch in arrays.in_portions(batches):
         found = measure(batch["data"].to_pylist())
-        features = model.matrix(found.features)
-        excerpts = []
-        for text in np.flatnonzero(found.counts["n_words"] >= MIN_WORDS):
-            draw, bad = batch["draw"][text].as_py(), batch["good"][text].as_py() == 0
-            first, end = found.line_offsets[text : text + 2].tolist()
-            start = first + draw % max(end - first - _EXCERPT_LINES + 1, 1)
-            lines = slice(start, min(start + _EXCERPT_LINES, end))
-            tags = found.features["notice"][lines] | bad
-            excerpts.append({"draw": draw, "features": features[lines].ravel(), "tags": tags})
-        if excerpts:
-            yield pa.RecordBatch.from_pylist(excerpts)
+        offsets, features = found.line_offsets, UNTRAINED.matrix(found.features)
+        bad = np.repeat(batch["good"].to_numpy() == 0, np.diff(offsets))
+        tags = bad | found.features["notice"] | found.features["duplicate"]
+        for marked, (start, end) in zip(batch["marked"].to_pylist(), pairwise(offsets)):
+            if marked is not None:
+                tags[start:end] = np.isin(found.line_numbers[start:end], marked)
+        sequences = {
+            "draw": batch["draw"],
+            "features": pa.ListArray.from_arrays(offsets * features.shape[1], features.ravel()),
+            "tags": pa.ListArray.from_arrays(offsets, tags),
+        }
+        yield pa.record_batch(sequences).filter(found.counts["n_words"] >= MIN_WORDS)

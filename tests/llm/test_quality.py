@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from taxonrisk.llm import queries
-from taxonrisk.llm.quality.crf import LineCrf, log_likelihood
+from taxonrisk.llm.quality.crf import LineCrf, TaggedLines, log_likelihood
 from taxonrisk.llm.quality.rules import COUNTS, UNTRAINED, judge_quality, train_line_model
 from taxonrisk.sources.tables import read_table
 from tests.llm import support
@@ -42,17 +42,20 @@ def test_viterbi_finds_the_best_of_all_taggings(emissions, switch_cost):
 
 def test_the_likelihood_and_its_gradient_equal_an_enumeration():
     rng = np.random.default_rng(8)
-    features, tags = rng.normal(size=(3, 5, 2)), rng.integers(2, size=(3, 5))
+    features, tags = rng.normal(size=(15, 2)), rng.integers(2, size=15)
+    places, starts = np.array([*range(5), 0, *range(7), 0, 1]), [5, 6, 13]
     at = rng.normal(size=3)
 
     def enumerated(parameters: np.ndarray) -> float:
         total = 0.0
-        for own, emissions in zip(tags, features @ parameters[:2]):
-            every = [path_score(t, emissions, parameters[2]) for t in product((0, 1), repeat=5)]
+        for own, lines in zip(np.split(tags, starts), np.split(features, starts)):
+            emissions = lines @ parameters[:2]
+            paths = product((0, 1), repeat=len(own))
+            every = [path_score(path, emissions, parameters[2]) for path in paths]
             total += path_score(own, emissions, parameters[2]) - np.logaddexp.reduce(every)
         return total
 
-    value, gradient, _ = log_likelihood(at, features, tags)
+    value, gradient = log_likelihood(at, TaggedLines(features, tags, places))
     slopes = [(enumerated(at + step) - enumerated(at - step)) / 2e-6 for step in np.eye(3) * 1e-6]
     assert value == pytest.approx(enumerated(at)) and gradient == pytest.approx(slopes, abs=1e-5)
 
@@ -85,6 +88,29 @@ def test_lines_are_tagged_in_context_and_their_share_decides():
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+def test_training_sees_each_document_whole_within_its_bounds(monkeypatch):
+    monkeypatch.setattr(LineCrf, "refit", lambda _, lines: lines)
+    rng, lengths = random.Random(11), [1, 2, 7, 40, 300]
+    texts = ["\n\n".join(support.prose(rng, 25) for _ in range(length)) for length in lengths]
+    docs = support.table([*enumerate(texts), (2, texts[2]), (5, None), (6, "too short")])
+    rows = [(i, int(i != 1), [0, 12] if i == 2 else None) for i in range(7)]
+    labels = frame("doc_id long, quality int, boilerplate_lines array<int>", rows)
+    lines = train_line_model(docs, labels)
+    assert sorted(lines.places) == sorted(place for n in lengths for place in range(n))
+    assert sorted(lines.places[lines.tags]) == [0, 0, 1, 6]
+    assert len(train_line_model(docs, labels, max_lines=100).places) == 50
+
+
+@pytest.mark.parametrize("switching", [0.05, 0.3])
+def test_the_switch_cost_is_learned_from_neighbouring_lines(switching):
+    rng = np.random.default_rng(12)
+    walks = [rng.random(rng.integers(1, 30)) < switching for _ in range(600)]
+    tags = np.concatenate([(i + np.cumsum(walk)) % 2 for i, walk in enumerate(walks)])
+    places = np.concatenate([np.arange(len(walk)) for walk in walks])
+    model = LineCrf({"bias": 0}, 1).refit(TaggedLines(np.ones((len(tags), 1)), tags, places))
+    assert model.switch_cost == pytest.approx(np.log(1 / switching - 1), abs=0.15)
+
+
 def test_empty_tables():
     nothing = support.table([])
     assert train_line_model(nothing, frame("doc_id long, quality int", [(1, None)])) == UNTRAINED
