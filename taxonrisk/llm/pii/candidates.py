@@ -15,6 +15,12 @@ SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 _CONTEXT_CHARS = 32
 
+# No pattern matches fewer than two characters, so a context holds at most so many other matches.
+_CONTEXT_MATCHES = _CONTEXT_CHARS // 2
+
+# What stands between two values of a list.
+_LIST_GAP = r"""["']?(?:\s?[,;/&]\s?(?:and |or )?| (?:and|or) |\s)["']?\z"""
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -89,6 +95,11 @@ _AT = r"(?: ?[\[(]at[\])] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
 _TITLE = r"\b(?:Mrs?|Ms|Dr|Prof)\.? "
 _NAME_LEAD = r"\b(?:[Nn]ame(?: is|:)|Dear|[Ss]igned by) "
+_MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}+\.?"
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+_NAME = r"\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?"
+_NAME_CUES = "my name is|names?|signed by"
+_BIRTH_CUES = "born|birth|birthday|dob"
 _SECRET_CUES = "password|passwd|pwd|secret|token|key|bearer|credentials?"
 # Prefixes by which public services mark their access keys.
 _SECRET_PREFIXES = r"(?:AKIA|ASIA|AIza|gh[pos]_|sk[-_]|xox[bp]-).{16,}"
@@ -122,7 +133,7 @@ GENERATORS = (
         "phone",
         hint=r"\d",
         pattern=(
-            r"(?<![\w+(])[+(]?\d{1,15}+(?:(?:\) ?| \(|[ ./-])\d{1,8}+){0,5}"
+            r"(?<![\w+])(?:\+|\((?=\d{1,5}\)))?\d{1,15}+(?:(?:\) ?| \(|[ ./-])\d{1,8}+){0,5}"
             r"(?<=[\d ()./-]{7})(?!\w)"
         ),
         typical=r"(?:1[ -])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}",
@@ -147,7 +158,14 @@ GENERATORS = (
         hint=r"\d",
         pattern=r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d?[./-]\d\d?[./-]\d{4})(?![\w/-])",
         typical=r"(?:19|20).*|.*(?:19|20)\d\d",
-        cues="born|birth|birthday|dob",
+        cues=_BIRTH_CUES,
+    ),
+    Generator(
+        "birth_date",
+        hint=r"\d",
+        pattern=rf"(?=[\dA-S])\b(?:{_DAY} (?:of )?{_MONTH}|{_MONTH} {_DAY}),? \d{{4}}(?!\w)",
+        typical=r".*(?:19|20)\d\d",
+        cues=_BIRTH_CUES,
     ),
     Generator(
         "address",
@@ -159,12 +177,16 @@ GENERATORS = (
     Generator(
         "name",
         hint=r"[DMP][ers]|ame(?: is|:)|igned by",
-        pattern=(
-            rf"(?=[A-Z])(?:{_TITLE}|(?<={_NAME_LEAD}))"
-            r"\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?"
-        ),
+        pattern=rf"(?=[A-Z])(?:{_TITLE}|(?<={_NAME_LEAD})){_NAME}",
         typical=rf"{_TITLE}.*",
-        cues="my name is|name|signed by",
+        cues=_NAME_CUES,
+    ),
+    Generator(
+        "name",
+        hint=r"ames?(?: is| are|:)|igned by",
+        pattern=rf"(?=\p{{Lu}})(?<=, | and | or |ames: |ames are )(?!{_TITLE}){_NAME}",
+        typical=rf"{_TITLE}.*",
+        cues=_NAME_CUES,
     ),
     Generator(
         "secret",
@@ -180,6 +202,21 @@ GENERATORS = (
         typical=_SECRET_PREFIXES,
         cues=_SECRET_CUES,
     ),
+    Generator(
+        "secret",
+        hint=r"\d",
+        pattern=r"""(?<![^\s"'])(?=[A-Za-z!#$*_]++\d)[\w!#$*]{6,}+(?![^\s"'.,;])""",
+        typical=_SECRET_PREFIXES,
+        cues=_SECRET_CUES,
+    ),
+    # The password within a URL, such as a connection string.
+    Generator(
+        "secret",
+        hint="@",
+        pattern=r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s/@]++(?=@)",
+        typical=r"[^<{$%*].*",
+        cues=_SECRET_CUES,
+    ),
 )
 
 KINDS = tuple(dict.fromkeys(finder.kind for finder in (*RULES, *GENERATORS)))
@@ -195,7 +232,8 @@ def propose(texts: DataFrame) -> DataFrame:
     """Every valid match of a rule, and every match of a generator, in the ``text`` of each ``row``.
 
     The result has ``kind``, ``start`` and ``end`` in code points, the matched ``value``, the text
-    ``before`` and ``after`` it, and the index of its ``generator``, which is null for rules.
+    ``before`` and ``after`` it, and the index of its ``generator``, which is null for rules. In a
+    list of values of one kind, however long, each has the text before the first as its ``lead``.
     """
     finders = (*RULES, *GENERATORS)
     hints = {hint: f"hint_{i}" for i, hint in enumerate({finder.hint: 0 for finder in finders})}
@@ -207,34 +245,56 @@ def propose(texts: DataFrame) -> DataFrame:
     end = F.sum("advance").over(Window.partitionBy("row", "finder").orderBy("ordinal"))
     placed = matches.withColumns({"start": end - F.length("value"), "end": end})
     verdicts = [F.when(F.col("finder") == i, r.valid(F.col("value"))) for i, r in enumerate(RULES)]
-    return placed.where(F.coalesce(*verdicts, F.lit(True))).select(
+    valid = placed.where(F.coalesce(*verdicts, F.lit(True))).select(
         "row",
         F.lit([finder.kind for finder in finders])[F.col("finder")].alias("kind"),
         F.when(F.col("finder") >= len(RULES), F.col("finder") - len(RULES)).alias("generator"),
         *("start", "end", "value", "before", "after"),
     )
+    return _with_lead(valid)
+
+
+def _with_lead(matches: DataFrame) -> DataFrame:
+    of_kind = Window.partitionBy("row", "kind").orderBy("start")
+    previous_end = F.max("end").over(of_kind.rangeBetween(Window.unboundedPreceding, -1))
+    gap = F.length(F.regexp_extract("before", _LIST_GAP, 0))
+    listed = matches.withColumn("follows", previous_end + gap >= F.col("start"))
+    opening = F.when(~F.col("follows").eqNullSafe(True), F.col("before"))
+    return listed.withColumn("lead", F.last(opening, True).over(of_kind)).drop("follows")
 
 
 def _matches(pattern: str) -> Column:
     """The leftmost matches in order. Each one's ``advance`` is its end less the previous end."""
 
-    def describe(gaps: Column, value: Column, i: Column) -> Column:
+    def describe(parts: Column, value: Column, i: Column) -> Column:
+        def edges(first: Column, count: Column, cut: Callable) -> Column:
+            """The start or end of the text in some parts, which are shortened before joining."""
+            pieces = F.transform(F.slice(parts, first, count), lambda part: cut(part, width))
+            return cut(F.array_join(pieces, ""), width)
+
+        n_before = F.least(2 * i + 1, reach)
         return F.struct(
             i.alias("ordinal"),
-            (F.length(gaps[i]) + F.length(value)).alias("advance"),
+            (F.length(parts[2 * i]) + F.length(value)).alias("advance"),
             value.alias("value"),
-            F.right(gaps[i], F.lit(_CONTEXT_CHARS)).alias("before"),
-            F.left(gaps[i + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+            edges(2 * i + 2 - n_before, n_before, F.right).alias("before"),
+            edges(2 * i + 3, reach, F.left).alias("after"),
+        )
+
+    def described(values: Column) -> Column:
+        gaps_and_values = F.zip_with(F.split("text", pattern), values, lambda a, b: F.array(a, b))
+        return let(
+            F.when(F.size(values) > 0, F.flatten(gaps_and_values)),
+            lambda parts: F.transform(values, lambda value, i: describe(parts, value, i)),
         )
 
-    values = F.regexp_extract_all("text", F.lit(pattern), 0)
-    gaps = F.split("text", pattern)
-    return let(gaps, lambda bound: F.transform(values, lambda value, i: describe(bound, value, i)))
+    width, reach = F.lit(_CONTEXT_CHARS), F.lit(2 * _CONTEXT_MATCHES + 1)
+    return let(F.regexp_extract_all("text", F.lit(pattern), 0), described)
 
 
 def features() -> dict[str, Column]:
     """What the model knows about a candidate from :func:`propose`, as numbers."""
-    value, before = F.col("value"), F.col("before")
+    value, lead = F.col("value"), F.col("lead")
 
     def by_generator(test: Callable[[Generator], Column]) -> Column:
         cases = (F.when(F.col("generator") == i, test(g)) for i, g in enumerate(GENERATORS))
@@ -242,7 +302,7 @@ def features() -> dict[str, Column]:
 
     def introduced_by(cues: str) -> Column:
         gap = r"[^\p{L}\d]"
-        return before.rlike(rf"(?i)(?<!\p{{L}})(?:{cues})(?:{gap}+\p{{L}}+){{0,2}}{gap}*$")
+        return lead.rlike(rf"(?i)(?<!\p{{L}})(?:{cues})(?:e?s)?(?:{gap}+\p{{L}}+){{0,2}}{gap}*$")
 
     described = {
         "generator": F.col("generator"),
@@ -254,7 +314,7 @@ def features() -> dict[str, Column]:
         "small_letters": F.length(_only("a-z", value)),
         "cued": by_generator(lambda generator: introduced_by(generator.cues)),
         "impersonal": introduced_by(_IMPERSONAL_CUES),
-        "assigned": before.rlike(r"""[=:] ?["']?$"""),
+        "assigned": lead.rlike(r"""[=:] ?["']?$"""),
         "measured": F.col("after").rlike(f"(?i)^ ?(?:{_UNITS})"),
     }
     return {f"feature_{name}": column.cast("double") for name, column in described.items()}

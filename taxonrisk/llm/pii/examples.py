@@ -2,12 +2,14 @@
 
 All values are drawn from the patterns below and belong to nobody. In a pattern, ``#`` stands for a
 digit, ``^`` for a capital, ``~`` for a small letter, ``%`` for a hex digit and ``*`` for any one.
+Longer runs of small letters vary in length, so that the trees cannot tell values by that.
 """
 
 import json
 import random
+import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,7 +69,10 @@ _FORMS = {
     "birth_date": _Forms(
         leads=["born on ", "DOB: ", "date of birth "],
         evident=[],
-        vague=["19##-0#-1#", "1#/0#/19##", "#.#.200#"],
+        vague=[
+            *("19##-0#-1#", "1#/0#/19##", "#.#.200#"),
+            *("1# June 19##", "Oct. 1#th, 200#", "# February 19##", "May #, 19##"),
+        ],
     ),
     "address": _Forms(
         leads=["lives at ", "address: ", "ship to "],
@@ -75,12 +80,12 @@ _FORMS = {
         vague=["## ^~~~~~ ^~~~~~~", "### ^~~~ ^~~~~"],
     ),
     "name": _Forms(
-        leads=["my name is ", "Name: ", "signed by "],
+        leads=["my name is ", "Name: ", "Names: ", "signed by "],
         evident=["Mr. ^~~~~~", "Dr ^~~~ ^~~~~~~", "Mrs. ^~~~~ ^~~~~"],
         vague=["^~~~ ^~~~~~", "^~~~~~"],
     ),
     "secret": _Forms(
-        leads=["password=", 'token = "', "api_key: ", "secret='", "password: "],
+        leads=["password=", 'token = "', "api_key: ", "secret='", "password: ", "the key is "],
         evident=["AKIA^^#^^^^#^^^#^^^^", "AKIA" + "^" * 16, "ghp_#" + "*" * 35, "sk-#" + "*" * 31],
         vague=["#" + "%" * 17, "#" + "%" * 39, "#" + "*" * 23, "^~~~~##!", "~~~~~~#", "*****#****"],
     ),
@@ -88,6 +93,7 @@ _FORMS = {
 
 _PLAIN_LEADS = ["", "and ", "see ", "it was ", "in the ", "note: ", "value=", "Dear "]
 _IMPERSONAL_LEADS = ["order ", "invoice no. ", "ISBN ", "version ", "commit ", "part number "]
+_SEPARATORS = [", ", " and ", " or ", "; "]
 _ENDINGS = ["", ".", ", and so on", " for now", "\n", " is all"]
 
 # Values that generators propose but that are never personal.
@@ -97,6 +103,46 @@ _DECOYS = [
     *("password: required", "key: ~~~~~~~", "token = ^~~~~~~", "https://~~~~.org/~~~~/##/~~~~~~~"),
 ]
 
+# Values within a longer word, as the text before them, the value, its kind and the text after it.
+_EMBEDDED = [
+    ("~~~~~://~~~~:", "~~~**#", "secret", "@~~~~~:####/~~~"),
+    ("redis://:", "~~~~~~~~~", "secret", "@~~~~~"),
+    ("~~~~~://~~~~:", "<password>", None, "@~~~~/~~"),
+]
+
+# Whole sentences for calibration, worded unlike the ones drawn above and just as made up. Personal
+# data is marked as {kind:value}.
+_CALIBRATION = """
+    If the shop is closed, dial {phone:5550100231} or {phone:555-0147} and leave a message.
+    The clinic moved, and its new fax is {phone:(202) 555-0175}.
+    Parcel 5550100231 left the depot, and ticket 202-555-0175 was closed.
+    Her passport, {national_id:X00000123}, expired in the spring.
+    The form lists {national_id:000-11-2222} for the elder brother.
+    The census counted 412000000 people and 381500000 head of cattle.
+    Rent goes to the joint account {bank_account:00001234} on the first.
+    Please wire it to {bank_account:XX00 0000 1111 2222 3333 44} by Friday.
+    The archive grew to 73400320 bytes after build 20240117.
+    The twins were born {birth_date:2 May 1999} in a snowstorm.
+    His birthday is {birth_date:04/11/1972}, so plan ahead.
+    The bridge opened on 2 May 1999 and was repaired on 04/11/2012.
+    We used to live at {address:14 Imaginary Crescent} before the flood.
+    Leave the keys at {address:908 Madeup Road} with the neighbour.
+    She finished 12 Easy Lessons in a week.
+    The lease was signed by {name:Ada Nobody} and {name:Ben Noone}.
+    Ask {name:Prof. Example} about the deadline.
+    Dear Reader, this chapter is short.
+    Charge my amex, {card:0000-111111-22222}, for the rest.
+    The serial 0000-1111-2222-3334 is printed under the lid.
+    For the newsletter, contact {email:nobody at example.org} instead.
+    Send drafts to {email:no.one (at) example (dot) com} only.
+    The recipe is online at example.org for free.
+    Requests came from {ip:2001:db8:0:1::5} all night.
+    The train leaves at 10:45:30 sharp.
+    The old password was {secret:madeup99}, so change it.
+    Connect with mysql://shop:{secret:notreal}@db1:3306/orders from the office.
+    Both model3000 and utf16le are supported, as of checksum 00ff00ff00ff00ff00ff.
+"""
+
 
 def _sentence_patterns(chance: random.Random) -> Iterator[tuple[str, str, str | None]]:
     """Leads and values, each with the kind of personal data that the value is there, if any."""
@@ -112,15 +158,40 @@ def _sentence_patterns(chance: random.Random) -> Iterator[tuple[str, str, str |
 
 
 def invented_examples(spark: SparkSession, variations: int = 30, seed: int = 0) -> DataFrame:
-    """``text`` and its ``spans`` of ``kind``, ``start`` and ``end``, about 170 per variation."""
+    """About 180 :func:`annotated` sentences per variation. Some have a list of values."""
     chance = random.Random(seed)
-    examples = []
+
+    def drawn(pattern: str, kind: str | None = None) -> str:
+        varied = re.sub("~{3,}", lambda run: "~" * chance.randint(2, len(run[0]) + 2), pattern)
+        value = "".join(chance.choice(_ALPHABETS.get(mark, mark)) for mark in varied)
+        return f"{{{kind}:{value}}}" if kind else value
+
+    sentences = []
     for _ in range(variations):
         for lead, pattern, kind in _sentence_patterns(chance):
-            value = "".join(chance.choice(_ALPHABETS.get(mark, mark)) for mark in pattern)
             quote = lead[-1] if lead.endswith(("'", '"')) else ""
-            span = {"kind": kind, "start": len(lead), "end": len(lead) + len(value)}
-            text = lead + value + quote + chance.choice(_ENDINGS)
-            examples.append({"text": text, "spans": [span] if kind else []})
+            values = [drawn(pattern, kind) for _ in range(chance.choice([1, 1, 1, 2, 3]))]
+            listed = f"{quote}{chance.choice(_SEPARATORS)}{quote}".join(values)
+            sentences.append(lead + listed + quote + chance.choice(_ENDINGS))
+        for before, pattern, kind, after in _EMBEDDED:
+            sentences.append(drawn(before) + drawn(pattern, kind) + drawn(after))
+    return annotated(spark, sentences)
+
+
+def calibration_examples(spark: SparkSession) -> DataFrame:
+    """Hand-written :func:`annotated` sentences, which :func:`invented_examples` cannot make."""
+    return annotated(spark, map(str.strip, _CALIBRATION.strip().splitlines()))
+
+
+def annotated(spark: SparkSession, sentences: Iterable[str]) -> DataFrame:
+    """``text`` and its ``spans``, from sentences in which each span reads ``{kind:value}``."""
+    examples = []
+    for sentence in sentences:
+        text, *marked = re.split(r"\{([a-z_]+):(.*?)\}", sentence)
+        spans = []
+        for kind, value, rest in zip(marked[::3], marked[1::3], marked[2::3]):
+            spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
+            text += value + rest
+        examples.append({"text": text, "spans": spans})
     table = F.from_json(F.lit(json.dumps(examples)), f"array<struct<text: string, spans: {SPANS}>>")
     return spark.range(1, numPartitions=1).select(F.inline(table))

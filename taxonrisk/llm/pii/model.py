@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from taxonrisk.domain import InputError
 from taxonrisk.llm.core.corpus import in_few_tasks
 from taxonrisk.llm.pii.candidates import KINDS, features, propose
+from taxonrisk.operators.schema import stack
 from taxonrisk.runtime import Scratch
 
 # Calibration counts the held-out candidates in bins of this width on the scale of the margin.
@@ -45,17 +46,33 @@ class SpanModel:
 
 
 def train_span_model(
-    examples: DataFrame, min_probability: float = 0.5, trees: int = 15, depth: int = 5
+    examples: DataFrame,
+    calibration: DataFrame | None = None,
+    min_probability: float = 0.5,
+    trees: int = 15,
+    depth: int = 5,
 ) -> SpanModel:
     """Fit to ``examples``: a ``text`` and its true ``spans``, of ``kind``, ``start`` and ``end``.
 
-    A candidate is right if it shares four fifths of its extent with a true span of its kind. Trees
-    are grown on two thirds of the texts. On the rest, each kind's threshold is put where the
-    isotonic estimate of a candidate's chance of being right reaches ``min_probability``.
+    A candidate is right if it shares four fifths of its extent with a true span of its kind. On the
+    ``calibration`` examples, which the trees never see, each kind's threshold is put where the
+    isotonic estimate of a candidate's chance of being right reaches ``min_probability``. They
+    should be written apart from the others; without them, a third of ``examples`` is set aside.
+
+    A null or empty text has no candidates and teaches nothing. Null ``spans`` count as none, and a
+    repeated row counts again. If no example has a candidate, that is an ``InputError``. A kind that
+    calibration never meets is accepted from a margin of 0.
     """
+    if calibration is None:
+        held_out = F.pmod(F.xxhash64("text"), 3) == 0
+        examples, calibration = examples.where(~held_out), examples.where(held_out)
+    both = stack(
+        table.select("text", "spans", F.lit(apart).alias("held_out"))
+        for table, apart in ((examples, False), (calibration, True))
+    )
     boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0)
     with Scratch(examples.sparkSession) as scratch:
-        labelled = _labelled_candidates(examples, scratch)
+        labelled = _labelled_candidates(both, scratch)
         vector = array_to_vector(F.array(*features().values())).alias("features")
         training = scratch.store(labelled.where("NOT held_out").select("label", vector))
         if training.isEmpty():
@@ -76,8 +93,7 @@ def _labelled_candidates(examples: DataFrame, scratch: Scratch) -> DataFrame:
         return (truth["kind"] == F.col("kind")) & (5 * shared >= 4 * extent)
 
     row = F.monotonically_increasing_id().alias("row")
-    held_out = (F.pmod(F.xxhash64("text"), 3) == 0).alias("held_out")
-    numbered = scratch.store(examples.select(row, "text", "spans", held_out))
+    numbered = scratch.store(examples.select(row, "*"))
     candidates = propose(numbered).where("generator IS NOT NULL").join(numbered.drop("text"), "row")
     label = F.when(F.exists("spans", is_found), 1.0).otherwise(0.0)
     return in_few_tasks(scratch.store(candidates.withColumn("label", label)))

@@ -22,7 +22,7 @@ from taxonrisk.llm.dedup.phrases import remove_repeated_phrases
 from taxonrisk.llm.divergence.audit import audit_sources
 from taxonrisk.llm.mixing import cycled_weights, plan_mix, with_word_size
 from taxonrisk.llm.pii.candidates import RULES
-from taxonrisk.llm.pii.examples import invented_examples
+from taxonrisk.llm.pii.examples import calibration_examples, invented_examples
 from taxonrisk.llm.pii.model import train_span_model
 from taxonrisk.llm.pii.redaction import find_personal_data
 from taxonrisk.llm.quality.rules import COUNTS, judge_quality, train_line_model
@@ -126,12 +126,13 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("long")
 
     by_rule = F.filter("pii_spans", lambda span: span["by_rule"])
-    model = train_span_model(invented_examples(spark))
+    model = train_span_model(invented_examples(spark), calibration_examples(spark))
     return find_personal_data(_texts(spark, sf_dir), model).select(
         "doc_id",
         *(count(rule.kind).alias(f"n_{rule.kind}") for rule in RULES),
         F.sha2(listed(by_rule), 256).alias("base_sha256"),
         listed(F.col("pii_spans")).alias("spans"),
+        F.size("pii_spans").cast("long").alias("n_spans"),
     )
 
 
