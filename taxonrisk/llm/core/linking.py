@@ -5,10 +5,13 @@ tests are needless, because a pair that is already connected can add nothing:
 
 1. Each member of a bucket is tested against one pivot, which then leaves the bucket. For a group
    of near copies this costs a few tests per copy and connects nearly all of them.
-2. While many untested pairs are left, that is repeated with new pivots, as long as it halves them.
-   If many are left even then, the items of crowded buckets are dealt into finer ones, if any.
-3. Whatever is still outside the largest group of its bucket is then screened against the members
-   of the other groups there. Large buckets are cut into tiles, so that many tasks share them.
+2. Each bucket is contracted to cells, one per connected group, and is closed once it has only one.
+   While many untested pairs are left, a delegate of each cell is tested against a new pivot, as
+   long as that halves them.
+3. Only the buckets that are open even then get their members back. If they are crowded, their items
+   are dealt into finer ones, if any. Whatever is outside the largest group of its bucket is
+   screened against the other groups there. Large buckets are cut into tiles, so that many tasks
+   share them.
 """
 
 import math
@@ -16,19 +19,25 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxonrisk.llm.core.components import between_groups, connected_components, regroup
-from taxonrisk.operators.joins import lookup, probably_in
+from taxonrisk.operators.joins import find_salt, lookup, probably_in
 from taxonrisk.operators.schema import stack
 from taxonrisk.runtime import Scratch
 
 # So many untested pairs per bucket member count as few. This bears on the cost, not on the groups.
 PAIRS_PER_MEMBER = 8
 
+# A pair that shares several buckets of more members than this is proposed by only one of them.
+FEW_MEMBERS = 16
+
 TILE_MEMBERS = 512
-_TILE = ["bucket", "strays_tile", "size_tile"]
+_TILE = ["bucket", "part", "strays_tile", "size_tile"]
+
+# A cell remembers one of its members, drawn at random, for each round that it may be tested in.
+_DELEGATES = ["node", *(f"node_{draw}" for draw in range(1, 5))]
 
 
 @dataclass(frozen=True)
@@ -38,8 +47,8 @@ class Similarity:
     ``plausible`` screens two sketches cheaply. For the pairs that pass, ``content`` turns a stored
     table of their items into ``node`` and ``content``, and ``confirmed`` decides on two contents.
 
-    ``refine`` deals a stored table of items anew, as ``bucket``, ``node``, ``extent`` and
-    ``reach``. Any two that are linked must share a bucket in which the extent of each is within
+    ``refine`` deals a stored table of items anew, as ``bucket``, ``node``, ``group``, ``extent``
+    and ``reach``. Any two that are linked must share a bucket in which the extent of each is within
     the reach of the other.
     """
 
@@ -57,81 +66,137 @@ def with_leader(
     ``items`` is a stored table with a unique ``node``, a ``sketch`` and any sortable ``first``.
     ``buckets`` gives the array of an item's bucket keys.
     """
-    members = items.select("node", F.explode(buckets).alias("bucket"))
-    groups = _groups(_with_company(members, scratch), items, similarity, scratch)
-    linked = items.select("node", "first").join(groups, "node")
-    leaders = linked.groupBy("group").agg(F.min("first").alias("leader"))
-    led = items.join(lookup(groups, leaders, "group").drop("group"), "node", "left")
-    return led.withColumn("leader", F.coalesce("leader", "first"))
+    members = items.select("node", F.explode(buckets).alias("bucket"), F.lit(True).alias("host"))
+    found = leaders(with_company(members, scratch), items, similarity, scratch)
+    return items.join(found, "node", "left").withColumn("leader", F.coalesce("leader", "first"))
 
 
-def _with_company(members: DataFrame, scratch: Scratch) -> DataFrame:
-    shared = scratch.store(members.groupBy("bucket").count().where("count > 1").select("bucket"))
+def with_company(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store the ``members`` of the buckets that have a ``host`` and somebody else."""
+    buckets = members.groupBy("bucket").agg(((F.count("*") > 1) & F.bool_or("host")).alias("busy"))
+    shared = scratch.store(buckets.where("busy").select("bucket"))
     return scratch.store(probably_in(members, shared, "bucket").join(shared, "bucket", "left_semi"))
 
 
-def _groups(
+def leaders(
     members: DataFrame, items: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    sketches = items.select("node", "sketch")
-    groups = members.selectExpr("node", "node AS group").limit(0)
-
-    def after_testing(proposed: DataFrame) -> DataFrame:
-        pairs = scratch.store(proposed)
-        if pairs.isEmpty():
-            return groups
-        return _merged(groups, _confirmed(pairs, items, similarity, scratch), scratch)
-
-    members, pairs_before = members.withColumn("group", F.col("node")), math.inf
-    for attempt in count():
-        buckets = scratch.store(_mixed_buckets(members, seed=attempt))
-        n_members, n_pairs = buckets.selectExpr("sum(size)", "sum(double(size) * strays)").first()
-        if not n_members:
-            return groups
-        members = scratch.store(members.join(buckets, "bucket"))
-        many_left = n_pairs > PAIRS_PER_MEMBER * n_members
-        if attempt > 0 and not (many_left and 2 * n_pairs <= pairs_before):
-            break
-        groups = after_testing(_pivot_pairs(members, sketches, similarity.plausible))
-        untested = members.where("node != pivot AND size > 2").select("bucket", "node")
-        members, pairs_before = _with_groups(untested, groups), n_pairs
-
-    screened = []
-    if many_left and similarity.refine:
-        crowd = _items_in(members.where(F.col("strays") > PAIRS_PER_MEMBER), items, scratch)
-        finer = scratch.store(_with_groups(similarity.refine(crowd), groups))
-        mixed = scratch.store(lookup(finer, _mixed_buckets(finer, seed=0), "bucket", "inner"))
-        screened = [_stray_pairs(*_within_reach(mixed, scratch), sketches, similarity.plausible)]
-        with_outsiders = members.join(crowd, "node", "left_anti").select("bucket").distinct()
-        members = members.join(with_outsiders, "bucket", "left_semi")
-    pairs = _stray_pairs(members.where("group != main"), members, sketches, similarity.plausible)
-    return after_testing(stack([pairs, *screened]))
-
-
-def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add each member's ``group``. A node is looked up once, however many buckets it is in."""
-    entries = F.collect_list(F.struct(*members.drop("node").columns)).alias("entries")
-    nodes = members.groupBy("node").agg(entries).withColumn("group", F.col("node"))
-    return regroup(nodes, "group", groups).select("node", "group", F.inline("entries"))
-
-
-def _items_in(rows: DataFrame, items: DataFrame, scratch: Scratch) -> DataFrame:
-    nodes = rows.select("node").distinct()
-    return scratch.store(items.select("node", "first").join(nodes, "node", "left_semi"))
-
-
-def _mixed_buckets(members: DataFrame, seed: int) -> DataFrame:
-    """The buckets that hold several groups. ``strays`` counts members outside the ``main`` one."""
-    rank = F.xxhash64("node", F.lit(seed))
-    cells = members.groupBy("bucket", "group").agg(
-        F.count("*").alias("n"), F.min_by("node", rank).alias("node")
+    """``node`` and ``leader`` of the ``items`` that are linked with any other.
+
+    ``members`` is a stored table of distinct ``bucket`` and ``node``. Items that are linked must
+    share a bucket in which at least one of them is a ``host``; other pairs need not be tested.
+    """
+    groups = _Search(members, items, similarity, scratch).run()
+    linked = items.select("node", "first").join(groups, "node")
+    least = linked.groupBy("group").agg(F.min("first").alias("leader"))
+    return lookup(groups, least, "group", salt=find_salt(groups, "group", ["node"])).drop("group")
+
+
+class _Search:
+    """The three steps above. ``groups`` has the ``node`` and ``group`` of all that is linked."""
+
+    def __init__(
+        self, members: DataFrame, items: DataFrame, similarity: Similarity, scratch: Scratch
+    ):
+        self.members, self.items = members, items
+        self.similarity, self.scratch = similarity, scratch
+        self.sketches = items.select("node", "sketch")
+        self.salt = find_salt(members, "bucket", by=["node"])
+        self.groups = members.selectExpr("node", "node AS group").limit(0)
+
+    def run(self) -> DataFrame:
+        untested = self._test_against_pivots()
+        cells = untested.selectExpr(
+            *("bucket", "node AS group", "1 AS n", "int(host) AS n_hosts"),
+            *(f"node AS {delegate}" for delegate in _DELEGATES),
+        )
+        pairs_before = math.inf
+        for draw in count():
+            cells = self.scratch.store(_contracted(cells, self.groups))
+            delegate = _DELEGATES[draw % len(_DELEGATES)]
+            buckets = self.scratch.store(_open_buckets(cells, delegate))
+            size, pairs = buckets.selectExpr("sum(size)", "sum(double(hosts) * strays)").first()
+            if not size:
+                return self.groups
+            many_left = pairs > PAIRS_PER_MEMBER * size
+            if not many_left or 2 * pairs > pairs_before or draw == len(_DELEGATES):
+                break
+            cells, pairs_before = self._in_buckets(cells, buckets), pairs
+            apart = cells.where("group != pivot_group")
+            self._test(self._screened(apart.select(delegate, "pivot")))
+        self._test_strays(self._in_buckets(untested, buckets), many_left)
+        return self.groups
+
+    def _in_buckets(self, rows: DataFrame, buckets: DataFrame) -> DataFrame:
+        """Store ``rows`` with the facts of their ``buckets``. A hot one is joined in shares."""
+        ways = self.salt.ways_of(F.xxhash64("bucket")) if self.salt else F.lit(1)
+        dealt = rows.withColumn("share", F.pmod(F.xxhash64("node"), ways).cast("int"))
+        copied = buckets.withColumn("share", F.explode(F.sequence(F.lit(0), ways - 1)))
+        return self.scratch.store(dealt.join(copied, ["bucket", "share"]).drop("share"))
+
+    def _with_groups(self, rows: DataFrame) -> DataFrame:
+        alone = rows.withColumn("group", F.col("node"))
+        return self.scratch.store(regroup(alone, "group", self.groups))
+
+    def _screened(self, pairs: DataFrame) -> DataFrame:
+        sketched = _with_both(pairs.toDF("a", "b").distinct(), self.sketches)
+        return sketched.where(self.similarity.plausible(F.col("of_a"), F.col("of_b")))
+
+    def _test(self, proposed: DataFrame) -> None:
+        pairs = self.scratch.store(proposed.select("a", "b"))
+        if not pairs.isEmpty():
+            links = _confirmed(pairs, self.items, self.similarity, self.scratch)
+            self.groups = _merged(self.groups, links, self.scratch)
+
+    def _test_against_pivots(self) -> DataFrame:
+        """Test all members against a host of their bucket, and return those with pairs left."""
+        pivots = self.members.groupBy("bucket").agg(
+            F.min_by("node", F.when(F.col("host"), F.xxhash64("node"))).alias("pivot"),
+            ((F.count("*") > 2) & (F.count_if("host") > 1)).alias("has_more"),
+        )
+        others = self._in_buckets(self.members, pivots).where("node != pivot")
+        self._test(self._screened(others.select("node", "pivot")))
+        return others.where("has_more").select("bucket", "node", "host")
+
+    def _test_strays(self, members: DataFrame, many_left: bool) -> None:
+        meetings = []
+        if many_left and self.similarity.refine:
+            crowded = members.where(F.col("strays") > PAIRS_PER_MEMBER)
+            crowd = self._with_groups(_items_in(crowded, self.items))
+            meetings.append(_within_reach(self.similarity.refine(crowd), self.scratch))
+            with_outsiders = members.join(crowd, "node", "left_anti").select("bucket").distinct()
+            members = members.join(with_outsiders, "bucket", "left_semi")
+        meetings.append(_by_role(self._with_groups(members)))
+        strays, others = map(stack, zip(*meetings))
+        self._test(_stray_pairs(strays, others, self.sketches, self.similarity.plausible))
+
+
+def _items_in(rows: DataFrame, items: DataFrame) -> DataFrame:
+    return items.select("node", "first").join(rows.select("node").distinct(), "node", "left_semi")
+
+
+def _drawn(value: str, delegate: str) -> Column:
+    """The ``value`` of one row, drawn alike in all buckets, so that they propose the same pairs."""
+    return F.min_by(value, F.xxhash64(delegate, F.lit(_DELEGATES.index(delegate))))
+
+
+def _contracted(cells: DataFrame, groups: DataFrame) -> DataFrame:
+    """One cell per bucket and group, with its ``n`` members, ``n_hosts`` and delegates."""
+    return regroup(cells, "group", groups).groupBy("bucket", "group").agg(
+        *(F.sum(name).alias(name) for name in ("n", "n_hosts")),
+        *(_drawn(delegate, delegate).alias(delegate) for delegate in _DELEGATES),
     )
+
+
+def _open_buckets(cells: DataFrame, delegate: str) -> DataFrame:
+    """The buckets that hold several groups. ``strays`` counts members outside the ``main`` one."""
     buckets = cells.groupBy("bucket").agg(
         F.sum("n").alias("size"),
+        F.sum("n_hosts").alias("hosts"),
         (F.sum("n") - F.max("n")).alias("strays"),
         F.max_by("group", "n").alias("main"),
-        F.min_by("node", rank).alias("pivot"),
-        F.min_by("group", rank).alias("pivot_group"),
+        _drawn(delegate, delegate).alias("pivot"),
+        _drawn("group", delegate).alias("pivot_group"),
     )
     return buckets.where("strays > 0")
 
@@ -141,53 +206,74 @@ def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
     return pairs.join(values.toDF("a", "of_a"), "a").join(values.toDF("b", "of_b"), "b")
 
 
-def _pivot_pairs(members: DataFrame, sketches: DataFrame, plausible: Callable) -> DataFrame:
-    pairs = members.where("group != pivot_group").selectExpr("node AS a", "pivot AS b").distinct()
-    screened = _with_both(pairs, sketches).where(plausible(F.col("of_a"), F.col("of_b")))
-    return screened.select("a", "b")
+def _by_role(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split each bucket in two parts, and give the strays of each and the members that they meet.
 
-
-def _within_reach(members: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    In part 0 all strays meet all hosts, and in part 1 the stray hosts meet the main group's guests.
+    """
+    is_stray, is_host = F.col("group") != F.col("main"), F.col("host")
+    sizes = {
+        "size": F.expr("IF(part = 0, hosts, size - strays)"),
+        "strays": F.expr("IF(part = 0, strays, least(strays, hosts))"),
+        "meeting": F.when(F.col("size") > FEW_MEMBERS, F.xxhash64("bucket", "part")),
+    }
+    parts = F.sequence(F.lit(0), (is_host & (F.col("hosts") < F.col("size"))).cast("int"))
+    strays = members.where(is_stray).withColumn("part", F.explode(parts))
+    others = members.where(is_host | ~is_stray).withColumn("part", (~is_host).cast("int"))
+    return strays.withColumns(sizes), others.withColumns(sizes)
+
+
+def _within_reach(finer: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Split each bucket by extent: the strays that can reach each part, and the part's members."""
-    strays = members.where("group != main").drop("extent", "size", "strays")
-    supply = members.groupBy("bucket", "extent").agg(F.count("*").alias("size"))
+    finer = scratch.store(finer.withColumnRenamed("extent", "part").withColumn("host", F.lit(True)))
+    cells = finer.groupBy("bucket", "group").count().groupBy("bucket")
+    mixed = cells.agg(F.max_by("group", "count").alias("main"), F.count("*").alias("n_groups"))
+    members = scratch.store(lookup(finer, mixed.where("n_groups > 1"), "bucket", "inner"))
+    strays = members.where("group != main").drop("part")
+    supply = members.groupBy("bucket", "part").agg(F.count("*").alias("size"))
     demand = strays.groupBy("bucket", "reach").count().join(supply, "bucket")
-    reached = demand.where("extent <= reach").groupBy("bucket", "extent", "size")
+    reached = demand.where("part <= reach").groupBy("bucket", "part", "size")
     parts = scratch.store(reached.agg(F.sum("count").alias("strays")))
-    visitors = strays.join(parts, "bucket").where("extent <= reach")
-    hosts = members.drop("size", "strays").join(parts, ["bucket", "extent"])
-    part = F.struct("bucket", "extent")
-    return visitors.withColumn("bucket", part), hosts.withColumn("bucket", part)
+    visitors = strays.join(parts, "bucket").where("part <= reach")
+    return visitors, members.join(parts, ["bucket", "part"])
 
 
 def _stray_pairs(
-    strays: DataFrame, hosts: DataFrame, sketches: DataFrame, plausible: Callable
+    strays: DataFrame, others: DataFrame, sketches: DataFrame, plausible: Callable
 ) -> DataFrame:
-    """Plausible pairs of a stray and a member of another group in the same bucket."""
+    """Plausible pairs of a stray and a member of another group in the same part of a bucket."""
 
     def tiles(members_column: str) -> Column:
         return F.ceil(F.col(members_column) / TILE_MEMBERS)
 
     def side(rows: DataFrame, end: str, own: str, other: str) -> DataFrame:
+        meetings = F.collect_list("meeting").over(Window.partitionBy("node"))
         return rows.join(sketches, "node").select(
             "bucket",
+            "part",
             F.pmod(F.xxhash64("node"), tiles(own)).alias(f"{own}_tile"),
             F.explode(F.sequence(F.lit(0), tiles(other) - 1)).alias(f"{other}_tile"),
             F.col("node").alias(end),
             F.col("sketch").alias(f"of_{end}"),
-            F.nullif("group", "main").alias(f"stray_group_{end}"),
+            F.col("group").alias(f"group_{end}"),
+            F.expr("host AND group != main").alias(f"two_sided_{end}"),
+            F.col("meeting").alias(f"meeting_{end}"),
+            F.when(F.isnotnull("meeting"), meetings).alias(f"meetings_{end}"),
         )
 
     visitors = side(strays, "a", own="strays", other="size")
-    met = visitors.join(side(hosts, "b", own="size", other="strays"), _TILE)
-    apart = met.where("stray_group_b IS NULL OR stray_group_a < stray_group_b")
-    return apart.where(plausible(F.col("of_a"), F.col("of_b"))).select("a", "b").distinct()
+    met = visitors.join(side(others, "b", own="size", other="strays"), _TILE)
+    once = met.where("IF(two_sided_a AND two_sided_b, group_a < group_b, group_a != group_b)")
+    first_meeting = F.expr("meeting_a <=> array_min(array_intersect(meetings_a, meetings_b))")
+    passed = once.where(F.when(plausible(F.col("of_a"), F.col("of_b")), first_meeting))
+    return passed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _confirmed(
     pairs: DataFrame, items: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    wanted = _items_in(pairs.select(F.explode(F.array("a", "b")).alias("node")), items, scratch)
+    ends = stack(pairs.select(F.col(end).alias("node")) for end in "ab")
+    wanted = scratch.store(_items_in(ends, items))
     contents = scratch.store(similarity.content(wanted).select("node", "content"))
     agreeing = _with_both(pairs, contents).where(similarity.confirmed(F.col("of_a"), F.col("of_b")))
     return agreeing.select("a", "b")

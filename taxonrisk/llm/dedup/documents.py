@@ -32,7 +32,7 @@ from taxonrisk.runtime import Scratch, materialize
 _SIGNATURE = (
     "row long, doc_id long, digest binary, n_shingles long, bands array<long>, sketch array<long>"
 )
-_SHINGLE = "bucket long, node long, extent long"
+_SHINGLE = "bucket long, node long, group long, extent long"
 
 # A pair at the threshold passes the sketch test unless it is this many standard deviations off.
 _SKETCH_TOLERANCE = 5
@@ -178,14 +178,14 @@ def _by_rarest_shingles(
     With every set in order of rarity, two sets can share only what lies from their first common
     shingle onwards. That bounds the size of any partner that a set first meets at a given shingle.
     """
-    rows = fetch(variants.select("node", "first.row"), texts)
+    rows = fetch(variants.select("node", "group", "first.row"), texts)
     shingles = scratch.store(rows.mapInArrow(partial(_list_shingles, minhash), _SHINGLE))
     counts = shingles.groupBy("bucket").count()
     shared = lookup(shingles, counts.where("count > 1"), "bucket", "inner")
     onwards = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
     share, whole = threshold.as_integer_ratio()
     reach = F.floor(onwards.cast("long") * (share + whole) / share) - F.col("extent")
-    placed = shared.select("bucket", "node", "extent", reach.alias("reach"))
+    placed = shared.select("bucket", "node", "group", "extent", reach.alias("reach"))
     return placed.where(whole * F.col("reach") >= share * F.col("extent"))
 
 
@@ -193,9 +193,9 @@ def _list_shingles(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Itera
     for batch in arrays.in_portions(batches):
         sets = minhash.shingles(batch["data"].to_pylist())
         sizes = [len(shingles) for shingles in sets]
-        nodes, extents = np.repeat([batch["node"], sizes], sizes, axis=1)
-        columns = [np.concatenate(sets).view(np.int64), nodes, extents]
-        yield pa.record_batch(columns, ["bucket", "node", "extent"])
+        owners = np.repeat([batch["node"], batch["group"], sizes], sizes, axis=1)
+        columns = [np.concatenate(sets).view(np.int64), *owners]
+        yield pa.record_batch(columns, ["bucket", "node", "group", "extent"])
 
 
 def _exact_test(shingle_words: int, threshold: Fraction):

@@ -97,3 +97,40 @@ def test_a_large_group_costs_about_one_test_per_member(spark, monkeypatch):
     tested = count_tested_pairs(monkeypatch)
     leaders = led_by(spark, [(i, 0, [1, 2, 3]) for i in range(20_000)], lambda a, b: a == b)
     assert set(leaders.values()) == {0} and sum(tested) < 20_000
+
+
+def test_connected_members_are_one_row_per_bucket_in_every_later_round(spark, monkeypatch):
+    summarise, cells = linking._open_buckets, []
+
+    def counting(stored, delegate):
+        cells.append(stored.count())
+        return summarise(stored, delegate)
+
+    monkeypatch.setattr(linking, "_open_buckets", counting)
+    sketches = [0] * 6000 + [100] * 300 + list(range(200, 400, 10))
+    items = [(i, sketch, [1, 2, 3, 4]) for i, sketch in enumerate(sketches)]
+    leaders = led_by(spark, items, lambda a, b: a == b)
+    assert leaders == {i: sketches.index(sketch) for i, sketch in enumerate(sketches)}
+    assert len(cells) > 1 and max(cells) <= 4 * 321
+
+
+def test_guests_are_tested_against_every_host_of_their_bucket(spark, monkeypatch):
+    monkeypatch.setattr(linking, "TILE_MEMBERS", 8)
+    rng = random.Random(6)
+    items = [(i, rng.randrange(300), rng.randrange(3), i % 4 == 0) for i in range(300)]
+    links = [
+        (a[0], b[0])
+        for a, b in combinations(items, 2)
+        if abs(a[1] - b[1]) <= 6 and a[2] == b[2] and (a[3] or b[3])
+    ]
+    similarity = linking.Similarity(
+        plausible=lambda a, b: F.abs(a - b) <= 6,
+        content=lambda wanted: wanted.selectExpr("node", "node % 4 = 0 AS content"),
+        confirmed=lambda a, b: a | b,
+    )
+    rows = frame("node long, sketch long, bucket long, host boolean", items)
+    with Scratch(spark) as scratch:
+        stored = scratch.store(rows.withColumn("first", F.col("node")))
+        members = stored.select("bucket", "node", "host")
+        leaders = dict(linking.leaders(members, stored, similarity, scratch).collect())
+    assert [leaders.get(i, i) for i in range(300)] == least_reachable(300, links)
