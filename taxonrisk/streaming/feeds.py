@@ -1,6 +1,7 @@
 """Landing folders as streams with declared schemas, and how a stream is started."""
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from taxonrisk.runtime import Location, temporary_scratch
 from taxonrisk.sources.batches import BatchTable
 from taxonrisk.sources.files import FileFolder, is_marker
-from taxonrisk.sources.tables import table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +31,6 @@ SCENARIOS = """
 """
 PACKED_FILES = "path string, content binary"
 
-UNREAD_FILES = "unread_files"
-
 # Spark reads no file or folder whose name starts with a dot, or with an underscore unless it names
 # a partition. Writers rely on that for their work in progress and their bookkeeping.
 _HIDDEN = r"(?:^|/)(?:\.|_[^/=]*+(?:/|$))"
@@ -51,7 +49,7 @@ class Feed:
     landing: str | None = None
 
     def report_unread_files(self, folder: str) -> None:
-        """List in the table ``unread_files`` what has landed but cannot reach the stream."""
+        """Add to :func:`unread_files` what has landed but cannot reach the stream."""
 
     def start(self, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
         self.report_unread_files(folder)
@@ -100,9 +98,19 @@ class _ParquetFeed(Feed):
         with temporary_scratch(spark):
             hidden = path.rlike(_HIDDEN) & ~path.rlike(_WRITERS_OWN) & ~is_marker(path)
             unread = FileFolder(spark, self.landing).paths().where(hidden)
-            if count := write_table(unread, folder, UNREAD_FILES).count():
-                listed = table_path(folder, UNREAD_FILES)
-                log.warning("%d files stay unread until they are renamed; see %s", count, listed)
+            if not (count := unread.count()):
+                return
+            log.warning("%d files stay unread until renamed; see %s/unread_files", count, folder)
+            table = unread_files(spark, folder)
+            if table.exists():
+                unread = unread.join(table.read(), "path", "left_anti")
+            if not unread.isEmpty():
+                table.add(unread, uuid.uuid4().hex)
+
+
+def unread_files(spark: SparkSession, folder: str) -> BatchTable:
+    """``path`` and ``size`` of all files that the job in ``folder`` has found hidden from it."""
+    return BatchTable(spark, f"{folder}/unread_files")
 
 
 def parquet_feed(
@@ -111,7 +119,7 @@ def parquet_feed(
     """The rows of the Parquet files that land below ``folder``, under one of the schemas above.
 
     Spark passes over names that start with a dot or an underscore. A job logs such files and lists
-    them in its table ``unread_files``, when it starts and after each batch that it stores itself.
+    them in its :func:`unread_files`, when it starts and after each batch that it stores itself.
     """
     # By default Spark passes over files stamped more than a week before the newest one it has seen.
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")

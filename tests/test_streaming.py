@@ -83,7 +83,7 @@ def test_files_that_spark_hides_are_reported(spark, tmp_path, caplog):
     feed = feeds.parquet_feed(spark, f"{tmp_path}/landing", "species string")
     rollups.start_sighting_rollup(feed, str(tmp_path)).awaitTermination()
     assert rollups.sighting_features(spark, str(tmp_path)).read().first()[:2] == ("aus", 2)
-    assert_same_rows(read_table(spark, str(tmp_path), "unread_files").select("path"), zip(hidden))
+    assert_same_rows(feeds.unread_files(spark, str(tmp_path)).read().select("path"), zip(hidden))
     assert "3 files stay unread" in caplog.text
 
 
