@@ -1,63 +1,34 @@
-"""Fuzzy line deduplication by SimHash and MinHash, in DataFrame functions alone.
+"""Fuzzy line deduplication by SimHash, in DataFrame functions alone.
 
-Each normalised line gets a SimHash of b blocks. If two fingerprints differ in at most k blocks,
-they agree on the other b - k, so joining on every choice of b - k blocks finds all such pairs
-(Manku, Jain and Das Sarma, 2007). Their edit similarity then decides.
-
-A line has few words, and if each voted on every bit, one changed word would flip bits all over the
-fingerprint. Each word therefore votes in just one block, which its hash picks. Replacing a word
-then disturbs two blocks at most, and in a longer line often none.
-
-Lines that differ in several words, and short ones that differ within a word, have fingerprints far
-apart. They meet through their character n-grams (see :mod:`taxonrisk.llm.dedup.line_grams`).
+1. Lines are normalised, and equal ones are merged. A line that is everywhere is then one row.
+2. Each distinct line gets a SimHash, and lines are joined on its blocks, a few at a time.
+3. Short lines would crowd the same few blocks. They are split exactly instead, by their length and
+   by pigeonhole segments of the line itself.
+4. Edit similarity decides on the candidates, and the first line of each connected group stays.
 """
 
-from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxonrisk.llm.core.corpus import Corpus, fetch, reading_order
+from taxonrisk.llm.core import linking
+from taxonrisk.llm.core.corpus import Corpus, reading_order
 from taxonrisk.llm.core.expressions import let
-from taxonrisk.llm.core.linking import Similarity, with_leader
-from taxonrisk.llm.dedup.line_grams import gram_keys, gram_minima, grams_agree
+from taxonrisk.llm.dedup.edits import edit_allowance, edit_similar, segment_members
+from taxonrisk.llm.dedup.simhash import SimHash, block_members, screens, screens_agree
+from taxonrisk.operators.joins import probably_in
 from taxonrisk.runtime import Scratch, materialize
 
-# Two lines that agree on all of these, over 128 bits in all, are taken to be the same line.
-_IDENTITY = ["digest", "check", "length"]
+_WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 
 # Words and the spaces after them. Latin-1 is spelled out, which lets the matcher pass over most of
 # a text with one bit test a character.
 _LATIN_1 = "".join(filter(str.isalnum, map(chr, range(256))))
-_UNMARKED_RUN = rf"(?:[\p{{L}}\p{{M}}\p{{N}}][{_LATIN_1} ]*)++"
-
-# One 64-bit sum holds the tallies of six bits, in lanes of nine. This has a one in each lane.
-_LANES = sum(1 << 9 * lane for lane in range(6))
-_SIGNS = _LANES << 8
-
-# An alignment looks this far for its next match. With each word that finds none it looks further,
-# and gives up once that drift exceeds its allowance. This bears on the cost, not on the result.
-_LOOKAHEAD_WORDS = 4
-_DRIFT_PER_WORD = 3
-
-
-@dataclass(frozen=True)
-class SimHash:
-    """Lines are compared if ``agreeing`` of their 12-bit ``blocks`` are equal and at most
-    ``max_distance`` bits differ. Raise both counts for corpora of over ten billion lines."""
-
-    blocks: int = 6
-    agreeing: int = 3
-    max_distance: int = 14
+_UNMARKED_RUN = rf"(?:{_WORD_CHARACTER}[{_LATIN_1} ]*)++"
 
-    def keys(self, simhash: Column) -> Column:
-        choices = enumerate(combinations(range(self.blocks), self.agreeing))
-        return F.array(*(F.xxhash64(F.lit(i), *(simhash[b] for b in some)) for i, some in choices))
-
-    def distance(self, a: Column, b: Column) -> Column:
-        return sum(F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(self.blocks))
+# A line of up to this length has too few n-grams for a sure screen, and travels as it is.
+_CARRIED_CHARS = 128
 
 
 def remove_fuzzy_lines(
@@ -66,41 +37,65 @@ def remove_fuzzy_lines(
     """Keep in ``text`` one occurrence of each group of like lines; add ``n_lines``, ``n_removed``.
 
     Lines end at ``\\n`` and are compared as their lowercased runs of letters and digits, joined by
-    spaces. Two are linked if ``simhash`` or their character n-grams bring them together and one
-    minus their edit distance over the longer length is at least ``min_similarity``. Of all
-    occurrences in a connected group, the earliest line of the smallest ``doc_id`` stays, as it was
-    written. No link is false, but hashing can miss one, mainly where most words have a typo.
-
-    Lines without a letter or digit always stay. A null text stays null and has no lines. A null
-    ``doc_id`` counts as the largest; equal ones, as in repeated rows, go by input order. Other
-    columns pass through, and an empty table gives an empty one.
+    spaces. Two are linked if ``simhash`` brings them together and one minus their edit distance
+    over the longer length is at least ``min_similarity``. Of all occurrences in a connected group,
+    the earliest line of the smallest ``doc_id`` stays, as it was written. No link is false, and
+    none between short lines is missed. Hashing can miss one between longer lines, mainly where
+    typos in most words bring them close to ``min_similarity``.
+
+    Lines without a letter or digit always stay, and lines of any length are compared whole. A null
+    text stays null and has no lines. A null ``doc_id`` counts as the largest; equal ones, as in
+    repeated rows, go by input order. Other columns pass through, and an empty table gives an empty
+    one.
     """
     corpus = Corpus(docs)
-    similarity = Similarity(
-        plausible=partial(_plausible, simhash, min_similarity),
-        content=partial(_wording, corpus.rows.select("row", "text")),
-        confirmed=partial(edit_similar, min_similarity),
-    )
     with Scratch(docs.sparkSession) as scratch:
-        lines = scratch.store(fingerprint_lines(corpus.rows, simhash.blocks))
-        grams = gram_minima(_measured_lines(corpus.rows), _IDENTITY, min_similarity)
-        variants = scratch.store(_distinct_lines(lines, grams))
-        keys = F.concat(simhash.keys(F.col("sketch.simhash")), gram_keys(F.col("minima")))
-        led = with_leader(variants, keys, similarity, scratch)
-        contested = led.where("copies > 1 OR leader != first").select(*_IDENTITY, "leader")
-        rivals = lines.join(contested.hint("shuffle_hash"), _IDENTITY)
-        surplus = rivals.where(reading_order("line") != F.col("leader"))
-        removals = materialize(surplus.groupBy("row").agg(F.collect_list("line").alias("removed")))
+        lines = scratch.store(distinct_lines(corpus.rows))
+        members = candidate_members(lines, simhash, min_similarity, scratch)
+        suspects = scratch.store(probably_in(lines, members, "node"))
+        items = scratch.store(_sketched(suspects))
+        wording = suspects.selectExpr("node", "normal AS content")
+        similarity = linking.Similarity(
+            plausible=partial(_plausible, min_similarity),
+            content=lambda wanted: probably_in(wording, wanted, "node"),
+            confirmed=partial(edit_similar, min_similarity),
+        )
+        led = items.join(linking.leaders(members, items, similarity, scratch), "node")
+        staying = lines.join(led.where("leader != first"), "node", "left_anti").groupBy("row")
+        findings = materialize(staying.agg(F.collect_list("line").alias("staying")))
 
-    all_lines = F.split("text", "\n")
-    shortened = let(all_lines, partial(_join_without, F.col("removed")))
-    # The removals are narrow and evenly spread. Hashing them spares the texts a sort and its spill.
-    return corpus.restore(
-        corpus.rows.join(removals.hint("shuffle_hash"), "row", "left"),
-        text=F.when(F.isnull("removed"), F.col("text")).otherwise(shortened),
-        n_lines=F.coalesce(F.array_size(all_lines), F.lit(0)).cast("long"),
-        n_removed=F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
+    # The findings are narrow and evenly spread. Hashing them spares the texts a sort and its spill.
+    rows = corpus.rows.join(findings.hint("shuffle_hash"), "row", "left")
+    # Unnesting an array of one computes a value once, however many columns or filters read it.
+    shortened = F.inline(F.transform(F.array(F.split("text", "\n")), _shortened))
+    counts = {name: F.coalesce(name, F.lit(0)).cast("long") for name in ("n_lines", "n_removed")}
+    return corpus.restore(rows.select("*", shortened), text=F.col("rest"), **counts)
+
+
+def distinct_lines(rows: DataFrame) -> DataFrame:
+    """Each ``normal`` line once, as a ``node``, with the place at which it is first read."""
+    lines = rows.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+    # With its hash in front, a line is sorted by one comparison of numbers.
+    equal = _with_normal(lines).groupBy(F.xxhash64("normal"), "normal")
+    merged = equal.agg(F.min(reading_order("line")).alias("first")).select(
+        F.monotonically_increasing_id().alias("node"),
+        F.length("normal").alias("length"),
+        *("normal", "first.doc_id", "first.row", "first.line"),
     )
+    return merged.where("length > 0")
+
+
+def candidate_members(
+    lines: DataFrame, simhash: SimHash, min_similarity: float, scratch: Scratch
+) -> DataFrame:
+    """The buckets in which the stored :func:`distinct_lines` may find a similar one."""
+    short = lines.where(F.col("length") <= simhash.short_line).withColumnRenamed("normal", "text")
+    by_segment = segment_members(short, min_similarity, simhash.short_line)
+    by_block = block_members(lines, simhash, min_similarity, scratch)
+    both = by_block.withColumn("host", F.lit(True)).unionByName(
+        linking.with_company(by_segment, scratch)
+    )
+    return scratch.store(both.groupBy("bucket", "node").agg(F.bool_or("host").alias("host")))
 
 
 def _with_normal(lines: DataFrame) -> DataFrame:
@@ -111,146 +106,35 @@ def _with_normal(lines: DataFrame) -> DataFrame:
     return lines.withColumn("spaced", unmarked).withColumn("normal", F.trim(single))
 
 
-def _measured_lines(rows: DataFrame) -> DataFrame:
-    lines = rows.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-    return _with_normal(lines).withColumns(
-        {
-            "digest": F.xxhash64("normal"),
-            "check": F.xxhash64(F.lit(1), "normal"),
-            "length": F.length("normal"),
-        }
-    )
-
-
-def fingerprint_lines(rows: DataFrame, blocks: int) -> DataFrame:
-    """``row``, ``doc_id``, ``line``, identity and the blocks of ``simhash`` for each worded line.
-
-    Each distinct word votes with its length, so that short, common words do not make unrelated
-    lines look alike. A block without any vote is filled from the line's digest.
-    """
-    measured = _measured_lines(rows)
-    keys = ["row", "doc_id", "line", *_IDENTITY]
-    words = F.when(F.col("normal") != "", F.array_distinct(F.split("normal", " ")))
-    voters = measured.select(*keys, F.explode(words).alias("word")).selectExpr(
-        *keys, "xxhash64(word) AS hash", "least(octet_length(word), 16) AS weight"
-    )
-    votes = voters.selectExpr(
-        *keys,
-        f"(hash >>> 48) % {blocks} AS block",
-        *(f"weight * ((hash >> {i} & {2 * _LANES}) - {_LANES}) AS vote_{i}" for i in (0, 1)),
-    )
-
-    def signs(block: int, half: int) -> str:
-        return f"(sum(IF(block = {block}, vote_{half}, NULL)) + {_SIGNS} & {_SIGNS}) >> {half}"
-
-    filled = [
-        f"coalesce({signs(b, 0)} | {signs(b, 1)}, xxhash64(digest, {b}) & {_SIGNS | _SIGNS >> 1})"
-        for b in range(blocks)
-    ]
-    return votes.groupBy(*keys).agg(F.array(*map(F.expr, filled)).alias("simhash"))
+def _sketched(lines: DataFrame) -> DataFrame:
+    text = F.when(F.col("length") <= _CARRIED_CHARS, F.col("normal")).alias("text")
+    described = lines.select("node", reading_order("line").alias("first"), "length", text)
+    screened = screens(lines)
+    sketch = F.struct("length", "text", *screened.drop("node").columns).alias("sketch")
+    return described.join(screened, "node", "left").select("node", "first", sketch)
 
 
-def _distinct_lines(lines: DataFrame, grams: DataFrame) -> DataFrame:
-    variants = lines.groupBy(*_IDENTITY).agg(
-        F.min(reading_order("line")).alias("first"),
-        F.count("*").alias("copies"),
-        F.first("simhash").alias("simhash"),
+def _plausible(min_similarity: float, a: Column, b: Column) -> Column:
+    """Two short lines have their texts at hand, and are compared outright."""
+    allowance = edit_allowance(min_similarity, F.greatest(a["length"], b["length"]))
+    close = F.coalesce(
+        F.call_function("levenshtein", a["text"], b["text"], allowance) >= 0,
+        screens_agree(min_similarity, a, b),
     )
-    sketch = F.struct("simhash", "digits", "length").alias("sketch")
-    joined = variants.hint("shuffle_hash").join(grams, _IDENTITY)
-    sketched = joined.select(*_IDENTITY, "first", "copies", "minima", sketch)
-    return sketched.withColumn("node", F.monotonically_increasing_id())
-
-
-def _edit_allowance(min_similarity: float, length_a: Column, length_b: Column) -> Column:
-    share = F.lit(1 - min_similarity).cast("decimal(7, 6)")
-    return F.floor(share * F.greatest(length_a, length_b)).cast("int")
-
-
-def _plausible(simhash: SimHash, min_similarity: float, a: Column, b: Column) -> Column:
-    close = simhash.distance(a["simhash"], b["simhash"]) <= simhash.max_distance
-    allowance = _edit_allowance(min_similarity, a["length"], b["length"])
-    alike = close | grams_agree(a["digits"], b["digits"])
-    return (F.abs(a["length"] - b["length"]) <= allowance) & alike
-
-
-def edit_similar(min_similarity: float, a: Column, b: Column) -> Column:
-    """Whether two normalised lines reach ``min_similarity``.
-
-    The distance takes quadratic time. Most true pairs are spared that, because one walk along
-    their words already finds edits that are few enough.
-    """
-    allowance = _edit_allowance(min_similarity, F.length(a), F.length(b))
-    pair = F.struct(F.split(a, " ").alias("a"), F.split(b, " ").alias("b"), allowance.alias("most"))
-    settled = let(pair, lambda bound: _aligns_within(bound["a"], bound["b"], bound["most"]))
-    return settled | (F.call_function("levenshtein", a, b, allowance) >= 0)
-
-
-def _aligns_within(a: Column, b: Column, allowance: Column) -> Column:
-    """Whether a greedy alignment of two arrays of words costs at most ``allowance`` characters.
-
-    Equal words are passed in step, and after a difference the walk resumes where two words in a row
-    agree. A gap costs the length of its longer side or, if that is dear, its own edit distance.
-    That is one way to edit ``a`` into ``b``, so it never costs less than the best way.
-    """
-
-    def walked(i: Column, j: Column, cost: Column) -> Column:
-        return F.struct(i.alias("i"), j.alias("j"), cost.alias("cost"))
+    return (F.abs(a["length"] - b["length"]) <= allowance) & close
 
-    def between(words: Column, start: Column, end: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start + 1, end - start), F.lit(""))
 
-    def cost_until(walk: Column, i: Column, j: Column) -> Column:
-        def price(gap: Column) -> Column:
-            longer = F.greatest(F.length(gap[0]), F.length(gap[1]))
-            # Beyond the allowance the distance is given as -1, which this turns into one too many.
-            exact = F.pmod(F.call_function("levenshtein", gap[0], gap[1], allowance), allowance + 2)
-            return F.when(walk["cost"] + 2 * longer <= allowance, longer).otherwise(exact)
+def _shortened(lines: Column) -> Column:
+    """The ``rest`` of a text: those of its ``lines`` that are ``staying``, or have no word."""
+    staying = F.coalesce("staying", F.array())
+    others = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), staying)
+    wordless = F.filter(others, lambda line: ~F.lower(lines[line]).rlike(_WORD_CHARACTER))
 
-        sides = F.array(between(a, walk["i"], i), between(b, walk["j"], j))
-        return walk["cost"] + let(sides, price)
-
-    def drift(walk: Column, i: Column) -> Column:
-        return _DRIFT_PER_WORD * (i - walk["i"])
-
-    def hopeful(walk: Column, i: Column) -> Column:
-        return walk["cost"] + drift(walk, i) <= allowance
-
-    def step(walk: Column, i: Column) -> Column:
-        def resumes(j: Column) -> Column:
-            return (F.get(b, j) == a[i]) & F.get(b, j + 1).eqNullSafe(F.get(a, i + 1))
-
-        def resumed(j: Column) -> Column:
-            return F.when(j.isNull(), walk).otherwise(walked(i + 1, j + 1, cost_until(walk, i, j)))
-
-        in_step = (walk["i"] == i) & (F.get(b, walk["j"]) == a[i])
-        ahead = F.sequence(walk["j"], walk["j"] + _LOOKAHEAD_WORDS + drift(walk, i))
-        return (
-            F.when(in_step, walked(i + 1, walk["j"] + 1, walk["cost"]))
-            .when(hopeful(walk, i), let(F.get(F.filter(ahead, resumes), 0), resumed))
-            .otherwise(walk)
+    def described(kept: Column) -> Column:
+        return F.struct(
+            F.array_join(F.transform(kept, lambda line: lines[line]), "\n").alias("rest"),
+            F.array_size(lines).alias("n_lines"),
+            (F.array_size(lines) - F.array_size(kept)).alias("n_removed"),
         )
 
-    def finish(walk: Column) -> Column:
-        return hopeful(walk, F.size(a)) & (cost_until(walk, F.size(a), F.size(b)) <= allowance)
-
-    zero = F.lit(0)
-    return F.aggregate(F.sequence(zero, F.size(a) - 1), walked(zero, zero, zero), step, finish)
-
-
-def _wording(texts: DataFrame, variants: DataFrame) -> DataFrame:
-    """The normalised text of each of ``variants``, cut from the document that has it first."""
-    wanted = variants.groupBy("first.row").agg(
-        F.collect_list(F.struct("node", "first.line")).alias("wanted")
-    )
-
-    def cut(lines: Column) -> Column:
-        return F.transform("wanted", lambda one: F.struct(one["node"], lines[one["line"]]))
-
-    picked = F.inline(let(F.split("text", "\n"), cut)).alias("node", "raw")
-    return _with_normal(fetch(wanted, texts).select(picked)).withColumnRenamed("normal", "content")
-
-
-def _join_without(removed: Column, lines: Column) -> Column:
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    return F.array_join(F.transform(kept, lambda line: lines[line]), "\n")
+    return let(F.sort_array(F.concat(staying, wordless)), described)

@@ -2,16 +2,20 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from taxonrisk.llm import queries
-from taxonrisk.llm.dedup.lines import SimHash, edit_similar, fingerprint_lines, remove_fuzzy_lines
+from taxonrisk.llm.dedup import simhash
+from taxonrisk.llm.dedup.edits import edit_similar, segment_members
+from taxonrisk.llm.dedup.lines import candidate_members, distinct_lines, remove_fuzzy_lines
+from taxonrisk.runtime import Scratch
 from tests.llm import support
-from tests.support import frame
+from tests.support import frame, tuples
 
 
 def normalised(line: str) -> str:
@@ -33,14 +37,15 @@ def could_be_similar(a: str, b: str) -> bool:
     return (Counter(pairwise(a)) - Counter(pairwise(b))).total() <= 2 * edits
 
 
-def fingerprints(lines) -> dict[str, list[int]]:
+def candidate_buckets(lines) -> dict[str, set[int]]:
     rows = frame("row long, text string", enumerate(lines)).withColumn("doc_id", F.col("row"))
-    return {lines[found.row]: found.simhash for found in fingerprint_lines(rows, 6).collect()}
-
-
-def are_candidates(a: list[int], b: list[int]) -> bool:
-    differing = [(x ^ y).bit_count() for x, y in zip(a, b)]
-    return differing.count(0) >= SimHash.agreeing and sum(differing) <= SimHash.max_distance
+    buckets = defaultdict(set)
+    with Scratch(rows.sparkSession) as scratch:
+        distinct = scratch.store(distinct_lines(rows))
+        members = candidate_members(distinct, simhash.SimHash(), 0.8, scratch)
+        for row, bucket in tuples(members.join(distinct, "node").select("row", "bucket")):
+            buckets[lines[row]].add(bucket)
+    return buckets
 
 
 def altered(rng: random.Random, line: str) -> str:
@@ -50,7 +55,20 @@ def altered(rng: random.Random, line: str) -> str:
     return " ".join(words)
 
 
-def test_removal_equals_a_comparison_of_all_pairs():
+def mistyped(rng: random.Random, line: str, typos: int) -> str:
+    """``line`` with single characters replaced, dropped or added at so many random places."""
+    marks = list(line)
+    for at in rng.sample(range(len(line)), typos):
+        letter = rng.choice("abcdefghijklmnopqrstuvwxyz".replace(marks[at], ""))
+        marks[at] = rng.choice([letter, "", marks[at] + letter])
+    return normalised("".join(marks))
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_removal_equals_a_comparison_of_all_pairs(monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr(simhash, "CROWDED_MEMBERS", 0)
+        monkeypatch.setattr(simhash, "PASS_BYTES", 100_000)
     rng = random.Random(21)
     pool = [support.prose(rng, rng.randrange(1, 40)) for _ in range(40)] + ["", "-----", "Home!"]
     for _ in range(160):
@@ -85,9 +103,54 @@ def test_lines_that_differ_by_a_word_meet_and_unrelated_ones_do_not():
     rng = random.Random(22)
     lines = [support.prose(rng, rng.randrange(12, 60)) for _ in range(300)]
     variants = [altered(rng, line) for line in lines]
-    prints = fingerprints(lines + variants)
-    assert sum(are_candidates(prints[a], prints[b]) for a, b in zip(lines, variants)) > 0.93 * 300
-    assert not any(are_candidates(prints[a], prints[b]) for a, b in combinations(lines, 2))
+    buckets = candidate_buckets(lines + variants)
+    assert sum(bool(buckets[a] & buckets[b]) for a, b in zip(lines, variants)) > 0.93 * 300
+    assert not any(buckets[a] & buckets[b] for a, b in combinations(lines, 2))
+
+
+def test_nine_in_ten_lines_with_scattered_typos_are_removed_at_every_length(sample_texts):
+    rng = random.Random(27)
+    words = normalised(" ".join(text for _, text in sample_texts)).split()
+    cases = []
+    for length in (12, 25, 40, 90, 200, 600):
+        for _ in range(300):
+            line = " ".join(rng.choices(words, k=length))[:length].strip()
+            copy = mistyped(rng, line, rng.randint(1, length // 5))
+            cases += [(length, f"{line}\n{copy}")] * is_similar(line, copy)
+    documents = list(enumerate(text for _, text in cases))
+    rows = support.in_input_order(remove_fuzzy_lines(support.table(documents)), documents)
+    given = Counter(length for length, _ in cases)
+    found = Counter(length for (length, _), row in zip(cases, rows) if row.n_removed)
+    assert all(found[length] >= 0.9 * count > 200 for length, count in given.items()), found
+    assert (found[12], found[25]) == (given[12], given[25])
+
+
+def test_segments_bring_all_similar_short_lines_together_and_few_others():
+    rng = random.Random(28)
+    unrelated = [" ".join(support.words(rng, 5))[: rng.randrange(12, 27)] for _ in range(4000)]
+    narrow = ["".join(rng.choices("ab𝐜", k=rng.randrange(4, 27))) for _ in range(1500)]
+    pairs = [(line, mistyped(rng, line, len(line) // 5 + i % 2)) for i, line in enumerate(narrow)]
+    pairs += [(line, mistyped(rng, line, len(line) // 5)) for line in unrelated[:1000]]
+    similar = [(a, b) for a, b in pairs if a != b and is_similar(a, b)]
+    texts = frame("text string", zip({*unrelated, *(line for pair in similar for line in pair)}))
+    hosted, visited = defaultdict(set), defaultdict(set)
+    for bucket, line, host in tuples(segment_members(texts.selectExpr("*", "text node"), 0.8, 32)):
+        visited[line].add(bucket)
+        hosted[line].update([bucket] * host)
+    assert all(hosted[a] & visited[b] or hosted[b] & visited[a] for a, b in similar)
+    hosts = Counter(bucket for line in unrelated for bucket in hosted[line])
+    met = sum(hosts[bucket] for line in unrelated for bucket in visited[line]) - hosts.total()
+    assert len(similar) > 900 and met < 2 * len(unrelated)
+
+
+def test_very_long_and_very_repetitive_lines_that_are_nearly_equal():
+    rng = random.Random(29)
+    long, typed = support.prose(rng, 60_000), normalised(support.prose(rng, 1500))
+    pairs = [(long, altered(rng, altered(rng, long))), (typed, mistyped(rng, typed, 1000))]
+    pairs.append(("ha " * 20_000 + "so", "ha " * 19_000 + "no"))
+    documents = list(enumerate(map("\n".join, pairs)))
+    rows = support.in_input_order(remove_fuzzy_lines(support.table(documents)), documents)
+    assert [row.text == line for row, (line, _) in zip(rows, pairs)] == [True] * 3
 
 
 def test_lines_with_several_changed_words_and_short_lines_with_typos_are_removed():
@@ -97,8 +160,8 @@ def test_lines_with_several_changed_words_and_short_lines_with_typos_are_removed
         words = support.words(rng, rng.randrange(12, 60))
         other = [support.words(rng, 1)[0] if i % 6 == 3 else word for i, word in enumerate(words)]
         short = support.words(rng, rng.randrange(2, 5))
-        mistyped = [f"{word[:-1]}x" for word in short]
-        pairs += [(" ".join(words), " ".join(other)), (" ".join(short), " ".join(mistyped))]
+        slipped = [f"{word[:-1]}x" for word in short]
+        pairs += [(" ".join(words), " ".join(other)), (" ".join(short), " ".join(slipped))]
     documents = list(enumerate("\n".join(pair) for pair in pairs if is_similar(*pair)))
     rows = support.in_input_order(remove_fuzzy_lines(support.table(documents)), documents)
     assert [row.text for row in rows] == [text.split("\n")[0] for _, text in documents]
