@@ -82,6 +82,9 @@ def test_training_scoring_and_searching(spark, sample_folder, analysed, tmp_path
     main(["score", features, model, output])
     scores = read_table(spark, output, "species_scores")
     assert scores.count() == spark.read.parquet(features).count()
+    main(["explain", features, model, output])
+    explained = read_table(spark, output, "score_explanations")
+    assert (explained.count(), explained.columns[-1]) == (scores.count(), "effect_yrcompiled")
     main(["what-if", f"{sample_folder}/scenarios.parquet", model, output])
     assert not read_table(spark, output, "scenario_scores").isEmpty()
     main(["search", features, "TURTLE", "--model", model])

@@ -11,6 +11,7 @@ from taxonrisk.models import encoding, evaluation
 from taxonrisk.models.classifiers import ARTIFACT, ThreatModel, Trainer, balanced_weights
 from taxonrisk.models.inputs import ALL_INPUTS, RANGE_INPUTS, TAXON_INPUTS, model_input
 from taxonrisk.plans import training
+from taxonrisk.plans.reassessment import reassessment_candidates
 from taxonrisk.queries import learning
 from taxonrisk.sources.tables import csv_path, read_csv, read_table
 from tests.support import assert_same_rows, frame, pairwise_auc
@@ -239,3 +240,10 @@ def test_training_needs_every_input_and_some_rows(spark, features, tmp_path):
         training.train_serving_model(spark, str(tmp_path / "features"), str(tmp_path / "model"))
     with pytest.raises(InputError, match="no species to train on"):
         training.compare_models(features.limit(0), str(tmp_path))
+
+
+@pytest.mark.parametrize(("n_rows", "label", "expected"), [(1, 0, 0.5), (30, 0, 0.0), (30, 1, 1.0)])
+def test_reassessment_without_both_labels_to_learn_from(spark, n_rows, label, expected):
+    record = ["string(id) AS scientific_name", "'LC' AS category_final", f"{label} AS threatened"]
+    found = reassessment_candidates(spark.range(n_rows).selectExpr("id AS row_id", *record))
+    assert [row.probability for row in found.collect()] == [expected] * n_rows
