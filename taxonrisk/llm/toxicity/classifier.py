@@ -10,13 +10,12 @@ Terms, lexicons and weights stay in tables throughout, and reach the texts by jo
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from taxonrisk.llm.toxicity.label_model import fit_label_model
 from taxonrisk.llm.toxicity.lexicons import telling_terms
 from taxonrisk.llm.toxicity.voters import Panel, by_term, poll
 from taxonrisk.operators.joins import probably_in, surely_not_in
+from taxonrisk.operators.ordering import numbered_in_order
 from taxonrisk.operators.schema import stack
 from taxonrisk.runtime import Scratch, materialize, small_table
 
@@ -44,9 +44,6 @@ FEATURE_PRECISION = 0.4
 _PENALTY = 0.5
 _SPARSITY = 0.7
 
-# Features are hashed into so many times their number of places, so that few of them share one.
-_PLACES_PER_FEATURE = 256
-
 _POSTERIOR = "votes array<boolean>, toxic double"
 
 
@@ -89,8 +86,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from all of ``docs``, helped by ``labels``: a ``doc_id`` and ``toxic``, 0 or 1.
 
-    The mined lexicons and the model keep every term that is precise enough. For the regression,
-    they are hashed into at most ``max_weights`` places, and terms that share one share its weight.
+    The mined lexicons and the model keep every term that is precise enough. The regression fits at
+    most ``max_weights`` weights for them, so beyond that number several terms share one.
 
     ``labels`` may be empty; then the ``seeds`` alone vote. Null labels are ignored, and of
     conflicting ones for an id or a text, the toxic one counts. Copies of a text are one example.
@@ -107,19 +104,23 @@ def train_toxicity_model(
         believed, unsuspected = _posteriors(scratch.store(voted), known, len(panel.voters))
         suspected = scratch.store(believed.where(F.array_contains("votes", True)).drop("votes"))
         everything = _each_text_once(texts, suspected, unsuspected, scratch)
-        features = scratch.store(telling_terms(everything, FEATURE_PRECISION).select("term"))
+        telling = scratch.store(telling_terms(everything, FEATURE_PRECISION).select("term"))
 
-        found = poll(texts, Panel({}, {}), scratch.store(by_term(_unlisted(features))), scratch)
-        examples = found.select("key", "found.term").join(believed, "key")
-        voters = F.filter(F.lit(panel.voters), lambda _, i: F.col("votes")[i])
-        examples = examples.select(F.concat("term", voters).alias("features"), "toxic")
-        places = min(_PLACES_PER_FEATURE * (features.count() + len(panel.voters)), max_weights)
-        weigh, intercept = _fit_to_soft_labels(examples, places, scratch)
+        # The voters are the first features, and the telling terms follow.
+        n_voters, numbered = len(panel.voters), numbered_in_order(telling, ["term"], "number")
+        feature = (n_voters + (F.col("number") - 1) % max_weights).cast("int").alias("feature")
+        features = numbered.select("term", feature)
+        found = poll(texts, Panel({}, {}), features, scratch).select("key", "found.feature")
+        voters = F.filter(F.lit(list(range(n_voters))), lambda i: F.col("votes")[i])
+        described = F.concat(voters, F.sort_array(F.array_distinct("feature"))).alias("features")
+        examples = found.join(believed, "key").select(described, "toxic")
+        width = n_voters + min(telling.count(), max_weights)
+        weights, intercept = _fit_to_soft_labels(examples, width, scratch)
 
-        terms = by_term(entries.union(_unlisted(features)))
-        terms = materialize(terms.join(weigh(features), "term", "left"))
-        weights = dict(weigh(small_table(spark, list(zip(panel.voters)), "term string")).collect())
-    return ToxicityModel(terms, panel, [weights[voter] for voter in panel.voters], intercept)
+        weighed = small_table(spark, list(enumerate(weights)), "feature int, weight double")
+        weighed = features.join(F.broadcast(weighed), "feature").drop("feature")
+        terms = materialize(by_term(stack([entries, telling])).join(weighed, "term", "left"))
+    return ToxicityModel(terms, panel, weights[:n_voters], intercept)
 
 
 def _readable() -> Column:
@@ -131,10 +132,6 @@ def _identity() -> Column:
     return F.struct(*(F.xxhash64(F.lit(i), "text").alias(f"hash_{i}") for i in (0, 1)))
 
 
-def _unlisted(terms: DataFrame) -> DataFrame:
-    return terms.withColumn("lexicon", F.lit(None).cast("string"))
-
-
 def _listed(texts: DataFrame, chances: DataFrame) -> DataFrame:
     """One ``text`` for each ``key`` of the stored ``chances``, with its ``toxic``."""
     return _one_copy(probably_in(texts, chances, "key")).join(chances, "key")
@@ -181,12 +178,9 @@ def _posteriors(voted: DataFrame, known: DataFrame, n_voters: int) -> tuple[Data
 
 
 def _fit_to_soft_labels(
-    examples: DataFrame, places: int, scratch: Scratch
-) -> tuple[Callable[[DataFrame], DataFrame], float]:
-    """A function that adds the ``weight`` to a table of features as ``term``, and the intercept.
-
-    Texts with the same features become two weighted rows, one for each label.
-    """
+    examples: DataFrame, width: int, scratch: Scratch
+) -> tuple[list[float], float]:
+    """Weights and intercept. Texts with the same features become a weighted row for each label."""
     shares = F.array(F.sum(1 - F.col("toxic")), F.sum("toxic")).alias("shares")
     pooled = examples.groupBy("features").agg(shares)
     rows = scratch.store(pooled.select("features", F.posexplode("shares").alias("label", "weight")))
@@ -195,21 +189,17 @@ def _fit_to_soft_labels(
     ).first()
     if not longest or not 0 < toxic < total:
         odds = ((toxic or 0) + 0.1) / ((total or 0) - (toxic or 0) + 0.9)
-        return lambda features: features.withColumn("weight", F.lit(0.0)), math.log(odds)
+        return [0.0] * width, math.log(odds)
+
+    @F.udf(returnType=VectorUDT(), useArrow=False)
+    def one_hot(features: list[int]) -> SparseVector:
+        return SparseVector(width, features, np.ones(len(features)))
 
-    hashing = HashingTF(inputCol="features", outputCol="vector", numFeatures=places, binary=True)
     regression = LogisticRegression(
-        featuresCol="vector",
         weightCol="weight",
         regParam=_PENALTY / total,
         elasticNetParam=_SPARSITY,
         standardization=False,
         maxIter=60,
-    ).fit(hashing.transform(in_few_tasks(rows)))
-
-    def weigh(features: DataFrame) -> DataFrame:
-        alone = hashing.transform(features.withColumn("features", F.array("term")))
-        weight = vector_to_array(F.col("rawPrediction"))[1] - regression.intercept
-        return regression.transform(alone).select("term", weight.alias("weight"))
-
-    return weigh, regression.intercept
+    ).fit(in_few_tasks(scratch.store(rows.withColumn("features", one_hot("features")))))
+    return regression.coefficients.toArray().tolist(), regression.intercept

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxonrisk.llm.toxicity.terms import spaced_words, terms_of
+from taxonrisk.llm.toxicity.terms import spaced_words, with_terms
 
 STEM_LENGTHS = (4, 5, 6, 7)
 
@@ -25,7 +25,7 @@ def telling_terms(docs: DataFrame, min_precision: float) -> DataFrame:
     """
     tallies = docs.select("text", "toxic").mapInArrow(_tally, "word string, n long, toxic double")
     words = tallies.groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    terms = words.withColumn("term", F.explode(terms_of(F.col("word"), STEM_LENGTHS)))
+    terms = with_terms(words, STEM_LENGTHS)
     precision = F.round(_wilson_lower_bound(F.sum("toxic"), F.sum("n")), 9)
     rated = terms.groupBy("term").agg(precision.alias("precision"))
     return rated.where(F.col("precision") >= min_precision)

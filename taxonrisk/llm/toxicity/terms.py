@@ -5,13 +5,13 @@ tasks first test words against a bitmap of bounded size, which nearly all harmle
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxonrisk.llm.core import arrays
@@ -27,6 +27,8 @@ MAX_BITMAP_WORDS = 1 << 20
 
 _PORTION_BYTES = 2 << 20
 
+_FIRST_BYTES = np.array([(1 << 8 * width) - 1 for width in range(9)], np.uint64)
+
 
 def spaced_words(texts: pa.Array) -> Iterator[bytes]:
     """Each text in lower case, with a space in place of every mark between words."""
@@ -36,33 +38,42 @@ def spaced_words(texts: pa.Array) -> Iterator[bytes]:
             yield text.translate(_TO_SPACES)
 
 
-def terms_of(word: Column, stem_lengths: tuple[int, ...]) -> Column:
-    """A word, and its stems of those lengths."""
-    stems = (
-        F.when(F.length(word) >= n, F.concat(F.left(word, F.lit(n)), F.lit("*")))
-        for n in stem_lengths
-    )
-    return F.array_compact(F.array(word, *stems))
+def with_terms(words: DataFrame, stem_lengths: Sequence[int]) -> DataFrame:
+    """A row for each ``term`` of each ``word``: itself, and its stems of those lengths."""
+    stems = (F.expr(f"IF(length(word) >= {n}, left(word, {n}) || '*', NULL)") for n in stem_lengths)
+    return words.withColumn("term", F.explode(F.array("word", *stems))).where("term IS NOT NULL")
 
 
 @dataclass(frozen=True)
 class TermScreen:
-    """Lets through every word that has a term of some table, and few others."""
+    """Lets through every word that has a term of some table, and few others.
+
+    A stem's bit goes by its first eight bytes, of which it has one of ``stem_widths``. That of a
+    whole word goes by its last ones and its size too.
+    """
 
     bitmap: np.ndarray
-    stem_lengths: tuple[int, ...]
+    stem_lengths: Sequence[int]
+    stem_widths: Sequence[int]
 
     @classmethod
     def of(cls, terms: DataFrame) -> "TermScreen":
-        stem_length = F.when(F.col("term").endswith("*"), F.length("term") - 1)
-        n_terms, lengths = terms.agg(F.count("*"), F.collect_set(stem_length)).first()
+        stem = F.when(F.col("term").endswith("*"), F.col("term"))
+        width = F.when(stem.isNotNull(), F.least(F.octet_length(stem) - 1, F.lit(8)))
+        shapes = (F.collect_set(size) for size in (F.length(stem) - 1, width))
+        n_terms, lengths, widths = terms.agg(F.count("*"), *shapes).first()
         bitmap = np.zeros(min(_WORDS_PER_TERM * n_terms + 1, MAX_BITMAP_WORDS), np.int64)
         n_bits = 64 * len(bitmap)
-        place = F.arrow_udf(lambda found: pa.array(_places(found, n_bits)), "long")("term")
-        words = terms.select(place.alias("place")).groupBy(F.shiftright("place", 6))
+
+        @F.arrow_udf("long")
+        def place(found: pa.Array) -> pa.Array:
+            heads, wholes = _keys(pc.utf8_rtrim(found, "*"))
+            return pa.array(_places(np.where(pc.ends_with(found, "*"), heads, wholes), n_bits))
+
+        words = terms.select(place("term").alias("place")).groupBy(F.shiftright("place", 6))
         numbers, bits = words.agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))")).toArrow()
         bitmap[numbers.to_numpy()] = bits.to_numpy()
-        return cls(bitmap, tuple(sorted(lengths)))
+        return cls(bitmap, sorted(lengths), widths)
 
     def suspects(self, texts: pa.Array) -> pa.Array:
         """For each text, the words that pass, as often as it has them."""
@@ -76,19 +87,24 @@ class TermScreen:
         return pa.concat_arrays(found)
 
     def _passes(self, words: pa.Array) -> np.ndarray:
-        passing, lengths = self._holds(words), pc.utf8_length(words).to_numpy()
-        for n in self.stem_lengths:
-            stems = pc.utf8_slice_codeunits(words.filter(lengths >= n), 0, n)
-            passing[lengths >= n] |= self._holds(pc.binary_join_element_wise(stems, "*", ""))
-        return passing & (lengths > 0)
-
-    def _holds(self, terms: pa.Array) -> np.ndarray:
-        places = _places(terms, 64 * len(self.bitmap))
-        return self.bitmap[places >> 6] >> (places & 63) & 1 > 0
-
-
-def _places(terms: pa.Array, n_bits: int) -> np.ndarray:
-    """The bit of each term. A closing mark makes a word of each, even of the empty one."""
-    listed = pc.binary_join(pa.ListArray.from_arrays([0, len(terms)], terms), ". ")
-    hashes, _ = arrays.hashed_words([listed.cast(pa.binary())[0].as_py() + b"."])
-    return (hashes[: len(terms)] % np.uint64(n_bits)).astype(np.int64)
+        heads, wholes = _keys(words)
+        passing = np.zeros(len(words), bool)
+        for keys in (wholes, *(heads & _FIRST_BYTES[width] for width in self.stem_widths)):
+            places = _places(keys, 64 * len(self.bitmap))
+            passing |= self.bitmap[places >> 6] >> (places & 63) & 1 > 0
+        return passing & (pc.binary_length(words).to_numpy() > 0)
+
+
+def _keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each word its first eight bytes, and those mixed with its last eight and its size."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "")
+    data = joined.cast(pa.binary())[0].as_py() + bytes(8)
+    octets = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    sizes = pc.binary_length(words).to_numpy()
+    ends, widths = np.cumsum(sizes), np.minimum(sizes, 8)
+    heads, tails = (octets[ends - back] & _FIRST_BYTES[widths] for back in (sizes, widths))
+    return heads, heads ^ arrays.scrambled(tails + sizes.astype(np.uint64))
+
+
+def _places(keys: np.ndarray, n_bits: int) -> np.ndarray:
+    return (arrays.scrambled(keys) % np.uint64(n_bits)).astype(np.int64)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxonrisk.llm.core.joins import spread_join
-from taxonrisk.llm.toxicity.terms import TermScreen, terms_of
+from taxonrisk.llm.toxicity.terms import TermScreen, with_terms
 from taxonrisk.operators.schema import stack
 from taxonrisk.runtime import Scratch, small_table
 
@@ -73,15 +73,14 @@ def by_term(entries: DataFrame) -> DataFrame:
 def poll(texts: DataFrame, panel: Panel, terms: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``key`` of ``texts``, the panel's ``votes`` and the rows of ``terms`` ``found``.
 
-    ``terms`` is a stored :func:`by_term` table. Rows with the same key must have the same ``text``;
-    however many they are, they leave each task as one row.
+    ``terms`` is stored, with the columns of :func:`by_term` if the panel has lexicons. Rows with
+    the same key must have the same ``text``; however many they are, they leave each task as one row.
     """
     screen = TermScreen.of(terms)
     scanned = scratch.store(texts.select("key", _scanner(screen, panel)("text").alias("scan")))
     suspects = scanned.select("key", F.posexplode("scan.suspects").alias("place", "word"))
-    term = F.explode(terms_of(F.col("word"), screen.stem_lengths)).alias("term")
-    task = F.spark_partition_id().alias("task")
-    uses = scratch.store(suspects.select("key", "place", term, task))
+    uses = with_terms(suspects, screen.stem_lengths).drop("word")
+    uses = scratch.store(uses.withColumn("task", F.spark_partition_id()))
     hits = spread_join(uses, terms, "term", by=["key", "task"])
     described = F.when(F.isnotnull("term"), F.struct(*terms.drop("lexicons").columns))
 
