@@ -1,7 +1,7 @@
 """Encoding texts with two tokenizers, and lining their tokens up by byte offset.
 
 Tokenizing is by far the dearest step. Where neither tokenizer can look across the space before a
-word, a portion of texts is therefore cut into words, and each distinct word is encoded only once.
+word, texts are therefore cut into words, and a task encodes each common word only once.
 """
 
 import json
@@ -23,6 +23,13 @@ from taxonrisk.llm.core import arrays
 
 _PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
+_IDS = pa.list_(pa.int32())
+_ENCODED = pa.schema({"word": pa.binary(), "a": _IDS, "b": _IDS})
+
+# The tokenizers take a kilobyte or so for each word of a batch, so small ones stay in the cache.
+_BATCH_WORDS = 1024
+_REMEMBERED_BYTES = 24 << 20
+
 
 @dataclass(frozen=True)
 class TokenizerPair:
@@ -73,6 +80,7 @@ class Aligner:
         self._spellings = (_entry_bytes(self._a.get_vocab()), _piece_bytes(pieces))
         spans_words = re.search(f"[^{_PIECE_SPACE}\0]{_PIECE_SPACE}", "\0".join(pieces))
         self.by_word = _splits_at_spaces(self._a) and not spans_words
+        self._known = pa.RecordBatch.from_pylist([], _ENCODED)
 
     def align(self, texts: Sequence[bytes]) -> Aligned:
         """Align a space and each text. One that is empty, or not spelled back, has no tokens."""
@@ -92,23 +100,33 @@ class Aligner:
             known.pairs,
         )
 
-    def _encode(self, words: pa.Array) -> list[pa.ListArray]:
+    def _encode(self, words: pa.Array) -> pa.RecordBatch:
         """The A ids and the B ids of each word; none unless both sides spell it byte for byte."""
         spaced = [word.decode(errors="replace") for word in words.to_pylist()]
         by_a = [found.ids for found in self._a.encode_batch_fast(spaced, add_special_tokens=False)]
-        by_b = self._b.encode([word[1:] for word in spaced], num_threads=1) if spaced else []
-        sides = [pa.array(ids, pa.list_(pa.int64())) for ids in (by_a, by_b)]
+        by_b = self._b.encode([word[1:] for word in spaced], num_threads=1)
+        sides = [pa.array(ids, _IDS) for ids in (by_a, by_b)]
         faithful = pc.and_(
             *(
                 pc.equal(_joined(spelling.take(ids.values), ids.offsets, b""), words)
                 for ids, spelling in zip(sides, self._spellings)
             )
         )
-        return [pc.if_else(faithful, ids, pa.scalar([], ids.type)) for ids in sides]
+        kept = (pc.if_else(faithful, ids, pa.scalar([], _IDS)) for ids in sides)
+        return pa.record_batch([words, *kept], _ENCODED)
+
+    def _recall(self, words: pa.Array) -> pa.RecordBatch:
+        """Like :meth:`_encode`, but with the ids of the words that earlier portions had at hand."""
+        new = words.filter(pc.invert(pc.is_in(words, self._known["word"])))
+        batches = (new[start : start + _BATCH_WORDS] for start in range(0, len(new), _BATCH_WORDS))
+        known = pa.concat_batches([self._known, *map(self._encode, batches)])
+        if known.nbytes <= _REMEMBERED_BYTES:
+            self._known = known
+        return known.take(pc.index_in(words, known["word"]))
 
     def _align_words(self, words: pa.Array) -> Aligned:
         """Lay all words end to end. Every offset at which a token ends then closes one link."""
-        a, b = self._encode(words)
+        _, a, b = self._recall(words).columns
         a_ends, b_ends = (
             np.cumsum(pc.binary_length(spelling).take(ids.values).to_numpy(), dtype=np.int64)
             for ids, spelling in zip((a, b), self._spellings)
@@ -116,7 +134,7 @@ class Aligner:
         ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
         ends = ends[arrays.changes(ends)]
         in_a, in_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
-        linked = a.values.to_numpy()[in_a] << 32 | b.values.to_numpy()[in_b]
+        linked = a.values.to_numpy()[in_a].astype(np.int64) << 32 | b.values.to_numpy()[in_b]
         pairs, links = np.unique(linked, return_inverse=True)
 
         closing = a_ends[in_a] == b_ends[in_b]
