@@ -75,9 +75,10 @@ _TIMES = rf"{_one_of(_MULTIPLES)}(?:{_GAP}(?i:and{_GAP})?+(?:{_SMALL}))?+"
 _NUMBER = rf"(?:{_DIGITS}|{_SMALL}|{_TIMES})(?:{_GAP}{_TIMES})*+|[{_NUMERALS}]++"
 _NAME = rf"(?=\p{{Lu}}\p{{Ll}})(?!{_one_of([*SENTENCE_OPENERS, *UNITS, *NUMBER_WORDS])}){_WORD}"
 
-# A quick look at their first letters spares most words the pattern for numbers.
-_NUMBER_AHEAD = "".join(f"[{''.join(sorted({w[i] for w in NUMBER_WORDS}))}]" for i in range(3))
-_MEASURE = rf"(?=[^a-z]|(?i:{_NUMBER_AHEAD}))(?:{_NUMBER}|[\p{{Sc}}%])|{_one_of(UNITS)}"
+# One look at a single list spares most words the several patterns for numbers and units.
+_MEASURE = (
+    rf"(?=[^a-z]|{_one_of([*NUMBER_WORDS, *UNITS])})(?:{_NUMBER}|[\p{{Sc}}%]|{_one_of(UNITS)})"
+)
 
 # The one group of this pattern takes the tokens that are neither a number nor a unit.
 _TOKEN = (
