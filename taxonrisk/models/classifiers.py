@@ -20,7 +20,7 @@ from taxonrisk.functions.categories import threat_status
 from taxonrisk.models.encoding import MAX_TAXA, VECTOR, Encoder
 from taxonrisk.models.inputs import impute_inputs, numeric_inputs
 from taxonrisk.operators.metrics import served_class
-from taxonrisk.runtime import checkpoint, parallelism
+from taxonrisk.runtime import checkpoint, one_reducer_per_core, parallelism
 
 LOGISTIC = "Logistic Regression"
 FOREST = "Random Forest"
@@ -36,15 +36,13 @@ _LOGISTIC_TOLERANCE = 1e-5
 
 # The forest's tasks follow from the data alone, so the same rows give the same trees anywhere.
 _FOREST_ROWS_PER_TASK = 100_000
+_FOREST_BYTES_PER_TASK = 256 << 20
 _MIN_FOREST_TASKS = 8
 
 # Thresholds tried per numeric input. Taxa are declared as categories, so each of them is tried
 # however rare it is.
 _SPLIT_CANDIDATES = 64
 
-# The node of each row is checkpointed after this many passes over the data.
-_PASSES_PER_CHECKPOINT = 6
-
 
 def balanced_weights(counts: Mapping[int, int]) -> dict[int, float]:
     """The row weight of each label present that gives all labels the same total weight."""
@@ -53,6 +51,16 @@ def balanced_weights(counts: Mapping[int, int]) -> dict[int, float]:
     return {label: total / (len(present) * count) for label, count in present.items()}
 
 
+def forest_tasks(n_rows: int, width: int, trees: int) -> int:
+    """Into how many tasks to deal the training rows, so that each reads a bounded amount a pass.
+
+    However sparse a vector is, MLlib keeps an integer for each of its ``width`` positions, and one
+    for each tree that tells how often the row was drawn.
+    """
+    by_bytes = math.ceil(n_rows * 4 * (width + trees) / _FOREST_BYTES_PER_TASK)
+    return max(by_bytes, math.ceil(n_rows / _FOREST_ROWS_PER_TASK), _MIN_FOREST_TASKS)
+
+
 @dataclass(frozen=True)
 class ThreatModel:
     """A classifier with the encoding it was fitted on. It scores raw inputs, batch or stream."""
@@ -153,6 +161,7 @@ class Trainer:
         self, trees: int = 100, max_depth: int = 10, min_leaf_rows: int = 3, seed: int = SEED
     ) -> ThreatModel:
         """Grow Gini trees on bootstrap samples, trying the square root of all terms per split."""
+        # Caching the node of each row would make every pass read all rows twice.
         estimator = RandomForestClassifier(
             numTrees=trees,
             maxDepth=max_depth,
@@ -160,10 +169,10 @@ class Trainer:
             featureSubsetStrategy="sqrt",
             impurity="gini",
             maxBins=_SPLIT_CANDIDATES,
-            cacheNodeIds=True,
-            checkpointInterval=_PASSES_PER_CHECKPOINT,
+            cacheNodeIds=False,
             seed=seed,
             **self._COLUMNS,
         )
-        tasks = max(math.ceil(self._size / _FOREST_ROWS_PER_TASK), _MIN_FOREST_TASKS)
-        return self._fit(estimator, tasks)
+        # Every task sends every reducer a description of all terms along with its counts.
+        with one_reducer_per_core(self._rows.sparkSession):
+            return self._fit(estimator, forest_tasks(self._size, self.encoder.width, trees))

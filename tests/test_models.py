@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 
 from taxonrisk.domain import InputError
-from taxonrisk.models import encoding, evaluation
+from taxonrisk.models import classifiers, encoding, evaluation
 from taxonrisk.models.classifiers import ARTIFACT, ThreatModel, Trainer, balanced_weights
 from taxonrisk.models.inputs import ALL_INPUTS, RANGE_INPUTS, TAXON_INPUTS, model_input
 from taxonrisk.plans import training
@@ -160,6 +160,39 @@ def test_the_forest_splits_on_rare_taxa_among_a_million_rows(spark):
     assert sum(name.startswith("rare") for name in used) == 16
 
 
+@pytest.mark.parametrize("n_rows", [400_000, 4_000_000, 24_000_000])
+@pytest.mark.parametrize("width", [20, 1_500, 50_000])
+def test_a_forest_task_holds_a_bounded_amount_of_dense_rows(n_rows, width):
+    assert n_rows / classifiers.forest_tasks(n_rows, width, 100) * 4 * (width + 100) < 300e6
+
+
+def test_wide_rows_are_dealt_to_more_tasks_but_not_to_more_reducers(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "_FOREST_BYTES_PER_TASK", 100_000, raising=False)
+    context = spark.sparkContext
+    n_rows = 100 * (context.defaultParallelism + 20)
+    rows = spark.range(n_rows, numPartitions=2).selectExpr(
+        "id AS row_id",
+        "'c' AS class_final",
+        "'o' AS order_final",
+        "'f' || id % 245 AS family_final",
+        "double(id % 2) AS x",
+        "int(id % 2) AS threatened",
+    )
+    trainer = Trainer(rows, {0: n_rows // 2, 1: n_rows // 2}, ["x"])
+    context.setLocalProperty("spark.jobGroup.id", "wide forest")
+    try:
+        trainer.forest(trees=2, max_depth=2)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, sorted(tracker.getJobIdsForGroup("wide forest")))
+    shapes = [[tracker.getStageInfo(i) for i in sorted(job.stageIds)] for job in jobs]
+    *_, counting, reducing = [s for s in shapes if s[-1].name.startswith("collectAsMap")][-1]
+    assert (counting.numTasks, reducing.numTasks) == (n_rows // 100, context.defaultParallelism)
+    assert not context.getConf().contains("spark.default.parallelism")
+
+
 def test_reassessment_scores_each_fold_by_the_minimiser_of_the_others(spark, sample_folder, inputs):
     found = by_row_id(learning.reassessment_candidates(spark, sample_folder))
     assert found.groupby("scientific_name_clean").fold.nunique().max() == 1
