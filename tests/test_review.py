@@ -10,6 +10,7 @@ from taxonrisk.domain import KEY, MODELLED_CATEGORIES
 from taxonrisk.operators.changes import dataset_changes
 from taxonrisk.operators.spelling import suggest_names
 from taxonrisk.queries import features_sql, files
+from taxonrisk.runtime import Scratch
 from taxonrisk.sources.tables import read_table
 from tests.support import assert_same_rows, frame, run_sql
 
@@ -56,6 +57,22 @@ def test_suggestions_equal_a_comparison_with_every_catalogue_name():
     assert {row[1] for row in expected} == {None, 1, 2}
 
 
+def test_no_step_stores_more_rows_than_there_are_names(monkeypatch):
+    rng, store, stored = random.Random(42), Scratch.store, []
+
+    def counting(scratch: Scratch, rows):
+        rows = store(scratch, rows)
+        stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(Scratch, "store", counting)
+    names = ["".join(rng.choices("abcdefgh", k=18)) for _ in range(200)]
+    lost = frame(f"{KEY} string", [(f"{name[:4]}x{name[4:]}x",) for name in names])
+    found = suggest_names(lost, frame("row_id long, scientific_name string", enumerate(names)))
+    assert sorted(row.suggested_name for row in found.collect()) == sorted(names)
+    assert max(stored) <= len(names)
+
+
 def test_published_corrections_replace_earlier_ones(spark, sample_folder, empty_folder, tmp_path):
     main(["reconcile", sample_folder, str(tmp_path)])
     assert read_table(spark, str(tmp_path), "name_corrections").where("distance = 1").count() > 0
