@@ -108,6 +108,14 @@ def test_lines_that_differ_by_a_word_meet_and_unrelated_ones_do_not():
     assert not any(buckets[a] & buckets[b] for a, b in combinations(lines, 2))
 
 
+def test_near_copies_are_not_listed_again_for_every_block_that_they_share():
+    rng = random.Random(30)
+    lines = [support.prose(rng, 60) for _ in range(50)]
+    buckets = candidate_buckets([f"{line} {end}" for line in lines for end in ("on", "off")])
+    assert all(buckets[f"{line} on"] == buckets[f"{line} off"] for line in lines)
+    assert [len(found) for found in buckets.values()] == [1] * 100
+
+
 def test_nine_in_ten_lines_with_scattered_typos_are_removed_at_every_length(sample_texts):
     rng = random.Random(27)
     words = normalised(" ".join(text for _, text in sample_texts)).split()
