@@ -116,6 +116,22 @@ def test_near_copies_are_not_listed_again_for_every_block_that_they_share():
     assert [len(found) for found in buckets.values()] == [1] * 100
 
 
+def test_many_lines_are_joined_in_passes_smaller_than_a_section_with_the_same_outcome(monkeypatch):
+    rng = random.Random(31)
+    lines = [support.prose(rng, count) for count in (6, 14, 40) for _ in range(60)]
+    lines += [altered(rng, line) for line in lines]
+    at_once, flag, joined = candidate_buckets(lines), simhash.flag_probably_in, []
+
+    def counting(keys, *rest):
+        joined.append(keys.count())
+        return flag(keys, *rest)
+
+    monkeypatch.setattr(simhash, "PASS_BYTES", 1)
+    monkeypatch.setattr(simhash, "flag_probably_in", counting)
+    assert candidate_buckets(lines) == at_once
+    assert max(joined) < 0.8 * sum(joined) / simhash.SimHash().sections
+
+
 def test_nine_in_ten_lines_with_scattered_typos_are_removed_at_every_length(sample_texts):
     rng = random.Random(27)
     words = normalised(" ".join(text for _, text in sample_texts)).split()
