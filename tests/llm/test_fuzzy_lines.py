@@ -222,6 +222,41 @@ def test_edit_similarity_is_exact_for_passages_that_are_added_cut_replaced_or_mo
     assert 100 < sum(verdict for *_, verdict in found) < 500
 
 
+def test_edit_similarity_is_exact_for_long_lines_at_the_very_limit_in_any_script():
+    # The lines and their damaged copies are made up for this test.
+    rng = random.Random(32)
+    pairs = []
+    for letters in ("abcdefghijklmnop ", "абвгдежз ", "日本語文字列行間", "ab𝐜𝐝é "):
+        for _ in range(12):
+            line = "".join(rng.choices(letters, k=rng.randrange(170, 400)))
+            for edits in (len(line) // share + extra for share in (5, 4) for extra in (0, 1)):
+                half, rest = "x" * (edits // 2), edits - edits // 2
+                spread = (line[at : at + 2] + "x" for at in range(0, 3 * edits, 3))
+                others = [line[edits:], line[:-edits], "x" * edits + line, line + "x" * edits]
+                others += [half + line[:-rest], line[rest:] + half]
+                others += ["x" * edits + line[edits:], line[:-edits] + "x" * edits]
+                others.append("".join(spread) + line[3 * edits :])
+                pairs += [(line, other) for other in others]
+    verdicts = (edit_similar(0.8, *map(F.col, ends)) for ends in ("ab", "ba"))
+    found = frame("a string, b string", pairs).select("*", F.array(*verdicts)).collect()
+    assert all(both == [is_similar(a, b)] * 2 for a, b, both in found)
+    assert 400 < sum(both[0] for *_, both in found) < len(found) - 400
+
+
+def test_long_lines_that_clearly_differ_are_told_apart_without_their_full_distance(monkeypatch):
+    rng, call = random.Random(33), F.call_function
+
+    def never_refusing(name, *arguments):
+        return arguments[2] + 1 if name == "levenshtein" else call(name, *arguments)
+
+    passage, one, other = (" ".join(support.words(rng, count)) for count in (400, 200, 200))
+    pairs = [(one, other), ("ha " * 2000, "ho " * 2000)]
+    pairs += [(passage + one, passage + other), (one + passage, other + passage)]
+    monkeypatch.setattr(F, "call_function", never_refusing)
+    similar = edit_similar(0.8, F.col("a"), F.col("b"))
+    assert tuples(frame("a string, b string", pairs).select(similar)) == [(False,)] * 4
+
+
 def test_case_marks_and_spacing_are_ignored_in_any_script():
     lines = ["« Été,  à\tParis ! »", "été à paris", "Привет — МИР 2", " привет мир×2", "÷ ×", "÷ ×"]
     (row,) = remove_fuzzy_lines(support.table([(1, "\n".join(lines))])).collect()
